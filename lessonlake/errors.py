@@ -25,6 +25,15 @@ class QueryError(JobError):
 
 
 def describe(error: Exception) -> str:
-    """An error's first line, without the plan and the stack trace that Spark adds."""
-    text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
-    return next((line.strip() for line in text.splitlines() if line.strip()), type(error).__name__)
+    """An error in one line, with its root cause but without the plan and the stack trace that Spark adds."""
+    if not isinstance(error, Py4JJavaError):
+        return _first_line(str(error)) or type(error).__name__
+    cause = error.java_exception
+    while cause.getCause() is not None:
+        cause = cause.getCause()
+    lines = [_first_line(each.getMessage() or each.toString()) for each in (error.java_exception, cause)]
+    return " Cause: ".join(dict.fromkeys(lines))
+
+
+def _first_line(text: str) -> str:
+    return text.strip().partition("\n")[0]

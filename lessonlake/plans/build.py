@@ -8,17 +8,17 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial, reduce
 from graphlib import CycleError, TopologicalSorter
-from typing import Any, ClassVar
+from typing import Any, ClassVar, Protocol
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessonlake.errors import SPARK_FAILURES, BuildError, JobError, describe
 from lessonlake.plans.dates import report_unreadable_dates
 from lessonlake.plans.model import Model
 from lessonlake.session import MAX_CONCURRENT_JOBS, literal_rows, run_together
-from lessonlake.sources.seeds import load_seed
+from lessonlake.sources.seeds import find_seeds, load_seed
 from lessonlake.sources.warehouse import Schema
 
 log = logging.getLogger(__name__)
@@ -30,6 +30,18 @@ SKIPPED = "skipped"
 _OUTCOME_COLUMNS = "relation_name string, kind string, status string, bad_rows bigint, message string"
 
 
+class Step(Protocol):
+    """A relation that a build can store. `date_column` names a column of its first input that it reads as a date."""
+
+    name: str
+    kind: str
+    inputs: tuple[str, ...]
+    date_column: str | None
+
+    def store(self, schema: Schema, marks: Mapping[str, Any] | None = None) -> None:
+        """Store the relation in `schema`, with `marks`."""
+
+
 @dataclass(frozen=True)
 class Seed:
     """A CSV export, as the first step of a build."""
@@ -45,7 +57,9 @@ class Seed:
         load_seed(schema, self.path, marks=marks)
 
 
-Step = Seed | Model
+def seeds_in(spark: SparkSession, folder: str) -> list[Seed]:
+    """One step for each CSV of a folder."""
+    return [Seed(name, path) for name, path in find_seeds(spark, folder).items()]
 
 
 @dataclass(frozen=True)

@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lessonlake.errors import BuildError
 from lessonlake.plans import cafe, orders
-from lessonlake.plans.build import BuildOptions, BuildResult, Seed, build, select_models
+from lessonlake.plans.build import BuildOptions, BuildResult, build, seeds_in, select_models
 from lessonlake.plans.model import Model, SqlModel
 from lessonlake.quality.audit import count_relations
 from lessonlake.quality.checks import NOT_NULL, UNIQUE, Check
 from lessonlake.sources import files
-from lessonlake.sources.seeds import find_seeds
 from lessonlake.sources.warehouse import Schema, Warehouse
 
 MODEL_SUFFIX = ".sql"
@@ -85,7 +84,7 @@ def refresh(
 
     With a `csv_folder`, its seeds are loaded first.
     """
-    seeds = _seeds_in(schema.spark, csv_folder) if csv_folder else []
+    seeds = seeds_in(schema.spark, csv_folder) if csv_folder else []
     return build(schema, [*seeds, *select_models(lesson.models, models, with_children)], options)
 
 
@@ -104,7 +103,7 @@ def build_project(
 
     Raises `BuildError` if a relation fails, once all that don't depend on it are stored.
     """
-    seeds = [seed for lesson in lessons for seed in _seeds_in(schema.spark, f"{csv_root}/{lesson.name}")]
+    seeds = [seed for lesson in lessons for seed in seeds_in(schema.spark, f"{csv_root}/{lesson.name}")]
     models = [model for lesson in lessons for model in lesson.models]
     return build(schema, [*seeds, *models], options).raise_on_failure()
 
@@ -116,7 +115,3 @@ def build_for_tenant(
     schema = warehouse.tenant(tenant).create()
     schema.replace_tables(sources)
     return refresh(schema, lesson, options=options).raise_on_failure()
-
-
-def _seeds_in(spark: SparkSession, folder: str) -> list[Seed]:
-    return [Seed(name, path) for name, path in find_seeds(spark, folder).items()]

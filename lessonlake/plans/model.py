@@ -63,11 +63,8 @@ class SqlModel:
         return re.sub(INPUT_PLACEHOLDER, lambda found: schema.qualify(found[2]), query).strip().rstrip(";")
 
     def store(self, schema: Schema, marks: Mapping[str, Any] | None = None) -> None:
-        """Store the model in the schema. The text only ever runs as a subquery, so it can't be a command."""
-        if self.kind == VIEW:
-            schema.replace_view(self.name, self.sql_for(schema), marks)
-        else:
-            schema.replace_table(self.name, schema.spark.sql(f"SELECT * FROM ({self.sql_for(schema)}\n)"), marks)
+        """Run the text over the schema's stored relations and store the model there."""
+        schema.replace_from_sql(self.name, self.sql_for(schema), self.kind, marks)
 
 
 Model = FrameModel | SqlModel

@@ -23,6 +23,9 @@ SEGMENTS = 4
 SETTLED_SHARE = 0.02
 MAX_ITERATIONS = 100
 
+# The mean of equal points can differ from them in the last digits. Squared distances below this are such noise.
+_SAME_POINT = 1e-20
+
 Centres = Mapping[int, tuple[float, float]]
 
 
@@ -77,6 +80,6 @@ def _fill_empty_segments(points: DataFrame, centres: Centres) -> Centres:
     centres = dict(centres)
     for number in sorted(set(range(SEGMENTS)) - set(centres)):
         distance, x, y = points.agg(F.max(F.struct(_nearest(centres)["distance"], "x", "y"))).first()[0]
-        if distance > 0:
+        if distance > _SAME_POINT:
             centres[number] = (x, y)
     return centres

@@ -8,7 +8,7 @@ from pyspark.sql.types import CharType, StringType, VarcharType
 
 from lessonlake.errors import SPARK_FAILURES, QueryError, describe
 from lessonlake.sources.scratch import checkpoint
-from lessonlake.sources.warehouse import Schema, Warehouse
+from lessonlake.sources.warehouse import TABLE, Schema, Warehouse
 
 
 def run_sql(schema: Schema, sql: str, compute_now: bool = False) -> DataFrame:
@@ -19,6 +19,8 @@ def run_sql(schema: Schema, sql: str, compute_now: bool = False) -> DataFrame:
     """
     try:
         result = _session_in(schema).sql(sql)
+        if result.isLocal():
+            _forget_cached_files(schema)
         return checkpoint(result) if compute_now else result
     except SPARK_FAILURES as error:
         raise QueryError(describe(error)) from error
@@ -43,6 +45,13 @@ def _session_in(schema: Schema) -> SparkSession:
     return session
 
 
+def _forget_cached_files(schema: Schema) -> None:
+    """After a command, which may have changed a table, make the caller's session list its files again."""
+    for name, kind in schema.relations().items():
+        if kind == TABLE:
+            schema.spark.catalog.refreshTable(schema.qualify(name))
+
+
 def chart_points(result: DataFrame, x: str, y: str) -> DataFrame:
     """Every row of a result as a chart point: `x`, the other columns for its tooltip, `y`, and each axis's role.
 

@@ -6,6 +6,8 @@ they read before anything is shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,24 +20,33 @@ from lessonlake.store.layouts import EDITS, LEARNER_LESSON
 
 READY = "ready"
 
+# What, besides a cycle, can keep a model and all below it from being built.
+FAULTS = {"missing_input": "input_kind = 'missing'", "empty_text": "outline.is_blank"}
+
 
 def inputs_of(text: str) -> Column:
     """The distinct names that a model text reads, in comments too."""
     return F.array_distinct(F.regexp_extract_all(text, F.lit(INPUT_PATTERN), 2))
 
 
-def _default_inputs(lesson_models: DataFrame) -> DataFrame:
-    return lesson_models.select(*LESSON_MODEL, inputs_of("default_sql").alias("inputs"))
+def _outline(text: str) -> Column:
+    """All that lineage needs of a text: its `inputs`, and whether it `is_blank` but for comments."""
+    is_blank = F.regexp_replace(text, r"--.*|\s+", "") == ""
+    return F.struct(inputs_of(text).alias("inputs"), is_blank.alias("is_blank"))
+
+
+def _default_outlines(lesson_models: DataFrame) -> DataFrame:
+    return lesson_models.select(*LESSON_MODEL, _outline("default_sql").alias("outline"))
 
 
-def _project_inputs(edits: DataFrame, lesson_models: DataFrame) -> DataFrame:
-    """One row per project and model of its lesson, with the `inputs` of the text that the learner would run."""
+def _project_outlines(edits: DataFrame, lesson_models: DataFrame) -> DataFrame:
+    """One row per project and model of its lesson, with the `outline` of the text that the learner would run."""
     projects = edits.select(*LEARNER_LESSON).distinct()
-    edited = edits.select(*EDITS.keys, inputs_of("model_sql").alias("edited_inputs"))
+    edited = edits.select(*EDITS.keys, _outline("model_sql").alias("edited"))
     return (
-        lookup(projects, _default_inputs(lesson_models), ["lesson_id"], "inner")
+        lookup(projects, _default_outlines(lesson_models), ["lesson_id"], "inner")
         .join(edited, list(EDITS.keys), "left")
-        .select(*EDITS.keys, F.coalesce("edited_inputs", "inputs").alias("inputs"))
+        .select(*EDITS.keys, F.coalesce("edited", "outline").alias("outline"))
     )
 
 
@@ -59,23 +70,27 @@ def _with_input_kind(edges: DataFrame, lesson_models: DataFrame, lessons: DataFr
 
 def input_edges(edits: DataFrame, lesson_models: DataFrame, lessons: DataFrame) -> DataFrame:
     """One row per project, model and input, whose `input_kind` is 'model', 'csv', 'other_lesson' or 'missing'."""
-    edges = _project_inputs(edits, lesson_models).select(*EDITS.keys, F.explode("inputs").alias("input_name"))
+    models = _project_outlines(edits, lesson_models)
+    edges = models.select(*EDITS.keys, F.explode("outline.inputs").alias("input_name"))
     return _with_input_kind(edges, lesson_models, lessons)
 
 
-def build_levels(edits: DataFrame, lesson_models: DataFrame, lessons: DataFrame) -> DataFrame:
+def build_levels(
+    edits: DataFrame, lesson_models: DataFrame, lessons: DataFrame, faults: Sequence[str] = ("missing_input",)
+) -> DataFrame:
     """Each project's models with their `status`, and for the ready ones the `build_level` at which they can run.
 
-    A model has status 'cycle', or else 'missing_input', if that holds for itself or for any ancestor.
+    The status is 'cycle', or else the first of the `faults`, if that holds for the model or any ancestor.
     """
-    edges = _project_inputs(edits, lesson_models).select(*EDITS.keys, F.explode_outer("inputs").alias("input_name"))
+    models = _project_outlines(edits, lesson_models).withColumn("input_name", F.explode_outer("outline.inputs"))
+    edge = "if(input_kind = 'model', struct(input_name AS parent, model_name AS child), NULL)"
     graphs = (
-        _with_input_kind(edges, lesson_models, lessons)
+        _with_input_kind(models, lesson_models, lessons)
         .groupBy(*LEARNER_LESSON)
         .agg(
             F.collect_set("model_name").alias("nodes"),
-            F.expr("collect_list(if(input_kind = 'model', struct(input_name AS parent, model_name AS child), NULL)) AS edges"),
-            F.expr("collect_set(if(input_kind = 'missing', model_name, NULL)) AS lacking"),
+            F.collect_list(F.expr(edge)).alias("edges"),
+            *[F.collect_set(F.expr(f"if({FAULTS[fault]}, model_name, NULL)")).alias(fault) for fault in faults],
         )
     )
     nodes, edges = F.col("nodes"), F.col("edges")
@@ -83,32 +98,31 @@ def build_levels(edits: DataFrame, lesson_models: DataFrame, lessons: DataFrame)
         *LEARNER_LESSON,
         "nodes",
         dependency_waves(nodes, edges).alias("levels"),
-        F.flatten(downstream_waves(nodes, edges, F.col("lacking"))).alias("blocked"),
+        *[F.flatten(downstream_waves(nodes, edges, F.col(fault))).alias(fault) for fault in faults],
     )
     level = F.expr("int(array_position(transform(levels, wave -> array_contains(wave, model_name)), true)) - 1")
-    status = first_that_applies(
-        {"cycle": F.col("level") < 0, "missing_input": F.expr("array_contains(blocked, model_name)")}, READY
-    )
+    blocked = {fault: F.array_contains(fault, F.col("model_name")) for fault in faults}
     return (
         walked.withColumn("model_name", F.explode("nodes"))
         .withColumn("level", level)
-        .withColumn("status", status)
+        .withColumn("status", first_that_applies({"cycle": F.col("level") < 0, **blocked}, READY))
         .select(*EDITS.keys, "status", F.when(F.col("status") == READY, F.col("level")).alias("build_level"))
     )
 
 
 def expand_runs(activity: DataFrame, edits: DataFrame, lesson_models: DataFrame) -> DataFrame:
     """One row per logged run and model that it rebuilds, with its `distance` from the selected models."""
-
-    def graphs(inputs: DataFrame, *keys: str) -> DataFrame:
-        edges = "flatten(collect_list(transform(inputs, input -> struct(input AS parent, model_name AS child))))"
-        return inputs.groupBy(*keys).agg(F.collect_list("model_name").alias("nodes"), F.expr(edges).alias("edges"))
-
-    own = graphs(_project_inputs(edits, lesson_models), *LEARNER_LESSON).selectExpr(*LEARNER_LESSON, "edges AS own_edges")
+    edges = F.flatten(F.collect_list(F.expr("transform(outline.inputs, input -> struct(input AS parent, model_name AS child))")))
+    own_graphs = _project_outlines(edits, lesson_models).groupBy(*LEARNER_LESSON).agg(edges.alias("own_edges"))
+    default_graphs = (
+        _default_outlines(lesson_models)
+        .groupBy("lesson_id")
+        .agg(F.collect_list("model_name").alias("nodes"), edges.alias("default_edges"))
+    )
     runs = activity.where(F.col("action") == "run").select("seq", *LEARNER_LESSON, "models", "with_children").distinct()
-    runs = lookup(lookup(runs, own, LEARNER_LESSON), graphs(_default_inputs(lesson_models), "lesson_id"), ["lesson_id"], "inner")
+    runs = lookup(lookup(runs, own_graphs, LEARNER_LESSON), default_graphs, ["lesson_id"], "inner")
 
-    followed = F.when(F.col("with_children"), F.coalesce("own_edges", "edges")).otherwise(F.array())
+    followed = F.when(F.col("with_children"), F.coalesce("own_edges", "default_edges")).otherwise(F.array())
     waves = downstream_waves(F.col("nodes"), followed, F.array_intersect("nodes", "models"))
     return runs.select("seq", F.posexplode(waves).alias("distance", "wave")).select(
         "seq", F.explode("wave").alias("model_name"), "distance"

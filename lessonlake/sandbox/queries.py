@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessonlake.plans.cafe import completed
-from lessonlake.sandbox import lineage, texts
+from lessonlake.sandbox import lineage, rebuilds, texts
 from lessonlake.sandbox.adhoc import chart_points, run_tenant_sql
 from lessonlake.sources.tables import EXPORT_COLUMNS, read_table, read_tables
 from lessonlake.sources.warehouse import Warehouse
@@ -81,6 +81,15 @@ def model_build_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.build_levels(*read_tables(spark, data_dir, "model_edits", "lesson_models", "lessons"))
 
 
+def learner_model_builds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compile and store every learner's edited lessons for their own schema, with a status per model.
+
+    No statement is run here: the input tables don't include the lessons' CSVs. See `rebuilds.run_compiled`.
+    """
+    tables = read_tables(spark, data_dir, "user_accounts", "model_edits", "lesson_models", "lessons")
+    return rebuilds.compile_all(Warehouse.scratch(spark), *tables).drop("inputs")
+
+
 def run_selection_with_children(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models that every logged run rebuilds, by the learner's own lineage."""
     return lineage.expand_runs(*read_tables(spark, data_dir, "learner_activity", "model_edits", "lesson_models"))

@@ -18,8 +18,7 @@ from lessonlake.sources.tables import TABLE_COLUMNS
 from lessonlake.sources.warehouse import Warehouse
 from lessonlake.store.layouts import EDITS, PROGRESS
 from lessonlake.store.reads import progress_or_defaults
-
-STORE_SCHEMA = "store"
+from lessonlake.store.writes import STORE_SCHEMA
 
 
 class Sandbox:

@@ -15,13 +15,16 @@ from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_JOBS = 8
 
+# Noting the Python line behind every column expression makes plans several times slower to build.
+_SESSION_OPTIONS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Leave `master` out under `spark-submit`."""
-    builder = SparkSession.builder.appName("lessonlake").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("lessonlake")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(options or {})).getOrCreate()
+    return builder.config(map={**_SESSION_OPTIONS, **(options or {})}).getOrCreate()
 
 
 @contextmanager

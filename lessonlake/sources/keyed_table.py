@@ -188,6 +188,6 @@ class KeyedTable:
         )
         return [entry.path for entry in files.list_folder(self.spark, folder)]
 
-    def _publish(self, folders: Sequence[str], marks: Mapping[str, Any]) -> None:
+    def _publish(self, folders: list[str], marks: Mapping[str, Any]) -> None:
         definition = Definition(columns=self.layout.ddl(with_defaults=True), folders=folders, marks=marks)
         self.schema.publish(self.layout.name, definition)

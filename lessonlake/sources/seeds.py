@@ -31,10 +31,10 @@ def find_seeds(spark: SparkSession, folder: str) -> dict[str, str]:
     return {entry.name.removesuffix(SUFFIX): entry.path for entry in entries if entry.name.endswith(SUFFIX)}
 
 
-def inferred_columns(spark: SparkSession, path: str) -> str:
-    """DDL columns for a CSV that declares none, decided from all its rows."""
-    found = sorted(infer_types(read_csv(spark, path)).collect())
-    return ", ".join(f"`{column.column_name.replace('`', '``')}` {column.inferred_type}" for column in found)
+def with_inferred_types(fields: DataFrame) -> DataFrame:
+    """The text columns of a CSV that declares no types, each cast to the type that all its rows fit."""
+    found = sorted(infer_types(fields).collect())
+    return fields.select(*[fields[place].cast(each.inferred_type).alias(each.column_name) for place, each in enumerate(found)])
 
 
 def load_seed(schema: Schema, path: str, columns: str | None = None, marks: Mapping[str, Any] | None = None) -> DataFrame:
@@ -44,9 +44,10 @@ def load_seed(schema: Schema, path: str, columns: str | None = None, marks: Mapp
     header or a malformed record raises `SeedError` and leaves the earlier table as it was.
     """
     name = path.rstrip("/").rpartition("/")[2].removesuffix(SUFFIX)
+    columns = columns or EXPORT_COLUMNS.get(name)
     try:
-        columns = columns or EXPORT_COLUMNS.get(name) or inferred_columns(schema.spark, path)
-        return schema.replace_table(name, read_csv(schema.spark, path, columns), marks)
+        rows = read_csv(schema.spark, path, columns)
+        return schema.replace_table(name, rows if columns else with_inferred_types(rows), marks)
     except SPARK_FAILURES as error:
         raise SeedError(f"Refused {path}: {describe(error)}") from error
 

@@ -12,7 +12,7 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Any
@@ -42,7 +42,7 @@ class Definition:
 
     view_sql: str | None = None
     columns: str | None = None
-    folders: Sequence[str] = ()
+    folders: list[str] = field(default_factory=list)
     marks: Mapping[str, Any] = field(default_factory=dict)
 
 
@@ -80,6 +80,10 @@ class Schema:
         """A relation's full name, for SQL text."""
         return f"`{self.database}`.`{checked_name(name)}`"
 
+    def localise(self, sql: str) -> str:
+        """SQL that calls this schema by its own name, with the name that it has in the catalog instead."""
+        return sql.replace(f"`{self.name}`.", f"`{self.database}`.")
+
     def read(self, name: str) -> DataFrame:
         """A table or view by name."""
         return self.spark.table(self.qualify(name))
@@ -112,10 +116,17 @@ class Schema:
 
     def replace_view(self, name: str, sql: str, marks: Mapping[str, Any] | None = None) -> None:
         """Store a query in place of any table or view of that name. A faulty query changes nothing."""
-        columns = self.spark.sql(f"SELECT * FROM ({sql}\n)").columns
+        columns = self._subquery(sql).columns
         if len({column.lower() for column in columns}) < len(columns):
             raise ValueError(f"The columns of view {name} need distinct names, not {columns}")
-        self.publish(name, Definition(view_sql=sql, marks=marks or {}))
+        self.publish(name, Definition(view_sql=sql.replace(f"`{self.database}`.", f"`{self.name}`."), marks=marks or {}))
+
+    def replace_from_sql(self, name: str, sql: str, kind: str, marks: Mapping[str, Any] | None = None) -> None:
+        """Store a query as a `TABLE` or a `VIEW`. The text is first planned as a subquery, so it can't be a command."""
+        if kind == VIEW:
+            self.replace_view(name, sql, marks)
+        else:
+            self.replace_table(name, self._subquery(sql), marks)
 
     def new_folder(self, name: str) -> str:
         """An unused path for the next rows of a table. Nothing reads it until it is published."""
@@ -132,6 +143,9 @@ class Schema:
         versions.append((path, definition))
         self._release_oldest(name)
 
+    def _subquery(self, sql: str) -> DataFrame:
+        return self.spark.sql(f"SELECT * FROM ({sql}\n)")
+
     def _home(self, name: str) -> str:
         return f"{self.folder}/relations/{checked_name(name)}"
 
@@ -148,7 +162,7 @@ class Schema:
 
         create_table = f"CREATE TABLE {relation} ({new.columns}) USING parquet"
         if new.view_sql:
-            run(f"CREATE OR REPLACE VIEW {relation} WITH SCHEMA EVOLUTION AS {new.view_sql}")
+            run(f"CREATE OR REPLACE VIEW {relation} WITH SCHEMA EVOLUTION AS {self.localise(new.view_sql)}")
         elif len(new.folders) == 1:
             run(f"{create_table} LOCATION {_quoted(new.folders[0])}")
         else:
@@ -156,6 +170,8 @@ class Schema:
             parts = [f"PARTITION ({PART_COLUMN} = {n}) LOCATION {_quoted(path)}" for n, path in enumerate(new.folders)]
             if parts:
                 run(f"ALTER TABLE {relation} ADD {' '.join(parts)}")
+        if old and not new.view_sql:
+            self.spark.catalog.refreshTable(relation)
 
     def _release_oldest(self, name: str) -> None:
         """Free what only this run's third-newest version used. The one before the current stays, for its readers."""

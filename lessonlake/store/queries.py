@@ -25,21 +25,13 @@ from lessonlake.store.layouts import (
     normalise_progress_json,
     progress_from_json,
 )
-from lessonlake.store.writes import Store
+from lessonlake.store.writes import Store, starting_rows
 
 # The input tables hold the store as of the first time, and the logs from there to the second.
 SNAPSHOT_TIME = datetime(2025, 6, 1)
 END_OF_LOGS = datetime(2025, 7, 1)
 
 
-def starting_rows(spark: SparkSession, data_dir: str, *kinds: RecordKind) -> dict[str, DataFrame]:
-    """The input tables of these kinds, in the form that `Store.load` takes."""
-    tables = {kind.layout.name: read_table(spark, data_dir, kind.layout.name) for kind in kinds}
-    if LESSON_PROGRESS in kinds:
-        tables["learner_progress"] = progress_from_json(tables["learner_progress"])
-    return tables
-
-
 def register_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account table after all sign-up forms, with `is_new` on the accounts that they made."""
     store = _scratch_store(spark, data_dir, USER)

@@ -11,7 +11,7 @@ from dataclasses import replace
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessonlake.operators.keyed import DELETED, SEQ, apply_changes
@@ -19,6 +19,7 @@ from lessonlake.operators.sequences import with_previous
 from lessonlake.session import run_together
 from lessonlake.sources.keyed_table import KeyedTable
 from lessonlake.sources.scratch import stage
+from lessonlake.sources.tables import read_table
 from lessonlake.sources.warehouse import Schema
 from lessonlake.store.calls import (
     KINDS,
@@ -30,7 +31,15 @@ from lessonlake.store.calls import (
     unroutable,
     well_formed,
 )
-from lessonlake.store.layouts import CALL_OUTCOMES, REFUSED_CALLS
+from lessonlake.store.layouts import CALL_OUTCOMES, PROGRESS, REFUSED_CALLS, progress_from_json
+
+STORE_SCHEMA = "store"
+
+
+def starting_rows(spark: SparkSession, data_dir: str, *kinds: RecordKind) -> dict[str, DataFrame]:
+    """The input tables of these kinds, in the form that `Store.load` takes."""
+    tables = {kind.layout.name: read_table(spark, data_dir, kind.layout.name) for kind in kinds}
+    return {name: progress_from_json(rows) if name == PROGRESS.name else rows for name, rows in tables.items()}
 
 
 class Store:

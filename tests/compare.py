@@ -22,6 +22,11 @@ def run_duckdb(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
+def expected_rows(data_dir: str, query: Callable[[SparkSession, str], DataFrame]) -> list[tuple]:
+    """The rows that a query's SQL statement gives."""
+    return run_duckdb(data_dir, expected_sql(query))[1]
+
+
 def plain(value: Any) -> Any:
     """A row or value with its lists and structs as tuples."""
     if isinstance(value, dict):
