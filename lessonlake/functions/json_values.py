@@ -1,7 +1,10 @@
 """Strict, typed access to JSON held in text columns.
 
-`from_json` forgives single quotes and can't tell a missing member from a null one, or 5 from "5".
-Writes to the store depend on those differences, so text is parsed into Spark's variant type instead.
+Objects are parsed into Spark's variant type, because writes to the store depend on telling a missing
+member from a null one, and 5 from "5".
+
+Spark's parsers stop after the first value and accept anything behind it. So a text is always parsed
+as the first element of a list, and counts only if its own digest then comes out as the second.
 """
 
 from __future__ import annotations
@@ -13,30 +16,28 @@ ANY = "variant"
 OBJECT = "map<string,variant>"
 LIST = "array<string>"
 
+_STRICTLY = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+
 
 def with_json(rows: DataFrame, name: str, source: str, shape: str = OBJECT) -> DataFrame:
     """Add column `name`: the text in `source` parsed as `shape`, or null unless it is strict JSON of that shape.
 
-    Spark's parser stops after the first value and would accept anything behind it. So the text is
-    parsed as the first element of a list, and counts only if its own digest comes out as the second.
     The result passes through a one-element `explode`, which keeps the optimizer from copying the
     parse into every later filter. A repeated member is valid JSON, so the session is set to keep the last.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     digest = f"string(xxhash64(`{source}`))"
     sealed = f"try_parse_json(concat('[', `{source}`, ',', {digest}, ']'))"
-    is_whole = f"try_variant_get(_sealed, '$[1]', 'string') = {digest}"
-    value = f"if({is_whole}, try_variant_get(_sealed, '$[0]', '{shape}'), NULL)"
-    return (
-        rows.withColumn("_sealed", F.expr(sealed)).withColumn(name, F.expr(f"explode(array({value}))")).drop("_sealed")
-    )
-
-
-def parse_lists(rows: DataFrame, *columns: str) -> DataFrame:
-    """Turn JSON text columns into lists of strings. Anything but a JSON array becomes an empty list."""
-    for column in columns:
-        rows = with_json(rows, column, column, LIST)
-    return rows.withColumns({column: or_empty(F.col(column)) for column in columns})
+    is_whole = f"try_variant_get(`{name}`, '$[1]', 'string') = {digest}"
+    value = f"if({is_whole}, try_variant_get(`{name}`, '$[0]', '{shape}'), NULL)"
+    return rows.withColumn(name, F.expr(sealed)).withColumn(name, F.expr(f"explode(array({value}))"))
+
+
+def json_list(source: str) -> Column:
+    """The text in `source` as a list of strings, or null unless it is a strict JSON array."""
+    digest = f"string(xxhash64(`{source}`))"
+    sealed = f"from_json(concat('[', `{source}`, ',[', {digest}, ']]'), 'array<{LIST}>', {_STRICTLY})"
+    return F.expr(f"transform(array({sealed}), pair -> if(get(pair, 1) = array({digest}), pair[0], NULL))[0]")
 
 
 def or_empty(items: Column) -> Column:

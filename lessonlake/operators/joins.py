@@ -21,16 +21,19 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", count_on: DataFrame | None = None
+) -> DataFrame:
     """Join `rows`, where a key may repeat without limit, to a `table` with few rows per key.
 
     A small table is broadcast. Otherwise the rows of each hot key, null included, are salted, and
     only that key's table rows are repeated to meet them. `how` is inner, left, left_semi or left_anti.
+    Finding hot keys takes a pass over `rows`; if those are costly, `count_on` gives their source instead.
     """
     keys = list(keys)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    hot = find_hot_keys(rows, keys)
+    hot = find_hot_keys(rows if count_on is None else count_on, keys)
     if hot is None:
         return rows.join(table, keys, how)
     hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]

@@ -26,32 +26,37 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: str, value: str, name: str) -> DataFrame:
-    """Add column `name`: the last non-null `value` among the key's earlier rows, or null.
+    """The distinct rows, with column `name`: the last non-null `value` among the key's earlier rows, or null.
 
-    `order` is an integer that is unique within a key. A null there sorts first, for a starting state.
+    `order` is an integer, and rows of a key that share it are copies. A null there sorts first, which
+    suits a starting state.
     """
 
     def last_before(group: Sequence[str], position: str) -> Column:
         earlier = Window.partitionBy(*group).orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
         return F.last(value, ignorenulls=True).over(earlier)
 
+    def in_one_piece(small: DataFrame) -> DataFrame:
+        return small.repartition(*keys).distinct().withColumn(name, last_before(keys, order))
+
     hot = find_hot_keys(rows, keys)
     if hot is None:
-        return rows.withColumn(name, last_before(keys, order))
+        return in_one_piece(rows)
 
     piece = [*keys, _STRETCH]
-    cut = rows.withColumn(_STRETCH, hot.stretch(rows, order))
+    cut = rows.where(hot.test).withColumn(_STRETCH, hot.stretch(rows, order))
     final_value = F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(order)))
     handed_over = (
-        cut.where(hot.test)
-        .groupBy(*piece)
+        cut.groupBy(*piece)
         .agg(final_value.alias(value))
         .select(F.struct(*piece).alias("_piece"), last_before(keys, _STRETCH).alias("_handed_over"))
     )
     return (
-        cut.withColumn("_piece", F.struct(*piece))
+        cut.distinct()
+        .withColumn("_piece", F.struct(*piece))
         .join(handed_over, "_piece", "left")
         .select(*rows.columns, F.coalesce(last_before(["_piece"], order), F.col("_handed_over")).alias(name))
+        .union(in_one_piece(rows.where(~hot.test)))
     )
 
 

@@ -11,7 +11,7 @@ from lessonlake.functions.text import is_filled
 from lessonlake.functions.times import seconds_between
 from lessonlake.operators.median import exact_median
 from lessonlake.operators.sequences import first_rows, funnel_stages
-from lessonlake.progress.scoring import ACTIONS, FULL_PROGRESS, capped, scored_actions
+from lessonlake.progress.scoring import ACTIONS, FULL_PROGRESS, action_points, capped, scored_actions
 from lessonlake.sources.scratch import stage
 from lessonlake.store.layouts import LEARNER_LESSON
 
@@ -27,7 +27,7 @@ def progress_after_each_action(activity: DataFrame) -> DataFrame:
     Even the cheapest actions reach 100 within `_ACTIONS_TO_FULL` of them, and every later one stays
     there. So only each learner's first few need a running sum, however many follow.
     """
-    actions = scored_actions(activity).select("seq", *LEARNER_LESSON, "points").distinct()
+    actions = scored_actions(activity).select("seq", *LEARNER_LESSON, action_points().alias("points")).distinct()
     total = F.sum("points").over(Window.partitionBy(*LEARNER_LESSON).orderBy("seq"))
     climb = first_rows(actions, LEARNER_LESSON, ["seq"], _ACTIONS_TO_FULL, "place").select(
         "seq", capped(total).alias("after"), capped(total - F.col("points")).alias("before")

@@ -44,39 +44,38 @@ def capped(points: Column) -> Column:
 
 
 def scored_actions(activity: DataFrame) -> DataFrame:
-    """The actions that score, with their `points`, their `step` and the `models_run`. Copies are still there."""
-
-    def step_sql(step: str) -> str:
-        return "concat('{}')".format(step.format(model="', get(models, 0), '"))
-
-    points = " ".join(f"WHEN '{action}' THEN {points}" for action, (points, _) in ACTIONS.items())
-    steps = " ".join(f"WHEN '{action}' THEN {step_sql(step)}" for action, (_, step) in ACTIONS.items())
-    return (
-        attributed(activity)
-        .where(F.col("action").isin(*ACTIONS))
-        .selectExpr(
-            "seq",
-            "ts",
-            *LEARNER_LESSON,
-            "action",
-            f"CASE action {points} END AS points",
-            f"CASE action {steps} END AS step",
-            "if(action = 'run', array_distinct(models), NULL) AS models_run",
-        )
-    )
+    """The actions that score, with the columns that decide how. Copies are still there."""
+    scoring = attributed(activity).where(F.col("action").isin(*ACTIONS))
+    return scoring.select("seq", "ts", *LEARNER_LESSON, "action", "models")
+
+
+def action_points() -> Column:
+    """The points of a scoring `action`."""
+    cases = " ".join(f"WHEN '{action}' THEN {points}" for action, (points, _) in ACTIONS.items())
+    return F.expr(f"CASE action {cases} END")
+
+
+def _entries() -> Column:
+    """What a scoring action can add to the lists: its step at `place` 0, then the models of a run."""
+    saved_model = "', get(models, 0), '"
+    steps = {action: f"concat('{step.format(model=saved_model)}')" for action, (_, step) in ACTIONS.items()}
+    cases = " ".join(f"WHEN '{action}' THEN {step}" for action, step in steps.items())
+    models_run = "if(action = 'run' AND models IS NOT NULL, array_distinct(models), array())"
+    return F.expr(f"posexplode(concat(array(CASE action {cases} END), {models_run})) AS (place, name)")
 
 
 def fold_actions(actions: DataFrame) -> DataFrame:
     """The progress records that distinct scored actions add up to, with the `FIRST_SEEN` columns."""
-    entries = actions.select(
-        "*", F.posexplode(F.concat(F.array("step"), or_empty(F.col("models_run")))).alias("place", "name")
-    )
-    per_entry = entries.groupBy(*LEARNER_LESSON, F.expr("place = 0 AS is_step"), "name").agg(
-        F.min("seq").alias("seq"),
-        F.min_by("place", "seq").alias("place"),
-        F.sum("points").alias("points"),
-        F.count_if(F.col("action") == "query").alias("queries"),
-        F.max("ts").alias("ts"),
+    per_entry = (
+        actions.select("*", _entries())
+        .groupBy(*LEARNER_LESSON, F.expr("place = 0 AS is_step"), "name")
+        .agg(
+            F.expr("min(seq) AS seq"),
+            F.expr("min_by(place, seq) AS place"),
+            F.sum(action_points()).alias("points"),
+            F.expr("count_if(action = 'query') AS queries"),
+            F.expr("max(ts) AS ts"),
+        )
     )
 
     def first_seen(which: str) -> Column:
@@ -85,8 +84,8 @@ def fold_actions(actions: DataFrame) -> DataFrame:
     return _with_lists(
         per_entry.groupBy(*LEARNER_LESSON).agg(
             capped(F.expr("sum(if(is_step, points, 0))")).alias("lesson_progress"),
-            F.sum("queries").cast("int").alias("queries_run"),
-            F.max("ts").alias("last_updated"),
+            F.expr("int(sum(queries)) AS queries_run"),
+            F.expr("max(ts) AS last_updated"),
             first_seen("is_step").alias("steps_first_seen"),
             first_seen("NOT is_step").alias("models_first_seen"),
         )
@@ -96,21 +95,20 @@ def fold_actions(actions: DataFrame) -> DataFrame:
 def combine_folds(one: DataFrame, other: DataFrame) -> DataFrame:
     """The fold of two disjoint sets of actions, from their own folds. Their `seq` ranges may interleave."""
 
-    def first_seen(column: str) -> Column:
-        entries = F.col(column)
-        return F.filter(entries, lambda entry, at: F.array_position(entries["name"], entry["name"]) == at + 1)
+    def first_of_each_name(entries: str) -> Column:
+        return F.expr(f"filter({entries}, (entry, index) -> array_position({entries}.name, entry.name) = index + 1)")
 
     combined = (
         one.unionByName(other)
         .groupBy(*LEARNER_LESSON)
         .agg(
             capped(F.sum("lesson_progress")).alias("lesson_progress"),
-            F.sum("queries_run").cast("int").alias("queries_run"),
-            F.max("last_updated").alias("last_updated"),
-            *[F.sort_array(F.flatten(F.collect_list(name))).alias(name) for name in FIRST_SEEN.values()],
+            F.expr("int(sum(queries_run)) AS queries_run"),
+            F.expr("max(last_updated) AS last_updated"),
+            *[F.expr(f"sort_array(flatten(collect_list({name}))) AS {name}") for name in FIRST_SEEN.values()],
         )
     )
-    return _with_lists(combined.withColumns({name: first_seen(name) for name in FIRST_SEEN.values()}))
+    return _with_lists(combined.withColumns({name: first_of_each_name(name) for name in FIRST_SEEN.values()}))
 
 
 def _with_lists(fold: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Exact sales reports.
 
 Orders are reduced per customer before any join, so the card that tills use for walk-in guests, which
-has a large share of them, arrives there as a few rows.
+has a large share of them, arrives there as a row per store.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from lessonlake.functions.money import MONEY, is_finite, to_cents
 from lessonlake.functions.text import first_that_applies
-from lessonlake.operators.joins import lookup
 from lessonlake.operators.sequences import first_rows
 from lessonlake.plans.cafe import completed
 
@@ -36,24 +35,22 @@ def daily_sales(staged_orders: DataFrame) -> DataFrame:
 
 def top_customers(staged_orders: DataFrame, customers: DataFrame, count: int = 10) -> DataFrame:
     """Each store's `count` registered customers with most revenue, and their share of all its revenue."""
-    sales = (
+    spend = (
         completed(staged_orders)
         .where(is_finite(F.col("amount")))
-        .select(F.struct("store_location").alias("store"), "customer_id", to_cents(F.col("amount")).alias("amount"))
+        .groupBy("store_location", "customer_id")
+        .agg(F.sum(to_cents(F.col("amount"))).cast(MONEY).alias("revenue"))
     )
-    totals = sales.groupBy("store").agg(F.sum("amount").alias("store_revenue"))
-    spend = sales.groupBy("store", "customer_id").agg(F.sum("amount").cast(MONEY).alias("revenue"))
-    registered = lookup(spend, customers.select("customer_id").distinct(), ["customer_id"], "left_semi")
+    totals = spend.groupBy(F.col("store_location").alias("store")).agg(F.sum("revenue").alias("store_revenue"))
+    cards = customers.selectExpr("customer_id AS card").dropna().distinct()
+
+    # A null-safe join adds no filter to its side, so both uses of `spend` share one scan and one shuffle.
+    registered = spend.join(cards, F.expr("customer_id <=> card"))
     return (
-        first_rows(registered, ["store"], [F.desc("revenue"), "customer_id"], count, "spend_rank")
-        .join(totals, "store")
-        .selectExpr(
-            "store.store_location",
-            "spend_rank",
-            "customer_id",
-            "revenue",
-            "try_divide(double(revenue), double(store_revenue)) AS revenue_share",
-        )
+        first_rows(registered, ["store_location"], [F.desc("revenue"), "customer_id"], count, "spend_rank")
+        .join(totals, F.expr("store_location <=> store"))
+        .withColumn("revenue_share", F.expr("try_divide(double(revenue), double(store_revenue))"))
+        .select("store_location", "spend_rank", "customer_id", "revenue", "revenue_share")
     )
 
 
@@ -76,7 +73,7 @@ def reconcile_revenue(staged_orders: DataFrame, customers: DataFrame) -> DataFra
         {"unknown_customer": F.isnull("listings"), "repeated_customer": F.col("listings") > 1}, "counted_once"
     )
     return (
-        lookup(per_customer, listings, ["customer_id"])
+        per_customer.join(listings, "customer_id", "left")
         .groupBy("store_location", F.coalesce("lost_early", at_the_join).alias("outcome"))
         .agg(F.sum("orders").alias("order_count"), F.sum("amount").cast(MONEY).alias("amount_total"))
     )

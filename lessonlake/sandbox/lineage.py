@@ -15,7 +15,7 @@ from lessonlake.functions.graphs import dependency_waves, downstream_waves
 from lessonlake.functions.text import first_that_applies
 from lessonlake.operators.joins import lookup
 from lessonlake.plans.model import INPUT_PATTERN
-from lessonlake.sandbox.texts import LESSON_MODEL
+from lessonlake.sandbox.texts import LESSON_MODEL, edits_by_project
 from lessonlake.store.layouts import EDITS, LEARNER_LESSON
 
 READY = "ready"
@@ -31,7 +31,7 @@ def inputs_of(text: str) -> Column:
 
 def _outline(text: str) -> Column:
     """All that lineage needs of a text: its `inputs`, and whether it `is_blank` but for comments."""
-    is_blank = F.regexp_replace(text, r"--.*|\s+", "") == ""
+    is_blank = ~F.col(text).rlike(r"(?m)^[ \t]*+(?!--)\S")
     return F.struct(inputs_of(text).alias("inputs"), is_blank.alias("is_blank"))
 
 
@@ -41,13 +41,9 @@ def _default_outlines(lesson_models: DataFrame) -> DataFrame:
 
 def _project_outlines(edits: DataFrame, lesson_models: DataFrame) -> DataFrame:
     """One row per project and model of its lesson, with the `outline` of the text that the learner would run."""
-    projects = edits.select(*LEARNER_LESSON).distinct()
-    edited = edits.select(*EDITS.keys, _outline("model_sql").alias("edited"))
-    return (
-        lookup(projects, _default_outlines(lesson_models), ["lesson_id"], "inner")
-        .join(edited, list(EDITS.keys), "left")
-        .select(*EDITS.keys, F.coalesce("edited", "outline").alias("outline"))
-    )
+    projects = edits_by_project(edits, lesson_models, _outline("model_sql"))
+    models = lookup(projects, _default_outlines(lesson_models), ["lesson_id"], "inner")
+    return models.selectExpr(*EDITS.keys, "coalesce(edited[model_name], outline) AS outline")
 
 
 def _with_input_kind(edges: DataFrame, lesson_models: DataFrame, lessons: DataFrame) -> DataFrame:
@@ -119,8 +115,9 @@ def expand_runs(activity: DataFrame, edits: DataFrame, lesson_models: DataFrame)
         .groupBy("lesson_id")
         .agg(F.collect_list("model_name").alias("nodes"), edges.alias("default_edges"))
     )
-    runs = activity.where(F.col("action") == "run").select("seq", *LEARNER_LESSON, "models", "with_children").distinct()
-    runs = lookup(lookup(runs, own_graphs, LEARNER_LESSON), default_graphs, ["lesson_id"], "inner")
+    runs = activity.where(F.col("action") == "run").select("seq", *LEARNER_LESSON, "models", "with_children")
+    runs = lookup(runs.distinct(), own_graphs, LEARNER_LESSON, count_on=runs)
+    runs = lookup(runs, default_graphs, ["lesson_id"], "inner")
 
     followed = F.when(F.col("with_children"), F.coalesce("own_edges", "default_edges")).otherwise(F.array())
     waves = downstream_waves(F.col("nodes"), followed, F.array_intersect("nodes", "models"))

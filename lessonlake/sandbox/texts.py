@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lessonlake.functions.text import first_that_applies, is_filled, sha256, without_spacing
@@ -29,22 +29,29 @@ def effective_texts(wanted: DataFrame, edits: DataFrame, lesson_models: DataFram
     )
 
 
-def models_of(projects: DataFrame, lesson_models: DataFrame) -> DataFrame:
-    """Each learner and lesson in `projects`, once per `model_name` of the lesson."""
-    return lookup(projects, lesson_models.select(*LESSON_MODEL), ["lesson_id"], "inner").select(*projects.columns, "model_name")
+def edits_by_project(edits: DataFrame, lesson_models: DataFrame, value: Column) -> DataFrame:
+    """One row per learner and lesson in `edits`, with `edited`: a map from model name to the edit's `value`.
+
+    Edits of models that the lesson lacks are left out of the map, so it is never larger than the lesson.
+    """
+    catalogued = lesson_models.selectExpr(*LESSON_MODEL, "true AS catalogued")
+    entry = F.when(F.col("catalogued"), F.struct("model_name", "value"))
+    return (
+        lookup(edits.select(*EDITS.keys, value.alias("value")), catalogued, LESSON_MODEL)
+        .groupBy(*LEARNER_LESSON)
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("edited"))
+    )
 
 
 def restore_sandboxes(activity: DataFrame, edits: DataFrame, lesson_models: DataFrame) -> DataFrame:
     """The model texts of every sandbox that was opened, with which and how many are the learner's own."""
     opened = activity.where((F.col("action") == "init") & is_filled("username")).select(*LEARNER_LESSON).distinct()
-    restored = F.isnotnull("model_sql")
-    edited = (
-        models_of(opened, lesson_models)
-        .join(edits.select(*EDITS.keys, "model_sql"), list(EDITS.keys), "left")
-        .withColumns({"restored": restored, "restored_count": F.count_if(restored).over(Window.partitionBy(*LEARNER_LESSON))})
-    )
-    return lookup(edited, _defaults(lesson_models), LESSON_MODEL).select(
-        *EDITS.keys, F.coalesce("model_sql", "default_sql").alias("model_sql"), "restored", "restored_count"
+    sandboxes = opened.join(edits_by_project(edits, lesson_models, F.col("model_sql")), list(LEARNER_LESSON), "left")
+    return lookup(sandboxes, _defaults(lesson_models), ["lesson_id"], "inner").selectExpr(
+        *EDITS.keys,
+        "coalesce(edited[model_name], default_sql) AS model_sql",
+        "edited[model_name] IS NOT NULL AS restored",
+        "bigint(if(edited IS NULL, 0, size(edited))) AS restored_count",
     )
 
 

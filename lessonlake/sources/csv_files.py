@@ -5,8 +5,6 @@ Spark's own defaults trim spaces, treat a backslash as an escape and end a recor
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -26,6 +24,8 @@ _WRITING = {**_DIALECT, "emptyValue": "", "ignoreLeadingWhiteSpace": "false", "i
 _PARSING = {**_DIALECT, "mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR", "columnPruning": "false"}
 _BYTES_PER_STORED_ROW = 10
 
+_TYPE_BITS = {"bigint": 1, "double": 2, "date": 4}
+_FIRST_CHARACTERS = "0123456789+-.iInN"
 _WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 _DECIMAL_NUMBER = r"(?i)^([+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity)|nan)\z"
 
@@ -123,24 +123,33 @@ def infer_types(fields: DataFrame) -> DataFrame:
     The type is the first of bigint, double and date that fits every filled field, else string. All
     rows are read, in one pass: a guess from the first rows would fail the load at the first misfit.
     """
-    names: Sequence[str] = fields.columns
+    names = fields.columns
     fields = fields.toDF(*[f"field_{number}" for number in range(len(names))])
 
     def describe(number: int) -> Column:
         column = f"field_{number}"
-        text = F.col(column)
-        fits = {
-            "bigint": F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("bigint")).isNotNull(),
-            "double": text.rlike(_DECIMAL_NUMBER),
-            "date": iso_date(column).isNotNull(),
-        }
-        all_fit = {kind: F.bool_and(F.when(text != "", test)) for kind, test in fits.items()}
+        common = F.bit_and(_fitting_types(column))
+        all_fit = {kind: common.bitwiseAND(bit) > 0 for kind, bit in _TYPE_BITS.items()}
         return F.struct(
             F.lit(number + 1).alias("column_no"),
             F.lit(names[number]).alias("column_name"),
             first_that_applies(all_fit, "string").alias("inferred_type"),
-            F.count_if(text != "").alias("filled_fields"),
+            F.expr(f"count_if({column} != '') AS filled_fields"),
         )
 
     described = fields.agg(F.array(*map(describe, range(len(names)))).alias("columns"))
     return described.select(F.inline("columns"))
+
+
+def _fitting_types(column: str) -> Column:
+    """The `_TYPE_BITS` of the types that a field fits; null if it is empty. Most words fail on their first letter."""
+    text = F.col(column)
+    is_bigint = F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("bigint")).isNotNull()
+    bits = (
+        F.when(F.expr(f"NOT contains('{_FIRST_CHARACTERS}', left({column}, 1))"), 0)
+        .when(is_bigint, _TYPE_BITS["bigint"] | _TYPE_BITS["double"])
+        .when(iso_date(column).isNotNull(), _TYPE_BITS["date"])
+        .when(text.rlike(_DECIMAL_NUMBER), _TYPE_BITS["double"])
+        .otherwise(0)
+    )
+    return F.when(text != "", bits)

@@ -8,14 +8,13 @@ reads and rewrites only the buckets that hold its keys. Every change appears at
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lessonlake.functions.times import time_literal
 from lessonlake.operators import keyed
 from lessonlake.session import estimated_bytes, literal_rows
 from lessonlake.sources import files
@@ -54,15 +53,11 @@ class TableLayout:
 
         `now` stands in for the clock, so that a run can be repeated with the same result.
         """
-        given = set(rows.columns)
-
-        def value(name: str, kind: str) -> Column:
-            default = self.defaults.get(name, "NULL")
-            if name not in given and default == NOW and now:
-                return time_literal(now).alias(name)
-            return F.expr(f"CAST({f'`{name}`' if name in given else default} AS {kind}) AS `{name}`")
-
-        return rows.select(*[value(name, kind) for name, kind in self.columns.items()])
+        clock = f"'{now.isoformat()}'" if now else NOW
+        values = {name: clock if default == NOW else default for name, default in self.defaults.items()}
+        values |= {name: f"`{name}`" for name in rows.columns}
+        typed = [f"CAST({values.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in self.columns.items()]
+        return rows.selectExpr(*typed)
 
 
 class KeyedTable:
@@ -134,8 +129,7 @@ class KeyedTable:
         Parquet enforces none, so they are checked here. Returns the violations; none means it was stored.
         """
         layout = self.layout
-        numbered = TableLayout(layout.name, layout.keys, {keyed.SEQ: "bigint", **layout.columns}, defaults=layout.defaults)
-        rows = numbered.conform(rows, now)
+        rows = replace(layout, columns={keyed.SEQ: "bigint", **layout.columns}).conform(rows, now)
         violations = stage(
             keyed.constraint_violations(rows, self.read(), self.keys, layout.required, layout.json_columns)
         )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 from operator import and_
 
 from pyspark.sql import DataFrame, Window
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from lessonlake.functions.text import first_that_applies, is_filled, sha256, tenant_schema
 from lessonlake.operators.keyed import SEQ, earliest
-from lessonlake.session import run_together
 from lessonlake.sources.keyed_table import KeyedTable
 from lessonlake.sources.warehouse import Schema
 from lessonlake.store.layouts import ACCOUNTS, REFUSED_SIGNUPS
@@ -31,31 +30,39 @@ def with_verdict(signups: DataFrame) -> DataFrame:
     return signups.withColumn("verdict", first_that_applies(rules, VALID))
 
 
-def applicants(signups: DataFrame) -> DataFrame:
-    """The account that each username's earliest valid form asks for, with that form's `seq`.
+def _requests(signups: DataFrame) -> DataFrame:
+    """The account that each valid form asks for. The secret is replaced by its digest before any shuffle.
 
-    The secret is replaced by its digest before any shuffle. The digest is the plain SHA-256 that the
-    platform's stored accounts use; it is not a hardened password hash.
+    The digest is the plain SHA-256 that the platform's stored accounts use; it is not a hardened password hash.
     """
     valid = with_verdict(signups).where(F.col("verdict") == VALID)
-    requests = valid.select(
+    return valid.select(
         "username", SEQ, sha256(F.col("secret")).alias("password_hash"), "email", F.col("ts").alias("created_at")
     )
-    return earliest(requests, ["username"]).withColumn("schema_name", tenant_schema(F.col("username")))
 
 
-def set_invalid_forms_aside(schema: Schema, signups: DataFrame) -> None:
-    """Keep each invalid form once in `refused_signups`, with its verdict and without its secrets."""
-    KeyedTable(schema, REFUSED_SIGNUPS).upsert(with_verdict(signups).where(F.col("verdict") != VALID))
+def applicants(signups: DataFrame) -> DataFrame:
+    """The account that each username's earliest valid form asks for, with that form's `seq`."""
+    return earliest(_requests(signups), ["username"]).withColumn("schema_name", tenant_schema(F.col("username")))
+
+
+def invalid_forms(signups: DataFrame) -> DataFrame:
+    """The forms that fail a rule, with their verdict and without their secrets."""
+    return with_verdict(signups).where(F.col("verdict") != VALID).select(*REFUSED_SIGNUPS.columns)
 
 
 def register(schema: Schema, signups: DataFrame) -> DataFrame:
-    """Append an account for each validly requested username that has none, and return the stored accounts."""
+    """Append an account for each validly requested username that has none, and return the stored accounts.
+
+    All other forms go to `refused_signups`. A valid one goes there as 'name_taken' unless the stored
+    account is the very one it asks for, so running the same forms again refuses no more of them.
+    """
     accounts = KeyedTable(schema, ACCOUNTS).create()
-    run_together(
-        schema.spark,
-        [partial(accounts.append_unseen, applicants(signups)), partial(set_invalid_forms_aside, schema, signups)],
-    )
+    accounts.append_unseen(applicants(signups))
+    requests = _requests(signups).distinct()
+    unmet = requests.join(accounts.read(), [name for name in requests.columns if name != SEQ], "left_anti")
+    too_late = unmet.selectExpr(SEQ, "created_at AS ts", "username", "email", "'name_taken' AS verdict")
+    KeyedTable(schema, REFUSED_SIGNUPS).upsert(invalid_forms(signups).unionByName(too_late))
     return accounts.read()
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lessonlake.functions.json_values import LIST, or_empty, parse_lists, with_json
+from lessonlake.functions.json_values import LIST, json_list, or_empty
 from lessonlake.sources.keyed_table import NOW, TableLayout
 
 LEARNER_LESSON = ("username", "lesson_id")
@@ -101,13 +101,12 @@ REFUSED_SIGNUPS = TableLayout(
 
 def progress_from_json(progress: DataFrame) -> DataFrame:
     """Progress records with their JSON texts read as lists. Anything but a JSON array is an empty list."""
-    return parse_lists(progress, *PROGRESS_LISTS)
+    return progress.withColumns({column: or_empty(json_list(column)) for column in PROGRESS_LISTS})
 
 
 def normalise_progress_json(progress: DataFrame) -> DataFrame:
     """Progress records whose list texts are all JSON arrays; `defaulted_lists` counts those that were not."""
-    for column in PROGRESS_LISTS:
-        progress = with_json(progress, column, column, LIST)
+    parsed = progress.withColumns({column: json_list(column) for column in PROGRESS_LISTS})
     defaulted = sum(F.col(column).isNull().cast("int") for column in PROGRESS_LISTS)
     rewritten = {column: F.to_json(or_empty(F.col(column))) for column in PROGRESS_LISTS}
-    return progress.withColumns({"defaulted_lists": defaulted, **rewritten})
+    return parsed.withColumns({"defaulted_lists": defaulted, **rewritten})

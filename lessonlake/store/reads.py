@@ -43,20 +43,18 @@ def answer_gets(calls: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
             time_text(F.col(time)).alias("time_text"),
         )
 
-    gets = with_key_parts(calls.where(F.col("op") == "get").select(SEQ, "store_key").distinct()).drop("store_key")
-    answered = lookup(gets, reduce(DataFrame.union, map(entries, KINDS)), ["kind", "key_parts"])
+    key = ["kind", "key_parts"]
+    gets = with_key_parts(calls.where(F.col("op") == "get")).select(SEQ, *key)
+    answered = lookup(gets.distinct(), reduce(DataFrame.union, map(entries, KINDS)), key, count_on=gets)
     return answered.selectExpr(SEQ, "found IS NOT NULL AS found", "value_text", "time_text")
 
 
 def list_progress_keys(calls: DataFrame, progress: DataFrame) -> DataFrame:
     """For each listing of `progress:USERNAME:`, the keys of exactly that user's progress records."""
     prefix = f"{LESSON_PROGRESS.name}:"
-    listings = (
-        calls.where((F.col("op") == "list") & LESSON_PROGRESS.owns_key())
-        .selectExpr(SEQ, f"trim(TRAILING ':' FROM substring(store_key, {len(prefix) + 1})) AS username")
-        .distinct()
-    )
-    listed = lookup(listings, progress.select(*LEARNER_LESSON), ["username"], "inner")
+    username = f"trim(TRAILING ':' FROM substring(store_key, {len(prefix) + 1})) AS username"
+    listings = calls.where((F.col("op") == "list") & LESSON_PROGRESS.owns_key()).selectExpr(SEQ, username)
+    listed = lookup(listings.distinct(), progress.select(*LEARNER_LESSON), ["username"], "inner", count_on=listings)
     return listed.select(SEQ, F.concat(F.lit(prefix), F.concat_ws(":", *LEARNER_LESSON)).alias("listed_key"))
 
 

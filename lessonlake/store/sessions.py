@@ -16,17 +16,13 @@ from lessonlake.operators.sequences import with_previous
 from lessonlake.sources.scratch import stage
 from lessonlake.store.calls import MEMBERS, SESSION, calls_of, effective, read_changes
 
-SESSION_SECONDS = 86_400
-
-
-def expiry(created_at: Column) -> Column:
-    """The first moment at which a session is no longer live. Using a session does not extend it."""
-    return created_at + F.expr(f"INTERVAL {SESSION_SECONDS} SECONDS")
+# How long a session lasts from its creation. Using it does not extend that.
+LIFETIME = "INTERVAL 86400 SECONDS"
 
 
 def is_live(created_at: Column, as_of: Column) -> Column:
     """Whether a session is live. One dated in the future is; one without a time is not."""
-    return F.coalesce(as_of < expiry(created_at), F.lit(False))
+    return created_at.isNotNull() & (created_at > as_of - F.expr(LIFETIME))
 
 
 def _with_members(sessions: DataFrame) -> DataFrame:
@@ -45,8 +41,8 @@ def with_username(sessions: DataFrame) -> DataFrame:
 def resolve_sessions(sessions: DataFrame, accounts: DataFrame, as_of: datetime) -> DataFrame:
     """The sessions that are live at `as_of`, each with its account. Those of deleted users are left out."""
     live = with_username(sessions.where(is_live(F.col("created_at"), time_literal(as_of)))).drop("session_data")
-    return lookup(live, accounts.select("username", "email", "schema_name"), ["username"], "inner").select(
-        "session_token", "username", "email", "schema_name", "created_at", expiry(F.col("created_at")).alias("expires_at")
+    return lookup(live, accounts.select("username", "email", "schema_name"), ["username"], "inner").selectExpr(
+        "session_token", "username", "email", "schema_name", "created_at", f"created_at + {LIFETIME} AS expires_at"
     )
 
 
@@ -57,7 +53,7 @@ def check_sessions_at_call_time(calls: DataFrame, sessions: DataFrame) -> DataFr
         "session_token", SEQ, F.struct(DELETED, "created_at").alias("state")
     )
     checks = calls_of(calls, SESSION, "get").select("session_token", SEQ, "ts")
-    logged = checks.unionByName(changes, allowMissingColumns=True).distinct()
+    logged = checks.unionByName(changes, allowMissingColumns=True)
     events = stage(logged.unionByName(starts, allowMissingColumns=True))
 
     present = ~F.col(f"seen.{DELETED}")

@@ -124,7 +124,7 @@ def change_outcomes(tables: Sequence[tuple[DataFrame, RecordKind, DataFrame]]) -
             stored.selectExpr(*row, "true AS present_after"), allowMissingColumns=True
         )
 
-    events = reduce(DataFrame.union, [history(*table) for table in tables]).distinct()
+    events = reduce(DataFrame.union, [history(*table) for table in tables])
     outcome = f"""
         CASE WHEN {DELETED} THEN if(present_before AND NOT present_after, 'deleted', 'no_effect')
              WHEN present_after THEN if(present_before, 'updated', 'inserted')

@@ -7,6 +7,7 @@ makes late rows, repeated rows and replayed batches harmless without any other s
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -19,9 +20,9 @@ from lessonlake.operators.keyed import DELETED, SEQ, earliest, latest
 from lessonlake.session import run_together
 from lessonlake.sources.keyed_table import KeyedTable, TableLayout
 from lessonlake.sources.warehouse import Schema
-from lessonlake.store.accounts import applicants, set_invalid_forms_aside
+from lessonlake.store.accounts import applicants, invalid_forms
 from lessonlake.store.calls import MODEL_TEXT, SESSION, RecordKind, effective, read_changes, refused
-from lessonlake.store.layouts import ACCOUNTS, EDITS, SESSIONS
+from lessonlake.store.layouts import ACCOUNTS, EDITS, REFUSED_SIGNUPS, SESSIONS
 from lessonlake.store.sessions import is_live, with_username
 from lessonlake.store.writes import Store
 from lessonlake.streaming.feeds import start_feed
@@ -34,6 +35,7 @@ LIVE_SESSIONS = TableLayout(
 )
 
 NEW_ACCOUNTS = TableLayout("new_accounts", ACCOUNTS.keys, {**ACCOUNTS.columns, SEQ: "bigint"})
+INVALID_FORMS = replace(REFUSED_SIGNUPS, name="invalid_forms")
 
 
 def keep_model_edits(schema: Schema, calls: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -57,11 +59,12 @@ def open_sessions(schema: Schema, as_of: datetime) -> DataFrame:
 
 def keep_registrations(schema: Schema, signups: DataFrame, accounts: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep in `NEW_ACCOUNTS` the earliest valid form for each username that `accounts` lacks."""
-    table = KeyedTable(schema, NEW_ACCOUNTS)
+    table, invalid = KeyedTable(schema, NEW_ACCOUNTS), KeyedTable(schema, INVALID_FORMS)
 
     def apply_batch(forms: DataFrame, _batch_id: int) -> None:
         unseen = applicants(forms).join(accounts, "username", "left_anti")
-        run_together(schema.spark, [partial(_merge, table, unseen, earliest), partial(set_invalid_forms_aside, schema, forms)])
+        set_aside = partial(invalid.upsert, invalid_forms(forms))
+        run_together(schema.spark, [partial(_merge, table, unseen, earliest), set_aside])
 
     return start_feed(signups, table, apply_batch, every)
 

@@ -102,7 +102,8 @@ def test_registering_twice_adds_one_account_and_stores_no_secret(spark, schema):
     accounts.register(schema, forms)
     stored = accounts.register(schema, forms).select("username", "email", "password_hash")
     assert_rows(stored, [("ann", "first@mail.example", hashlib.sha256(b"made-up").hexdigest())])
-    assert_rows(KeyedTable(schema, REFUSED_SIGNUPS).read(), [(1, NOON, "ann", "no at sign", "short_secret")])
+    refused = [(1, NOON, "ann", "no at sign", "short_secret"), (3, NOON, "ann", "second@mail.example", "name_taken")]
+    assert_rows(KeyedTable(schema, REFUSED_SIGNUPS).read(), refused)
 
 
 def test_a_session_ends_after_exactly_a_day(spark):
