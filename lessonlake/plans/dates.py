@@ -26,6 +26,12 @@ class UnreadableDates:
         return f"{self.rows} rows have an unreadable {self.column}, such as {self.example!r}"
 
 
+def unreadable_values(source: DataFrame, column: str) -> DataFrame:
+    """Each distinct `date_text` of a column that can't be read, with its `row_count`."""
+    texts = source.where(is_unreadable_date(column)).groupBy(F.col(column).alias("date_text"))
+    return texts.agg(F.count("*").alias("row_count"))
+
+
 def report_unreadable_dates(model: str, source: DataFrame, column: str, audit: Schema | None) -> UnreadableDates:
     """Count and log the rows of `source` whose date is unreadable.
 

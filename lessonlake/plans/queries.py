@@ -6,14 +6,14 @@ What they store goes into a scratch warehouse. To keep it, call the jobs in `les
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessonlake.plans import cafe, orders
 from lessonlake.plans.build import BuildOptions
-from lessonlake.plans.dates import report_unreadable_dates
+from lessonlake.plans.dates import report_unreadable_dates, unreadable_values
 from lessonlake.plans.lessons import CAFE, LESSONS, ORDERS, Lesson, build_lesson, build_project, refresh
 from lessonlake.session import run_together
 from lessonlake.sources.scratch import scratch_folder
@@ -21,6 +21,8 @@ from lessonlake.sources.seeds import export_seeds
 from lessonlake.sources.tables import link_tables, read_table, read_tables
 from lessonlake.sources.warehouse import Schema, Warehouse, scratch_schema
 
+_DATE_COLUMNS = {"raw_orders": "order_date", "cafe_orders": "order_date", "cafe_customers": "join_date"}
+
 
 def orders_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole orders lesson, from a CSV export to a validated schema. Returns the stored sales summary."""
@@ -46,6 +48,15 @@ def strict_build_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select(F.col("relation_name").alias("model_name"), "status", "bad_rows", "row_count")
 
 
+def unreadable_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date texts of each export that a build turns into null, or that fail a strict one, with their counts."""
+    found = [
+        unreadable_values(read_table(spark, data_dir, name), column).select(F.lit(name).alias("table_name"), "*")
+        for name, column in _DATE_COLUMNS.items()
+    ]
+    return reduce(DataFrame.union, found)
+
+
 def stg_cafe_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored staging table of till orders."""
     return _store_staging(read_table(spark, data_dir, "cafe_orders"), cafe.stg_cafe_orders, "order_date")

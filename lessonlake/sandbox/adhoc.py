@@ -39,7 +39,7 @@ def _session_in(schema: Schema) -> SparkSession:
     session = schema.spark.newSession()
     inherited = session.conf.getAll
     for name, value in schema.spark.conf.getAll.items():
-        if inherited.get(name) != value:
+        if inherited.get(name) != value and session.conf.isModifiable(name):
             session.conf.set(name, value)
     session.catalog.setCurrentDatabase(schema.database)
     return session

@@ -8,6 +8,7 @@ reads and rewrites only the buckets that hold its keys. Every change appears at
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 from typing import Any
@@ -18,12 +19,13 @@ from pyspark.sql import functions as F
 from lessonlake.operators import keyed
 from lessonlake.session import estimated_bytes, literal_rows
 from lessonlake.sources import files
-from lessonlake.sources.scratch import stage
+from lessonlake.sources.scratch import stage, staged
 from lessonlake.sources.warehouse import Definition, Schema
 
 BUCKET_BYTES_OPTION = "spark.lessonlake.bucketBytes"
 DEFAULT_BUCKET_BYTES = 512 * 1024 * 1024
 MAX_BUCKETS = 8_192
+MAX_FOLDERS_PER_BUCKET = 8
 NOW = "current_timestamp()"
 
 _BUCKET = "key_bucket"
@@ -94,16 +96,15 @@ class KeyedTable:
 
         `combine` may be shown only part of the table, and must leave keys outside `changes` as they are.
         """
-        if self._buckets > 1:
-            changes = stage(changes)
-        touched = self._folders_holding(changes)
-        stored = self._read(touched)
-        buckets = self._buckets_needed(stored, touched)
-        if buckets != self._buckets:
-            touched = self._definition.folders
+        with staged(changes) if self._buckets > 1 else nullcontext(changes) as batch:
+            touched = self._folders_holding(batch)
             stored = self._read(touched)
+            buckets = self._buckets_needed(stored, touched)
+            if buckets != self._buckets:
+                touched = self._definition.folders
+                stored = self._read(touched)
+            written = self._write(self.layout.conform(combine(stored, batch)), buckets)
         untouched = sorted(set(self._definition.folders) - set(touched))
-        written = self._write(self.layout.conform(combine(stored, changes)), buckets)
         self._publish(untouched + written, {**self.marks, **(marks or {}), _BUCKET_COUNT: buckets})
 
     def upsert(self, rows: DataFrame) -> None:
@@ -115,9 +116,15 @@ class KeyedTable:
         self.merge(keys.select(*self.keys), lambda stored, gone: keyed.without_keys(stored, gone, self.keys))
 
     def append(self, rows: DataFrame, now: datetime | None = None) -> None:
-        """Add rows whose keys the caller knows to be new, without rewriting a stored row."""
-        written = self._write(self.layout.conform(rows, now), self._buckets)
-        self._publish([*self._definition.folders, *written], self.marks)
+        """Add rows whose keys the caller knows to be new.
+
+        They go into a folder of their own. Only when many such have piled up are they merged with the rest.
+        """
+        rows = self.layout.conform(rows, now)
+        if len(self._definition.folders) >= MAX_FOLDERS_PER_BUCKET * self._buckets:
+            self.merge(rows, lambda stored, new: stored.union(new))
+        else:
+            self._publish([*self._definition.folders, *self._write(rows, self._buckets)], self.marks)
 
     def append_unseen(self, rows: DataFrame, now: datetime | None = None) -> None:
         """Add the rows whose keys are not stored yet, so repeating it adds nothing. `rows` has each key once."""

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder in the shared working space. It lasts until the application ends."""
-    return OwnPaths(spark).new_until_exit(f"{shared_folder(spark)}/lessonlake", label)
+    return OwnPaths(spark).new_until_exit(_working_space(spark), label)
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -34,10 +36,18 @@ def stage(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. Unlike `checkpoint`, it keeps column
     pruning and a known size for the plans that follow.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'stage')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, "stage"))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """`stage` for the length of a block, so that a stream does not leave a table behind for every batch."""
+    own = OwnPaths(rows.sparkSession)
+    folder = own.new(_working_space(rows.sparkSession), "stage")
+    try:
+        yield _written(rows, folder)
+    finally:
+        own.release({folder})
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -46,3 +56,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+def _working_space(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/lessonlake"
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -30,6 +30,7 @@ log = logging.getLogger(__name__)
 TABLE = "table"
 VIEW = "view"
 PART_COLUMN = "stored_part"
+SCRATCH_PREFIX = "scratch_"
 
 
 @dataclass(frozen=True)
@@ -222,7 +223,7 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in the shared working space, which lasts until the application ends."""
-        return cls(spark, scratch_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:12]}_")
+        return cls(spark, scratch_folder(spark, "warehouse"), f"{SCRATCH_PREFIX}{uuid.uuid4().hex[:12]}_")
 
     def schema(self, name: str) -> Schema:
         """A schema by name, whether or not it has been created."""

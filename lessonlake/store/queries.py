@@ -16,12 +16,24 @@ from lessonlake.sources.keyed_table import KeyedTable
 from lessonlake.sources.tables import read_table, read_tables
 from lessonlake.sources.warehouse import Warehouse, scratch_schema
 from lessonlake.store import accounts, reads, sessions
-from lessonlake.store.calls import KINDS, LESSON_PROGRESS, MODEL_TEXT, SESSION, USER, RecordKind, split_keys
+from lessonlake.store.calls import (
+    KINDS,
+    LESSON_PROGRESS,
+    MODEL_TEXT,
+    SESSION,
+    USER,
+    RecordKind,
+    read_changes,
+    refused,
+    split_keys,
+    unroutable,
+)
 from lessonlake.store.layouts import (
     LEARNER_LESSON,
     PROGRESS_AS_JSON,
     PROGRESS_LISTS,
     PROGRESS_RECORD,
+    REFUSED_SIGNUPS,
     normalise_progress_json,
     progress_from_json,
 )
@@ -40,6 +52,13 @@ def register_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return registered.drop("password_hash").join(earlier, "username", "left").fillna({"is_new": True})
 
 
+def refused_signups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forms that made no account, each with the rule it failed or with 'name_taken'."""
+    store = _scratch_store(spark, data_dir, USER)
+    accounts.register(store.schema, read_table(spark, data_dir, "signups"))
+    return KeyedTable(store.schema, REFUSED_SIGNUPS).read()
+
+
 def merge_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts after the log. An update changes only the hash and the email."""
     return _merged(spark, data_dir, USER)
@@ -65,6 +84,13 @@ def store_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scratch_store(spark, data_dir, *KINDS).replay(read_table(spark, data_dir, "storage_calls"))
 
 
+def refused_storage_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged sets and deletes that can reach no table, with the reason: writes that the application lost."""
+    calls = read_table(spark, data_dir, "storage_calls")
+    refusals = reduce(DataFrame.union, [refused(read_changes(calls, kind)) for kind in KINDS], unroutable(calls))
+    return refusals.drop("payload").distinct()
+
+
 def delete_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of the accounts, sessions and progress records that are left after the log's deletes."""
     kinds = (USER, SESSION, LESSON_PROGRESS)

@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lessonlake.session import session_options
@@ -13,6 +14,8 @@ from lessonlake.sources.keyed_table import Combine, KeyedTable
 from lessonlake.sources.scratch import scratch_folder
 from lessonlake.sources.tables import TABLE_COLUMNS, read_table, table_path
 
+FIRST_ARRIVAL = "first_arrival"
+
 _LAST_BATCH = "last_batch"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -47,6 +50,16 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int =
     return read_feed(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
 
 
+def with_first_arrival(stream: DataFrame) -> DataFrame:
+    """Each batch's distinct rows, with `first_arrival` true on those that no earlier batch had.
+
+    `dropDuplicates` would send all copies of a row to one task. An aggregation folds them before the
+    shuffle, and since a stream's clock is the start of its batch, it can tell one batch from several.
+    """
+    arrivals = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*stream.columns)
+    return arrivals.agg((F.min("batch_time") == F.max("batch_time")).alias(FIRST_ARRIVAL))
+
+
 def start_feed(
     stream: DataFrame, table: KeyedTable, apply_batch: Callable[[DataFrame, int], None], every: str | None = None
 ) -> StreamingQuery:
@@ -61,6 +74,7 @@ def start_feed(
     with session_options(spark, unset):
         return (
             stream.writeStream.foreachBatch(apply_batch)
+            .outputMode("update")
             .queryName(f"{table.schema.database}.{name}")
             .option("checkpointLocation", f"{table.schema.folder}/checkpoints/{name}")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))

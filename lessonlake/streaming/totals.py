@@ -18,7 +18,7 @@ from lessonlake.progress import scoring
 from lessonlake.sources.keyed_table import KeyedTable, TableLayout
 from lessonlake.sources.warehouse import Schema
 from lessonlake.store.layouts import LEARNER_LESSON, PROGRESS, PROGRESS_RECORD
-from lessonlake.streaming.feeds import merge_once, start_feed
+from lessonlake.streaming.feeds import FIRST_ARRIVAL, merge_once, start_feed, with_first_arrival
 
 LIVE_PROGRESS = TableLayout(
     "live_progress",
@@ -60,9 +60,9 @@ def keep_progress(schema: Schema, activity: DataFrame, every: str | None = None)
     table = KeyedTable(schema, LIVE_PROGRESS)
 
     def apply_batch(actions: DataFrame, batch_id: int) -> None:
-        merge_once(table, batch_id, scoring.fold_actions(actions), scoring.combine_folds)
+        merge_once(table, batch_id, scoring.fold_actions(actions.where(FIRST_ARRIVAL)), scoring.combine_folds)
 
-    return start_feed(scoring.scored_actions(activity).dropDuplicates(["seq"]), table, apply_batch, every)
+    return start_feed(with_first_arrival(scoring.scored_actions(activity)), table, apply_batch, every)
 
 
 def keep_fact_sales(schema: Schema, till_orders: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -97,9 +97,9 @@ def keep_hourly_activity(schema: Schema, activity: DataFrame, every: str | None
             NULL, username, 0L, 1L, 0L
         ) AS (seq, username, actions, learners, validations)""",
     )
-    new_facts = facts.dropDuplicates([*table.keys, "seq", "username"]).select(*HOURLY_ACTIVITY.columns)
 
-    def apply_batch(increments: DataFrame, batch_id: int) -> None:
+    def apply_batch(arrived: DataFrame, batch_id: int) -> None:
+        increments = arrived.where(FIRST_ARRIVAL).select(*HOURLY_ACTIVITY.columns)
         merge_once(table, batch_id, increments, partial(add_up, keys=table.keys))
 
-    return start_feed(new_facts, table, apply_batch, every)
+    return start_feed(with_first_arrival(facts), table, apply_batch, every)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from lessonlake.session import literal_rows, session_options
-from lessonlake.sources.keyed_table import BUCKET_BYTES_OPTION, NOW, KeyedTable, TableLayout
+from lessonlake.sources.keyed_table import BUCKET_BYTES_OPTION, MAX_FOLDERS_PER_BUCKET, NOW, KeyedTable, TableLayout
 from lessonlake.sources.scratch import shared_folder, stage
 from lessonlake.sources.warehouse import TABLE, VIEW, Warehouse
 from tests.compare import assert_rows
@@ -103,6 +103,14 @@ def test_omitted_columns_take_defaults_and_nulls_stay(spark, schema):
     assert_rows(schema.read("scores").select("id"), [(1,), (2,)])
 
 
+def test_many_appends_are_merged_into_few_folders(spark, schema):
+    table, batches = KeyedTable(schema, SCORES), MAX_FOLDERS_PER_BUCKET + 2
+    for number in range(batches):
+        table.append(spark.range(number, number + 1))
+    assert len(schema.definition("scores").folders) == 2
+    assert_rows(table.read().select("id"), [(number,) for number in range(batches)])
+
+
 def test_a_batch_with_a_violation_is_not_stored(spark, schema):
     table = KeyedTable(schema, SCORES).create()
     columns = "seq bigint, id bigint, score int"
