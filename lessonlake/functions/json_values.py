@@ -56,8 +56,8 @@ def as_text(member: Column) -> Column:
 
 
 def as_int(member: Column) -> Column:
-    """A member that is a 32-bit integer; null for anything else, including "5", 5.5 and true."""
-    return F.to_json(member).try_cast("int")
+    """A member that is a 32-bit integer; null for anything else, including "5", 5.0 and true."""
+    return F.when(F.schema_of_variant(member) == "BIGINT", F.try_variant_get(member, "$", "int"))
 
 
 def as_list(member: Column) -> Column:

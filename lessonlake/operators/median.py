@@ -32,7 +32,9 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
     middle_bins = (
         binned.groupBy(*keys, "_bin")
         .count()
-        .withColumns({"_before": counted_before(keys, "_bin"), "_total": F.sum("count").over(Window.partitionBy(*keys))})
+        .withColumns(
+            {"_before": counted_before(keys, "_bin"), "_total": F.sum("count").over(Window.partitionBy(*keys))}
+        )
         .where(holds_middle)
         .drop("count")
     )

@@ -109,7 +109,11 @@ def build_project(
 
 
 def build_for_tenant(
-    warehouse: Warehouse, tenant: str, lesson: Lesson, sources: Mapping[str, DataFrame], options: BuildOptions | None = None
+    warehouse: Warehouse,
+    tenant: str,
+    lesson: Lesson,
+    sources: Mapping[str, DataFrame],
+    options: BuildOptions | None = None,
 ) -> BuildResult:
     """Store a tenant's own source tables in its schema and build the lesson there. Raises `BuildError` on failure."""
     schema = warehouse.tenant(tenant).create()

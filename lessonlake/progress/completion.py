@@ -27,7 +27,10 @@ HELD_OUT_DIGITS = ("0", "1", "2", "3")
 _COUNTED_ACTIONS = ("save", "run", "query", "query_failed", "validate_failed", "reset")
 _SHOWN = (*LEARNER_LESSON, "completed", "held_out")
 _LESSON_EFFECTS = 32
-_PRIOR_ROWS = 10
+_PRIOR_ROWS = 100
+_TRUSTED_FEATURE = "mean_progress"
+_TRUSTED_SCALE = 10
+_NO_SPREAD = 1e-9
 _MAX_ITERATIONS = 25
 
 
@@ -104,15 +107,22 @@ def predict_completion(activity: DataFrame, progress: DataFrame) -> Prediction:
 def _fit(training: DataFrame, size: int) -> Column:
     """The fitted probability as a plain expression, which scores inside generated code.
 
-    The most attempted lessons each get an effect of their own. The penalty on large coefficients
-    weighs as much as a few rows, so it matters only while there is little to learn from.
+    The most attempted lessons each get an effect of their own. Coefficients are pulled towards 0 with
+    the weight of `_PRIOR_ROWS` rows, but hardly that of the mean progress, which is scaled up to escape
+    it. So with little to learn from, the model stays close to ranking learners by their earlier progress.
     """
     by_attempts = training.groupBy("lesson_id").count().orderBy(F.desc("count"), "lesson_id")
-    features = [
-        *[F.col(name).cast("double") for name in training.columns if name not in _SHOWN],
-        *[(F.col("lesson_id") == lesson).cast("double") for lesson, _ in by_attempts.take(_LESSON_EFFECTS)],
+    raw = [
+        F.col(_TRUSTED_FEATURE),
+        *[F.col(name) for name in training.columns if name not in (*_SHOWN, _TRUSTED_FEATURE)],
+        *[(F.col("lesson_id") == lesson).cast("int") for lesson, _ in by_attempts.take(_LESSON_EFFECTS)],
     ]
-    examples = training.select(array_to_vector(F.array(*features)).alias("features"), F.expr("double(completed) AS label"))
-    model = LogisticRegression(regParam=_PRIOR_ROWS / size, maxIter=_MAX_ITERATIONS, tol=1e-4).fit(examples)
+    scales = [1 / spread if spread > _NO_SPREAD else 0.0 for spread in training.agg(*map(F.stddev_pop, raw)).first()]
+    scales[0] *= _TRUSTED_SCALE
+    features = [feature * scale for feature, scale in zip(raw, scales, strict=True)]
+
+    vector = array_to_vector(F.array(*features)).alias("features", metadata={"ml_attr": {"num_attrs": len(features)}})
+    learner = LogisticRegression(regParam=_PRIOR_ROWS / size, standardization=False, maxIter=_MAX_ITERATIONS, tol=1e-4)
+    model = learner.fit(training.select(vector, F.expr("double(completed) AS label")))
     terms = [feature * float(weight) for feature, weight in zip(features, model.coefficients, strict=True)]
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -47,8 +47,8 @@ def progress_after_each_action(activity: DataFrame) -> DataFrame:
 
 def funnel_by_lesson(activity: DataFrame, lessons: DataFrame) -> DataFrame:
     """Per catalogued lesson, the learners who reach each stage of `FUNNEL`, and the median time through all."""
-    events = activity.where(is_filled("username") & F.col("lesson_id").isNotNull())
-    reached = funnel_stages(events.select(*LEARNER_LESSON, "seq", "ts", "action"), LEARNER_LESSON, "seq", "action", [*FUNNEL])
+    events = activity.where(is_filled("username")).select(*LEARNER_LESSON, "seq", "ts", "action").dropna()
+    reached = funnel_stages(events, LEARNER_LESSON, "seq", "action", [*FUNNEL])
 
     def time_of(stage_no: int) -> Column:
         return F.max(F.when(F.col("stage") == stage_no, F.col("ts")))

@@ -41,7 +41,8 @@ def lesson_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learner_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's figures in every catalogued lesson."""
-    return reports.dashboard(*read_tables(spark, data_dir, "user_accounts", "lessons"), _stored_progress(spark, data_dir))
+    accounts, lessons = read_tables(spark, data_dir, "user_accounts", "lessons")
+    return reports.dashboard(accounts, lessons, _stored_progress(spark, data_dir))
 
 
 def lessons_by_progress(spark: SparkSession, data_dir: str) -> DataFrame:

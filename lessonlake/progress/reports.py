@@ -30,11 +30,19 @@ def summarise_records(progress: DataFrame) -> DataFrame:
 def _grid(accounts: DataFrame, lessons: DataFrame, progress: DataFrame) -> DataFrame:
     """Each account against each lesson, with its record if it has one, and the account's `has_progress`.
 
-    Progress in a lesson that has left the catalogue gives no row, but counts for `has_progress`.
+    Progress in a lesson that has left the catalogue gives no row, but counts for `has_progress`. A
+    learner's catalogued records travel as one map, so rows are multiplied only after the last shuffle.
     """
-    active = progress.groupBy("username").agg(_any_progress().alias("has_progress"))
-    learners = accounts.join(active, "username", "left").fillna({"has_progress": False})
-    return for_each_entry(learners, lessons).join(progress, list(LEARNER_LESSON), "left")
+    values = [name for name in progress.columns if name not in LEARNER_LESSON]
+    entry = F.when(F.col("catalogued"), F.struct("lesson_id", F.struct(*values)))
+    per_learner = (
+        lookup(progress, lessons.selectExpr("lesson_id", "true AS catalogued"), ["lesson_id"])
+        .groupBy("username")
+        .agg(_any_progress().alias("has_progress"), F.map_from_entries(F.collect_list(entry)).alias("records"))
+    )
+    learners = accounts.join(per_learner, "username", "left").fillna({"has_progress": False})
+    own_record = [f"records[lesson_id].{name} AS {name}" for name in values]
+    return for_each_entry(learners, lessons).selectExpr("* EXCEPT (records)", *own_record)
 
 
 def dashboard(accounts: DataFrame, lessons: DataFrame, progress: DataFrame) -> DataFrame:
@@ -57,13 +65,12 @@ def rank_lessons(accounts: DataFrame, lessons: DataFrame, progress: DataFrame) -
     labels = {"lesson_name": after_first_space(title), "icon": word(title, 1), "short_name": word(title, 2)}
     labelled = lessons.withColumns(labels).select("lesson_id", *labels)
     by_progress = Window.partitionBy("username").orderBy(F.desc("lesson_progress"), "lesson_id")
-    ranked = (
-        _grid(accounts.select("username"), lessons.select("lesson_id"), progress.select(*LEARNER_LESSON, "lesson_progress"))
+    return (
+        _grid(accounts.select("username"), labelled, progress.select(*LEARNER_LESSON, "lesson_progress"))
         .where("has_progress")
         .fillna(0, ["lesson_progress"])
-        .withColumn("lesson_rank", F.row_number().over(by_progress))
+        .select(*LEARNER_LESSON, "lesson_progress", F.row_number().over(by_progress).alias("lesson_rank"), *labels)
     )
-    return lookup(ranked, labelled, ["lesson_id"]).select(*LEARNER_LESSON, "lesson_progress", "lesson_rank", *labels)
 
 
 def gather_by_learner(progress: DataFrame) -> DataFrame:
@@ -82,7 +89,9 @@ def list_entries(gathered: DataFrame) -> DataFrame:
             entry["key"].alias("lesson_id"), *[entry["value"][name].alias(name) for name in _RECORD_VALUES]
         ),
     )
-    return gathered.select("username", F.size("lessons").alias("lesson_count"), "any_progress", entries.alias("entries"))
+    return gathered.select(
+        "username", F.size("lessons").alias("lesson_count"), "any_progress", entries.alias("entries")
+    )
 
 
 def label_steps(progress: DataFrame) -> DataFrame:
@@ -119,8 +128,6 @@ def quiz_figures(calls: DataFrame, lessons: DataFrame) -> DataFrame:
     )
     points = F.aggregate(F.array_compact("quiz.points"), F.lit(0).cast("bigint"), lambda total, each: total + each)
     figures = ["points_available", "quiz_score", "questions_correct"]
-    return (
-        lookup(latest(saves, LEARNER_LESSON), lessons.select("lesson_id", points.alias("points_available")), ["lesson_id"])
-        .fillna(0, figures)
-        .select(*LEARNER_LESSON, *figures)
-    )
+    on_offer = lessons.select("lesson_id", points.alias("points_available"))
+    joined = lookup(latest(saves, LEARNER_LESSON), on_offer, ["lesson_id"])
+    return joined.fillna(0, figures).select(*LEARNER_LESSON, *figures)

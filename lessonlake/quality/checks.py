@@ -21,7 +21,9 @@ log = logging.getLogger(__name__)
 NOT_NULL = "not_null"
 UNIQUE = "unique"
 
-_SUITE_COLUMNS = "check_no int, model_name string, column_name string, check_name string, status string, failures bigint"
+_SUITE_COLUMNS = (
+    "check_no int, model_name string, column_name string, check_name string, status string, failures bigint"
+)
 
 
 def null_rows(rows: DataFrame, column: str) -> DataFrame:

@@ -33,7 +33,9 @@ def logical_bytes(value: Column, kind: DataType) -> Column:
         keys, values = ArrayType(kind.keyType), ArrayType(kind.valueType)
         size = logical_bytes(F.map_keys(value), keys) + logical_bytes(F.map_values(value), values)
     elif isinstance(kind, ArrayType):
-        size = F.aggregate(value, F.lit(0).cast("bigint"), lambda so_far, item: so_far + logical_bytes(item, kind.elementType))
+        size = F.aggregate(
+            value, F.lit(0).cast("bigint"), lambda so_far, item: so_far + logical_bytes(item, kind.elementType)
+        )
     elif kind.typeName() in _FIXED_WIDTHS:
         size = F.when(value.isNotNull(), _FIXED_WIDTHS[kind.typeName()])
     else:

@@ -8,9 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lessonlake.plans.build import build, select_models
+from lessonlake.plans.cafe import stg_cafe_orders
 from lessonlake.plans.lessons import ORDERS, refresh
+from lessonlake.plans.model import FrameModel
 from lessonlake.plans.orders import staging_orders
-from lessonlake.quality.checks import null_rows, repeated_values, run_checks
+from lessonlake.quality.checks import check_row_counts, null_rows, repeated_values, row_count_of, run_checks
 from lessonlake.quality.profiles import profile_columns, profile_result
 from lessonlake.sources.tables import EXPORT_COLUMNS, link_tables, read_table
 from lessonlake.sources.warehouse import scratch_schema
@@ -34,6 +37,23 @@ def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_checks(schema, ORDERS.checks)
 
 
+def check_row_count(spark: SparkSession, data_dir: str, sample_rows: int = 4) -> DataFrame:
+    """Whether the staging models kept every source row, and whether two others have exactly `sample_rows`.
+
+    That is the size a lesson's sample data should give. One of the two is never built, so it fails.
+    """
+    schema = link_tables(scratch_schema(spark, "analytics"), data_dir, "raw_orders", "cafe_orders")
+    till_orders = FrameModel("stg_cafe_orders", ("cafe_orders",), stg_cafe_orders)
+    build(schema, [*select_models(ORDERS.models, ["staging_orders", "refined_orders"]), till_orders]).raise_on_failure()
+    expected = {
+        "staging_orders": row_count_of(schema.read("raw_orders")),
+        "stg_cafe_orders": row_count_of(schema.read("cafe_orders")),
+        "refined_orders": sample_rows,
+        "unbuilt_model": sample_rows,
+    }
+    return check_row_counts(schema, expected)
+
+
 def result_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows, columns and logical size of each export."""
     return _for_each_export(spark, data_dir, profile_result, "result_name")
@@ -47,5 +67,7 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def _for_each_export(
     spark: SparkSession, data_dir: str, profile: Callable[[DataFrame], DataFrame], label: str
 ) -> DataFrame:
-    profiles = [profile(read_table(spark, data_dir, name)).select(F.lit(name).alias(label), "*") for name in EXPORT_COLUMNS]
+    profiles = [
+        profile(read_table(spark, data_dir, name)).select(F.lit(name).alias(label), "*") for name in EXPORT_COLUMNS
+    ]
     return reduce(DataFrame.unionByName, profiles)

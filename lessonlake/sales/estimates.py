@@ -29,7 +29,10 @@ def buyers_per_month(staged_orders: DataFrame) -> DataFrame:
     return (
         monthly.withColumn("order_month", F.expr("explode(array(left(string(month), 7), 'all'))"))
         .groupBy("store_location", "order_month")
-        .agg(F.sum("orders").alias("total_orders"), F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("approx_buyers"))
+        .agg(
+            F.sum("orders").alias("total_orders"),
+            F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("approx_buyers"),
+        )
     )
 
 

@@ -19,7 +19,8 @@ TRAILING_DAYS = 7
 
 def daily_sales(staged_orders: DataFrame) -> DataFrame:
     """Per store and day with a sale: orders, buyers, revenue, and the revenue of the seven days up to it."""
-    trailing = Window.partitionBy("store_location").orderBy(F.unix_date("order_date")).rangeBetween(1 - TRAILING_DAYS, 0)
+    days = Window.partitionBy("store_location").orderBy(F.unix_date("order_date"))
+    trailing = days.rangeBetween(1 - TRAILING_DAYS, Window.currentRow)
     return (
         completed(staged_orders)
         .where(F.isnotnull("order_date"))
@@ -95,7 +96,9 @@ def cohort_retention(staged_orders: DataFrame, staged_customers: DataFrame) -> D
         .groupBy("cohort_month", offset.alias("month_offset"))
         .agg(F.count("*").alias("active_members"))
         .join(sizes, "cohort_month")
-        .selectExpr("cohort_month", "month_offset", "cohort_size", "active_members", "active_members / cohort_size AS retention")
+        .selectExpr(
+            "cohort_month", "month_offset", "cohort_size", "active_members", "active_members / cohort_size AS retention"
+        )
     )
 
 

@@ -49,11 +49,12 @@ def segment_customers(habits: DataFrame) -> DataFrame:
     points = stage(habits.withColumns({"x": F.log("total_orders"), "y": F.log("avg_order_value")}))
     customers, mean_x, mean_y = points.agg(F.count("*"), F.avg("x"), F.avg("y")).first()
     segment = 2 * (F.col("x") > F.lit(mean_x)).cast("int") + (F.col("y") > F.lit(mean_y)).cast("int")
-    centres, _ = _measure(points, segment, segment)
-    for _ in range(MAX_ITERATIONS if customers else 0):
-        nearest = _nearest(_fill_empty_segments(points, centres))["segment"]
+    centres, _ = _measure(points, segment, F.lit(None))
+    for iteration in range(MAX_ITERATIONS if customers else 0):
+        filled = _fill_empty_segments(points, centres)
+        nearest = _nearest(filled)["segment"]
         next_centres, moved = _measure(points, nearest, segment)
-        if moved <= SETTLED_SHARE * customers and len(next_centres) <= len(centres):
+        if iteration and moved <= SETTLED_SHARE * customers and filled == centres:
             break
         segment, centres = nearest, next_centres
     log.info("Segment centres as (log orders, log order value): %s", centres)
@@ -62,7 +63,8 @@ def segment_customers(habits: DataFrame) -> DataFrame:
 
 def _measure(points: DataFrame, segment: Column, earlier: Column) -> tuple[Centres, int]:
     """The mean point of each segment in use, and how many points were in another segment `earlier`."""
-    rows = points.groupBy(segment).agg(F.avg("x"), F.avg("y"), F.count_if(segment != earlier)).collect()
+    assigned = points.withColumns({"segment": segment, "earlier": earlier}).groupBy("segment")
+    rows = assigned.agg(F.avg("x"), F.avg("y"), F.expr("count_if(segment != earlier)")).collect()
     return {number: (x, y) for number, x, y, _ in rows}, sum(moved for *_, moved in rows)
 
 

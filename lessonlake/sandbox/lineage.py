@@ -108,7 +108,9 @@ def build_levels(
 
 def expand_runs(activity: DataFrame, edits: DataFrame, lesson_models: DataFrame) -> DataFrame:
     """One row per logged run and model that it rebuilds, with its `distance` from the selected models."""
-    edges = F.flatten(F.collect_list(F.expr("transform(outline.inputs, input -> struct(input AS parent, model_name AS child))")))
+    edges = F.flatten(
+        F.collect_list(F.expr("transform(outline.inputs, input -> struct(input AS parent, model_name AS child))"))
+    )
     own_graphs = _project_outlines(edits, lesson_models).groupBy(*LEARNER_LESSON).agg(edges.alias("own_edges"))
     default_graphs = (
         _default_outlines(lesson_models)

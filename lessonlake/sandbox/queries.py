@@ -1,4 +1,4 @@
-"""Model texts, lineage and ad hoc analysis over the input tables. Each function takes a session and the tables' folder."""
+"""Model texts, lineage and ad hoc analysis. Each function takes a session and the tables' folder."""
 
 from __future__ import annotations
 
@@ -38,10 +38,13 @@ JOIN (SELECT order_month, sum(revenue) AS month_revenue FROM monthly GROUP BY or
 """
 
 
-def adhoc_sql_any(spark: SparkSession, data_dir: str, sql: str = MONTHLY_REVENUE_BY_CHANNEL, tenant: str = "analyst") -> DataFrame:
+def adhoc_sql_any(
+    spark: SparkSession, data_dir: str, sql: str = MONTHLY_REVENUE_BY_CHANNEL, tenant: str = "analyst"
+) -> DataFrame:
     """Answer any statement against a tenant schema that holds its own copies of the three exports."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.tenant(tenant).create().replace_tables({name: read_table(spark, data_dir, name) for name in EXPORT_COLUMNS})
+    exports = {name: read_table(spark, data_dir, name) for name in EXPORT_COLUMNS}
+    warehouse.tenant(tenant).create().replace_tables(exports)
     return run_tenant_sql(warehouse, tenant, sql)
 
 

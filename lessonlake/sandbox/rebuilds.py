@@ -78,7 +78,11 @@ def run_compiled(warehouse: Warehouse, username: str, lesson_id: str, csv_folder
     models = compiled.where((F.col("username") == username) & (F.col("lesson_id") == lesson_id)).collect()
     if not models:
         raise BuildError(f"Nothing is compiled for {username!r} in lesson {lesson_id!r}")
-    ready = [CompiledModel(row.model_name, tuple(row.inputs), row.kind, row.compiled_sql) for row in models if row.status == READY]
+    ready = [
+        CompiledModel(row.model_name, tuple(row.inputs), row.kind, row.compiled_sql)
+        for row in models
+        if row.status == READY
+    ]
     blocked = [Outcome(row.model_name, row.kind, ERROR, message=row.status) for row in models if row.status != READY]
     built = build(warehouse.schema(models[0].schema_name), [*seeds_in(warehouse.spark, csv_folder), *ready])
     return BuildResult(built.schema, [*built.outcomes, *blocked])

@@ -100,4 +100,5 @@ class Sandbox:
 
     def _record(self, action: str, models: Sequence[str] = ()) -> None:
         row = (0, self._clock(), *self._key, action, list(models), None)
-        self._progress.merge(roll_up(literal_rows(self._spark, [row], TABLE_COLUMNS["learner_activity"])), continue_records)
+        activity = literal_rows(self._spark, [row], TABLE_COLUMNS["learner_activity"])
+        self._progress.merge(roll_up(activity), continue_records)

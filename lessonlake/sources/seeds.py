@@ -34,10 +34,14 @@ def find_seeds(spark: SparkSession, folder: str) -> dict[str, str]:
 def with_inferred_types(fields: DataFrame) -> DataFrame:
     """The text columns of a CSV that declares no types, each cast to the type that all its rows fit."""
     found = sorted(infer_types(fields).collect())
-    return fields.select(*[fields[place].cast(each.inferred_type).alias(each.column_name) for place, each in enumerate(found)])
+    return fields.select(
+        *[fields[place].cast(each.inferred_type).alias(each.column_name) for place, each in enumerate(found)]
+    )
 
 
-def load_seed(schema: Schema, path: str, columns: str | None = None, marks: Mapping[str, Any] | None = None) -> DataFrame:
+def load_seed(
+    schema: Schema, path: str, columns: str | None = None, marks: Mapping[str, Any] | None = None
+) -> DataFrame:
     """Store a CSV as the table named after it, replacing earlier rows, and return that table.
 
     Without `columns`, a known export gets its declared ones and any other file inferred ones. A wrong

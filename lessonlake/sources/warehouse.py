@@ -30,7 +30,6 @@ log = logging.getLogger(__name__)
 TABLE = "table"
 VIEW = "view"
 PART_COLUMN = "stored_part"
-SCRATCH_PREFIX = "scratch_"
 
 
 @dataclass(frozen=True)
@@ -120,7 +119,8 @@ class Schema:
         columns = self._subquery(sql).columns
         if len({column.lower() for column in columns}) < len(columns):
             raise ValueError(f"The columns of view {name} need distinct names, not {columns}")
-        self.publish(name, Definition(view_sql=sql.replace(f"`{self.database}`.", f"`{self.name}`."), marks=marks or {}))
+        portable = sql.replace(f"`{self.database}`.", f"`{self.name}`.")
+        self.publish(name, Definition(view_sql=portable, marks=marks or {}))
 
     def replace_from_sql(self, name: str, sql: str, kind: str, marks: Mapping[str, Any] | None = None) -> None:
         """Store a query as a `TABLE` or a `VIEW`. The text is first planned as a subquery, so it can't be a command."""
@@ -223,7 +223,7 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in the shared working space, which lasts until the application ends."""
-        return cls(spark, scratch_folder(spark, "warehouse"), f"{SCRATCH_PREFIX}{uuid.uuid4().hex[:12]}_")
+        return cls(spark, scratch_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:12]}_")
 
     def schema(self, name: str) -> Schema:
         """A schema by name, whether or not it has been created."""

@@ -53,16 +53,17 @@ class Store:
         """A kind's table, created empty if it is absent."""
         return KeyedTable(self.schema, kind.layout).create()
 
-    def load(self, starting_rows: Mapping[str, DataFrame]) -> Store:
+    def load(self, tables: Mapping[str, DataFrame]) -> Store:
         """Create tables, by name, with their starting rows. A table that exists keeps its own."""
         layouts = {kind.layout.name: kind.layout for kind in KINDS}
-        creations = [partial(KeyedTable(self.schema, layouts[name]).create, rows) for name, rows in starting_rows.items()]
+        creations = [partial(KeyedTable(self.schema, layouts[name]).create, rows) for name, rows in tables.items()]
         run_together(self.spark, creations)
         return self
 
     def refused_calls(self, kind: RecordKind | None = None) -> KeyedTable:
-        """Where a job on one kind sets calls aside or, without a kind, a replay. So those can run side by side."""
-        return KeyedTable(self.schema, replace(REFUSED_CALLS, name=f"refused_{kind.name}_calls") if kind else REFUSED_CALLS)
+        """The calls that replays have set aside or, given a kind, those that its own merges and streams have."""
+        layout = replace(REFUSED_CALLS, name=f"refused_{kind.name}_calls") if kind else REFUSED_CALLS
+        return KeyedTable(self.schema, layout)
 
     def merge(self, calls: DataFrame, kind: RecordKind) -> DataFrame:
         """Apply one kind's sets and deletes, set the refused ones aside, and return the stored table."""
@@ -82,14 +83,16 @@ class Store:
         outcomes = KeyedTable(self.schema, CALL_OUTCOMES)
         outcomes.append_unseen(change_outcomes([(rows, kind, self.table(kind).read()) for rows, kind in changes]))
 
-        set_aside = partial(self.refused_calls().upsert, reduce(DataFrame.union, map(refused, staged), unroutable(calls)))
+        refusals = reduce(DataFrame.union, map(refused, staged), unroutable(calls))
+        set_aside = partial(self.refused_calls().upsert, refusals)
         run_together(self.spark, [*[partial(self._apply, rows, kind) for rows, kind in changes], set_aside])
         return outcomes.read()
 
     def delete(self, calls: DataFrame) -> None:
         """Apply only the log's deletes. Nothing cascades: an account's sessions and progress outlive it."""
-        deletable = [kind for kind in KINDS if kind.deletable]
-        run_together(self.spark, [partial(self.table(kind).delete, well_formed(calls, kind, "delete")) for kind in deletable])
+        kinds = [kind for kind in KINDS if kind.deletable]
+        deletions = [partial(self.table(kind).delete, well_formed(calls, kind, "delete")) for kind in kinds]
+        run_together(self.spark, deletions)
 
     def insert(self, calls: DataFrame, kinds: Sequence[RecordKind], now: datetime | None = None) -> DataFrame:
         """Take each kind's sets as one batch of plain inserts, stored only if it breaks no constraint.

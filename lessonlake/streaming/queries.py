@@ -59,4 +59,5 @@ def stream_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = scratch_schema(spark, "live")
     forms = replay_table(spark, data_dir, "signups")
     records.keep_registrations(schema, forms, read_table(spark, data_dir, "user_accounts")).awaitTermination()
-    return KeyedTable(schema, records.NEW_ACCOUNTS).read().select("username", "seq", "email", "schema_name", "created_at")
+    stored = KeyedTable(schema, records.NEW_ACCOUNTS).read()
+    return stored.select("username", "seq", "email", "schema_name", "created_at")

@@ -57,7 +57,9 @@ def open_sessions(schema: Schema, as_of: datetime) -> DataFrame:
     return sessions.select("session_token", "username", "created_at", live.alias("is_live"))
 
 
-def keep_registrations(schema: Schema, signups: DataFrame, accounts: DataFrame, every: str | None = None) -> StreamingQuery:
+def keep_registrations(
+    schema: Schema, signups: DataFrame, accounts: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep in `NEW_ACCOUNTS` the earliest valid form for each username that `accounts` lacks."""
     table, invalid = KeyedTable(schema, NEW_ACCOUNTS), KeyedTable(schema, INVALID_FORMS)
 

@@ -70,7 +70,8 @@ def keep_fact_sales(schema: Schema, till_orders: DataFrame, every: str | None =
     table = KeyedTable(schema, LIVE_SALES)
 
     def combine(stored: DataFrame, totals: DataFrame) -> DataFrame:
-        return add_up(stored, totals, table.keys).withColumn("avg_order_value", F.try_divide("total_revenue", "priced_orders"))
+        added = add_up(stored, totals, table.keys)
+        return added.withColumn("avg_order_value", F.try_divide("total_revenue", "priced_orders"))
 
     def apply_batch(sales: DataFrame, batch_id: int) -> None:
         totals = sales.selectExpr(

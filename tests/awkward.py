@@ -22,10 +22,29 @@ from lessonlake.sources.tables import TABLE_COLUMNS
 MISSING = object()
 COMPOSED, DECOMPOSED = "Zoë", "Zoe\N{COMBINING DIAERESIS}"
 
-NAMES = ["Ann", "ann", "Ann ", " ", "", None, "null", 'a "b", c', "back\\", "two\nlines", "cr\r\nlf", COMPOSED, DECOMPOSED, "😀"]
+NAMES = [
+    "Ann",
+    "ann",
+    "Ann ",
+    " ",
+    "",
+    None,
+    "null",
+    'a "b", c',
+    "back\\",
+    "two\nlines",
+    "cr\r\nlf",
+    COMPOSED,
+    DECOMPOSED,
+    "😀",
+]
 IDS = [None, 0, 1, 2, 3, -4, 2**62]
-GOOD_DATES = ["2024-01-31", "2024-02-01", "2024-02-07", "2024-02-29", "2024-07-01", "2024-12-31", "2025-01-01", "0999-03-04"]
-BAD_DATES = ["2025-02-29", "2024-1-5", " 2024-01-05", "2024-01-05\n", "2024-01-05T00:00:00", "2024", "0000-01-01", "n/a", ""]
+GOOD_DATES = [
+    "2024-01-31", "2024-02-01", "2024-02-07", "2024-02-29", "2024-07-01", "2024-12-31", "2025-01-01", "0999-03-04"
+]
+BAD_DATES = [
+    "2025-02-29", "2024-1-5", " 2024-01-05", "2024-01-05\n", "2024-01-05T00:00:00", "2024", "0000-01-01", "n/a", ""
+]
 STATUSES = ["completed"] * 6 + ["COMPLETED", " completed ", "completed\t", "pending", "Pending", "", None]
 STORES = ["York", "YORK", "York ", "Élvar", "ÉLVAR", "", None]
 PRICES = [2.5, 0.125, -0.125, 0.0, -0.0, 3.2, 19.99, 1e10, None]
@@ -36,9 +55,16 @@ MODELS = ["base", "tidy", "report", "m0", "m5", "m11", "unknown"]
 TOKENS = ["t1", "T1", "t:2", "", "t3", "t4", "t5"]
 
 # The first time does not exist in New York, the zone of the tests' session.
-TIMES = [datetime(2025, 3, 9, 2, 30), datetime(2025, 5, 31), datetime(2025, 5, 31, 0, 0, 0, 1), datetime(2025, 6, 30, 0, 0, 0, 120000)]
+TIMES = [
+    datetime(2025, 3, 9, 2, 30),
+    datetime(2025, 5, 31),
+    datetime(2025, 5, 31, 0, 0, 0, 1),
+    datetime(2025, 6, 30, 0, 0, 0, 120000),
+]
 TIME_MEMBERS = [*[time.isoformat() for time in TIMES] * 3, "2025-06-01T00:00:00", "2025-06-30T00:00:00", None, MISSING]
-BAD_TIME_MEMBERS = ["2025-02-30T00:00:00", "2025-06-01 10:00:00.5", "2025-06-01T24:00:00", "2025-06-01T10:00:00Z", "", 5]
+BAD_TIME_MEMBERS = [
+    "2025-02-30T00:00:00", "2025-06-01 10:00:00.5", "2025-06-01T24:00:00", "2025-06-01T10:00:00Z", "", 5
+]
 NOT_OBJECTS = [None, "", "null", "[]", '"text"', "7", '{"cut": ', "{} trailing", "{}}", "{'single': 1}", "{}, {}"]
 STEPS = ["query_executed", "model_saved_x2b.sql", "model_saved_.sql", "éTÉ_o'neil", "", None]
 LIST_TEXTS = [None, "", "null", "[]", "{}", '"[]"', "['a']", '["a"] x', ' [ "b" ,"\\u00e9", "b" ] ', json.dumps(STEPS)]
@@ -75,24 +101,37 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         if chance.random() < 0.12:
             return pick(NOT_OBJECTS)
         chosen = {name: pick(pool) for name, pool in members.items()}
-        return json.dumps({name: value for name, value in chosen.items() if value is not MISSING}, ensure_ascii=pick([True, False]))
+        return json.dumps(
+            {name: value for name, value in chosen.items() if value is not MISSING}, ensure_ascii=pick([True, False])
+        )
 
     def model_text() -> str:
         forms = ["{{ ref('%s') }}", '{{ref("%s")}}', "-- ref('%s')", "ref('%s\")", "ref( '%s' )"]
         return "\n".join(pick(forms) % pick([*MODELS, "drops", "rides", "BASE"]) for _ in range(pick([0, 1, 1, 2, 3])))
 
     times = [*TIME_MEMBERS, *BAD_TIME_MEMBERS]
-    session_members = {"username": [*USERS, None, MISSING], "created_at": times, "extra": [MISSING, [1, {"a": None}], 2.5]}
+    session_members = {
+        "username": [*USERS, None, MISSING], "created_at": times, "extra": [MISSING, [1, {"a": None}], 2.5]
+    }
 
     def storage_call() -> tuple:
-        numbers = [0, 35, 100, -5, None, MISSING] * 3 + ["5", 5.5, True, 2**31]
+        numbers = [0, 35, 100, -5, None, MISSING] * 3 + ["5", 5.0, True, 2**31]
         lists = [[], ["a", "a", None], ["é"], None, MISSING, '["a"]', {"a": 1}]
         texts = ["x", "y", "", "z"] * 4 + [None, MISSING]
         answers = {"q1": {"correct": True}, "q2": {"correct": "true"}, "q3": True, "q4": {}, "q5": {"correct": True}}
         user, lesson = pick(USERS), pick(LESSONS[:3])
         key, sent = pick(
             [
-                (f"user:{user}", payload(username=[user] * 5 + ["ann", None], password_hash=texts, email=texts, schema=texts, created_at=times)),
+                (
+                    f"user:{user}",
+                    payload(
+                        username=[user] * 5 + ["ann", None],
+                        password_hash=texts,
+                        email=texts,
+                        schema=texts,
+                        created_at=times,
+                    ),
+                ),
                 (f"session:{pick(TOKENS)}", payload(**session_members)),
                 (
                     f"progress:{user}:{lesson}",
@@ -113,7 +152,9 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         if op == "list":
             key = f"progress:{user}{pick(['', ':', ':::'])}"
         if chance.random() < 0.1:
-            key = pick([None, "", "user", "User:ann", "progress:ann", "progress::", "model:::", "model:ann:intro", f"{key}:"])
+            key = pick(
+                [None, "", "user", "User:ann", "progress:ann", "progress::", "model:::", "model:ann:intro", f"{key}:"]
+            )
         return op, key, sent if op == "set" else None
 
     some_times = [*TIMES, None]
@@ -129,21 +170,38 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             *draw(500, IDS, [*IDS, *range(10, 24)], dates, STORES, PRICES, STATUSES),
             *[(1, 3, GOOD_DATES[0], "Nowhere", float(amount), "completed") for amount in ("nan", "inf", "-inf")],
         ],
-        "cafe_customers": draw(80, [*IDS[:-1], *range(10, 22)], NAMES, ["North", "NORTH", "", None], dates, [0, 5, None]),
-        "user_accounts": [(user, "hash", "a@b.example", "learner_0", pick(some_times)) for user in chance.sample(USERS, 6)],
+        "cafe_customers": draw(
+            80, [*IDS[:-1], *range(10, 22)], NAMES, ["North", "NORTH", "", None], dates, [0, 5, None]
+        ),
+        "user_accounts": [
+            (user, "hash", "a@b.example", "learner_0", pick(some_times)) for user in chance.sample(USERS, 6)
+        ],
         "user_sessions": [
-            (token, payload(**session_members) or "{}", pick(some_times)) for token in [*TOKENS[:4], *map(str, range(80))]
+            (token, payload(**session_members) or "{}", pick(some_times)) for token in [
+                *TOKENS[:4], *map(str, range(80))
+            ]
         ],
         "learner_progress": [
-            (*key, pick([0, 0, 40, 100, 150, -5, None]), pick(LIST_TEXTS), pick(LIST_TEXTS), pick([0, 3, None]), pick(some_times))
+            (
+                *key,
+                pick([0, 0, 40, 100, 150, -5, None]),
+                pick(LIST_TEXTS),
+                pick(LIST_TEXTS),
+                pick([0, 3, None]),
+                pick(some_times),
+            )
             for key in chance.sample(list(product(USERS, LESSONS)), 28)
         ],
         "model_edits": [
             (*key, pick([model_text(), model_text(), " ref( 'drops')\n", "ref('drops')", " \t"]), pick(some_times))
             for key in chance.sample(list(product(USERS, LESSONS, MODELS)), 110)
         ],
-        "learner_activity": log(draw(900, [*USERS, *["ann"] * 5, None], [*LESSONS, None], actions, selections, [True, True, False, None])),
-        "signups": log(draw(200, [*USERS, "new", "newer", None], ["a@b.example", ".@", "a@b", "a.b", "", None], secrets, secrets)),
+        "learner_activity": log(
+            draw(900, [*USERS, *["ann"] * 5, None], [*LESSONS, None], actions, selections, [True, True, False, None])
+        ),
+        "signups": log(
+            draw(200, [*USERS, "new", "newer", None], ["a@b.example", ".@", "a@b", "a.b", "", None], secrets, secrets)
+        ),
         "storage_calls": log([storage_call() for _ in range(1200)]),
         "lessons": [
             ("intro", "🌱  First Steps", 2, ["drops", "base", None], [("q1", 2), ("q2", None), None]),
@@ -151,6 +209,8 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             ("hollow", " lead\ttab ", 0, None, None),
         ],
         "lesson_models": [
-            (f"{lesson}/{name}.sql", lesson, name, text) for lesson, models in (("intro", intro), ("deep", chain)) for name, text in models
+            (f"{lesson}/{name}.sql", lesson, name, text) for lesson, models in (
+                ("intro", intro), ("deep", chain)
+            ) for name, text in models
         ],
     }

@@ -29,7 +29,9 @@ def test_both_lessons_keep_their_quirks(schema, csv_root):
     report = build_project(schema, str(csv_root)).report()
     assert {row.status for row in report.collect()} == {"success"} and len(schema.relations()) == 12
     assert_rows(schema.read("sales_summary"), SUMMARY)
-    assert_rows(schema.read("fact_sales"), [(1, "york", 2, 2.0, 2.0), (1, "bath", 1, 4.5, 4.5), (9, "york", 1, 1.0, 1.0)])
+    assert_rows(
+        schema.read("fact_sales"), [(1, "york", 2, 2.0, 2.0), (1, "bath", 1, 4.5, 4.5), (9, "york", 1, 1.0, 1.0)]
+    )
     assert_rows(schema.read("dim_customers").select("customer_id", "total_spent"), [(1, 6.5), (2, None), (3, None)])
 
 
@@ -63,7 +65,14 @@ def test_in_a_strict_build_a_bad_date_stops_only_its_branch(schema, csv_root, ca
 
     result = refresh(schema, CAFE, csv_folder=folder, options=strict)
     unbuilt = result.report().where("status != 'success'").select("relation_name", "status", "bad_rows", "row_count")
-    assert_rows(unbuilt, [("stg_cafe_orders", "error", 1, None), ("fact_sales", "skipped", 0, None), ("dim_customers", "skipped", 0, None)])
+    assert_rows(
+        unbuilt,
+        [
+            ("stg_cafe_orders", "error", 1, None),
+            ("fact_sales", "skipped", 0, None),
+            ("dim_customers", "skipped", 0, None),
+        ],
+    )
     assert changed(before, schema) == set(result.built) and "stg_cafe_customers" in result.built
     assert "order_date, such as 'n/a'" in caplog.text
 
@@ -92,7 +101,9 @@ def test_a_full_refresh_leaves_nothing_of_outdated_relations(spark, schema, csv_
     schema.replace_table("staging_orders", spark.range(3))
     schema.replace_view("refined_orders", "SELECT 'outdated' AS status")
     build_lesson(schema, ORDERS, str(csv_root / "orders"), BuildOptions(full_refresh=True))
-    assert schema.relations() == {"raw_orders": TABLE, "refined_orders": TABLE, "sales_summary": TABLE, "staging_orders": VIEW}
+    assert schema.relations() == {
+        "raw_orders": TABLE, "refined_orders": TABLE, "sales_summary": TABLE, "staging_orders": VIEW
+    }
     assert "status" not in schema.read("refined_orders").columns
 
 
@@ -107,7 +118,7 @@ def test_one_tenants_build_leaves_another_alone(spark, warehouse, csv_root):
 def test_a_folder_of_sql_files_is_a_lesson(spark, schema, tmp_path):
     contents = {
         "visits.csv": "day,people\n2025-01-01,2\n2025-01-01,3\n",
-        "busy.sql": "{{ config(materialized = \"view\") }}\nwith v as (select * from {{ref('visits')}}) select * from v",
+        "busy.sql": "{{ config(materialized = \"view\") }}\nwith v as (from {{ref('visits')}}) select * from v",
         "a_total.sql": 'select cast(day as date) as day, sum(people) as people from {{ ref("busy") }} group by 1;\n',
         "harmful.sql": "drop table {{ ref('visits') }}",
     }

@@ -37,7 +37,9 @@ def test_building_querying_and_checking(spark, run, csv_root, tmp_path, capsys):
 
 
 def test_keeping_the_store(spark, run, awkward_dir, tmp_path):
-    calls, activity, forms = (table_path(awkward_dir, name) for name in ("storage_calls", "learner_activity", "signups"))
+    calls, activity, forms = (
+        table_path(awkward_dir, name) for name in ("storage_calls", "learner_activity", "signups")
+    )
     assert run("load-store", awkward_dir) == run("replay", calls, "--output", tmp_path / "outcomes") == 0
     assert_rows(spark.read.parquet(str(tmp_path / "outcomes")), expected_rows(awkward_dir, store.store_replay))
     assert run("roll-up", activity, "rolled", "--output", tmp_path / "rolled") == 0
@@ -45,7 +47,9 @@ def test_keeping_the_store(spark, run, awkward_dir, tmp_path):
 
     (tmp_path / "inbox").mkdir()
     shutil.copy(forms, tmp_path / "inbox")
-    assert run("stream", "registrations", tmp_path / "inbox") == run("register", forms) == run("catch-up", activity) == 0
+    assert run(
+        "stream", "registrations", tmp_path / "inbox"
+    ) == run("register", forms) == run("catch-up", activity) == 0
 
 
 def test_running_a_query_by_name(spark, awkward_dir, tmp_path):

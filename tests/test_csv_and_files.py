@@ -42,7 +42,14 @@ def test_one_large_file_is_read_by_many_tasks(spark, as_if_large, tmp_path, line
 
 @pytest.mark.parametrize(
     "content",
-    ["id,name\n2\n", "id,name\n2,b,extra\n", "id,name\ntwo,b\n", "name,id\n2,3\n", 'id,other\n2,"b\nc"\n', 'id,name\n"2,b\n3,c\n'],
+    [
+        "id,name\n2\n",
+        "id,name\n2,b,extra\n",
+        "id,name\ntwo,b\n",
+        "name,id\n2,3\n",
+        'id,other\n2,"b\nc"\n',
+        'id,name\n"2,b\n3,c\n',
+    ],
     ids=["too_few", "too_many", "wrong_type", "wrong_header", "wrong_header_several_lines", "unclosed_quote"],
 )
 def test_a_malformed_file_is_refused_and_the_table_kept(schema, any_size, tmp_path, content):
@@ -59,7 +66,9 @@ def test_a_reload_replaces_the_rows_and_infers_undeclared_types(schema, tmp_path
     for content in ("id\n7\n", "\N{BYTE ORDER MARK}id,day,unit price,note\n1,2024-01-02,3,\n2,,4.5,\n"):
         path.write_text(content)
         load_seed(schema, str(path))
-    assert schema.read("visits").dtypes == [("id", "bigint"), ("day", "date"), ("unit price", "double"), ("note", "string")]
+    assert schema.read("visits").dtypes == [
+        ("id", "bigint"), ("day", "date"), ("unit price", "double"), ("note", "string")
+    ]
     assert_rows(schema.read("visits"), [(1, date(2024, 1, 2), 3.0, None), (2, None, 4.5, None)])
 
 
@@ -92,14 +101,18 @@ def test_folders_load_only_their_csv_files(schema, tmp_path):
     (tmp_path / "shop").mkdir()
     for name, content in {"items.csv": "a,b\n1,\n", "bare.csv": "a\n", "notes.txt": "a\n1\n"}.items():
         (tmp_path / "shop" / name).write_text(content)
-    assert_rows(load_folders(schema, str(tmp_path), ["shop", "absent"]), [("shop", "bare", 0, 1, 0), ("shop", "items", 1, 2, 1)])
+    assert_rows(
+        load_folders(schema, str(tmp_path), ["shop", "absent"]), [("shop", "bare", 0, 1, 0), ("shop", "items", 1, 2, 1)]
+    )
     assert_rows(load_folders(schema, str(tmp_path), ["absent"]), [])
     with pytest.raises(SeedError, match="same table"):
         load_folders(schema, str(tmp_path), ["shop", "shop"])
 
 
 def test_sorted_files_follow_their_names_and_share_out_copies(spark, tmp_path):
-    spark.range(3000).selectExpr("if(id < 2000, 'copy', nullif(string(id), '2500')) AS name").write.parquet(str(tmp_path / "in"))
+    spark.range(3000).selectExpr(
+        "if(id < 2000, 'copy', nullif(string(id), '2500')) AS name"
+    ).write.parquet(str(tmp_path / "in"))
     rows = spark.read.parquet(str(tmp_path / "in"))
     write_sorted(rows, ["name"], str(tmp_path / "out"), source_position())
     pieces = [pq.read_table(path)["name"].to_pylist() for path in sorted((tmp_path / "out").glob("part-*"))]

@@ -20,7 +20,9 @@ def evaluate(spark, values, expression, kind="string"):
 
 
 def test_a_date_must_be_spelled_in_full_and_exist(spark):
-    unreadable = ["2025-02-29", "2024-1-05", "2024", " 2024-01-05", "2024-01-5 ", "2024-01-05\n", "0000-01-01", "", None]
+    unreadable = [
+        "2025-02-29", "2024-1-05", "2024", " 2024-01-05", "2024-01-5 ", "2024-01-05\n", "0000-01-01", "", None
+    ]
     found = evaluate(spark, ["2024-02-29", *unreadable], lambda _: times.iso_date("value"))
     assert found == [date(2024, 2, 29)] + [None] * len(unreadable)
 
@@ -56,7 +58,9 @@ def test_json_is_valid_exactly_when_the_standard_says_so(spark):
 
 
 def test_members_keep_their_json_types(spark):
-    payload = json.dumps({"int": 5, "text": "5", "big": 2**31, "real": 5.5, "yes": True, "null": None, "list": [1, None, "é"]})
+    payload = json.dumps(
+        {"int": 5, "text": "5", "big": 2**31, "real": 5.5, "yes": True, "null": None, "list": [1, None, "é"]}
+    )
     rows = json_values.with_json(literal_rows(spark, [(payload,)], "text string"), "members", "text")
     names = [*json.loads(payload), "absent"]
 
@@ -73,7 +77,9 @@ def test_labels_follow_pythons_string_methods(spark):
     texts = ["model saved x2b.sql", "éTÉ o'neil", "🌱  two\N{NO-BREAK SPACE}words", "solo", " lead", "中文abc", ""]
     assert evaluate(spark, texts, text.title_case) == [each.title() for each in texts]
     assert evaluate(spark, texts, text.after_first_space) == [each.split(" ", 1)[-1] for each in texts]
-    assert evaluate(spark, texts, lambda value: text.word(value, 2)) == [[*each.split(), None, None][1] for each in texts]
+    assert evaluate(spark, texts, lambda value: text.word(value, 2)) == [
+        [*each.split(), None, None][1] for each in texts
+    ]
 
 
 def test_a_tenant_gets_the_same_schema_in_a_row_and_on_its_own(spark):
@@ -90,11 +96,19 @@ def test_half_a_cent_goes_away_from_zero(spark):
 def test_walks_match_a_search_node_by_node(spark):
     chance, nodes = random.Random(5), list("abcdefg")
     cases = [
-        (nodes, [{"parent": chance.choice(nodes), "child": chance.choice(nodes)} for _ in range(size)], chance.sample(nodes, size % 3))
+        (
+            nodes,
+            [{"parent": chance.choice(nodes), "child": chance.choice(nodes)} for _ in range(size)],
+            chance.sample(nodes, size % 3),
+        )
         for size in list(range(10)) * 10
     ]
-    rows = literal_rows(spark, cases, "nodes array<string>, edges array<struct<parent:string,child:string>>, start array<string>")
-    walks = rows.select(graphs.downstream_waves(rows.nodes, rows.edges, rows.start), graphs.dependency_waves(rows.nodes, rows.edges))
+    rows = literal_rows(
+        spark, cases, "nodes array<string>, edges array<struct<parent:string,child:string>>, start array<string>"
+    )
+    walks = rows.select(
+        graphs.downstream_waves(rows.nodes, rows.edges, rows.start), graphs.dependency_waves(rows.nodes, rows.edges)
+    )
 
     def numbered(waves):
         return {node: number for number, wave in enumerate(waves) for node in wave}
@@ -102,7 +116,9 @@ def test_walks_match_a_search_node_by_node(spark):
     def depth(node, edges, path=()):
         if node in path:
             return float("inf")
-        return max((1 + depth(edge["parent"], edges, (*path, node)) for edge in edges if edge["child"] == node), default=0)
+        return max(
+            (1 + depth(edge["parent"], edges, (*path, node)) for edge in edges if edge["child"] == node), default=0
+        )
 
     for (_, edges, start), (downstream, levels) in zip(cases, walks.collect(), strict=True):
         distances = dict.fromkeys(start, 0)

@@ -21,7 +21,9 @@ KEYS = ["hot"] * 12 + list("abcdefghijklmnopqrstuvwx")
 def shuffled_log(seed, size, *pools):
     """Rows of a sparse `seq`, a skewed key and one value from each pool, in no order."""
     chance = random.Random(seed)
-    return [(seq, chance.choice(KEYS), *map(chance.choice, pools)) for seq in chance.sample(range(-(10**9), 10**17), size)]
+    return [
+        (seq, chance.choice(KEYS), *map(chance.choice, pools)) for seq in chance.sample(range(-(10**9), 10**17), size)
+    ]
 
 
 def test_a_hot_key_is_cut_into_even_pieces_whatever_the_gaps(spark):
@@ -50,7 +52,9 @@ def test_only_a_side_of_known_small_size_may_be_broadcast(spark):
 @pytest.mark.parametrize("max_inline_rows", [1, 10])
 def test_every_row_meets_every_catalogue_entry_once(spark, max_inline_rows):
     entries = [("a", 1), ('b"', None), ("c", 3)]
-    paired = joins.for_each_entry(spark.range(4), literal_rows(spark, entries, "name string, size int"), max_inline_rows)
+    paired = joins.for_each_entry(
+        spark.range(4), literal_rows(spark, entries, "name string, size int"), max_inline_rows
+    )
     assert_rows(paired, [(number, *entry) for number in range(4) for entry in entries])
 
 
@@ -65,8 +69,12 @@ def test_a_batch_of_changes_equals_its_changes_one_by_one(spark, any_size, kept)
         else:
             table[key] = (value, table[key][1] if kept and key in table else origin)
 
-    batch = literal_rows(spark, changes * 2, "seq bigint, key string, value int, origin string, deleted boolean").repartition(5)
-    once = keyed.apply_changes(literal_rows(spark, stored, "key string, value int, origin string"), batch, ["key"], kept)
+    batch = literal_rows(
+        spark, changes * 2, "seq bigint, key string, value int, origin string, deleted boolean"
+    ).repartition(5)
+    once = keyed.apply_changes(
+        literal_rows(spark, stored, "key string, value int, origin string"), batch, ["key"], kept
+    )
     expected = [(key, *values) for key, values in table.items()]
     assert_rows(once, expected)
     assert_rows(keyed.apply_changes(once, batch, ["key"], kept), expected)
@@ -74,7 +82,9 @@ def test_a_batch_of_changes_equals_its_changes_one_by_one(spark, any_size, kept)
 
 def test_one_insert_can_break_several_constraints(spark):
     # The broken JSON is made up for the test.
-    inserts = [(1, "new", "{"), (2, "new", None), (3, "old", "null"), (4, None, "{}"), (5, None, "{}"), (6, "fine", "1")]
+    inserts = [
+        (1, "new", "{"), (2, "new", None), (3, "old", "null"), (4, None, "{}"), (5, None, "{}"), (6, "fine", "1")
+    ]
     found = keyed.constraint_violations(
         literal_rows(spark, inserts, "seq bigint, key string, data string"),
         literal_rows(spark, [("old",)], "key string"),
@@ -82,7 +92,10 @@ def test_one_insert_can_break_several_constraints(spark):
         required=["data"],
         json_columns=["data"],
     )
-    assert_rows(found, [(1, "valid_json"), (2, "primary_key"), (2, "not_null"), (3, "primary_key"), (4, "not_null"), (5, "not_null")])
+    assert_rows(
+        found,
+        [(1, "valid_json"), (2, "primary_key"), (2, "not_null"), (3, "primary_key"), (4, "not_null"), (5, "not_null")],
+    )
 
 
 def test_the_previous_value_is_carried_over_nulls_and_stretches(spark, any_size):
@@ -118,5 +131,7 @@ def test_the_median_is_exact(spark):
         "signed": [chance.gauss(0, 100) for _ in range(501)],
     }
     values = [(key, value) for key, members in groups.items() for value in [*members, None]]
-    found = exact_median(literal_rows(spark, [*values, ("none", None)], "key string, value double"), ["key"], "value", "median")
+    found = exact_median(
+        literal_rows(spark, [*values, ("none", None)], "key string, value double"), ["key"], "value", "median"
+    )
     assert dict(found.collect()) == {key: statistics.median(members) for key, members in groups.items()}

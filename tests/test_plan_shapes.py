@@ -21,13 +21,17 @@ def plan_of(spark, sample_dir, capsys):
 
 
 @pytest.mark.parametrize(
-    "name", ["learner_dashboard", "lessons_by_progress", "model_build_levels", "run_selection_with_children", "step_labels"]
+    "name", [
+        "learner_dashboard", "lessons_by_progress", "model_build_levels", "run_selection_with_children", "step_labels"
+    ]
 )
 def test_no_python_no_pairing_of_all_rows_and_no_single_task(plan_of, name):
     assert not re.search(r"Python|Pandas|Cartesian|NestedLoop|SinglePartition", plan_of(name))
 
 
-@pytest.mark.parametrize("name", ["dim_customers", "restore_sessions", "lookup_by_key", "model_ref_edges", "quiz_summary"])
+@pytest.mark.parametrize(
+    "name", ["dim_customers", "restore_sessions", "lookup_by_key", "model_ref_edges", "quiz_summary"]
+)
 def test_nothing_is_broadcast_beyond_the_threshold(plan_of, as_if_large, name):
     assert "Broadcast" not in plan_of(name)
 

@@ -42,7 +42,9 @@ def area_under_curve(scored):
 
 
 def test_a_step_is_listed_once_but_scores_every_time(spark):
-    actions = [("init", None), ("query", None), ("query", None), ("run", ["b"]), ("run", ["c", "a", "b"]), ("validate", None)]
+    actions = [
+        ("init", None), ("query", None), ("query", None), ("run", ["b"]), ("run", ["c", "a", "b"]), ("validate", None)
+    ]
     activity = activity_of(spark, *actions)
     steps = ["sandbox_initialized", "query_executed", "models_executed", "lesson_completed"]
     assert_rows(scoring.roll_up(activity), [("ann", "intro", 100, steps, ["b", "c", "a"], 2, NOON)])
@@ -65,7 +67,9 @@ def test_no_action_scores_twice_across_stops(spark, schema, restart, awkward_dir
     scoring.catch_up(resumed, activity, through=3 * 10**14)
     with stopped_at(PROGRESS.name):
         scoring.catch_up(resumed, activity, through=6 * 10**14)
-    assert_rows(scoring.catch_up(restart().schema("main"), activity), expected_rows(awkward_dir, queries.progress_catch_up))
+    assert_rows(
+        scoring.catch_up(restart().schema("main"), activity), expected_rows(awkward_dir, queries.progress_catch_up)
+    )
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
@@ -88,7 +92,9 @@ def test_the_model_ranks_held_out_learners_as_well_as_their_mean_progress(spark,
 
 
 def test_features_know_nothing_of_later_actions(spark, empty_dir):
-    opening, progress = [("init", None), ("run", ["a"]), ("query", None)], read_table(spark, empty_dir, "learner_progress")
+    opening, progress = [("init", None), ("run", ["a"]), ("query", None)], read_table(
+        spark, empty_dir, "learner_progress"
+    )
     short = completion.describe_attempts(activity_of(spark, *opening), progress)
     long = completion.describe_attempts(activity_of(spark, *opening, ("reset", None), ("validate", None)), progress)
     assert rows_of(long) == rows_of(short.withColumn("completed", F.lit(True))) != []

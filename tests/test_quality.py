@@ -38,7 +38,10 @@ def test_a_check_that_breaks_while_reading_stops_no_other(spark, schema):
     schema.replace_table("empty", spark.range(0))
     schema.replace_view("broken", "SELECT cast(concat('x', id) AS int) AS id FROM range(3)")
     checks = [Check("broken", "id", UNIQUE), Check("absent", "id", NOT_NULL), Check("empty", "id", UNIQUE)]
-    assert_rows(run_checks(schema, checks).select("model_name", "status"), [("broken", "error"), ("absent", "error"), ("empty", "pass")])
+    assert_rows(
+        run_checks(schema, checks).select("model_name", "status"),
+        [("broken", "error"), ("absent", "error"), ("empty", "pass")],
+    )
     with pytest.raises(ValueError, match="one of"):
         Check("empty", "id", "positive")
 
@@ -47,7 +50,12 @@ def test_an_absent_schema_fails_even_a_lesson_that_expects_nothing(spark, wareho
     lessons = literal_rows(spark, [("free", 0), ("usual", 2)], "lesson_id string, expected_min int")
     assert_rows(
         lesson_completion({"absent": warehouse.tenant("absent"), "fresh": schema}, lessons),
-        [("absent", "free", None, 0, False), ("absent", "usual", None, 2, False), ("fresh", "free", 0, 0, True), ("fresh", "usual", 0, 2, False)],
+        [
+            ("absent", "free", None, 0, False),
+            ("absent", "usual", None, 2, False),
+            ("fresh", "free", 0, 0, True),
+            ("fresh", "usual", 0, 2, False),
+        ],
     )
     assert audit_schema(schema).isEmpty()
 
@@ -64,6 +72,8 @@ def test_column_profiles_are_within_five_percent(spark, request, tables):
     profiles = queries.approx_column_profile(spark, data_dir).collect()
     assert len(profiles) == 17
     for table, column, row_count, null_count, estimate in profiles:
-        _, [(rows, filled, distinct)] = run_duckdb(data_dir, f"SELECT count(*), count({column}), count(DISTINCT {column}) FROM {table}")
+        _, [(rows, filled, distinct)] = run_duckdb(
+            data_dir, f"SELECT count(*), count({column}), count(DISTINCT {column}) FROM {table}"
+        )
         assert (row_count, null_count) == (rows, rows - filled)
         assert estimate == pytest.approx(distinct, rel=0.05)

@@ -49,7 +49,9 @@ def test_buyers_are_estimated_within_five_percent(spark, request, tables):
 @pytest.mark.parametrize("tables", TABLES)
 def test_quantiles_are_amounts_near_their_place(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    exact, estimates = dict(run_duckdb(data_dir, SORTED_AMOUNTS)[1]), queries.approx_order_value_quantiles(spark, data_dir).collect()
+    exact, estimates = dict(
+        run_duckdb(data_dir, SORTED_AMOUNTS)[1]
+    ), queries.approx_order_value_quantiles(spark, data_dir).collect()
     assert len(estimates) == len(exact)
     for store, size, *quantiles, largest in estimates:
         amounts = exact[store]
@@ -64,7 +66,9 @@ def assert_good_segments(rows):
     segments = np.array([row.segment for row in rows])
 
     def spread(groups):
-        return sum(((points[groups == group] - points[groups == group].mean(axis=0)) ** 2).sum() for group in set(groups))
+        return sum(
+            ((points[groups == group] - points[groups == group].mean(axis=0)) ** 2).sum() for group in set(groups)
+        )
 
     assert set(segments) == {0, 1, 2, 3}
     means = np.array([points[segments == segment].mean(axis=0) for segment in range(4)])

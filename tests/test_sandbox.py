@@ -108,7 +108,9 @@ def test_each_learner_is_rebuilt_from_their_own_texts(spark, warehouse, tmp_path
         },
     )
     (tmp_path / "drops.csv").write_text("units\n1\n2\n3\n")
-    compiled = compile_all(warehouse, *read_tables(spark, data_dir, "user_accounts", "model_edits", "lesson_models", "lessons"))
+    compiled = compile_all(
+        warehouse, *read_tables(spark, data_dir, "user_accounts", "model_edits", "lesson_models", "lessons")
+    )
     assert compiled.count() == 9
 
     def statuses(name):

@@ -40,7 +40,13 @@ def test_an_update_keeps_an_accounts_origin_until_it_is_deleted(spark, schema):
     store = Store(schema)
     updated = store.merge(log_of(spark, ("set", "user:ann", account(1)), ("set", "user:ann", account(2))), USER)
     assert_rows(updated, [("ann", "password_hash2", "email2", "schema1", datetime(2025, 1, 1))])
-    later = log_of(spark, ("delete", "user:ann", None), ("set", "user:other", account(3)), ("set", "user:ann", account(4)), first_seq=3)
+    later = log_of(
+        spark,
+        ("delete", "user:ann", None),
+        ("set", "user:other", account(3)),
+        ("set", "user:ann", account(4)),
+        first_seq=3,
+    )
     assert_rows(store.merge(later, USER), [("ann", "password_hash4", "email4", "schema3", datetime(2025, 1, 3))])
 
 
@@ -76,7 +82,9 @@ def test_a_replay_in_two_parts_with_a_stop_equals_one_replay(spark, schema, rest
 
 @pytest.mark.parametrize("kind", KINDS, ids=lambda kind: kind.name)
 def test_merging_a_log_again_changes_nothing(spark, schema, awkward_dir, kind):
-    store, calls = Store(schema).load(starting_rows(spark, awkward_dir, kind)), read_table(spark, awkward_dir, "storage_calls")
+    store, calls = Store(schema).load(starting_rows(spark, awkward_dir, kind)), read_table(
+        spark, awkward_dir, "storage_calls"
+    )
     store.merge(calls, kind)
     refused = store.refused_calls(kind).read().count()
     assert_rows(store.merge(calls, kind).drop("last_action_at"), expected_rows(awkward_dir, MERGES[kind.name]))
@@ -84,7 +92,9 @@ def test_merging_a_log_again_changes_nothing(spark, schema, awkward_dir, kind):
 
 
 def test_only_the_sound_batch_of_inserts_is_stored(spark, schema):
-    calls = log_of(spark, ("set", "session:t", "7"), ("set", "model:a:b:c", '{"model_sql": ""}'), ("set", "model:a:b:d", "{}"))
+    calls = log_of(
+        spark, ("set", "session:t", "7"), ("set", "model:a:b:c", '{"model_sql": ""}'), ("set", "model:a:b:d", "{}")
+    )
     store = Store(schema)
     assert_rows(store.insert(calls, [SESSION, MODEL_TEXT]), [(3, "model_edits", "not_null")])
     assert_rows(store.table(SESSION).read(), [("t", "7", NOON)])
@@ -124,7 +134,9 @@ def test_patching_changes_one_member_and_keeps_the_others(spark, request, tables
             continue
         if isinstance(members, dict):
             text = created_at and f"{created_at:%Y-%m-%d %H:%M:%S.%f}".rstrip("0").rstrip(".")
-            expected[token] = [members.get("username"), text, members.get("created_at"), {**members, "created_at": text}]
+            expected[token] = [
+                members.get("username"), text, members.get("created_at"), {**members, "created_at": text}
+            ]
             expected[token][2] = expected[token][2] and str(expected[token][2])
     patched = queries.session_payload_patch(spark, data_dir).collect()
     assert {token: [*texts, json.loads(data)] for token, *texts, data in patched} == expected

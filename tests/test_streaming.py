@@ -70,6 +70,8 @@ def test_a_stream_resumes_without_losing_or_doubling_a_row(spark, restart, awkwa
 
 def test_a_replayed_table_arrives_whole_in_several_batches(spark, awkward_dir, tmp_path):
     sizes = []
-    writer = replay_table(spark, awkward_dir, "signups").writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    writer = replay_table(spark, awkward_dir, "signups").writeStream.foreachBatch(
+        lambda batch, _: sizes.append(batch.count())
+    )
     writer.option("checkpointLocation", str(tmp_path)).trigger(availableNow=True).start().awaitTermination()
     assert len(sizes) == 3 and sum(sizes) == read_table(spark, awkward_dir, "signups").count()
