@@ -11,12 +11,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lessonlake.errors import JobError
+from lessonlake.errors import SPARK_FAILURES, JobError, describe
 from lessonlake.plans.build import BuildOptions
 from lessonlake.plans.lessons import LESSONS, Lesson, build_project, refresh
 from lessonlake.progress import scoring
 from lessonlake.quality.audit import audit_schema
-from lessonlake.quality.checks import run_checks
+from lessonlake.quality.checks import Check, run_checks
 from lessonlake.sandbox.adhoc import run_sql
 from lessonlake.session import build_session
 from lessonlake.sources.seeds import load_folders
@@ -63,6 +63,10 @@ def _build_options(schema: Schema, args: Namespace) -> BuildOptions:
     return BuildOptions(args.strict, audit, args.run_id, args.full_refresh)
 
 
+def _checks(text: str) -> Sequence[Check]:
+    return _LESSONS[text].checks if text in _LESSONS else [Check(*text.split("."))]
+
+
 def _log(spark: SparkSession, table: str, path: str) -> DataFrame:
     return spark.read.schema(TABLE_COLUMNS[table]).parquet(path)
 
@@ -96,8 +100,8 @@ def _seed(spark: SparkSession, args: Namespace) -> None:
 
 
 def _check(spark: SparkSession, args: Namespace) -> None:
-    """Run a lesson's declared checks."""
-    verdicts = run_checks(_schema(spark, args), _LESSONS[args.lesson].checks)
+    """Run lessons' declared checks, or checks of your own."""
+    verdicts = run_checks(_schema(spark, args), [check for named in args.checks for check in named])
     _deliver(verdicts, args)
     if not verdicts.where("status != 'pass'").isEmpty():
         raise JobError("Not all checks passed")
@@ -189,7 +193,7 @@ def _parser() -> ArgumentParser:
     argument("csv_root")
     argument("folder", nargs="+", help="the sub-folders to load")
 
-    command(_check)("lesson", choices=_LESSONS)
+    command(_check)("checks", nargs="+", type=_checks, help="a lesson, MODEL.COLUMN.not_null or MODEL.COLUMN.unique")
     command(_audit)
     command(_sql)("statement")
     command(_load_store, STORE_SCHEMA)("data_dir")
@@ -219,7 +223,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("lessonlake").setLevel(logging.INFO)
     try:
         args.job(build_session(), args)
-    except JobError as error:
-        print(f"error: {error}", file=sys.stderr)
+    except (JobError, *SPARK_FAILURES) as error:
+        print(f"error: {describe(error)}", file=sys.stderr)
         return 1
     return 0

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from lessonlake.operators.skew import find_hot_keys
+from lessonlake.operators.skew import HotKeys, find_hot_keys
 from lessonlake.session import estimated_bytes
 
 MAX_INLINE_ROWS = 1_000
@@ -34,11 +34,22 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     hot = find_hot_keys(rows if count_on is None else count_on, keys)
+    return rows.join(table, keys, how) if hot is None else _salted_join(rows, table, keys, how, hot)
+
+
+def match_all(rows: DataFrame, table: DataFrame, keys: Sequence[str], count_on: DataFrame | None = None) -> DataFrame:
+    """An inner `lookup` in a table whose keys may be hot as well. For those keys, the sides swap roles."""
+    hot = None if fits_broadcast(table) else find_hot_keys(table, keys)
     if hot is None:
-        return rows.join(table, keys, how)
-    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    salted = rows.withColumn("_salt", hot.salt(*hashable))
-    return salted.join(table.withColumn("_salt", hot.every_salt()), [*keys, "_salt"], how).drop("_salt")
+        return lookup(rows, table, keys, "inner", count_on)
+    crowded = _salted_join(table.where(hot.test), rows.where(hot.test), keys, "inner", hot)
+    return lookup(rows, table.where(~hot.test), keys, "inner", count_on).unionByName(crowded)
+
+
+def _salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str, hot: HotKeys) -> DataFrame:
+    hashable = [name for name, kind in many.dtypes if "map<" not in kind and "variant" not in kind]
+    salted = many.withColumn("_salt", hot.salt(*hashable))
+    return salted.join(few.withColumn("_salt", hot.every_salt()), [*keys, "_salt"], how).drop("_salt")
 
 
 def for_each_entry(rows: DataFrame, catalogue: DataFrame, max_inline_rows: int = MAX_INLINE_ROWS) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from graphlib import CycleError, TopologicalSorter
 from typing import Any, ClassVar, Protocol
@@ -175,13 +175,16 @@ def build(schema: Schema, steps: Iterable[Step], options: BuildOptions | None =
 
 def _store(schema: Schema, step: Step, options: BuildOptions) -> Outcome:
     stored = schema.definition(step.name)
-    if options.run_id and not options.full_refresh and stored and stored.marks.get("run_id") == options.run_id:
-        return Outcome(step.name, step.kind, SUCCESS, message="kept from an earlier attempt at this run")
+    is_done = options.run_id and not options.full_refresh and stored and stored.marks.get("run_id") == options.run_id
+    success = Outcome(step.name, step.kind, SUCCESS, message="kept from an earlier attempt" if is_done else None)
+
+    def store() -> None:
+        if not is_done:
+            step.store(schema, {"run_id": options.run_id})
 
-    store = partial(step.store, schema, {"run_id": options.run_id})
     if step.date_column is None:
         store()
-        return Outcome(step.name, step.kind, SUCCESS)
+        return success
 
     check_dates = partial(report_unreadable_dates, step.name, schema.read(step.inputs[0]), step.date_column)
     if options.strict:
@@ -191,4 +194,4 @@ def _store(schema: Schema, step: Step, options: BuildOptions) -> Outcome:
         store()
     else:
         unreadable, _ = run_together(schema.spark, [partial(check_dates, audit=options.audit), store])
-    return Outcome(step.name, step.kind, SUCCESS, unreadable.rows)
+    return replace(success, bad_rows=unreadable.rows)

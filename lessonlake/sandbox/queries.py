@@ -15,26 +15,28 @@ from lessonlake.store.reads import requested_keys
 
 # Monthly revenue of the shop and of the café's card holders, with each month's change and share of the total.
 MONTHLY_REVENUE_BY_CHANNEL = """
-WITH sales AS (
-    SELECT 'shop' AS channel, order_date, amount
-    FROM raw_orders
-    WHERE lower(status) = 'completed'
-    UNION ALL
-    SELECT 'cafe', order_date, try_cast(amount AS DECIMAL(18, 2))
+WITH per_card AS (
+    SELECT customer_id, left(order_date, 7) AS order_month,
+           count(*) AS orders, sum(try_cast(amount AS DECIMAL(18, 2))) AS amount
     FROM cafe_orders
-    WHERE status = 'completed' AND customer_id IN (SELECT customer_id FROM cafe_customers)
+    WHERE status = 'completed'
+    GROUP BY ALL
 ),
 monthly AS (
-    SELECT channel, left(order_date, 7) AS order_month, count(*) AS order_count, sum(amount) AS revenue
-    FROM sales
-    WHERE order_date RLIKE '^[0-9]{4}-(0[1-9]|1[0-2])-'
+    SELECT 'shop' AS channel, left(order_date, 7) AS order_month, count(*) AS order_count, sum(amount) AS total
+    FROM raw_orders
+    WHERE lower(status) = 'completed'
+    GROUP BY ALL
+    UNION ALL
+    SELECT 'cafe', order_month, sum(orders), sum(amount)
+    FROM per_card JOIN (SELECT DISTINCT customer_id FROM cafe_customers) USING (customer_id)
     GROUP BY ALL
 )
-SELECT channel, order_month, order_count, double(revenue) AS revenue,
-       double(revenue - lag(revenue) OVER (PARTITION BY channel ORDER BY order_month)) AS revenue_change,
-       try_divide(double(revenue), double(month_revenue)) AS share_of_month
+SELECT channel, order_month, order_count, double(total) AS revenue,
+       double(total - lag(total) OVER (PARTITION BY channel ORDER BY order_month)) AS revenue_change,
+       try_divide(double(total), double(sum(total) OVER (PARTITION BY order_month))) AS share_of_month
 FROM monthly
-JOIN (SELECT order_month, sum(revenue) AS month_revenue FROM monthly GROUP BY order_month) AS totals USING (order_month)
+WHERE order_month RLIKE '^[0-9]{4}-(0[1-9]|1[0-2])'
 """
 
 

@@ -66,7 +66,8 @@ def compile_all(
         inputs_of("model_sql").alias("inputs"),
         F.when(F.col("status") == READY, compiled).alias("compiled_sql"),
     )
-    return warehouse.schema(STORE_SCHEMA).create().replace_table(COMPILED_MODELS, rows)
+    store = warehouse.schema(STORE_SCHEMA).create()
+    return store.replace_table(COMPILED_MODELS, rows.sortWithinPartitions("username"))
 
 
 def run_compiled(warehouse: Warehouse, username: str, lesson_id: str, csv_folder: str) -> BuildResult:

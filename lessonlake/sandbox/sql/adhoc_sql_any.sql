@@ -9,7 +9,7 @@ WITH sales AS (
 monthly AS (
     SELECT channel, order_date[:7] AS order_month, count(*) AS order_count, sum(amount) AS total
     FROM sales
-    WHERE regexp_matches(order_date, '^\d{4}-(0[1-9]|1[0-2])-')
+    WHERE regexp_matches(order_date, '^\d{4}-(0[1-9]|1[0-2])')
     GROUP BY ALL
 )
 SELECT channel, order_month, order_count, total::DOUBLE AS revenue,

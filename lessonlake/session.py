@@ -15,8 +15,13 @@ from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_JOBS = 8
 
-# Noting the Python line behind every column expression makes plans several times slower to build.
-_SESSION_OPTIONS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+_SESSION_OPTIONS = {
+    "spark.ui.enabled": "false",
+    # Noting the Python line behind every column expression makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One build or replay generates more classes than the default 100, and would compile them again each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:

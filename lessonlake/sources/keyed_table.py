@@ -11,12 +11,14 @@ from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass, field, replace
 from datetime import datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lessonlake.operators import keyed
+from lessonlake.operators.joins import fits_broadcast
 from lessonlake.session import estimated_bytes, literal_rows
 from lessonlake.sources import files
 from lessonlake.sources.scratch import stage, staged
@@ -98,12 +100,13 @@ class KeyedTable:
         """
         with staged(changes) if self._buckets > 1 else nullcontext(changes) as batch:
             touched = self._folders_holding(batch)
-            stored = self._read(touched)
+            stored, passed_on = self._read(touched), None
             buckets = self._buckets_needed(stored, touched)
             if buckets != self._buckets:
-                touched = self._definition.folders
-                stored = self._read(touched)
-            written = self._write(self.layout.conform(combine(stored, batch)), buckets)
+                touched, stored = self._definition.folders, self.read()
+            elif buckets > 1:
+                stored, passed_on = self._split_off_unchanged(stored, batch)
+            written = self._write(self.layout.conform(combine(stored, batch)), buckets, passed_on)
         untouched = sorted(set(self._definition.folders) - set(touched))
         self._publish(untouched + written, {**self.marks, **(marks or {}), _BUCKET_COUNT: buckets})
 
@@ -152,9 +155,22 @@ class KeyedTable:
     def _buckets(self) -> int:
         return self.marks.get(_BUCKET_COUNT, 1)
 
+    def _digest(self) -> Column:
+        return F.xxhash64(*[F.col(name).cast(self.layout.columns[name]) for name in self.keys])
+
     def _bucket(self, buckets: int) -> Column:
-        typed_keys = [F.col(name).cast(self.layout.columns[name]) for name in self.keys]
-        return F.pmod(F.xxhash64(*typed_keys), F.lit(buckets))
+        return F.pmod(self._digest(), F.lit(buckets))
+
+    def _split_off_unchanged(self, stored: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The stored rows that a batch may change and, if its keys are few enough to broadcast, the others.
+
+        Those others already lie in their buckets, so they can be copied without any shuffle.
+        """
+        digests = batch.select(self._digest().alias("_digest")).distinct()
+        if not fits_broadcast(digests):
+            return stored, None
+        in_batch = partial(stored.join, F.broadcast(digests), self._digest() == F.col("_digest"))
+        return in_batch("left_semi"), in_batch("left_anti")
 
     def _folders_holding(self, keys: DataFrame) -> Sequence[str]:
         folders = self._definition.folders
@@ -179,16 +195,18 @@ class KeyedTable:
             return literal_rows(self.spark, [], self.layout.ddl()).limit(0)
         return self.spark.read.schema(self.layout.ddl()).parquet(*folders)
 
-    def _write(self, rows: DataFrame, buckets: int) -> list[str]:
+    def _write(self, rows: DataFrame, buckets: int, passed_on: DataFrame | None = None) -> list[str]:
         folder = self.schema.new_folder(self.layout.name)
         if buckets == 1:
             rows.write.parquet(folder)
             return [folder]
-        rows.withColumn(_BUCKET, self._bucket(buckets)).hint("rebalance", _BUCKET).write.parquet(
-            folder, partitionBy=_BUCKET
-        )
+        placed = rows.withColumn(_BUCKET, self._bucket(buckets)).hint("rebalance", _BUCKET)
+        if passed_on is not None:
+            placed = placed.union(passed_on.withColumn(_BUCKET, self._bucket(buckets)))
+        placed.write.parquet(folder, partitionBy=_BUCKET)
         return [entry.path for entry in files.list_folder(self.spark, folder)]
 
     def _publish(self, folders: list[str], marks: Mapping[str, Any]) -> None:
-        definition = Definition(columns=self.layout.ddl(with_defaults=True), folders=folders, marks=marks)
+        columns, with_defaults = self.layout.ddl(), self.layout.ddl(with_defaults=True)
+        definition = Definition(columns=columns, columns_with_defaults=with_defaults, folders=folders, marks=marks)
         self.schema.publish(self.layout.name, definition)

@@ -17,9 +17,10 @@ from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Any
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from lessonlake.errors import SPARK_FAILURES, JobError
 from lessonlake.functions.text import tenant_schema_name
 from lessonlake.session import run_together
 from lessonlake.sources import files
@@ -42,10 +43,23 @@ class Definition:
 
     view_sql: str | None = None
     columns: str | None = None
+    columns_with_defaults: str | None = None
     folders: list[str] = field(default_factory=list)
     marks: Mapping[str, Any] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class _Version:
+    """A definition with its file, whose name starts with the version's number."""
+
+    path: str
+    definition: Definition
+
+    @property
+    def number(self) -> int:
+        return int(self.path.rpartition("/")[2].partition("-")[0])
+
+
 def checked_name(name: str) -> str:
     """A schema or relation name in the catalog's spelling. Names become paths and SQL, so they are kept plain."""
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_]*", name):
@@ -66,7 +80,7 @@ class Schema:
         self.database = database
         self.folder = folder
         self._own = files.OwnPaths(spark)
-        self._versions: dict[str, list[tuple[str, Definition]]] = {}
+        self._versions: dict[str, list[_Version]] = {}
         if files.exists(spark, folder):
             self._reopen()
 
@@ -85,8 +99,8 @@ class Schema:
         return sql.replace(f"`{self.name}`.", f"`{self.database}`.")
 
     def read(self, name: str) -> DataFrame:
-        """A table or view by name."""
-        return self.spark.table(self.qualify(name))
+        """A table or view by name, without the `PART_COLUMN` by which the catalog tells a table's folders apart."""
+        return self.spark.table(self.qualify(name)).drop(PART_COLUMN)
 
     def relations(self) -> dict[str, str]:
         """The stored relations in name order, each with its kind. Raises if the schema does not exist."""
@@ -101,7 +115,7 @@ class Schema:
     def definition(self, name: str) -> Definition | None:
         """The current version of a relation, or None if none was stored."""
         versions = self._versions.get(checked_name(name))
-        return versions[-1][1] if versions else None
+        return versions[-1].definition if versions else None
 
     def replace_table(self, name: str, rows: DataFrame, marks: Mapping[str, Any] | None = None) -> DataFrame:
         """Store `rows` in place of any table or view of that name, and return the stored table."""
@@ -116,52 +130,64 @@ class Schema:
 
     def replace_view(self, name: str, sql: str, marks: Mapping[str, Any] | None = None) -> None:
         """Store a query in place of any table or view of that name. A faulty query changes nothing."""
-        columns = self._subquery(sql).columns
-        if len({column.lower() for column in columns}) < len(columns):
-            raise ValueError(f"The columns of view {name} need distinct names, not {columns}")
         portable = sql.replace(f"`{self.database}`.", f"`{self.name}`.")
         self.publish(name, Definition(view_sql=portable, marks=marks or {}))
 
     def replace_from_sql(self, name: str, sql: str, kind: str, marks: Mapping[str, Any] | None = None) -> None:
-        """Store a query as a `TABLE` or a `VIEW`. The text is first planned as a subquery, so it can't be a command."""
+        """Store a query as a `TABLE` or a `VIEW`. The text only runs as a subquery, so it can't be a command."""
         if kind == VIEW:
             self.replace_view(name, sql, marks)
         else:
-            self.replace_table(name, self._subquery(sql), marks)
+            self.replace_table(name, self.spark.sql(f"SELECT * FROM ({sql}\n)"), marks)
 
     def new_folder(self, name: str) -> str:
         """An unused path for the next rows of a table. Nothing reads it until it is published."""
         return self._own.new(self._home(name), "rows")
 
     def publish(self, name: str, definition: Definition) -> None:
-        """Make `definition` the relation's current version, in the catalog and on disk."""
+        """Make `definition` the relation's current version, in the catalog and on disk.
+
+        Raises `JobError` if another writer has published one since this schema was opened, rather than undo its work.
+        """
         name = checked_name(name)
-        self._register(name, definition, self.definition(name))
         versions = self._versions.setdefault(name, [])
-        number = int(re.search(r"/(\d+)-\w+\.json$", versions[-1][0])[1]) + 1 if versions else 1
-        path = self._own.new(self._home(name), f"{number:010d}", ".json")
+        current = versions[-1] if versions else None
+        if self._newest_file(name) != (current and current.path):
+            raise JobError(f"{self.name}.{name} was changed by another writer; open the warehouse again")
+        try:
+            self._register(name, definition)
+        except SPARK_FAILURES:
+            if current:
+                self._try_register(name)
+            raise
+        path = self._own.new(self._home(name), f"{current.number + 1 if current else 1:010d}", ".json")
         files.write_text(self.spark, path, json.dumps(asdict(definition)))
-        versions.append((path, definition))
+        versions.append(_Version(path, definition))
         self._release_oldest(name)
 
-    def _subquery(self, sql: str) -> DataFrame:
-        return self.spark.sql(f"SELECT * FROM ({sql}\n)")
-
     def _home(self, name: str) -> str:
         return f"{self.folder}/relations/{checked_name(name)}"
 
-    def _register(self, name: str, new: Definition, old: Definition | None) -> None:
+    def _newest_file(self, name: str) -> str | None:
+        entries = files.list_folder(self.spark, self._home(name))
+        return max((entry.path for entry in entries if entry.name.endswith(".json")), default=None)
+
+    def _register(self, name: str, new: Definition) -> None:
         """Point the catalog at a version: in one step where Spark allows it, else by creating the entry anew."""
         run, relation = self.spark.sql, self.qualify(name)
         if self.spark.catalog.tableExists(relation):
-            if old and old.columns == new.columns and len(old.folders) == len(new.folders) == 1:
+            registered_as = self.spark.catalog.getTable(relation).tableType
+            if registered_as == "MANAGED":
+                raise JobError(f"Replacing {self.name}.{name} would delete the files of a managed table; drop it first")
+            if registered_as == "EXTERNAL" and len(new.folders) == 1 and self._has_columns(relation, new.columns):
                 run(f"ALTER TABLE {relation} SET LOCATION {_quoted(new.folders[0])}")
                 return
-            kind = self.relations()[name]
-            if not (kind == VIEW and new.view_sql):
-                run(f"DROP {kind} {relation}")
+            if registered_as != "VIEW":
+                run(f"DROP TABLE {relation}")
+            elif not new.view_sql:
+                run(f"DROP VIEW {relation}")
 
-        create_table = f"CREATE TABLE {relation} ({new.columns}) USING parquet"
+        create_table = f"CREATE TABLE {relation} ({new.columns_with_defaults or new.columns}) USING parquet"
         if new.view_sql:
             run(f"CREATE OR REPLACE VIEW {relation} WITH SCHEMA EVOLUTION AS {self.localise(new.view_sql)}")
         elif len(new.folders) == 1:
@@ -171,27 +197,29 @@ class Schema:
             parts = [f"PARTITION ({PART_COLUMN} = {n}) LOCATION {_quoted(path)}" for n, path in enumerate(new.folders)]
             if parts:
                 run(f"ALTER TABLE {relation} ADD {' '.join(parts)}")
-        if old and not new.view_sql:
+        if self.definition(name) and not new.view_sql:
             self.spark.catalog.refreshTable(relation)
 
+    def _has_columns(self, relation: str, columns: str) -> bool:
+        return self.spark.table(relation).schema.simpleString() == StructType.fromDDL(columns).simpleString()
+
     def _release_oldest(self, name: str) -> None:
         """Free what only this run's third-newest version used. The one before the current stays, for its readers."""
         versions, home = self._versions[name], self._home(name)
 
-        def writes(definition: Definition) -> set[str]:
-            return {f"{home}/{folder.removeprefix(home).split('/')[1]}" for folder in definition.folders}
+        def paths(version: _Version) -> set[str]:
+            written = [folder.removeprefix(home).split("/")[1] for folder in version.definition.folders]
+            return {version.path, *[f"{home}/{folder}" for folder in written]}
 
         if len(versions) > 2:
-            path, oldest = versions.pop(0)
-            self._own.release({path} | writes(oldest).difference(*[writes(kept) for _, kept in versions]))
+            self._own.release(paths(versions.pop(0)).difference(*map(paths, versions)))
 
     def _reopen(self) -> None:
         """Read each relation's newest definition, and register them all if the catalog lacks the schema."""
         for home in files.list_folder(self.spark, f"{self.folder}/relations"):
-            saved = [entry.path for entry in files.list_folder(self.spark, home.path) if entry.name.endswith(".json")]
-            if saved:
-                newest = Definition(**json.loads(files.read_text(self.spark, saved[-1])))
-                self._versions[home.name] = [(saved[-1], newest)]
+            if path := self._newest_file(home.name):
+                saved = json.loads(files.read_text(self.spark, path))
+                self._versions[home.name] = [_Version(path, Definition(**saved))]
         if self.spark.catalog.databaseExists(f"`{self.database}`"):
             return
         self.create()
@@ -205,8 +233,8 @@ class Schema:
 
     def _try_register(self, name: str) -> bool:
         try:
-            self._register(name, self.definition(name), None)
-        except AnalysisException:
+            self._register(name, self.definition(name))
+        except SPARK_FAILURES:
             return False
         return True
 

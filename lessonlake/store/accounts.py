@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lessonlake.functions.text import first_that_applies, is_filled, sha256, tenant_schema
+from lessonlake.operators.joins import lookup
 from lessonlake.operators.keyed import SEQ, earliest
 from lessonlake.sources.keyed_table import KeyedTable
 from lessonlake.sources.warehouse import Schema
@@ -59,8 +60,9 @@ def register(schema: Schema, signups: DataFrame) -> DataFrame:
     """
     accounts = KeyedTable(schema, ACCOUNTS).create()
     accounts.append_unseen(applicants(signups))
-    requests = _requests(signups).distinct()
-    unmet = requests.join(accounts.read(), [name for name in requests.columns if name != SEQ], "left_anti")
+    requests = _requests(signups)
+    asked_for = [name for name in requests.columns if name != SEQ]
+    unmet = lookup(requests.distinct(), accounts.read().select(*asked_for), asked_for, "left_anti", count_on=requests)
     too_late = unmet.selectExpr(SEQ, "created_at AS ts", "username", "email", "'name_taken' AS verdict")
     KeyedTable(schema, REFUSED_SIGNUPS).upsert(invalid_forms(signups).unionByName(too_late))
     return accounts.read()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lessonlake.functions.json_values import or_empty
 from lessonlake.functions.times import time_text
-from lessonlake.operators.joins import lookup
+from lessonlake.operators.joins import lookup, match_all
 from lessonlake.operators.keyed import SEQ
 from lessonlake.store.calls import KINDS, LESSON_PROGRESS, RecordKind, well_formed, with_key_parts
 from lessonlake.store.layouts import LEARNER_LESSON, PROGRESS_LISTS, PROGRESS_RECORD
@@ -54,7 +54,7 @@ def list_progress_keys(calls: DataFrame, progress: DataFrame) -> DataFrame:
     prefix = f"{LESSON_PROGRESS.name}:"
     username = f"trim(TRAILING ':' FROM substring(store_key, {len(prefix) + 1})) AS username"
     listings = calls.where((F.col("op") == "list") & LESSON_PROGRESS.owns_key()).selectExpr(SEQ, username)
-    listed = lookup(listings.distinct(), progress.select(*LEARNER_LESSON), ["username"], "inner", count_on=listings)
+    listed = match_all(listings.distinct(), progress.select(*LEARNER_LESSON), ["username"], count_on=listings)
     return listed.select(SEQ, F.concat(F.lit(prefix), F.concat_ws(":", *LEARNER_LESSON)).alias("listed_key"))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lessonlake.errors import JobError
 from lessonlake.session import session_options
 from lessonlake.sources.keyed_table import Combine, KeyedTable
 from lessonlake.sources.scratch import scratch_folder
@@ -16,7 +17,9 @@ from lessonlake.sources.tables import TABLE_COLUMNS, read_table, table_path
 
 FIRST_ARRIVAL = "first_arrival"
 
+_STREAM = "stream"
 _LAST_BATCH = "last_batch"
+_QUERY_ID_PROPERTY = "sql.streaming.queryId"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # No row is ever too late, so state never expires: it is kept on disk and checkpointed as changes.
@@ -87,7 +90,10 @@ def merge_once(table: KeyedTable, batch_id: int, changes: DataFrame, combine: Co
 
     A replayed batch is still read to its end, because that is what makes Spark save the stream's own state.
     """
+    stream_id = table.spark.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
+    if table.marks.get(_STREAM, stream_id) != stream_id:
+        raise JobError(f"{table.layout.name} was filled from another checkpoint, so its batches can't be told apart")
     if batch_id > table.marks.get(_LAST_BATCH, -1):
-        table.merge(changes, combine, {_LAST_BATCH: batch_id})
+        table.merge(changes, combine, {_STREAM: stream_id, _LAST_BATCH: batch_id})
     else:
         changes.write.format("noop").mode("append").save()

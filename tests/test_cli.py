@@ -30,6 +30,7 @@ def test_building_querying_and_checking(spark, run, csv_root, tmp_path, capsys):
     assert run("seed", csv_root, "cafe") == run("audit") == 0
     assert "cafe_customers" in capsys.readouterr().out
 
+    assert run("check", "sales_summary.total_spent.not_null", "cafe_customers.customer_id.unique") == 0
     assert run("check", "orders") == run("sql", "TABLE absent") == 1
     add_line(csv_root / "orders" / "raw_orders.csv", "9,Eve,9,n/a,1,completed")
     assert run("refresh", "orders", "--strict", "--csv", csv_root / "orders", "--select", "staging_orders") == 1

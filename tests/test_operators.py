@@ -44,6 +44,13 @@ def test_a_salted_lookup_equals_a_join(spark, as_if_large, how):
     assert_rows(joins.lookup(rows, table, ["key"], how), rows_of(rows.join(table, ["key"], how)))
 
 
+def test_keys_may_be_hot_on_either_side_or_both(spark, as_if_large):
+    rows = literal_rows(spark, [*shuffled_log(1, 100), *[(seq, "left") for seq in range(20)]], "seq bigint, key string")
+    entries = [(key, value) for key, size in {"hot": 20, "a": 20, "left": 2, "b": 1}.items() for value in range(size)]
+    table = literal_rows(spark, entries, "key string, value int")
+    assert_rows(joins.match_all(rows, table, ["key"]), rows_of(rows.join(table, "key")))
+
+
 def test_only_a_side_of_known_small_size_may_be_broadcast(spark):
     assert joins.fits_broadcast(spark.range(1000))
     assert not joins.fits_broadcast(spark.range(10**10))

@@ -68,6 +68,14 @@ def test_a_stream_resumes_without_losing_or_doubling_a_row(spark, restart, awkwa
     assert_rows(stored.select(*columns), expected)
 
 
+def test_totals_refuse_a_stream_that_has_lost_its_checkpoint(spark, schema, awkward_dir, tmp_path):
+    orders = replay_table(spark, awkward_dir, "cafe_orders", batches=1)
+    totals.keep_fact_sales(schema, orders).awaitTermination()
+    schema.folder = str(tmp_path / "elsewhere")
+    with pytest.raises(Exception, match="another checkpoint"):
+        totals.keep_fact_sales(schema, orders).awaitTermination()
+
+
 def test_a_replayed_table_arrives_whole_in_several_batches(spark, awkward_dir, tmp_path):
     sizes = []
     writer = replay_table(spark, awkward_dir, "signups").writeStream.foreachBatch(

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
+from lessonlake.errors import JobError
 from lessonlake.session import literal_rows, session_options
 from lessonlake.sources.keyed_table import BUCKET_BYTES_OPTION, MAX_FOLDERS_PER_BUCKET, NOW, KeyedTable, TableLayout
 from lessonlake.sources.scratch import shared_folder, stage
@@ -72,6 +73,21 @@ def test_only_this_runs_superseded_versions_are_removed(spark, schema, restart,
     assert len(list(earlier_run.parent.glob("rows-*"))) == 3
 
 
+def test_a_writer_that_has_missed_a_version_is_refused(spark, schema, restart):
+    schema.replace_table("numbers", spark.range(1))
+    restart().schema("main").replace_table("numbers", spark.range(2))
+    with pytest.raises(JobError, match="another writer"):
+        schema.replace_table("numbers", spark.range(3))
+    assert restart().schema("main").read("numbers").count() == 2
+
+
+def test_a_managed_table_keeps_its_files(spark, schema):
+    spark.range(2).write.saveAsTable(schema.qualify("theirs"))
+    with pytest.raises(JobError, match="managed table"):
+        schema.replace_table("theirs", spark.range(3))
+    assert schema.read("theirs").count() == 2
+
+
 def test_a_warehouse_may_lie_at_an_awkward_path(spark, tmp_path):
     schema = Warehouse(spark, str(tmp_path / "it's a folder"), "awkward_path_").schema("main").create()
     for size in (1, 2):
