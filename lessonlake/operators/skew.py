@@ -17,12 +17,15 @@ DEFAULT_HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 1_000
 MAX_PIECES = 4_096
 
+_PROBES_PER_PIECE = 200
+
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot keys of a table: a test that is true on their rows, and the pieces to cut each into."""
+    """The hot keys of a table: a test that is true on their rows, how many those are, and the pieces per key."""
 
     test: Column
+    size: int
     pieces: int
 
     def salt(self, *spread_by: str) -> Column:
@@ -36,9 +39,11 @@ class HotKeys:
     def stretch(self, rows: DataFrame, order: str) -> Column:
         """A row's piece, where pieces are consecutive stretches of the integer column `order`.
 
-        The cuts are quantiles of the hot rows, so stretches are even however large the gaps are.
+        The cuts are quantiles of the hot rows, so stretches are even however large the gaps are. As in a
+        range shuffle, they are estimated from a bounded sample; every row then goes to its stretch.
         """
-        cuts = order_cuts(rows.where(self.test), order, self.pieces)
+        share = min(1.0, _PROBES_PER_PIECE * self.pieces / self.size)
+        cuts = order_cuts(rows.where(self.test).select(order).sample(share, seed=0), order, self.pieces)
         return F.when(self.test, _cuts_below(F.col(order), cuts)).otherwise(0)
 
 
@@ -55,7 +60,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     if not largest:
         return None
     pieces = max(largest[0].size // limit + 1, 2 * spark.sparkContext.defaultParallelism)
-    return HotKeys(digest.isin([key.digest for key in largest]), min(pieces, MAX_PIECES))
+    is_hot = digest.isin([key.digest for key in largest])
+    return HotKeys(is_hot, sum(key.size for key in largest), min(pieces, MAX_PIECES))
 
 
 def order_cuts(rows: DataFrame, order: str, pieces: int) -> list[int]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lessonlake.errors import SPARK_FAILURES, BuildError, JobError, describe
 from lessonlake.plans.dates import report_unreadable_dates
 from lessonlake.plans.model import Model
-from lessonlake.session import MAX_CONCURRENT_JOBS, literal_rows, run_together
+from lessonlake.session import MAX_CONCURRENT_JOBS, literal_rows, no_rows, run_together
 from lessonlake.sources.seeds import find_seeds, load_seed
 from lessonlake.sources.warehouse import Schema
 
@@ -112,9 +112,9 @@ class BuildResult:
         """One row per outcome, with the `row_count` of the stored relation if it succeeded."""
         rows = [(each.name, each.kind, each.status, each.bad_rows, each.message) for each in self.outcomes]
         outcomes = literal_rows(self.schema.spark, rows, _OUTCOME_COLUMNS)
-        no_rows = outcomes.select("relation_name").limit(0)
+        nothing = no_rows(self.schema.spark, "relation_name string")
         labelled = [self.schema.read(name).select(F.lit(name).alias("relation_name")) for name in self.built]
-        counts = reduce(DataFrame.union, labelled, no_rows).groupBy("relation_name").count()
+        counts = reduce(DataFrame.union, labelled, nothing).groupBy("relation_name").count()
         row_count = F.when(F.col("status") == SUCCESS, F.coalesce(F.col("count"), F.lit(0)))
         return outcomes.join(counts, "relation_name", "left").select(*outcomes.columns, row_count.alias("row_count"))
 

@@ -69,7 +69,7 @@ def describe_attempts(activity: DataFrame, progress: DataFrame) -> DataFrame:
         F.avg(share).alias("mean_progress"), F.log1p(F.count(share)).alias("log_lessons_started")
     )
     return (
-        lookup(openings.join(passed, list(LEARNER_LESSON), "left"), history, ["username"])
+        lookup(openings.join(passed, list(LEARNER_LESSON), "left"), history, ["username"], count_on=actions)
         .withColumns(
             {
                 "is_newcomer": F.col("mean_progress").isNull().cast("int"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lessonlake.errors import SPARK_FAILURES
 from lessonlake.operators.joins import for_each_entry
-from lessonlake.session import literal_rows, run_together
+from lessonlake.session import literal_rows, no_rows, run_together
 from lessonlake.sources.warehouse import Schema
 
 _AUDIT_COLUMNS = "relation_name string, name_rank int, kind string, column_count int, row_count bigint"
@@ -30,7 +30,7 @@ def audit_schema(schema: Schema) -> DataFrame:
         )
 
     rows = [measure(rank, *relation) for rank, relation in enumerate(schema.relations().items(), start=1)]
-    return reduce(DataFrame.unionByName, rows or [literal_rows(schema.spark, [], _AUDIT_COLUMNS)])
+    return reduce(DataFrame.unionByName, rows or [no_rows(schema.spark, _AUDIT_COLUMNS)])
 
 
 def count_relations(schema: Schema) -> int | None:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lessonlake.errors import SPARK_FAILURES, describe
-from lessonlake.session import literal_rows, run_together
+from lessonlake.session import literal_rows, no_rows, run_together
 from lessonlake.sources.scratch import stage
 from lessonlake.sources.warehouse import Schema
 
@@ -83,7 +83,7 @@ def run_checks(schema: Schema, checks: Sequence[Check]) -> DataFrame:
         )
 
     results = run_together(spark, [partial(evaluate, *numbered) for numbered in enumerate(checks, start=1)])
-    return reduce(DataFrame.unionByName, results or [literal_rows(spark, [], _SUITE_COLUMNS)])
+    return reduce(DataFrame.unionByName, results or [no_rows(spark, _SUITE_COLUMNS)])
 
 
 def row_count_of(rows: DataFrame) -> Column:

@@ -9,6 +9,8 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 # 2**14 registers give a standard error of 0.8%, so an estimate that is 5% off is six of those away.
 SKETCH_PRECISION = 14
 
+_MERGE_GROUPS = 512
+
 # Bytes that a value of each fixed-width type counts for.
 _FIXED_WIDTHS = {
     "boolean": 1,
@@ -60,17 +62,28 @@ def profile_result(result: DataFrame) -> DataFrame:
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
-    """One row per column: the exact `row_count` and `null_count`, and the estimate `approx_distinct`."""
+    """One row per column: the exact `row_count` and `null_count`, and the estimate `approx_distinct`.
+
+    Every task makes a sketch per column. They are merged in two steps, so that no task has to read them all.
+    """
+    placed = _by_position(rows)
+    columns = placed.columns
+    partly_merged = placed.groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS))).agg(
+        F.expr("count(*) AS size"),
+        *[F.expr(f"count_if({column} IS NULL) AS nulls_{column}") for column in columns],
+        *[
+            F.expr(f"hll_sketch_agg(nvl2({column}, xxhash64({column}), NULL), {SKETCH_PRECISION}) AS sketch_{column}")
+            for column in columns
+        ],
+    )
 
     def figures(name: str, column: str) -> Column:
-        digest = F.when(F.col(column).isNotNull(), F.xxhash64(column))
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(column)).alias("null_count"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(digest, SKETCH_PRECISION)).alias("approx_distinct"),
+            F.expr("coalesce(sum(size), 0)").alias("row_count"),
+            F.expr(f"coalesce(sum(nulls_{column}), 0)").alias("null_count"),
+            F.expr(f"hll_sketch_estimate(hll_union_agg(sketch_{column}))").alias("approx_distinct"),
         )
 
-    placed = _by_position(rows)
-    profiled = placed.agg(F.array(*map(figures, rows.columns, placed.columns)).alias("columns"))
+    profiled = partly_merged.agg(F.array(*map(figures, rows.columns, columns)).alias("columns"))
     return profiled.select(F.inline("columns"))

@@ -12,7 +12,7 @@ from lessonlake.quality.profiles import SKETCH_PRECISION
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # A quantile is off by at most one in this many of the orders.
-QUANTILE_ACCURACY = 2_000
+QUANTILE_ACCURACY = 1_000
 
 
 def buyers_per_month(staged_orders: DataFrame) -> DataFrame:

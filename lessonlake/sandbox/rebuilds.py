@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lessonlake.errors import BuildError
-from lessonlake.operators.joins import lookup
 from lessonlake.plans.build import ERROR, BuildResult, Outcome, build, seeds_in
 from lessonlake.plans.model import ASKS_FOR_VIEW, INPUT_PLACEHOLDER, SETTINGS_PLACEHOLDER
 from lessonlake.sandbox.lineage import FAULTS, READY, build_levels, inputs_of
@@ -52,7 +51,7 @@ def compile_all(
     'empty_text'. A ready model has its `build_level` and its `compiled_sql` for the account's schema.
     """
     ordered = build_levels(edits, lesson_models, lessons, [*FAULTS])
-    owned = lookup(ordered, accounts.select("username", "schema_name"), ["username"], "inner")
+    owned = ordered.join(accounts.select("username", "schema_name"), "username")
     query = F.regexp_replace("model_sql", rf"{SETTINGS_PLACEHOLDER}|;\s*\z", "")
     in_own_schema = F.concat(F.lit("`"), F.regexp_replace("schema_name", r"\W", "_"), F.lit("`.`$2`"))
     compiled = F.regexp_replace(query, F.lit(INPUT_PLACEHOLDER), in_own_schema)

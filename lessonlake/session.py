@@ -68,3 +68,8 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], columns: st
     names = StructType.fromDDL(columns).names
     text = json.dumps([dict(zip(names, row, strict=True)) for row in rows], default=lambda time: time.isoformat())
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{columns}>>")))
+
+
+def no_rows(spark: SparkSession, columns: str) -> DataFrame:
+    """An empty DataFrame with the given DDL columns, which the optimizer knows to be empty."""
+    return spark.sql(f"SELECT empty.* FROM (SELECT CAST(NULL AS struct<{columns}>) AS empty) WHERE false")

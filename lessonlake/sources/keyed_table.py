@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lessonlake.operators import keyed
 from lessonlake.operators.joins import fits_broadcast
-from lessonlake.session import estimated_bytes, literal_rows
+from lessonlake.session import estimated_bytes, no_rows
 from lessonlake.sources import files
 from lessonlake.sources.scratch import stage, staged
 from lessonlake.sources.warehouse import Definition, Schema
@@ -192,7 +192,7 @@ class KeyedTable:
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            return literal_rows(self.spark, [], self.layout.ddl()).limit(0)
+            return no_rows(self.spark, self.layout.ddl())
         return self.spark.read.schema(self.layout.ddl()).parquet(*folders)
 
     def _write(self, rows: DataFrame, buckets: int, passed_on: DataFrame | None = None) -> list[str]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessonlake.errors import SPARK_FAILURES, SeedError, describe
-from lessonlake.session import literal_rows, run_together
+from lessonlake.session import no_rows, run_together
 from lessonlake.sources import files
 from lessonlake.sources.csv_files import infer_types, read_csv, write_csv
 from lessonlake.sources.tables import EXPORT_COLUMNS
@@ -76,4 +76,4 @@ def load_folders(schema: Schema, root: str, folders: Sequence[str]) -> DataFrame
         )
 
     reports = run_together(spark, [partial(load, *seed) for seed in seeds])
-    return reduce(DataFrame.unionByName, reports or [literal_rows(spark, [], _REPORT_COLUMNS)])
+    return reduce(DataFrame.unionByName, reports or [no_rows(spark, _REPORT_COLUMNS)])
