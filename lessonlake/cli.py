@@ -13,14 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lessonlake.errors import SPARK_FAILURES, JobError, describe
 from lessonlake.plans.build import BuildOptions
+from lessonlake.plans.incremental import merge_delivery
 from lessonlake.plans.lessons import LESSONS, Lesson, build_project, refresh
 from lessonlake.progress import scoring
 from lessonlake.quality.audit import audit_schema
 from lessonlake.quality.checks import Check, run_checks
 from lessonlake.sandbox.adhoc import run_sql
+from lessonlake.sandbox.rebuilds import compile_all, run_compiled
 from lessonlake.session import build_session
+from lessonlake.sources.csv_files import read_csv
 from lessonlake.sources.seeds import load_folders
-from lessonlake.sources.tables import TABLE_COLUMNS
+from lessonlake.sources.tables import TABLE_COLUMNS, read_tables
 from lessonlake.sources.warehouse import Schema, Warehouse
 from lessonlake.store import accounts
 from lessonlake.store.calls import KINDS, SESSION, USER
@@ -71,7 +74,7 @@ def _log(spark: SparkSession, table: str, path: str) -> DataFrame:
     return spark.read.schema(TABLE_COLUMNS[table]).parquet(path)
 
 
-def _deliver(result: DataFrame, args: Namespace) -> None:
+def _show_or_write(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -82,7 +85,7 @@ def _build(spark: SparkSession, args: Namespace) -> None:
     """Load the lessons' CSVs and build all their models."""
     schema = _schema(spark, args)
     lessons = [_LESSONS[name] for name in args.lesson or _LESSONS]
-    _deliver(build_project(schema, args.csv_root, lessons, _build_options(schema, args)).report(), args)
+    _show_or_write(build_project(schema, args.csv_root, lessons, _build_options(schema, args)).report(), args)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
@@ -90,58 +93,78 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     schema = _schema(spark, args)
     lesson = _LESSONS.get(args.lesson) or Lesson.from_folder(spark, args.lesson)
     result = refresh(schema, lesson, args.select, args.with_children, args.csv, _build_options(schema, args))
-    _deliver(result.report(), args)
+    _show_or_write(result.report(), args)
+    result.raise_on_failure()
+
+
+def _merge_delivery(spark: SparkSession, args: Namespace) -> None:
+    """Add one CSV delivery of shop orders to the stored sales summary, unless it is in there already."""
+    orders = read_csv(spark, args.csv, TABLE_COLUMNS["raw_orders"])
+    _show_or_write(merge_delivery(_schema(spark, args).create(), args.delivery_id, orders), args)
+
+
+def _compile_edits(spark: SparkSession, args: Namespace) -> None:
+    """Compile every learner's edited lessons for their own schema."""
+    tables = read_tables(spark, args.data_dir, "user_accounts", "model_edits", "lesson_models", "lessons")
+    _show_or_write(compile_all(Warehouse(spark, args.warehouse), *tables), args)
+
+
+def _rebuild_learner(spark: SparkSession, args: Namespace) -> None:
+    """Run one learner's compiled lesson in their schema."""
+    result = run_compiled(Warehouse(spark, args.warehouse), args.username, args.lesson_id, args.csv_folder)
+    _show_or_write(result.report(), args)
     result.raise_on_failure()
 
 
 def _seed(spark: SparkSession, args: Namespace) -> None:
     """Load every CSV of some folders into a table of its own."""
-    _deliver(load_folders(_schema(spark, args).create(), args.csv_root, args.folder), args)
+    _show_or_write(load_folders(_schema(spark, args).create(), args.csv_root, args.folder), args)
 
 
 def _check(spark: SparkSession, args: Namespace) -> None:
     """Run lessons' declared checks, or checks of your own."""
     verdicts = run_checks(_schema(spark, args), [check for named in args.checks for check in named])
-    _deliver(verdicts, args)
+    _show_or_write(verdicts, args)
     if not verdicts.where("status != 'pass'").isEmpty():
         raise JobError("Not all checks passed")
 
 
 def _audit(spark: SparkSession, args: Namespace) -> None:
     """List a schema's relations with their sizes."""
-    _deliver(audit_schema(_schema(spark, args)), args)
+    _show_or_write(audit_schema(_schema(spark, args)), args)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run a SQL statement in a schema."""
-    _deliver(run_sql(_schema(spark, args), args.statement), args)
+    _show_or_write(run_sql(_schema(spark, args), args.statement), args)
 
 
 def _load_store(spark: SparkSession, args: Namespace) -> None:
     """Create the four keyed tables from their exports, unless they exist."""
     store = Store(_schema(spark, args)).load(starting_rows(spark, args.data_dir, *KINDS))
-    _deliver(audit_schema(store.schema), args)
+    _show_or_write(audit_schema(store.schema), args)
 
 
 def _replay(spark: SparkSession, args: Namespace) -> None:
     """Apply a log of storage calls to the keyed tables."""
-    _deliver(Store(_schema(spark, args)).replay(_log(spark, "storage_calls", args.log)), args)
+    _show_or_write(Store(_schema(spark, args)).replay(_log(spark, "storage_calls", args.log)), args)
 
 
 def _register(spark: SparkSession, args: Namespace) -> None:
     """Make accounts from a log of sign-up forms."""
     stored = accounts.register(_schema(spark, args).create(), _log(spark, "signups", args.log))
-    _deliver(stored.drop("password_hash"), args)
+    _show_or_write(stored.drop("password_hash"), args)
 
 
 def _roll_up(spark: SparkSession, args: Namespace) -> None:
     """Replace a table by the progress that an activity log adds up to."""
-    _deliver(scoring.store_roll_up(_log(spark, "learner_activity", args.log), _schema(spark, args), args.table), args)
+    activity = _log(spark, "learner_activity", args.log)
+    _show_or_write(scoring.store_roll_up(activity, _schema(spark, args), args.table), args)
 
 
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
     """Score new actions on top of the stored progress."""
-    _deliver(scoring.catch_up(_schema(spark, args).create(), _log(spark, "learner_activity", args.log)), args)
+    _show_or_write(scoring.catch_up(_schema(spark, args).create(), _log(spark, "learner_activity", args.log)), args)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -156,7 +179,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a folder of input tables."""
-    _deliver(named_queries()[args.name](spark, args.data_dir), args)
+    _show_or_write(named_queries()[args.name](spark, args.data_dir), args)
 
 
 def _parser() -> ArgumentParser:
@@ -168,8 +191,9 @@ def _parser() -> ArgumentParser:
         sub.set_defaults(job=job)
         sub.add_argument("--output", help="write the whole result to this new Parquet folder")
         sub.add_argument("--show", type=int, default=20, help="without --output, how many rows to print")
-        if schema:
+        if job is not _query:
             sub.add_argument("--warehouse", required=True, help="the folder that holds the schemas")
+        if schema:
             target = sub.add_mutually_exclusive_group()
             target.add_argument("--schema", default=schema, help="the schema to work in (default: %(default)s)")
             target.add_argument("--tenant", help="work in this tenant's schema")
@@ -189,6 +213,15 @@ def _parser() -> ArgumentParser:
     argument("--with-children", action="store_true", help="also rebuild everything downstream")
     argument("--csv", help="first reload the CSVs of this folder")
 
+    argument = command(_merge_delivery)
+    argument("delivery_id")
+    argument("csv")
+
+    command(_compile_edits, schema=None)("data_dir")
+    argument = command(_rebuild_learner, schema=None)
+    for name in ("username", "lesson_id", "csv_folder"):
+        argument(name)
+
     argument = command(_seed)
     argument("csv_root")
     argument("folder", nargs="+", help="the sub-folders to load")

@@ -8,37 +8,12 @@ from pyspark.sql import functions as F
 from lessonlake.plans.cafe import completed
 from lessonlake.sandbox import lineage, rebuilds, texts
 from lessonlake.sandbox.adhoc import chart_points, run_tenant_sql
+from lessonlake.sandbox.statements import MONTHLY_REVENUE_BY_CHANNEL
 from lessonlake.sources.tables import EXPORT_COLUMNS, read_table, read_tables
 from lessonlake.sources.warehouse import Warehouse
 from lessonlake.store.calls import MODEL_TEXT
 from lessonlake.store.reads import requested_keys
 
-# Monthly revenue of the shop and of the café's card holders, with each month's change and share of the total.
-MONTHLY_REVENUE_BY_CHANNEL = """
-WITH per_card AS (
-    SELECT customer_id, left(order_date, 7) AS order_month,
-           count(*) AS orders, sum(try_cast(amount AS DECIMAL(18, 2))) AS amount
-    FROM cafe_orders
-    WHERE status = 'completed'
-    GROUP BY ALL
-),
-monthly AS (
-    SELECT 'shop' AS channel, left(order_date, 7) AS order_month, count(*) AS order_count, sum(amount) AS total
-    FROM raw_orders
-    WHERE lower(status) = 'completed'
-    GROUP BY ALL
-    UNION ALL
-    SELECT 'cafe', order_month, sum(orders), sum(amount)
-    FROM per_card JOIN (SELECT DISTINCT customer_id FROM cafe_customers) USING (customer_id)
-    GROUP BY ALL
-)
-SELECT channel, order_month, order_count, double(total) AS revenue,
-       double(total - lag(total) OVER (PARTITION BY channel ORDER BY order_month)) AS revenue_change,
-       try_divide(double(total), double(sum(total) OVER (PARTITION BY order_month))) AS share_of_month
-FROM monthly
-WHERE order_month RLIKE '^[0-9]{4}-(0[1-9]|1[0-2])'
-"""
-
 
 def adhoc_sql_any(
     spark: SparkSession, data_dir: str, sql: str = MONTHLY_REVENUE_BY_CHANNEL, tenant: str = "analyst"

@@ -65,6 +65,8 @@ TIME_MEMBERS = [*[time.isoformat() for time in TIMES] * 3, "2025-06-01T00:00:00"
 BAD_TIME_MEMBERS = [
     "2025-02-30T00:00:00", "2025-06-01 10:00:00.5", "2025-06-01T24:00:00", "2025-06-01T10:00:00Z", "", 5
 ]
+
+# Payloads corrupted on purpose, made up for the tests.
 NOT_OBJECTS = [None, "", "null", "[]", '"text"', "7", '{"cut": ', "{} trailing", "{}}", "{'single': 1}", "{}, {}"]
 STEPS = ["query_executed", "model_saved_x2b.sql", "model_saved_.sql", "éTÉ_o'neil", "", None]
 LIST_TEXTS = [None, "", "null", "[]", "{}", '"[]"', "['a']", '["a"] x', ' [ "b" ,"\\u00e9", "b" ] ', json.dumps(STEPS)]
@@ -159,6 +161,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
 
     some_times = [*TIMES, None]
     dates = [*GOOD_DATES * 3, *BAD_DATES, None]
+    # Passwords made up for the tests.
     secrets = ["secret"] * 6 + ["Secret", "😀😀😀😀😀", "      ", "", None]
     actions = ["init", "save", "run", "query", "validate"] * 3 + ["RUN", "reset", "query_failed", None]
     selections = [None, [], [None], [None, "base"], ["tidy", "base", "tidy"], *[[model] for model in MODELS]]

@@ -78,6 +78,7 @@ def test_in_a_strict_build_a_bad_date_stops_only_its_branch(schema, csv_root, ca
 
 
 def test_a_refused_seed_fails_the_project_after_the_other_lesson_is_built(schema, csv_root):
+    # The malformed line is made up for the test.
     add_line(csv_root / "cafe" / "cafe_orders.csv", "a line cut short for the test")
     with pytest.raises(BuildError, match="cafe_orders"):
         build_project(schema, str(csv_root))

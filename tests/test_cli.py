@@ -53,6 +53,24 @@ def test_keeping_the_store(spark, run, awkward_dir, tmp_path):
     ) == run("register", forms) == run("catch-up", activity) == 0
 
 
+def test_a_delivery_counts_once(spark, run, csv_root, tmp_path):
+    delivery = ["merge-delivery", "monday", csv_root / "orders" / "raw_orders.csv"]
+    assert run(*delivery) == run(*delivery, "--output", tmp_path / "summary") == 0
+    assert_rows(spark.read.parquet(str(tmp_path / "summary")), SUMMARY)
+
+
+def test_a_sample_learners_saved_texts_really_run(spark, sample_dir, tmp_path):
+    place = ["--warehouse", str(tmp_path / "warehouse")]
+    assert main(["compile-edits", sample_dir, *place, "--output", str(tmp_path / "compiled")]) == 0
+    models = spark.read.parquet(str(tmp_path / "compiled")).where("lesson_id = 'first_steps'")
+    stays_in_lesson = "status = 'ready' AND NOT contains(compiled_sql, 'natural join')"
+    learner = models.where(stays_in_lesson).groupBy("username").count().where("count = 3").sort("username").first()
+
+    (tmp_path / "parcel_drops.csv").write_text("parcel_no,label,noted_on,units\n1, a ,2025-01-01,3\n")
+    assert main(["rebuild-learner", learner.username, "first_steps", str(tmp_path), *place]) == 0
+    assert main(["rebuild-learner", "nobody", "first_steps", str(tmp_path), *place]) == 1
+
+
 def test_running_a_query_by_name(spark, awkward_dir, tmp_path):
     assert main(["query", "customer_name_conflicts", awkward_dir, "--output", str(tmp_path / "out")]) == 0
     assert_rows(spark.read.parquet(str(tmp_path / "out")), expected_rows(awkward_dir, sales.customer_name_conflicts))

@@ -98,6 +98,7 @@ def test_each_learner_is_rebuilt_from_their_own_texts(spark, warehouse, tmp_path
         ("kim", "base"): "selec * from {{ ref('drops') }}",
         ("gone", "base"): "select 1",
     }
+    # The accounts and the faulty texts are made up for the test.
     data_dir = write_tables(
         tmp_path,
         {

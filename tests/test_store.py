@@ -102,6 +102,7 @@ def test_only_the_sound_batch_of_inserts_is_stored(spark, schema):
 
 
 def test_registering_twice_adds_one_account_and_stores_no_secret(spark, schema):
+    # The addresses and passwords are made up for the test.
     forms = log_of(
         spark,
         ("ann", "no at sign", "short", "short"),
