@@ -6,7 +6,7 @@ import importlib
 import inspect
 import logging
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawTextHelpFormatter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -187,7 +187,8 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(job: Callable, schema: str | None = "main", builds: bool = False) -> Callable[..., object]:
-        sub = commands.add_parser(job.__name__.strip("_").replace("_", "-"), help=job.__doc__, description=job.__doc__)
+        name = job.__name__.strip("_").replace("_", "-")
+        sub = commands.add_parser(name, help=job.__doc__, description=job.__doc__, formatter_class=RawTextHelpFormatter)
         sub.set_defaults(job=job)
         sub.add_argument("--output", help="write the whole result to this new Parquet folder")
         sub.add_argument("--show", type=int, default=20, help="without --output, how many rows to print")
@@ -243,8 +244,10 @@ def _parser() -> ArgumentParser:
     argument("--every", help="keep running, with a batch this often, such as '1 minute' (default: catch up and end)")
     argument("--files-per-batch", type=int)
 
+    queries = named_queries()
+    summaries = [f"{name}: {query.__doc__.splitlines()[0]}" for name, query in queries.items()]
     argument = command(_query, schema=None)
-    argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
+    argument("name", choices=queries, metavar="name", help="\n".join(summaries))
     argument("data_dir")
     return parser
 

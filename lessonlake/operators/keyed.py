@@ -33,15 +33,15 @@ def earliest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _reduce_per_key(rows: DataFrame, keys: Sequence[str], from_first: Sequence[str], order: str = SEQ) -> DataFrame:
     """Per key, the `from_first` columns of its first row by `order` with the other columns of its last."""
-    values = [name for name in rows.columns if name not in keys]
-    ends = {
-        "_first": (F.min_by, [name for name in values if name in from_first]),
-        "_last": (F.max_by, [name for name in values if name not in from_first]),
-    }
-    picks = {end: pick(F.struct(*names), F.struct(order)) for end, (pick, names) in ends.items() if names}
-    reduced = rows.groupBy(*keys).agg(*[pick.alias(end) for end, pick in picks.items()])
-    source = {name: f"{end}.{name}" for end, (_, names) in ends.items() for name in names}
-    return reduced.selectExpr(*[source.get(name, name) for name in rows.columns])
+    first = [name for name in rows.columns if name not in keys and name in from_first]
+    last = [name for name in rows.columns if name not in keys and name not in from_first]
+
+    # min_by and max_by skip a null order, but not a struct that holds one.
+    def end_row(pick: str, names: Sequence[str]) -> list[Column]:
+        whole = f"{pick}(struct({', '.join(f'`{name}`' for name in names)}), struct({order}))"
+        return [F.expr(f"{whole}.`{name}` AS `{name}`") for name in names]
+
+    return rows.groupBy(*keys).agg(*end_row("min_by", first), *end_row("max_by", last)).select(*rows.columns)
 
 
 def apply_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str], kept: Sequence[str] = ()) -> DataFrame:

@@ -15,7 +15,7 @@ from lessonlake.session import estimated_bytes
 from lessonlake.sources.scratch import stage
 
 WHOLE_FILE_BYTES_OPTION = "spark.lessonlake.wholeCsvBytes"
-DEFAULT_WHOLE_FILE_BYTES = 256 * 1024 * 1024
+DEFAULT_WHOLE_FILE_BYTES = 1024**3
 MIN_PIECE_ROWS = 32_000
 MAX_PIECE_ROWS = 1_000_000
 
@@ -44,7 +44,8 @@ def read_csv(spark: SparkSession, path: str, columns: str | None = None) -> Data
     A header that differs from `columns`, or a malformed record, fails the job that reads it.
 
     Spark gives a file to a single task if its records may span lines. That suits pieces of moderate
-    size. Larger files are split: directly if no record spans lines, else by joining their lines up.
+    size. Larger files are split: directly if no record spans lines, else by joining their lines up,
+    which costs a shuffle.
     """
     by_file = spark.read.options(**_PARSING, header=True, enforceSchema=False, multiLine=True)
     whole = by_file.csv(path, schema=columns)

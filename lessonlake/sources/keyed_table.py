@@ -25,7 +25,7 @@ from lessonlake.sources.scratch import stage, staged
 from lessonlake.sources.warehouse import Definition, Schema
 
 BUCKET_BYTES_OPTION = "spark.lessonlake.bucketBytes"
-DEFAULT_BUCKET_BYTES = 512 * 1024 * 1024
+DEFAULT_BUCKET_BYTES = 512 * 1024**2
 MAX_BUCKETS = 8_192
 MAX_FOLDERS_PER_BUCKET = 8
 NOW = "current_timestamp()"

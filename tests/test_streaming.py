@@ -68,6 +68,22 @@ def test_a_stream_resumes_without_losing_or_doubling_a_row(spark, restart, awkwa
     assert_rows(stored.select(*columns), expected)
 
 
+def test_a_running_stream_keeps_its_table_current(spark, schema, awkward_dir, tmp_path):
+    orders, inbox = pq.read_table(table_path(awkward_dir, "cafe_orders")), tmp_path / "inbox"
+    inbox.mkdir()
+    sales = orders["status"].to_pylist().count("completed")
+    stream = totals.keep_fact_sales(schema, read_feed(spark, str(inbox), "cafe_orders"), every="0 seconds")
+    try:
+        for delivery in (1, 2):
+            pq.write_table(orders, inbox / "_arriving")
+            (inbox / "_arriving").rename(inbox / f"{delivery}.parquet")
+            while sum(progress.numInputRows > 0 for progress in stream.recentProgress) < delivery:
+                stream.processAllAvailable()
+            assert schema.read("live_fact_sales").selectExpr("sum(total_orders)").first()[0] == delivery * sales
+    finally:
+        stream.stop()
+
+
 def test_totals_refuse_a_stream_that_has_lost_its_checkpoint(spark, schema, awkward_dir, tmp_path):
     orders = replay_table(spark, awkward_dir, "cafe_orders", batches=1)
     totals.keep_fact_sales(schema, orders).awaitTermination()
