@@ -143,13 +143,16 @@ def infer_types(fields: DataFrame) -> DataFrame:
 
 
 def _fitting_types(column: str) -> Column:
-    """The `_TYPE_BITS` of the types that a field fits; null if it is empty. Most words fail on their first letter."""
+    """The `_TYPE_BITS` of the types that a field fits; null if it is empty.
+
+    Patterns are the costly part, so cheap tests go first and leave most fields one pattern or none.
+    """
     text = F.col(column)
-    is_bigint = F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("bigint")).isNotNull()
+    looks_whole = ~text.contains(".") & text.rlike(_WHOLE_NUMBER)
     bits = (
         F.when(F.expr(f"NOT contains('{_FIRST_CHARACTERS}', left({column}, 1))"), 0)
-        .when(is_bigint, _TYPE_BITS["bigint"] | _TYPE_BITS["double"])
-        .when(iso_date(column).isNotNull(), _TYPE_BITS["date"])
+        .when(text.contains("-") & iso_date(column).isNotNull(), _TYPE_BITS["date"])
+        .when(looks_whole & text.try_cast("bigint").isNotNull(), _TYPE_BITS["bigint"] | _TYPE_BITS["double"])
         .when(text.rlike(_DECIMAL_NUMBER), _TYPE_BITS["double"])
         .otherwise(0)
     )

@@ -21,16 +21,13 @@ def write_sorted(rows: DataFrame, order: Sequence[str], folder: str, tie_break:
     A range shuffle can't split rows that compare equal, so a frequent value would fill one task.
     `tie_break` lets it split them; it must follow from the row, and by default hashes all its columns.
     """
-    file_count = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_FILES)
     ascending = [F.asc_nulls_last(name) for name in order]
-    (
-        rows.withColumn("_tie", F.xxhash64(*rows.columns) if tie_break is None else tie_break)
-        .repartitionByRange(file_count, *ascending, "_tie")
-        .drop("_tie")
-        .sortWithinPartitions(*ascending)
-        .write.option("maxRecordsPerFile", 0)
-        .parquet(folder)
-    )
+    tied = rows.withColumn("_tie", F.xxhash64(*rows.columns) if tie_break is None else tie_break)
+    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MAX_FILES:
+        ranges = tied.repartitionByRange(_MAX_FILES, *ascending, "_tie")
+    else:
+        ranges = tied.repartitionByRange(*ascending, "_tie")
+    ranges.drop("_tie").sortWithinPartitions(*ascending).write.option("maxRecordsPerFile", 0).parquet(folder)
 
 
 def source_position() -> Column:

@@ -114,7 +114,8 @@ def test_sorted_files_follow_their_names_and_share_out_copies(spark, tmp_path):
         "if(id < 2000, 'copy', nullif(string(id), '2500')) AS name"
     ).write.parquet(str(tmp_path / "in"))
     rows = spark.read.parquet(str(tmp_path / "in"))
-    write_sorted(rows, ["name"], str(tmp_path / "out"), source_position())
+    with session_options(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}):
+        write_sorted(rows, ["name"], str(tmp_path / "out"), source_position())
     pieces = [pq.read_table(path)["name"].to_pylist() for path in sorted((tmp_path / "out").glob("part-*"))]
     expected = [*sorted(name for (name,) in rows.dropna().collect()), None]
     assert [name for piece in pieces for name in piece] == expected
