@@ -10,7 +10,7 @@ from lessonlake.functions.text import after_first_space, title_case, word
 from lessonlake.functions.times import day_text, second_text
 from lessonlake.operators.joins import for_each_entry, lookup
 from lessonlake.operators.keyed import SEQ, latest
-from lessonlake.progress.scoring import ACTIONS
+from lessonlake.progress.scoring import ACTIONS, SAVED_MODEL
 from lessonlake.store.calls import LESSON_PROGRESS, MEMBERS, well_formed
 from lessonlake.store.layouts import LEARNER_LESSON, PROGRESS_RECORD
 
@@ -96,7 +96,7 @@ def list_entries(gathered: DataFrame) -> DataFrame:
 
 def label_steps(progress: DataFrame) -> DataFrame:
     """One row per completed step, with its display label and, for a save, the model that was saved."""
-    prefix, suffix = ACTIONS["save"][1].split("{model}")
+    prefix, suffix = ACTIONS["save"][1].split(SAVED_MODEL)
     step = F.col("step")
     between = step.substr(F.lit(len(prefix) + 1), F.length(step) - len(prefix) - len(suffix))
     return progress.select(*LEARNER_LESSON, F.posexplode("completed_steps").alias("place", "step")).select(

@@ -25,6 +25,7 @@ ACTIONS = {
     "query": (10, "query_executed"),
     "validate": (35, "lesson_completed"),
 }
+SAVED_MODEL = "{model}"
 
 # Each list's entries with the position at which they were first seen, in that order.
 FIRST_SEEN = {"completed_steps": "steps_first_seen", "models_executed": "models_first_seen"}
@@ -57,9 +58,11 @@ def action_points() -> Column:
 
 def _entries() -> Column:
     """What a scoring action can add to the lists: its step at `place` 0, then the models of a run."""
-    saved_model = "', get(models, 0), '"
-    steps = {action: f"concat('{step.format(model=saved_model)}')" for action, (_, step) in ACTIONS.items()}
-    cases = " ".join(f"WHEN '{action}' THEN {step}" for action, step in steps.items())
+
+    def step_sql(step: str) -> str:
+        return f"replace('{step}', '{SAVED_MODEL}', get(models, 0))" if SAVED_MODEL in step else f"'{step}'"
+
+    cases = " ".join(f"WHEN '{action}' THEN {step_sql(step)}" for action, (_, step) in ACTIONS.items())
     models_run = "if(action = 'run' AND models IS NOT NULL, array_distinct(models), array())"
     return F.expr(f"posexplode(concat(array(CASE action {cases} END), {models_run})) AS (place, name)")
 

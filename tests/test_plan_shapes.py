@@ -48,5 +48,13 @@ def test_first_rows_are_chosen_before_the_shuffle(plan_of, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(name))
 
 
+def test_the_top_customers_and_their_stores_totals_share_one_scan(spark, sample_dir, capsys):
+    top = QUERIES["top_customers_per_store"](spark, sample_dir)
+    top.collect()
+    top.explain()
+    final_plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[[^\]]*amount", final_plan)) == 1
+
+
 def test_json_is_parsed_once_per_row(plan_of):
     assert len(re.findall(r"parseJson|from_json", plan_of("session_payload_patch"))) == 1
