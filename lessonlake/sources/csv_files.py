@@ -1,6 +1,7 @@
 """CSV exports that keep every value: UTF-8, commas, a header, doubled quotes, and null as an empty field.
 
 Spark's own defaults trim spaces, treat a backslash as an escape and end a record at a quoted line break.
+Blank lines are skipped, so a table of a single column loses its null and blank rows.
 """
 
 from __future__ import annotations
@@ -41,7 +42,8 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, columns: str | None = None) -> DataFrame:
     """Read a CSV file, or a folder of pieces, as the DDL `columns`; without them, as the header's text columns.
 
-    A header that differs from `columns`, or a malformed record, fails the job that reads it.
+    A header that differs from `columns`, or a malformed record, fails the job that reads it. The one
+    exception is a quote left open in the last field, which `has_unclosed_quote` finds.
 
     Spark gives a file to a single task if its records may span lines. That suits pieces of moderate
     size. Larger files are split: directly if no record spans lines, else by joining their lines up,
@@ -64,6 +66,13 @@ def read_csv(spark: SparkSession, path: str, columns: str | None = None) -> Data
     return _parse_records(_join_lines(stage(lines)), whole.schema)
 
 
+def has_unclosed_quote(spark: SparkSession, path: str) -> bool:
+    """Whether some file at `path` holds an odd number of quotes. This takes a pass over the text."""
+    quotes = F.sum(F.regexp_count("value", F.lit('"')))
+    per_file = spark.read.text(path).groupBy("_metadata.file_path").agg(quotes.alias("quotes"))
+    return not per_file.where("(quotes & 1) = 1").isEmpty()
+
+
 def _has_oversized_file(csv: DataFrame, path: str) -> bool:
     spark = csv.sparkSession
     limit = int(spark.conf.get(WHOLE_FILE_BYTES_OPTION, str(DEFAULT_WHOLE_FILE_BYTES)))

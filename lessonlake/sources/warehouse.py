@@ -12,7 +12,7 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Any
@@ -117,10 +117,21 @@ class Schema:
         versions = self._versions.get(checked_name(name))
         return versions[-1].definition if versions else None
 
-    def replace_table(self, name: str, rows: DataFrame, marks: Mapping[str, Any] | None = None) -> DataFrame:
-        """Store `rows` in place of any table or view of that name, and return the stored table."""
+    def replace_table(
+        self,
+        name: str,
+        rows: DataFrame,
+        marks: Mapping[str, Any] | None = None,
+        before_publishing: Callable[[], None] | None = None,
+    ) -> DataFrame:
+        """Store `rows` in place of any table or view of that name, and return the stored table.
+
+        `before_publishing` runs once the rows are written. By raising, it keeps the earlier version.
+        """
         folder = self.new_folder(name)
         rows.write.parquet(folder)
+        if before_publishing:
+            before_publishing()
         self.publish(name, Definition(columns=rows.schema.toNullable().toDDL(), folders=[folder], marks=marks or {}))
         return self.read(name)
 

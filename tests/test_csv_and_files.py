@@ -40,18 +40,19 @@ def test_one_large_file_is_read_by_many_tasks(spark, as_if_large, tmp_path, line
         assert loaded.selectExpr("spark_partition_id()").distinct().count() > 1
 
 
-@pytest.mark.parametrize(
-    "content",
-    [
-        "id,name\n2\n",
-        "id,name\n2,b,extra\n",
-        "id,name\ntwo,b\n",
-        "name,id\n2,3\n",
-        'id,other\n2,"b\nc"\n',
-        'id,name\n"2,b\n3,c\n',
-    ],
-    ids=["too_few", "too_many", "wrong_type", "wrong_header", "wrong_header_several_lines", "unclosed_quote"],
-)
+# Broken files, made up for the test.
+MALFORMED = {
+    "too_few": "id,name\n2\n",
+    "too_many": "id,name\n2,b,extra\n",
+    "wrong_type": "id,name\ntwo,b\n",
+    "wrong_header": "name,id\n2,3\n",
+    "wrong_header_several_lines": 'id,other\n2,"b\nc"\n',
+    "unclosed_quote": 'id,name\n"2,b\n3,c\n',
+    "unclosed_quote_in_last_field": 'id,name\n2,"b\n3,c\n',
+}
+
+
+@pytest.mark.parametrize("content", MALFORMED.values(), ids=MALFORMED)
 def test_a_malformed_file_is_refused_and_the_table_kept(schema, any_size, tmp_path, content):
     path = tmp_path / "people.csv"
     schema.replace_table("people", literal_rows(schema.spark, [(1, "a")], COLUMNS))
@@ -61,6 +62,11 @@ def test_a_malformed_file_is_refused_and_the_table_kept(schema, any_size, tmp_pa
     assert_rows(schema.read("people"), [(1, "a")])
 
 
+def test_a_closed_quote_in_the_last_field_may_span_lines(schema, tmp_path):
+    (tmp_path / "people.csv").write_text('id,name\n2,"b\n3,c"\n')
+    assert_rows(load_seed(schema, str(tmp_path / "people.csv"), COLUMNS), [(2, "b\n3,c")])
+
+
 def test_a_reload_replaces_the_rows_and_infers_undeclared_types(schema, tmp_path):
     path = tmp_path / "visits.csv"
     for content in ("id\n7\n", "\N{BYTE ORDER MARK}id,day,unit price,note\n1,2024-01-02,3,\n2,,4.5,\n"):
