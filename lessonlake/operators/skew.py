@@ -44,7 +44,7 @@ class HotKeys:
         """
         share = min(1.0, _PROBES_PER_PIECE * self.pieces / self.size)
         cuts = order_cuts(rows.where(self.test).select(order).sample(share, seed=0), order, self.pieces)
-        return F.when(self.test, _cuts_below(F.col(order), cuts)).otherwise(0)
+        return F.when(self.test, cuts_below(F.col(order), cuts)).otherwise(0)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
@@ -71,7 +71,7 @@ def order_cuts(rows: DataFrame, order: str, pieces: int) -> list[int]:
     return sorted(set(rows.agg(quantiles).first()[0] or []))
 
 
-def _cuts_below(value: Column, cuts: Sequence[int]) -> Column:
+def cuts_below(value: Column, cuts: Sequence[int]) -> Column:
     """How many of the ascending `cuts` are below `value`, by binary search; 0 for null."""
     bounds = F.expr(f"array({', '.join(f'{cut}L' for cut in cuts)})").cast("array<bigint>")
     strides = F.lit([1 << bit for bit in range(len(cuts).bit_length(), -1, -1)])
