@@ -1,28 +1,43 @@
-"""CSV exports that keep every value: UTF-8, commas, a header, doubled quotes, and null as an empty field.
+"""CSV exports that keep every value, in one strict dialect.
 
-Spark's own defaults trim spaces, treat a backslash as an escape and end a record at a quoted line break.
-Blank lines are skipped, so a table of a single column loses its null and blank rows.
+A file is UTF-8, with commas, and its first record is the header. A record ends in LF or CRLF. A field that holds
+a comma, quote, CR or LF is quoted, with its quotes doubled; anywhere else a quote or CR is malformed. An empty
+field is null. An empty line is a null row in a file of one column, and is skipped in any other.
+
+Spark's CSV reader can't split such a file, and its modes disagree on line breaks and stray quotes. So files are
+read as text and cut at the line feeds outside quotes, and every record then goes through the same expressions.
 """
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from lessonlake.errors import SeedError
 from lessonlake.functions.text import first_that_applies
 from lessonlake.functions.times import iso_date
 from lessonlake.session import estimated_bytes
 from lessonlake.sources.scratch import stage
 
 WHOLE_FILE_BYTES_OPTION = "spark.lessonlake.wholeCsvBytes"
-DEFAULT_WHOLE_FILE_BYTES = 1024**3
+DEFAULT_WHOLE_FILE_BYTES = 32 * 1024**2
 MIN_PIECE_ROWS = 32_000
-MAX_PIECE_ROWS = 1_000_000
-
-_DIALECT = {"quote": '"', "escape": '"'}
-_WRITING = {**_DIALECT, "emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-_PARSING = {**_DIALECT, "mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR", "columnPruning": "false"}
+MAX_PIECE_ROWS = 250_000
+
+_WRITING = {
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
+_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+_NEXT_FIELD = rf"\G,({_FIELD})"
+_NEXT_RECORD = r'\G(?!\z)((?:[^"\n]++|"[^"]*+"?)*+)\n?'
 _BYTES_PER_STORED_ROW = 10
 
 _TYPE_BITS = {"bigint": 1, "double": 2, "date": 4}
@@ -31,54 +46,46 @@ _WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 _DECIMAL_NUMBER = r"(?i)^([+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity)|nan)\z"
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Export `rows` as a new folder of CSV pieces, each with the header, enough for all cores to load at once."""
+def write_csv(rows: DataFrame, path: str, in_one_piece: bool = False) -> None:
+    """Export `rows` as a new folder of CSV pieces, each with the header, enough for all cores to load at once.
+
+    `in_one_piece` is for a recipient who needs a single file. That takes a single task.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     rows_per_core = estimated_bytes(rows) // _BYTES_PER_STORED_ROW // cores
     piece_rows = min(max(rows_per_core, MIN_PIECE_ROWS), MAX_PIECE_ROWS)
-    rows.write.options(**_WRITING, header=True, maxRecordsPerFile=piece_rows).csv(path)
+    # The writer leaves out empty lines, so the only field of a record is quoted if it is empty.
+    empty = '""' if len(rows.columns) == 1 else ""
+    writer = rows.coalesce(1).write if in_one_piece else rows.write.option("maxRecordsPerFile", piece_rows)
+    writer.options(**_WRITING, header=True, nullValue=empty, emptyValue=empty).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, columns: str | None = None) -> DataFrame:
     """Read a CSV file, or a folder of pieces, as the DDL `columns`; without them, as the header's text columns.
 
-    A header that differs from `columns`, or a malformed record, fails the job that reads it. The one
-    exception is a quote left open in the last field, which `has_unclosed_quote` finds.
-
-    Spark gives a file to a single task if its records may span lines. That suits pieces of moderate
-    size. Larger files are split: directly if no record spans lines, else by joining their lines up,
-    which costs a shuffle.
+    A header that differs from `columns`, a malformed record or an unclosed quote fails the job that reads it.
+    A file up to `WHOLE_FILE_BYTES_OPTION` is cut into records by one task. A larger one is cut by many, which
+    costs a shuffle and gives the same records.
     """
-    by_file = spark.read.options(**_PARSING, header=True, enforceSchema=False, multiLine=True)
-    whole = by_file.csv(path, schema=columns)
-    if not _has_oversized_file(whole, path):
-        return whole
-    lines = spark.read.option("lineSep", "\n").text(path)
-    lines = lines.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-        "value",
-        F.regexp_count("value", F.lit('"')).bitwiseAND(1).alias("toggles_quote"),
-    )
-    if lines.where("toggles_quote = 1").isEmpty():
-        return by_file.csv(path, schema=whole.schema, multiLine=False)
-    return _parse_records(_join_lines(stage(lines)), whole.schema)
-
-
-def has_unclosed_quote(spark: SparkSession, path: str) -> bool:
-    """Whether some file at `path` holds an odd number of quotes. This takes a pass over the text."""
-    quotes = F.sum(F.regexp_count("value", F.lit('"')))
-    per_file = spark.read.text(path).groupBy("_metadata.file_path").agg(quotes.alias("quotes"))
-    return not per_file.where("(quotes & 1) = 1").isEmpty()
+    lines, size = spark.read.text(path, lineSep="\n"), F.col("_metadata.file_size")
+    schema = StructType.fromDDL(columns) if columns else _text_columns(lines)
+    limit = int(spark.conf.get(WHOLE_FILE_BYTES_OPTION, str(DEFAULT_WHOLE_FILE_BYTES)))
+    small_files = spark.read.text(path, wholetext=True).where(size <= limit)
+    cut = F.posexplode(F.regexp_extract_all("value", F.lit(_NEXT_RECORD), 1))
+    records = small_files.select(cut).selectExpr("col AS value", "pos = 0 AS is_header")
+    if estimated_bytes(lines) > limit:
+        records = records.union(_join_lines(lines.where(size > limit)))
+    return _parse_records(records, schema)
 
 
-def _has_oversized_file(csv: DataFrame, path: str) -> bool:
-    spark = csv.sparkSession
-    limit = int(spark.conf.get(WHOLE_FILE_BYTES_OPTION, str(DEFAULT_WHOLE_FILE_BYTES)))
-    if estimated_bytes(csv) <= limit:
-        return False
-    return not spark.read.format("binaryFile").load(path).select("length").where(F.col("length") > limit).isEmpty()
+def _text_columns(lines: DataFrame) -> StructType:
+    header = lines.where(F.col("_metadata.file_block_start") == 0).first()
+    if header is None:
+        raise SeedError("there is no header")
+    names = next(csv.reader([header.value.removeprefix("\N{BYTE ORDER MARK}").partition("\r")[0]]))
+    if not names or not all(names):
+        raise SeedError("the header leaves a column without a name")
+    return StructType([StructField(name, StringType()) for name in names])
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:
@@ -86,45 +93,75 @@ def _join_lines(lines: DataFrame) -> DataFrame:
 
     A line continues a record if an odd number of quotes came before it in the file. That running count
     is taken within each block of the file and offset by the blocks before, so no task sees a whole file.
+    An unclosed quote is found from the blocks' totals and a stray one on its own line, before any are gathered.
     """
     block = ["file", "block"]
-    earlier_blocks = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    in_block = Window.partitionBy(*block).orderBy("line")
-    offsets = (
-        lines.groupBy(*block)
-        .agg(F.sum("toggles_quote").alias("total"))
-        .select(*block, F.coalesce(F.sum("total").over(earlier_blocks), F.lit(0)).alias("offset"))
+    lines = stage(
+        lines.select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("line"),
+            "value",
+            F.expr("""(octet_length(value) - octet_length(replace(value, '"'))) & 1 AS toggles_quote"""),
+        )
     )
-    lines = lines.join(offsets, block).withColumns(
+    totals = lines.groupBy(*block).agg(F.sum("toggles_quote").alias("total"))
+    if not totals.groupBy("file").agg(F.sum("total").alias("total")).where("(total & 1) = 1").isEmpty():
+        raise SeedError("a quote is never closed")
+
+    so_far = F.sum("total").over(Window.partitionBy("file").orderBy("block"))
+    in_block = Window.partitionBy(*block).orderBy("line")
+    lines = lines.join(totals.withColumn("offset", so_far - F.col("total")), block).withColumns(
         {
             "toggles": F.col("offset") + F.sum("toggles_quote").over(in_block),
             "is_header": (F.col("block") == 0) & (F.row_number().over(in_block) == 1),
         }
     )
     stands_alone = F.expr("toggles_quote = 0 AND (toggles & 1) = 0")
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("block", "line", "value")))["value"], "\n")
-    unclosed = F.raise_error(F.concat(F.lit("A quote is never closed in "), F.col("file")))
-    joined = (
-        lines.where(~stands_alone)
-        .groupBy("file", F.expr("(toggles - 1) div 2"))
-        .agg(
-            F.when(F.sum("toggles_quote") == 2, text).otherwise(unclosed).alias("value"),
-            F.bool_or("is_header").alias("is_header"),
-        )
-    )
-    records = lines.where(stands_alone).select("value", "is_header").union(joined.select("value", "is_header"))
-    return records.withColumn("value", F.regexp_replace("value", r"\r\z", ""))
+    closed = F.expr("""concat(repeat('"', int(toggles - toggles_quote & 1)), value, repeat('"', int(toggles & 1)))""")
+    is_sound = closed.rlike(rf"\A﻿?{_RECORD}\r?\z")
+    checked = F.when(is_sound, F.col("value")).otherwise(_refusal("Malformed CSV line"))
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("block", "line", checked.alias("value"))))["value"], "\n")
+    joined = lines.where(~stands_alone).groupBy("file", F.expr("(toggles - 1) div 2"))
+    joined = joined.agg(text.alias("value"), F.bool_or("is_header").alias("is_header"))
+    return lines.where(stands_alone).select("value", "is_header").union(joined.select("value", "is_header"))
+
+
+def _refusal(reason: str) -> Column:
+    return F.raise_error(F.concat(F.lit(f"{reason}: "), F.left("value", F.lit(200))))
 
 
 def _parse_records(records: DataFrame, schema: StructType) -> DataFrame:
-    names = F.lower(F.translate("value", '"\N{BYTE ORDER MARK}', ""))
-    wrong_header = F.raise_error(F.concat(F.lit(f"The CSV header should be {schema.names}, not "), F.col("value")))
+    """Typed rows. Only a record with a quote or CR is matched against patterns; the others are just split."""
+    record, width = F.col("value"), len(schema)
+    bare = r"if(is_header AND startswith(value, '﻿'), substring(value, 2), value)"
+    bare = rf"if(endswith(value, '\r'), left({bare}, length({bare}) - 1), {bare})"
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_NEXT_FIELD), 1)
+    fields = (
+        F.when(~record.contains('"') & ~record.contains("\r"), F.split(record, ","))
+        .when(record.rlike(rf"\A{_RECORD}\z"), with_quotes)
+        .otherwise(_refusal("Malformed CSV record"))
+    )
+    unquoted = "if(startswith(?, '\"'), replace(substring(?, 2, length(?) - 2), '\"\"', '\"'), ?)"
+    texts = [f"if(? IN ('', '\"\"'), NULL, {unquoted})".replace("?", f"fields[{place}]") for place in range(width)]
+    names = F.expr(f"array({', '.join(f'lower({text})' for text in texts)})")
     is_row = (
-        F.when(~F.col("is_header"), F.col("value") != "")
-        .when(names == ",".join(schema.names).lower(), False)
-        .otherwise(wrong_header)
+        F.when(F.expr(f"value = '' AND NOT is_header AND {width} > 1"), False)
+        .when(F.size("fields") != width, _refusal(f"A CSV record should have {width} fields"))
+        .when(~F.col("is_header"), True)
+        .when(names == F.lit([name.lower() for name in schema.names]), False)
+        .otherwise(_refusal(f"The CSV header should be {schema.names}"))
     )
-    return records.where(is_row).select(F.inline(F.array(F.from_csv("value", schema.toDDL(), _PARSING))))
+
+    def typed(text: str, column: StructField) -> Column:
+        if column.dataType == StringType():
+            return F.expr(text).alias(column.name)
+        misfit = F.when(F.expr(f"{text} IS NOT NULL"), _refusal(f"Wrong type of {column.name}"))
+        return F.coalesce(F.expr(text).try_cast(column.dataType), misfit).alias(column.name)
+
+    # The one-element `explode` keeps the optimizer from splitting a record again for each use of its fields.
+    split = records.withColumn("value", F.expr(bare)).withColumn("fields", F.explode(F.array(fields)))
+    return split.where(is_row).select(*map(typed, texts, schema))
 
 
 def infer_types(fields: DataFrame) -> DataFrame:

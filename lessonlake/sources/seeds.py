@@ -6,13 +6,13 @@ from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessonlake.errors import SPARK_FAILURES, SeedError, describe
 from lessonlake.session import no_rows, run_together
 from lessonlake.sources import files
-from lessonlake.sources.csv_files import has_unclosed_quote, infer_types, read_csv, write_csv
+from lessonlake.sources.csv_files import infer_types, read_csv, write_csv
 from lessonlake.sources.tables import EXPORT_COLUMNS
 from lessonlake.sources.warehouse import Schema
 
@@ -40,30 +40,23 @@ def with_inferred_types(fields: DataFrame) -> DataFrame:
 
 
 def load_seed(
-    schema: Schema, path: str, columns: str | None = None, marks: Mapping[str, Any] | None = None
+    schema: Schema,
+    path: str,
+    columns: str | None = None,
+    marks: Mapping[str, Any] | None = None,
+    table: str | None = None,
 ) -> DataFrame:
-    """Store a CSV as the table named after it, replacing earlier rows, and return that table.
+    """Store a CSV as `table`, by default the one named after it, replacing earlier rows, and return that table.
 
     Without `columns`, a known export gets its declared ones and any other file inferred ones. A wrong
     header or a malformed record raises `SeedError` and leaves the earlier table as it was.
     """
-    name = path.rstrip("/").rpartition("/")[2].removesuffix(SUFFIX)
-    columns = columns or EXPORT_COLUMNS.get(name)
-    observed = Observation()
-
-    # A quote left open in the last field swallows the rest of its file without an error. The field then
-    # spans lines, which is rare enough that only then are the quotes counted.
-    def refuse_swallowed_rows() -> None:
-        if observed.get["spanning"] and has_unclosed_quote(schema.spark, path):
-            raise SeedError(f"Refused {path}: a quote is never closed")
-
+    table = table or path.rstrip("/").rpartition("/")[2].removesuffix(SUFFIX)
+    columns = columns or EXPORT_COLUMNS.get(table)
     try:
         rows = read_csv(schema.spark, path, columns)
-        rows = rows if columns else with_inferred_types(rows)
-        last_field = rows[len(rows.columns) - 1].cast("string")
-        rows = rows.observe(observed, F.count_if(last_field.contains("\n")).alias("spanning"))
-        return schema.replace_table(name, rows, marks, refuse_swallowed_rows)
-    except SPARK_FAILURES as error:
+        return schema.replace_table(table, rows if columns else with_inferred_types(rows), marks)
+    except (SeedError, *SPARK_FAILURES) as error:
         raise SeedError(f"Refused {path}: {describe(error)}") from error
 
 

@@ -49,6 +49,12 @@ MALFORMED = {
     "wrong_header_several_lines": 'id,other\n2,"b\nc"\n',
     "unclosed_quote": 'id,name\n"2,b\n3,c\n',
     "unclosed_quote_in_last_field": 'id,name\n2,"b\n3,c\n',
+    "stray_quote": 'id,name\n1,5" pipe\n',
+    "two_stray_quotes": 'id,name\n1,5" pipe\n2,b\n3,7" pipe\n',
+    "text_after_a_quote": 'id,name\n1,"a"b\n',
+    "bare_carriage_return": "id,name\n1,a\r2,b\n",
+    "line_of_spaces": "id,name\n1,a\n  \n",
+    "blank_line_before_the_header": '\nid,name\n1,"a\nb"\n',
 }
 
 
@@ -62,6 +68,31 @@ def test_a_malformed_file_is_refused_and_the_table_kept(schema, any_size, tmp_pa
     assert_rows(schema.read("people"), [(1, "a")])
 
 
+WELL_FORMED = {
+    "quoted_carriage_return": ('id,name\n1,"a\r2,b"\n', [(1, "a\r2,b")]),
+    "quoted_crlf_in_an_lf_file": ('id,name\n1,"a\r\nb"\n', [(1, "a\r\nb")]),
+    "quoted_breaks_in_a_crlf_file": ('id,name\r\n1,"a\r\nb\nc\r"\r\n', [(1, "a\r\nb\nc\r")]),
+    "a_header_inside_quotes": ('id,name\n1,"\nid,name\n\n"', [(1, "\nid,name\n\n")]),
+    "blank_lines": ("id,name\n\n1,a\r\n\r\n,\n", [(1, "a"), (None, None)]),
+    "quoted_header_after_a_mark": ('\N{BYTE ORDER MARK}"ID",name\n"1",""\n', [(1, None)]),
+}
+
+
+@pytest.mark.parametrize(("content", "rows"), WELL_FORMED.values(), ids=WELL_FORMED)
+def test_a_file_gives_the_same_rows_at_every_size(spark, any_size, tmp_path, content, rows):
+    (tmp_path / "people.csv").write_bytes(content.encode())
+    with session_options(spark, {"spark.sql.files.maxPartitionBytes": "5"}):
+        assert_rows(read_csv(spark, str(tmp_path / "people.csv"), COLUMNS), rows)
+
+
+def test_a_single_column_keeps_its_nulls(spark, any_size, tmp_path):
+    rows = [(1,), (None,), (3,), (None,)]
+    write_csv(literal_rows(spark, rows, "id int"), str(tmp_path / "written"))
+    (tmp_path / "typed").write_text("id\n1\n\n3\n\n")
+    for name in ("written", "typed"):
+        assert_rows(read_csv(spark, str(tmp_path / name), "id int"), rows)
+
+
 def test_a_closed_quote_in_the_last_field_may_span_lines(schema, tmp_path):
     (tmp_path / "people.csv").write_text('id,name\n2,"b\n3,c"\n')
     assert_rows(load_seed(schema, str(tmp_path / "people.csv"), COLUMNS), [(2, "b\n3,c")])
