@@ -26,7 +26,6 @@ HELD_OUT_DIGITS = ("0", "1", "2", "3")
 
 _COUNTED_ACTIONS = ("save", "run", "query", "query_failed", "validate_failed", "reset")
 _SHOWN = (*LEARNER_LESSON, "completed", "held_out")
-_LESSON_EFFECTS = 32
 _PRIOR_ROWS = 100
 _TRUSTED_FEATURE = "mean_progress"
 _TRUSTED_SCALE = 10
@@ -91,6 +90,7 @@ def predict_completion(activity: DataFrame, progress: DataFrame) -> Prediction:
     counts = {(held_out, completed): size for held_out, completed, size in tally}
     passes, failures = counts.get((False, True), 0), counts.get((False, False), 0)
     if passes and failures:
+        attempts = _with_lesson_effect(attempts, passes / (passes + failures))
         score = _fit(attempts.where(~F.col("held_out")), passes + failures)
     else:
         score = F.lit((passes + 1) / (passes + failures + 2))
@@ -104,18 +104,23 @@ def predict_completion(activity: DataFrame, progress: DataFrame) -> Prediction:
     return Prediction(scores, auc)
 
 
+def _with_lesson_effect(attempts: DataFrame, pass_rate: float) -> DataFrame:
+    """Add how far the lesson's pass rate in training lies from the overall one, after `_PRIOR_ROWS` average rows."""
+    effect = (F.count_if("completed") - F.count("*") * pass_rate) / (F.count("*") + _PRIOR_ROWS)
+    lessons = attempts.where(~F.col("held_out")).groupBy("lesson_id").agg(effect.alias("lesson_effect"))
+    return lookup(attempts, stage(lessons), ["lesson_id"]).fillna(0)
+
+
 def _fit(training: DataFrame, size: int) -> Column:
     """The fitted probability as a plain expression, which scores inside generated code.
 
-    The most attempted lessons each get an effect of their own. Coefficients are pulled towards 0 with
-    the weight of `_PRIOR_ROWS` rows, but hardly that of the mean progress, which is scaled up to escape
-    it. So with little to learn from, the model stays close to ranking learners by their earlier progress.
+    Coefficients are pulled towards 0 with the weight of `_PRIOR_ROWS` rows, but hardly that of the mean
+    progress, which is scaled up to escape it. So with little to learn from, the model stays close to
+    ranking learners by their earlier progress.
     """
-    by_attempts = training.groupBy("lesson_id").count().orderBy(F.desc("count"), "lesson_id")
     raw = [
         F.col(_TRUSTED_FEATURE),
         *[F.col(name) for name in training.columns if name not in (*_SHOWN, _TRUSTED_FEATURE)],
-        *[(F.col("lesson_id") == lesson).cast("int") for lesson, _ in by_attempts.take(_LESSON_EFFECTS)],
     ]
     scales = [1 / spread if spread > _NO_SPREAD else 0.0 for spread in training.agg(*map(F.stddev_pop, raw)).first()]
     scales[0] *= _TRUSTED_SCALE

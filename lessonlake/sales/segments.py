@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lessonlake.errors import JobError
 from lessonlake.functions.money import is_finite
 from lessonlake.plans.cafe import completed
 from lessonlake.sources.scratch import stage
@@ -40,22 +41,25 @@ def buying_habits(staged_orders: DataFrame) -> DataFrame:
     )
 
 
-def segment_customers(habits: DataFrame) -> DataFrame:
+def segment_customers(habits: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
     """Add each customer's `segment`, from 0 to 3, clustering on the logarithms of their two habits.
 
     Every iteration is one aggregation that returns a row per segment. It ends once at most
-    `SETTLED_SHARE` of the customers are nearer to another segment's mean than to their own.
+    `SETTLED_SHARE` of the customers are nearer to another segment's mean than to their own, and raises
+    `JobError` if that takes more than `max_iterations`.
     """
     points = stage(habits.withColumns({"x": F.log("total_orders"), "y": F.log("avg_order_value")}))
     customers, mean_x, mean_y = points.agg(F.count("*"), F.avg("x"), F.avg("y")).first()
     segment = 2 * (F.col("x") > F.lit(mean_x)).cast("int") + (F.col("y") > F.lit(mean_y)).cast("int")
     centres, _ = _measure(points, segment, F.lit(None))
-    for iteration in range(MAX_ITERATIONS if customers else 0):
+    for iteration in range(max_iterations if customers else 0):
         filled = _fill_empty_segments(points, centres)
         nearest = _nearest(filled)["segment"]
         next_centres, moved = _measure(points, nearest, segment)
         if iteration and moved <= SETTLED_SHARE * customers and filled == centres:
             break
+        if iteration + 1 >= max_iterations:
+            raise JobError(f"The segments have not settled after {max_iterations} iterations")
         segment, centres = nearest, next_centres
     log.info("Segment centres as (log orders, log order value): %s", centres)
     return points.select(*habits.columns, segment.alias("segment"))

@@ -7,6 +7,7 @@ from bisect import bisect_left, bisect_right
 import numpy as np
 import pytest
 
+from lessonlake.errors import JobError
 from lessonlake.sales import queries
 from lessonlake.sales.segments import segment_customers
 from lessonlake.session import literal_rows
@@ -95,3 +96,9 @@ def test_every_paying_customer_gets_a_segment(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     segmented = queries.customer_segments(spark, data_dir).where("segment BETWEEN 0 AND 3")
     assert_rows(segmented.drop("segment"), run_duckdb(data_dir, EXACT_HABITS)[1])
+
+
+def test_segments_that_have_not_settled_are_refused(spark):
+    habits = literal_rows(spark, [(number, number + 1, 2.0**number) for number in range(12)], HABITS)
+    with pytest.raises(JobError, match="not settled"):
+        segment_customers(habits, max_iterations=1)
