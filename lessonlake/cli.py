@@ -8,25 +8,28 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace, RawTextHelpFormatter
 from collections.abc import Callable, Sequence
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lessonlake.errors import SPARK_FAILURES, JobError, describe
-from lessonlake.plans.build import BuildOptions
+from lessonlake.plans.build import BuildOptions, seeds_in
 from lessonlake.plans.incremental import merge_delivery
 from lessonlake.plans.lessons import LESSONS, Lesson, build_project, refresh
-from lessonlake.progress import scoring
+from lessonlake.progress import reports, scoring
 from lessonlake.quality.audit import audit_schema
 from lessonlake.quality.checks import Check, run_checks
 from lessonlake.sandbox.adhoc import run_sql
-from lessonlake.sandbox.rebuilds import compile_all, run_compiled
-from lessonlake.session import build_session
+from lessonlake.sandbox.rebuilds import catalogue_seeds, compile_all, run_compiled
+from lessonlake.session import build_session, literal_rows
 from lessonlake.sources.csv_files import read_csv
-from lessonlake.sources.seeds import load_folders
-from lessonlake.sources.tables import TABLE_COLUMNS, read_tables
+from lessonlake.sources.seeds import load_folders, load_seed
+from lessonlake.sources.tables import TABLE_COLUMNS, read_table, read_tables
 from lessonlake.sources.warehouse import Schema, Warehouse
-from lessonlake.store import accounts
-from lessonlake.store.calls import KINDS, SESSION, USER
+from lessonlake.store import accounts, sessions
+from lessonlake.store.calls import KINDS, MODEL_TEXT, SESSION, USER
+from lessonlake.store.layouts import PROGRESS
 from lessonlake.store.writes import STORE_SCHEMA, Store, starting_rows
 from lessonlake.streaming import records, totals
 from lessonlake.streaming.feeds import read_feed
@@ -34,14 +37,16 @@ from lessonlake.streaming.feeds import read_feed
 _LESSONS = {lesson.name: lesson for lesson in LESSONS}
 _QUERY_PACKAGES = ("plans", "sources", "quality", "store", "progress", "sandbox", "sales", "streaming")
 
-# Each stream: the log it reads, the function that starts it, and the store's table that it also needs.
+# Each stream: the log it reads, and the function that starts it.
 _STREAMS = {
-    "progress": ("learner_activity", totals.keep_progress, None),
-    "hourly-activity": ("learner_activity", totals.keep_hourly_activity, None),
-    "fact-sales": ("cafe_orders", totals.keep_fact_sales, None),
-    "model-edits": ("storage_calls", records.keep_model_edits, None),
-    "sessions": ("storage_calls", records.keep_sessions, SESSION),
-    "registrations": ("signups", records.keep_registrations, USER),
+    "storage-calls": ("storage_calls", records.follow_calls),
+    "model-edits": ("storage_calls", partial(records.follow_calls, kind=MODEL_TEXT)),
+    "sessions": ("storage_calls", partial(records.follow_calls, kind=SESSION)),
+    "registrations": ("signups", records.follow_signups),
+    "stored-progress": ("learner_activity", totals.keep_stored_progress),
+    "progress": ("learner_activity", totals.keep_progress),
+    "hourly-activity": ("learner_activity", totals.keep_hourly_activity),
+    "fact-sales": ("cafe_orders", totals.keep_fact_sales),
 }
 
 
@@ -111,7 +116,9 @@ def _compile_edits(spark: SparkSession, args: Namespace) -> None:
 
 def _rebuild_learner(spark: SparkSession, args: Namespace) -> None:
     """Run one learner's compiled lesson in their schema."""
-    result = run_compiled(Warehouse(spark, args.warehouse), args.username, args.lesson_id, args.csv_folder)
+    seeds = seeds_in(spark, args.folder)
+    seeds = seeds or catalogue_seeds(*read_tables(spark, args.folder, "lessons", "lesson_csv_rows"), args.lesson_id)
+    result = run_compiled(Warehouse(spark, args.warehouse), args.username, args.lesson_id, seeds)
     _show_or_write(result.report(), args)
     result.raise_on_failure()
 
@@ -121,6 +128,11 @@ def _seed(spark: SparkSession, args: Namespace) -> None:
     _show_or_write(load_folders(_schema(spark, args).create(), args.csv_root, args.folder), args)
 
 
+def _load_csv(spark: SparkSession, args: Namespace) -> None:
+    """Load one CSV into a typed table."""
+    _show_or_write(load_seed(_schema(spark, args).create(), args.csv, args.columns, table=args.table), args)
+
+
 def _check(spark: SparkSession, args: Namespace) -> None:
     """Run lessons' declared checks, or checks of your own."""
     verdicts = run_checks(_schema(spark, args), [check for named in args.checks for check in named])
@@ -134,6 +146,11 @@ def _audit(spark: SparkSession, args: Namespace) -> None:
     _show_or_write(audit_schema(_schema(spark, args)), args)
 
 
+def _unused_files(spark: SparkSession, args: Namespace) -> None:
+    """List what earlier runs have left in a schema's folder and no relation needs. Nothing is removed."""
+    _show_or_write(literal_rows(spark, zip(_schema(spark, args).unused_paths(), strict=True), "path string"), args)
+
+
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run a SQL statement in a schema."""
     _show_or_write(run_sql(_schema(spark, args), args.statement), args)
@@ -150,6 +167,41 @@ def _replay(spark: SparkSession, args: Namespace) -> None:
     _show_or_write(Store(_schema(spark, args)).replay(_log(spark, "storage_calls", args.log)), args)
 
 
+def _serve(spark: SparkSession, args: Namespace) -> None:
+    """Apply a log of storage calls, and answer its gets and listings."""
+    _show_or_write(Store(_schema(spark, args)).serve(_log(spark, "storage_calls", args.log)), args)
+
+
+def _answer(spark: SparkSession, args: Namespace, op: str) -> None:
+    calls = [(seq, None, op, key, None) for seq, key in enumerate(args.keys, start=1)]
+    calls = literal_rows(spark, calls, TABLE_COLUMNS["storage_calls"])
+    answers = Store(_schema(spark, args)).answer(calls).join(calls.select("seq", "store_key"), "seq")
+    _show_or_write(answers.sort("seq").select("store_key", "rows_found", "value_text"), args)
+
+
+def _get(spark: SparkSession, args: Namespace) -> None:
+    """Look up keys, such as user:ann, in the stored tables."""
+    _answer(spark, args, "get")
+
+
+def _list(spark: SparkSession, args: Namespace) -> None:
+    """List the stored lessons under prefixes, such as progress:ann:."""
+    _answer(spark, args, "list")
+
+
+def _sessions(spark: SparkSession, args: Namespace) -> None:
+    """Resolve the stored sessions to their accounts, schemas and saved models."""
+    store = Store(_schema(spark, args))
+    tables = [store.table(kind).read() for kind in (SESSION, USER, MODEL_TEXT)]
+    _show_or_write(sessions.restore_workspaces(*tables, args.as_of), args)
+
+
+def _dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Show every stored account's figures in every catalogued lesson."""
+    schema, lessons = _schema(spark, args), read_table(spark, args.data_dir, "lessons")
+    _show_or_write(reports.dashboard(Store(schema).table(USER).read(), lessons, schema.read(args.progress)), args)
+
+
 def _register(spark: SparkSession, args: Namespace) -> None:
     """Make accounts from a log of sign-up forms."""
     stored = accounts.register(_schema(spark, args).create(), _log(spark, "signups", args.log))
@@ -169,12 +221,9 @@ def _catch_up(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from the log files that arrive in a folder."""
-    table, start, needed = _STREAMS[args.name]
-    store = Store(_schema(spark, args))
-    inputs = [read_feed(spark, args.folder, table, args.files_per_batch)]
-    if needed:
-        inputs.append(store.table(needed).read())
-    start(store.schema, *inputs, every=args.every).awaitTermination()
+    table, start = _STREAMS[args.name]
+    feed = read_feed(spark, args.folder, table, args.files_per_batch)
+    start(_schema(spark, args).create(), feed, every=args.every).awaitTermination()
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -220,8 +269,14 @@ def _parser() -> ArgumentParser:
 
     command(_compile_edits, schema=None)("data_dir")
     argument = command(_rebuild_learner, schema=None)
-    for name in ("username", "lesson_id", "csv_folder"):
-        argument(name)
+    argument("username")
+    argument("lesson_id")
+    argument("folder", help="a folder of the lesson's CSVs, or of the input tables with their catalogue")
+
+    argument = command(_load_csv)
+    argument("csv", help="a file of any size, or a folder of pieces")
+    argument("--columns", help="the columns with their types, such as 'id bigint, name string' (default: inferred)")
+    argument("--table", help="the table to replace (default: the one named after the file)")
 
     argument = command(_seed)
     argument("csv_root")
@@ -229,10 +284,18 @@ def _parser() -> ArgumentParser:
 
     command(_check)("checks", nargs="+", type=_checks, help="a lesson, MODEL.COLUMN.not_null or MODEL.COLUMN.unique")
     command(_audit)
+    command(_unused_files)
     command(_sql)("statement")
     command(_load_store, STORE_SCHEMA)("data_dir")
-    for job in (_replay, _register, _catch_up):
+    for job in (_replay, _serve, _register, _catch_up):
         command(job, STORE_SCHEMA)("log", help="a Parquet file or folder")
+    for job in (_get, _list):
+        command(job, STORE_SCHEMA)("keys", nargs="+")
+    command(_sessions, STORE_SCHEMA)("--as-of", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
+
+    argument = command(_dashboard, STORE_SCHEMA)
+    argument("data_dir", help="the folder that holds the lesson catalogue")
+    argument("--progress", default=PROGRESS.name, help=f"the table to show, such as {totals.LIVE_PROGRESS.name}")
 
     argument = command(_roll_up, STORE_SCHEMA)
     argument("log", help="a Parquet file or folder")

@@ -20,6 +20,10 @@ class BuildError(JobError):
     """Models could not be built, or the built schema did not pass validation."""
 
 
+class WriteConflict(JobError):
+    """Another writer changed a relation after this one had read it."""
+
+
 class QueryError(JobError):
     """An ad hoc SQL statement is faulty."""
 

@@ -1,12 +1,13 @@
 """What the queries should return, stated a second time in DuckDB's SQL so that tests can compare the two.
 
 The statement for query NAME is `sql/NAME.sql`, beside the module that defines the query. It reads the
-input tables by their names. No job runs these statements.
+input tables by their names, and the result of another query as `${PACKAGE/NAME}`. No job runs these statements.
 """
 
 from __future__ import annotations
 
 import inspect
+import re
 from collections.abc import Callable
 from pathlib import Path
 
@@ -14,4 +15,11 @@ from pathlib import Path
 def expected_sql(query: Callable) -> str | None:
     """The statement for a query function, or None if its result can't be stated exactly."""
     path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    return path.read_text(encoding="utf-8") if path.is_file() else None
+    return _statement(path) if path.is_file() else None
+
+
+def _statement(path: Path) -> str:
+    def subquery(named: re.Match) -> str:
+        return f"({_statement(Path(__file__).parent / named[1] / 'sql' / f'{named[2]}.sql')})"
+
+    return re.sub(r"\$\{(\w+)/(\w+)\}", subquery, path.read_text(encoding="utf-8"))

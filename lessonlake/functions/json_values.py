@@ -16,6 +16,7 @@ ANY = "variant"
 OBJECT = "map<string,variant>"
 LIST = "array<string>"
 
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[\[\]{},]|[^"\[\]{},\s]++'
 _STRICTLY = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
@@ -75,7 +76,23 @@ def is_true(member: Column) -> Column:
     return F.to_json(member).eqNullSafe("true")
 
 
-def with_member(members: Column, name: str, value: Column) -> Column:
-    """An object with one member added or replaced. A null value is kept, as JSON null."""
-    others = F.map_filter(members, lambda key, _: key != name)
-    return F.map_concat(others, F.create_map(F.lit(name), value.cast(ANY)))
+def with_member(text: Column, name: str, value: Column) -> Column:
+    """The text of a JSON object with one member added or replaced. A null value is kept, as JSON null.
+
+    The other members keep their own text, because parsing and printing them would round long numbers.
+    """
+
+    def state(depth: Column, member: Column, members: Column) -> Column:
+        return F.struct(depth.alias("depth"), member.alias("member"), members.alias("members"))
+
+    def read(so_far: Column, token: Column) -> Column:
+        depth = so_far.depth + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+        is_other = F.get(F.json_object_keys(F.format_string("{%s}", so_far.member)), 0) != name
+        with_it = F.concat(so_far.members, F.when(is_other, F.concat(so_far.member, F.lit(","))).otherwise(""))
+        ends_member = (so_far.depth == 0) | ((so_far.depth == 1) & token.isin(",", "}"))
+        return F.when(ends_member, state(depth, F.lit(""), with_it)).otherwise(
+            state(depth, F.concat(so_far.member, token), so_far.members)
+        )
+
+    others = F.aggregate(F.regexp_extract_all(text, F.lit(_TOKEN), 0), state(F.lit(0), F.lit(""), F.lit("{")), read)
+    return F.concat(others.members, F.substr(F.to_json(F.create_map(F.lit(name), value)), F.lit(2)))

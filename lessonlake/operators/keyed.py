@@ -23,58 +23,42 @@ DELETED = "deleted"
 
 def latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the row with the highest `seq`. A null `seq` comes before all others."""
-    return _reduce_per_key(rows, keys, from_first=())
+    values = [name for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*_of_one_row("max_by", values, SEQ)).select(*rows.columns)
 
 
 def earliest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the row with the lowest `seq`. A null `seq` comes before all others."""
-    return _reduce_per_key(rows, keys, from_first=rows.columns)
+    values = [name for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*_of_one_row("min_by", values, SEQ)).select(*rows.columns)
 
 
-def _reduce_per_key(rows: DataFrame, keys: Sequence[str], from_first: Sequence[str], order: str = SEQ) -> DataFrame:
-    """Per key, the `from_first` columns of its first row by `order` with the other columns of its last."""
-    first = [name for name in rows.columns if name not in keys and name in from_first]
-    last = [name for name in rows.columns if name not in keys and name not in from_first]
-
+def _of_one_row(pick: str, names: Sequence[str], order: str) -> list[Column]:
     # min_by and max_by skip a null order, but not a struct that holds one.
-    def end_row(pick: str, names: Sequence[str]) -> list[Column]:
-        whole = f"{pick}(struct({', '.join(f'`{name}`' for name in names)}), struct({order}))"
-        return [F.expr(f"{whole}.`{name}` AS `{name}`") for name in names]
-
-    return rows.groupBy(*keys).agg(*end_row("min_by", first), *end_row("max_by", last)).select(*rows.columns)
+    whole = f"{pick}(struct({', '.join(f'`{name}`' for name in names)}), struct({order}))"
+    return [F.expr(f"{whole}.`{name}` AS `{name}`") for name in names]
 
 
-def apply_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str], kept: Sequence[str] = ()) -> DataFrame:
-    """The table after a batch of upserts and deletes.
+def net_changes(changes: DataFrame, keys: Sequence[str], kept: Sequence[str] = ()) -> DataFrame:
+    """Per key, the one row that a series of upserts and deletes leaves, with `deleted` set if that is none.
 
-    `changes` has the table's columns, `seq` and the flag `deleted`. An upsert of a present key
-    replaces every column, also by null, except those in `kept`: these stay as they were inserted.
+    `changes` has a table's columns, `seq` and the flag `deleted`. An upsert of a present key replaces every
+    column, also by null, except `seq` and those in `kept`: these stay as they were inserted. A null `seq` comes
+    first, and an upsert comes after a delete with the same one.
     """
-    history = stored.withColumn(DELETED, F.lit(False)).unionByName(
-        changes.select(*stored.columns, SEQ, DELETED), allowMissingColumns=True
+    inserted = [SEQ, *kept]
+    updated = [name for name in changes.columns if name not in (*keys, *inserted)]
+    deletes = changes.where(DELETED).groupBy(*keys).agg(F.max(SEQ).alias("_last_delete"))
+    return (
+        lookup(changes, deletes, keys)
+        .where(F.col("_last_delete").isNull() | (F.col(SEQ) >= F.col("_last_delete")))
+        .groupBy(*keys)
+        .agg(
+            *_of_one_row("min_by", inserted, f"{DELETED}, {SEQ}"),
+            *_of_one_row("max_by", updated, f"{SEQ}, NOT {DELETED}"),
+        )
+        .select(*changes.columns)
     )
-    if kept:
-        deletes = changes.where(DELETED).groupBy(*keys).agg(F.max(SEQ).alias("_last_delete"))
-        survives = F.col("_last_delete").isNull() | (F.col(SEQ) > F.col("_last_delete"))
-        history = lookup(history, deletes, keys).where(survives).drop("_last_delete")
-    return _reduce_per_key(history, keys, kept).where(~F.col(DELETED)).select(*stored.columns)
-
-
-def upsert(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The table with `rows` inserted or replacing their keys' rows. Rows that share a key must be copies."""
-    versions = stored.withColumn("_is_new", F.lit(False)).unionByName(rows.withColumn("_is_new", F.lit(True)))
-    return _reduce_per_key(versions, keys, from_first=(), order="_is_new").drop("_is_new")
-
-
-def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in `unwanted`. Absent and repeated keys have no effect."""
-    return rows.join(unwanted.select(*keys).distinct(), list(keys), "left_anti").select(*rows.columns)
-
-
-def add_up(stored: DataFrame, increments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Running totals with a batch's totals added, for each column of `increments`. Null keys match."""
-    sums = [F.sum(name).alias(name) for name in increments.columns if name not in keys]
-    return stored.select(*increments.columns).unionByName(increments).groupBy(*keys).agg(*sums)
 
 
 def constraint_violations(

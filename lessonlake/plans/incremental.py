@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
-from lessonlake.operators.keyed import add_up
 from lessonlake.plans import orders
-from lessonlake.sources.keyed_table import KeyedTable, TableLayout
+from lessonlake.sources.keyed_table import KeyedTable, TableLayout, summed
 from lessonlake.sources.warehouse import Schema
 
 SALES_SUMMARY = TableLayout(
     "sales_summary",
     orders.CUSTOMER,
     {"customer_id": "bigint", "customer_name": "string", "total_orders": "bigint", "total_spent": "bigint"},
+    fold=summed("total_orders", "total_spent"),
 )
 
 
@@ -28,5 +26,5 @@ def merge_delivery(schema: Schema, delivery_id: str, raw_orders: DataFrame) -> D
     merged = summary.marks.get("deliveries", [])
     if delivery_id not in merged:
         totals = orders.sales_summary(orders.refined_orders(orders.staging_orders(raw_orders)))
-        summary.merge(totals, partial(add_up, keys=summary.keys), {"deliveries": [*merged, delivery_id]})
+        summary.add(totals, {"deliveries": [*merged, delivery_id]})
     return summary.read()

@@ -13,10 +13,15 @@ from lessonlake.sources.warehouse import TABLE, VIEW, Schema
 
 # How a model's text names an input: ref('name') or ref("name"). The name is group 2.
 INPUT_PATTERN = r"""ref\((['"])([A-Za-z0-9_]+)\1\)"""
-INPUT_PLACEHOLDER = rf"\{{\{{\s*{INPUT_PATTERN}\s*\}}\}}"
+INPUT_PLACEHOLDER = r"""\{\{\s*ref\s*\(\s*(['"])([A-Za-z0-9_]+)\1\s*\)\s*\}\}"""
 SETTINGS_PLACEHOLDER = r"\{\{\s*config\([^{}]*\)\s*\}\}"
 ASKS_FOR_VIEW = r"""\{\{\s*config\([^{}]*materialized\s*=\s*['"]view['"]"""
 
+# Replacing this by its group 1 removes the semicolons that end a query, and none in quotes or comments.
+_COMMENT = r"--[^\n]*+|/\*(?:[^*]|\*(?!/))*+\*/"
+_QUOTED = r"""'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+"|`[^`]*+`"""
+FINAL_SEMICOLON = rf"({_QUOTED}|{_COMMENT})|;(?=(?:[\s;]|{_COMMENT})*+\Z)"
+
 
 @dataclass(frozen=True)
 class FrameModel:
@@ -59,8 +64,8 @@ class SqlModel:
 
     def sql_for(self, schema: Schema) -> str:
         """The plain SQL, with each input replaced by its name in `schema`."""
-        query = re.sub(SETTINGS_PLACEHOLDER, "", self.text)
-        return re.sub(INPUT_PLACEHOLDER, lambda found: schema.qualify(found[2]), query).strip().rstrip(";")
+        query = re.sub(FINAL_SEMICOLON, r"\1", re.sub(SETTINGS_PLACEHOLDER, "", self.text))
+        return re.sub(INPUT_PLACEHOLDER, lambda found: schema.qualify(found[2]), query).strip()
 
     def store(self, schema: Schema, marks: Mapping[str, Any] | None = None) -> None:
         """Run the text over the schema's stored relations and store the model there."""

@@ -26,6 +26,7 @@ def progress_catch_up(spark: SparkSession, data_dir: str, batches: int = 2) -> D
     table = KeyedTable(scratch_schema(spark, "store"), PROGRESS).create(_stored_progress(spark, data_dir))
     for through in order_cuts(activity, "seq", batches):
         scoring.catch_up(table.schema, activity, through)
+        activity = activity.where(activity.seq > through)
     return table.read().select(*PROGRESS_RECORD)
 
 

@@ -6,12 +6,16 @@ position, so everything is an aggregate that tasks compute in part before they s
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lessonlake.functions.json_values import or_empty
 from lessonlake.functions.text import is_filled
-from lessonlake.sources.keyed_table import KeyedTable
+from lessonlake.operators.keyed import DELETED
+from lessonlake.sources.keyed_table import KeyedTable, TableLayout
+from lessonlake.sources.scratch import staged
 from lessonlake.sources.warehouse import Schema
 from lessonlake.store.layouts import LEARNER_LESSON, PROGRESS, PROGRESS_LISTS, PROGRESS_RECORD
 
@@ -31,7 +35,10 @@ SAVED_MODEL = "{model}"
 FIRST_SEEN = {"completed_steps": "steps_first_seen", "models_executed": "models_first_seen"}
 FIRST_SEEN_TYPE = "array<struct<seq: bigint, place: int, name: string>>"
 
-_SCORED_THROUGH = "scored_through"
+# The actions that `catch_up` has scored, each with the attempt that did so.
+SCORED_ACTIONS = TableLayout("scored_actions", keys=("seq",), columns={"seq": "bigint", "attempt": "string"})
+
+_ATTEMPT = "attempt"
 
 
 def attributed(activity: DataFrame) -> DataFrame:
@@ -95,23 +102,20 @@ def fold_actions(actions: DataFrame) -> DataFrame:
     )
 
 
-def combine_folds(one: DataFrame, other: DataFrame) -> DataFrame:
-    """The fold of two disjoint sets of actions, from their own folds. Their `seq` ranges may interleave."""
-
-    def first_of_each_name(entries: str) -> Column:
-        return F.expr(f"filter({entries}, (entry, index) -> array_position({entries}.name, entry.name) = index + 1)")
-
-    combined = (
-        one.unionByName(other)
-        .groupBy(*LEARNER_LESSON)
-        .agg(
-            capped(F.sum("lesson_progress")).alias("lesson_progress"),
-            F.expr("int(sum(queries_run)) AS queries_run"),
-            F.expr("max(last_updated) AS last_updated"),
-            *[F.expr(f"sort_array(flatten(collect_list({name}))) AS {name}") for name in FIRST_SEEN.values()],
-        )
-    )
-    return _with_lists(combined.withColumns({name: first_of_each_name(name) for name in FIRST_SEEN.values()}))
+def combined_folds() -> dict[str, str]:
+    """SQL aggregates for the fold of disjoint sets of actions, over their own folds. Their `seq` may interleave."""
+    first_of_each_name = "filter(seen, (entry, index) -> array_position(seen.name, entry.name) = index + 1)"
+    seen = {
+        name: f"transform(array(sort_array(flatten(collect_list({name})))), seen -> {first_of_each_name})[0]"
+        for name in FIRST_SEEN.values()
+    }
+    return {
+        "lesson_progress": f"int(least(sum(lesson_progress), {FULL_PROGRESS}))",
+        "queries_run": "int(sum(queries_run))",
+        "last_updated": "max(last_updated)",
+        **{name: f"{seen[entries]}.name" for name, entries in FIRST_SEEN.items()},
+        **seen,
+    }
 
 
 def _with_lists(fold: DataFrame) -> DataFrame:
@@ -154,24 +158,26 @@ def continue_records(stored: DataFrame, later: DataFrame) -> DataFrame:
     has_actions = F.col("later").isNotNull()
     return joined.withColumns(
         {name: F.when(has_actions, value).otherwise(F.col(name)) for name, value in continued.items()}
-    ).drop("later")
-
-
-def scored_through(schema: Schema) -> int | None:
-    """The highest `seq` that `catch_up` has scored into the schema's progress table."""
-    return KeyedTable(schema, PROGRESS).marks.get(_SCORED_THROUGH)
+    ).drop("later", DELETED)
 
 
 def catch_up(schema: Schema, activity: DataFrame, through: int | None = None) -> DataFrame:
-    """Score the log, up to `through` if given, on top of the stored progress, and return the table.
+    """Score the actions that were not scored before, up to `through` if given, and return the stored progress.
 
-    The last `seq` scored is stored together with the records, and nothing up to it is scored again.
-    So a batch can safely be run twice, but must be complete: for rows that come late, use the stream.
+    Deliveries may overlap, repeat or bring rows late; a late action joins the end of the lists. New actions are
+    noted in `SCORED_ACTIONS` first, and both tables record the attempt. So if a stop has come between the two,
+    the next run sees that and takes the notes back.
     """
-    table, done = KeyedTable(schema, PROGRESS), scored_through(schema)
-    if through is None:
-        through = activity.agg(F.max("seq")).first()[0]
-    if through is not None and (done is None or through > done):
-        pending = activity if done is None else activity.where(F.col("seq") > done)
-        table.merge(roll_up(pending.where(F.col("seq") <= through)), continue_records, {_SCORED_THROUGH: through})
+    table, scored = KeyedTable(schema, PROGRESS).create(), KeyedTable(schema, SCORED_ACTIONS).create()
+    noted, finished, attempt = scored.marks.get(_ATTEMPT), table.marks.get(_ATTEMPT), uuid.uuid4().hex
+    if noted != finished:
+        scored.add(scored.read().where(F.col(_ATTEMPT) == noted).withColumn(DELETED, F.lit(True)), {_ATTEMPT: finished})
+
+    actions = scored_actions(activity if through is None else activity.where(F.col("seq") <= through))
+    first, last = actions.agg(F.min("seq"), F.max("seq")).first()
+    if first is not None:
+        seen = scored.read().where(F.col("seq").between(first, last))
+        with staged(actions.distinct().join(seen, "seq", "left_anti")) as new:
+            scored.add(new.select("seq", F.lit(attempt).alias(_ATTEMPT)), {_ATTEMPT: attempt})
+            table.merge(new, lambda stored, batch: continue_records(stored, roll_up(batch)), {_ATTEMPT: attempt})
     return table.read().select(*PROGRESS_RECORD)

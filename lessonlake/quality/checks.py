@@ -5,15 +5,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lessonlake.errors import SPARK_FAILURES, describe
-from lessonlake.session import literal_rows, no_rows, run_together
-from lessonlake.sources.scratch import stage
+from lessonlake.session import literal_rows, run_together
 from lessonlake.sources.warehouse import Schema
 
 log = logging.getLogger(__name__)
@@ -67,23 +66,16 @@ def run_checks(schema: Schema, checks: Sequence[Check]) -> DataFrame:
     """
     spark = schema.spark
 
-    def evaluate(number: int, check: Check) -> DataFrame:
+    def evaluate(number: int, check: Check) -> tuple:
         try:
-            counted = stage(check.failures(schema).agg(F.count("*").alias("failures")))
+            failures = check.failures(schema).count()
         except (*SPARK_FAILURES, LookupError) as error:
             log.warning("Check %d could not run: %s", number, describe(error))
-            counted = literal_rows(spark, [(None,)], "failures bigint")
-        return counted.select(
-            F.lit(number).alias("check_no"),
-            F.lit(check.model).alias("model_name"),
-            F.lit(check.column).alias("column_name"),
-            F.lit(check.kind).alias("check_name"),
-            F.expr("CASE WHEN failures = 0 THEN 'pass' WHEN failures > 0 THEN 'fail' ELSE 'error' END AS status"),
-            "failures",
-        )
+            return number, check.model, check.column, check.kind, "error", None
+        return number, check.model, check.column, check.kind, "fail" if failures else "pass", failures
 
     results = run_together(spark, [partial(evaluate, *numbered) for numbered in enumerate(checks, start=1)])
-    return reduce(DataFrame.unionByName, results or [no_rows(spark, _SUITE_COLUMNS)])
+    return literal_rows(spark, results, _SUITE_COLUMNS)
 
 
 def row_count_of(rows: DataFrame) -> Column:

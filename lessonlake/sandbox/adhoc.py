@@ -2,27 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from contextlib import nullcontext
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import CharType, StringType, VarcharType
 
-from lessonlake.errors import SPARK_FAILURES, QueryError, describe
-from lessonlake.sources.scratch import checkpoint
+from lessonlake.errors import SPARK_FAILURES, JobError, QueryError, describe
 from lessonlake.sources.warehouse import TABLE, Schema, Warehouse
 
+_MAY_DEFINE = r"(?i)\b(create|replace|alter|drop)\b"
+_DEFINES_NO_RELATION = (
+    r"(?is)(\s|--[^\n]*|/\*.*?\*/)*+(create|alter|drop)\s+(or\s+replace\s+)?(schema|database|namespace|function)\b"
+)
+
 
-def run_sql(schema: Schema, sql: str, compute_now: bool = False) -> DataFrame:
+def run_sql(schema: Schema, sql: str) -> DataFrame:
     """Run one Spark SQL statement in which bare names mean the schema's relations.
 
-    The result stays distributed. It is lazy, unless `compute_now` asks for it to be checkpointed so that
-    faults in the data show here as well. A faulty statement raises `QueryError` with a one-line message.
+    The result is lazy and stays distributed. The schema's tables and views that the statement creates, alters or
+    drops stay so after a restart; schemas and functions would not, so statements on them are refused.
+    A faulty statement raises `QueryError` with a one-line message.
     """
+    if re.match(_DEFINES_NO_RELATION, sql):
+        raise QueryError("Only tables and views can be created, altered or dropped here")
     try:
-        result = _session_in(schema).sql(sql)
+        with schema.recording_changes() if re.search(_MAY_DEFINE, sql) else nullcontext():
+            result = schema.session().sql(sql)
         if result.isLocal():
             _forget_cached_files(schema)
-        return checkpoint(result) if compute_now else result
-    except SPARK_FAILURES as error:
+        return result
+    except (JobError, *SPARK_FAILURES) as error:
         raise QueryError(describe(error)) from error
 
 
@@ -31,25 +42,11 @@ def run_tenant_sql(warehouse: Warehouse, tenant: str, sql: str) -> DataFrame:
     return run_sql(warehouse.tenant(tenant), sql)
 
 
-def _session_in(schema: Schema) -> SparkSession:
-    """A session with the caller's catalog and settings, but its own current schema and temporary views.
-
-    So a statement can neither move the caller to another schema nor have a table hidden by their views.
-    """
-    session = schema.spark.newSession()
-    inherited = session.conf.getAll
-    for name, value in schema.spark.conf.getAll.items():
-        if inherited.get(name) != value and session.conf.isModifiable(name):
-            session.conf.set(name, value)
-    session.catalog.setCurrentDatabase(schema.database)
-    return session
-
-
 def _forget_cached_files(schema: Schema) -> None:
     """After a command, which may have changed a table, make the caller's session list its files again."""
     for name, kind in schema.relations().items():
         if kind == TABLE:
-            schema.spark.catalog.refreshTable(schema.qualify(name))
+            schema.spark.catalog.refreshTable(f"`{schema.database}`.`{name}`")
 
 
 def chart_points(result: DataFrame, x: str, y: str) -> DataFrame:

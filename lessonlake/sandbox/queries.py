@@ -9,7 +9,7 @@ from lessonlake.plans.cafe import completed
 from lessonlake.sandbox import lineage, rebuilds, texts
 from lessonlake.sandbox.adhoc import chart_points, run_tenant_sql
 from lessonlake.sandbox.statements import MONTHLY_REVENUE_BY_CHANNEL
-from lessonlake.sources.tables import EXPORT_COLUMNS, read_table, read_tables
+from lessonlake.sources.tables import EXPORT_COLUMNS, link_tables, read_table, read_tables
 from lessonlake.sources.warehouse import Warehouse
 from lessonlake.store.calls import MODEL_TEXT
 from lessonlake.store.reads import requested_keys
@@ -18,10 +18,9 @@ from lessonlake.store.reads import requested_keys
 def adhoc_sql_any(
     spark: SparkSession, data_dir: str, sql: str = MONTHLY_REVENUE_BY_CHANNEL, tenant: str = "analyst"
 ) -> DataFrame:
-    """Answer any statement against a tenant schema that holds its own copies of the three exports."""
+    """Answer any statement against a tenant schema that reads the three exports where they lie."""
     warehouse = Warehouse.scratch(spark)
-    exports = {name: read_table(spark, data_dir, name) for name in EXPORT_COLUMNS}
-    warehouse.tenant(tenant).create().replace_tables(exports)
+    link_tables(warehouse.tenant(tenant).create(), data_dir, *EXPORT_COLUMNS)
     return run_tenant_sql(warehouse, tenant, sql)
 
 
@@ -61,10 +60,10 @@ def model_build_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.build_levels(*read_tables(spark, data_dir, "model_edits", "lesson_models", "lessons"))
 
 
-def learner_model_builds(spark: SparkSession, data_dir: str) -> DataFrame:
+def compile_learner_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compile and store every learner's edited lessons for their own schema, with a status per model.
 
-    No statement is run here: the input tables don't include the lessons' CSVs. See `rebuilds.run_compiled`.
+    No statement is run here. `rebuilds.run_compiled` runs one learner's when they need their schema.
     """
     tables = read_tables(spark, data_dir, "user_accounts", "model_edits", "lesson_models", "lessons")
     return rebuilds.compile_all(Warehouse.scratch(spark), *tables).drop("inputs")

@@ -8,7 +8,7 @@ orders them and finds what can't be built. `run_compiled` then fills one learner
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, ClassVar
 
@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lessonlake.errors import BuildError
-from lessonlake.plans.build import ERROR, BuildResult, Outcome, build, seeds_in
-from lessonlake.plans.model import ASKS_FOR_VIEW, INPUT_PLACEHOLDER, SETTINGS_PLACEHOLDER
+from lessonlake.operators.joins import lookup
+from lessonlake.plans.build import ERROR, BuildResult, Outcome, Step, build
+from lessonlake.plans.model import ASKS_FOR_VIEW, FINAL_SEMICOLON, INPUT_PLACEHOLDER, SETTINGS_PLACEHOLDER, FrameModel
 from lessonlake.sandbox.lineage import FAULTS, READY, build_levels, inputs_of
 from lessonlake.sandbox.texts import effective_texts
 from lessonlake.sources.warehouse import TABLE, VIEW, Schema, Warehouse
@@ -49,15 +50,19 @@ def compile_all(
 
     `status` is 'ready', or the fault of the model or an ancestor: 'cycle', 'missing_input' or
     'empty_text'. A ready model has its `build_level` and its `compiled_sql` for the account's schema.
+    `shares_schema` marks the accounts whose schema is another account's too.
     """
     ordered = build_levels(edits, lesson_models, lessons, [*FAULTS])
-    owned = ordered.join(accounts.select("username", "schema_name"), "username")
-    query = F.regexp_replace("model_sql", rf"{SETTINGS_PLACEHOLDER}|;\s*\z", "")
+    shared = accounts.groupBy("schema_name").agg(F.expr("count(*) > 1 AS shares_schema")).where("shares_schema")
+    owners = lookup(accounts.select("username", "schema_name"), shared, ["schema_name"]).fillna(False)
+    owned = ordered.join(owners, "username")
+    query = F.regexp_replace(F.regexp_replace("model_sql", SETTINGS_PLACEHOLDER, ""), FINAL_SEMICOLON, "$1")
     in_own_schema = F.concat(F.lit("`"), F.regexp_replace("schema_name", r"\W", "_"), F.lit("`.`$2`"))
     compiled = F.regexp_replace(query, F.lit(INPUT_PLACEHOLDER), in_own_schema)
     rows = effective_texts(owned, edits, lesson_models).select(
         *EDITS.keys,
         "schema_name",
+        "shares_schema",
         "origin",
         F.when(F.col("model_sql").rlike(ASKS_FOR_VIEW), VIEW).otherwise(TABLE).alias("kind"),
         "status",
@@ -69,20 +74,35 @@ def compile_all(
     return store.replace_table(COMPILED_MODELS, rows.sortWithinPartitions("username"))
 
 
-def run_compiled(warehouse: Warehouse, username: str, lesson_id: str, csv_folder: str) -> BuildResult:
-    """Load the lesson's CSVs into a learner's schema and run their compiled models there, parents first.
+def catalogue_seeds(lessons: DataFrame, csv_rows: DataFrame, lesson_id: str) -> list[Step]:
+    """A lesson's CSV tables as steps of a build, from the catalogue's rows of all such tables."""
+    loaded = lessons.where(F.col("lesson_id") == lesson_id).select(F.explode("csv_tables").alias("csv_table"))
+
+    def seed(name: str, key_column: str) -> FrameModel:
+        columns = F.col("key_value").alias(key_column), "label", "noted_on", "units"
+        return FrameModel(name, (), lambda: csv_rows.where(F.col("csv_table") == name).select(*columns))
+
+    tables = csv_rows.join(loaded, "csv_table", "left_semi").groupBy("csv_table").agg(F.min("key_column"))
+    return [seed(*table) for table in tables.collect()]
+
+
+def run_compiled(warehouse: Warehouse, username: str, lesson_id: str, seeds: Sequence[Step]) -> BuildResult:
+    """Load the lesson's `seeds` into a learner's schema and run their compiled models there, parents first.
 
     A model that `compile_all` found blocked is reported as an error, and the others are built all the same.
+    A learner who shares their schema is refused, because the build would overwrite the other's tables.
     """
     compiled = warehouse.schema(STORE_SCHEMA).read(COMPILED_MODELS)
     models = compiled.where((F.col("username") == username) & (F.col("lesson_id") == lesson_id)).collect()
     if not models:
         raise BuildError(f"Nothing is compiled for {username!r} in lesson {lesson_id!r}")
+    if models[0].shares_schema:
+        raise BuildError(f"{username!r} shares the schema {models[0].schema_name} with another account")
     ready = [
         CompiledModel(row.model_name, tuple(row.inputs), row.kind, row.compiled_sql)
         for row in models
         if row.status == READY
     ]
     blocked = [Outcome(row.model_name, row.kind, ERROR, message=row.status) for row in models if row.status != READY]
-    built = build(warehouse.schema(models[0].schema_name), [*seeds_in(warehouse.spark, csv_folder), *ready])
+    built = build(warehouse.schema(models[0].schema_name), [*seeds, *ready])
     return BuildResult(built.schema, [*built.outcomes, *blocked])

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from lessonlake.errors import BuildError
+from lessonlake.errors import SPARK_FAILURES, BuildError, QueryError, describe
 from lessonlake.plans.build import BuildOptions, BuildResult
 from lessonlake.plans.lessons import Lesson, refresh
 from lessonlake.progress.scoring import continue_records, roll_up
 from lessonlake.sandbox.adhoc import run_sql
 from lessonlake.session import literal_rows
 from lessonlake.sources.keyed_table import KeyedTable
+from lessonlake.sources.scratch import LatestResult
 from lessonlake.sources.tables import TABLE_COLUMNS
 from lessonlake.sources.warehouse import Warehouse
-from lessonlake.store.layouts import EDITS, PROGRESS
+from lessonlake.store.layouts import ACCOUNTS, EDITS, PROGRESS
 from lessonlake.store.reads import progress_or_defaults
 from lessonlake.store.writes import STORE_SCHEMA
 
@@ -24,21 +26,24 @@ from lessonlake.store.writes import STORE_SCHEMA
 class Sandbox:
     """A learner's actions in a lesson. Each does its work and then adds to the learner's progress.
 
-    Relations go into the learner's own schema. Edits and progress go into the warehouse's store, so
-    they don't count as relations that the learner has built.
+    Relations go into the schema that the learner's account names or, without an account, that their name gives.
+    Edits and progress go into the warehouse's store, so they don't count as relations that the learner has built.
+    Each action writes just its own record there, and any number of learners may have the warehouse open.
     """
 
     def __init__(
         self, warehouse: Warehouse, username: str, lesson: Lesson, clock: Callable[[], datetime] = datetime.now
     ) -> None:
         store = warehouse.schema(STORE_SCHEMA).create()
-        self.schema = warehouse.tenant(username)
+        account = KeyedTable(store, ACCOUNTS).get(literal_rows(store.spark, [(username,)], "username string")).first()
+        self.schema = warehouse.schema(account.schema_name) if account else warehouse.tenant(username)
         self.lesson = lesson
         self._spark = warehouse.spark
         self._key = (username, lesson.name)
         self._clock = clock
         self._edits = KeyedTable(store, EDITS)
         self._progress = KeyedTable(store, PROGRESS)
+        self._last_answer = LatestResult(warehouse.spark)
 
     def open(self) -> None:
         """Create the learner's schema unless it exists."""
@@ -74,8 +79,16 @@ class Sandbox:
         return result
 
     def query(self, sql: str) -> DataFrame:
-        """Answer a statement from the learner's schema. It scores only if it runs to its end."""
-        result = run_sql(self.schema, sql, compute_now=True)
+        """Answer a statement from the learner's schema. It scores only if it runs to its end.
+
+        The answer is kept in the shared working space until the next one.
+        """
+        result = run_sql(self.schema, sql)
+        if not result.isLocal():
+            try:
+                result = self._last_answer.stage(_storable(result)).toDF(*result.columns)
+            except SPARK_FAILURES as error:
+                raise QueryError(describe(error)) from error
         self._record("query")
         return result
 
@@ -101,4 +114,11 @@ class Sandbox:
     def _record(self, action: str, models: Sequence[str] = ()) -> None:
         row = (0, self._clock(), *self._key, action, list(models), None)
         activity = literal_rows(self._spark, [row], TABLE_COLUMNS["learner_activity"])
-        self._progress.merge(roll_up(activity), continue_records)
+        self._progress.merge(activity, lambda stored, actions: continue_records(stored, roll_up(actions)))
+
+
+def _storable(result: DataFrame) -> DataFrame:
+    """A result with distinct column names, and as text what Parquet has no type for."""
+    placed = result.toDF(*[f"column_{place}" for place in range(len(result.columns))])
+    unfit = [name for name, kind in placed.dtypes if re.search(r"\b(void|interval)\b(?![ :])", kind)]
+    return placed.withColumns({name: placed[name].cast("string") for name in unfit})

@@ -34,6 +34,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below the path."""
+    file_system, target = _resolve(spark, path)
+    return file_system.getContentSummary(target).getLength()
+
+
 def list_folder(spark: SparkSession, path: str) -> list[Entry]:
     """A folder's entries by name, without those hidden by a leading dot or underscore; none if it is missing."""
     file_system, folder = _resolve(spark, path)
@@ -55,7 +61,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file. It gets its name only once it is complete, so a stop never leaves half of it."""
+    """Create a small file that doesn't exist yet. It gets its name once it is complete, so a stop leaves no half."""
     file_system, target = _resolve(spark, path)
     _, draft = _resolve(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
     stream = file_system.create(draft, False)
@@ -63,8 +69,9 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text, "utf-8"))
     finally:
         stream.close()
-    if not file_system.rename(draft, target):
-        raise OSError(f"Could not create {path}")
+    if file_system.exists(target) or not file_system.rename(draft, target):
+        file_system.delete(draft, False)
+        raise FileExistsError(path)
 
 
 class OwnPaths:
@@ -74,12 +81,17 @@ class OwnPaths:
         self._spark = spark
         self._made: set[str] = set()
 
-    def new(self, parent: str, label: str, suffix: str = "") -> str:
+    def new(self, parent: str, label: str) -> str:
         """A fresh path below `parent` whose name starts with `label`."""
-        path = f"{parent}/{label}-{uuid.uuid4().hex[:16]}{suffix}"
+        path = f"{parent}/{label}-{uuid.uuid4().hex[:16]}"
         self._made.add(path)
         return path
 
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file that doesn't exist yet, as one of these paths."""
+        write_text(self._spark, path, text)
+        self._made.add(path)
+
     def new_until_exit(self, parent: str, label: str) -> str:
         """Create a fresh folder that is removed when the Spark application ends."""
         path = self.new(parent, label)

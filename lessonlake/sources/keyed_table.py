@@ -1,44 +1,55 @@
 """Stored tables with a primary key, changed in batches.
 
-Parquet files can't be changed, so a batch rewrites the rows around it. To keep that in proportion, a
-table that outgrows `spark.lessonlake.bucketBytes` is split by the hash of its key, and a batch then
-reads and rewrites only the buckets that hold its keys. Every change appears at once or not at all.
+Parquet files can't be changed, so a batch adds a folder with just its own rows, a layer, and reading folds the
+rows of each key into one. A write therefore costs as much as its batch, however large the table. Now and then the
+newest layers are folded for good, which rewrites each row a few times in its life. A layer beyond
+`spark.lessonlake.bucketBytes` is split by the hash of the first key column, so that lookups read little of it.
+Every change appears at once or not at all, and a writer that finds itself overtaken starts its change again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from contextlib import nullcontext
+from contextlib import suppress
 from dataclasses import dataclass, field, replace
 from datetime import datetime
-from functools import partial
-from typing import Any
+from functools import reduce
+from operator import and_
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lessonlake.operators import keyed
-from lessonlake.operators.joins import fits_broadcast
+from lessonlake.errors import WriteConflict
+from lessonlake.operators.keyed import DELETED, SEQ, constraint_violations
 from lessonlake.session import estimated_bytes, no_rows
 from lessonlake.sources import files
-from lessonlake.sources.scratch import stage, staged
+from lessonlake.sources.scratch import stage
 from lessonlake.sources.warehouse import Definition, Schema
 
 BUCKET_BYTES_OPTION = "spark.lessonlake.bucketBytes"
 DEFAULT_BUCKET_BYTES = 512 * 1024**2
 MAX_BUCKETS = 8_192
-MAX_FOLDERS_PER_BUCKET = 8
+MAX_LAYERS = 8
+MAX_ATTEMPTS = 10
 NOW = "current_timestamp()"
 
 _BUCKET = "key_bucket"
-_BUCKET_COUNT = "buckets"
+_LAYER = "stored_layer"
+_LAYERS = "layers"
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
+Marks = Mapping[str, Any]
 
 
 @dataclass(frozen=True)
 class TableLayout:
-    """A keyed table's columns with their types, its constraints, and its defaults as SQL expressions."""
+    """A keyed table's columns with their types, its constraints, and its defaults as SQL expressions.
+
+    `hidden` columns are stored but not shown, like the flag `deleted` that every table has. Of a key's rows the
+    last written counts or, if `seq` is hidden, the one with the highest. With `fold`, all of them count and none
+    can be deleted: it has a SQL aggregate over a key's rows, such as a sum, for every column but the keys.
+    """
 
     name: str
     keys: tuple[str, ...]
@@ -46,26 +57,58 @@ class TableLayout:
     required: tuple[str, ...] = ()
     json_columns: tuple[str, ...] = ()
     defaults: Mapping[str, str] = field(default_factory=dict)
+    hidden: Mapping[str, str] = field(default_factory=dict)
+    fold: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def stored_columns(self) -> Mapping[str, str]:
+        """The shown and the hidden columns."""
+        return {**self.columns, **self.hidden, DELETED: "boolean"}
 
-    def ddl(self, with_defaults: bool = False) -> str:
-        """The column list as SQL text."""
-        clauses = {name: f" DEFAULT {value}" for name, value in self.defaults.items() if with_defaults}
-        return ", ".join(f"`{name}` {kind}{clauses.get(name, '')}" for name, kind in self.columns.items())
+    def ddl(self, stored: bool = False) -> str:
+        """The shown columns, or all `stored` ones, as SQL text."""
+        return ", ".join(f"`{name}` {kind}" for name, kind in (self.stored_columns if stored else self.columns).items())
 
     def conform(self, rows: DataFrame, now: datetime | None = None) -> DataFrame:
-        """`rows` with exactly the table's columns. Omitted ones take their defaults; a given null stays null.
+        """`rows` with exactly the stored columns. Omitted ones take their defaults; a given null stays null.
 
-        `now` stands in for the clock, so that a run can be repeated with the same result.
+        A deleted row keeps only its key. `now` stands in for the clock, so that a run can be repeated.
         """
         clock = f"'{now.isoformat()}'" if now else NOW
         values = {name: clock if default == NOW else default for name, default in self.defaults.items()}
         values |= {name: f"`{name}`" for name in rows.columns}
-        typed = [f"CAST({values.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in self.columns.items()]
+        if DELETED in values:
+            blanked = values.keys() & self.columns.keys() - set(self.keys)
+            values |= {name: f"if({DELETED}, NULL, {values[name]})" for name in blanked}
+        values.setdefault(DELETED, "false")
+        typed = (f"CAST({values.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in self.stored_columns.items())
         return rows.selectExpr(*typed)
 
+    def folded_columns(self) -> list[str]:
+        """SQL for each stored column but the keys, over the rows of one key."""
+        if self.fold:
+            return [f"{aggregate} AS `{name}`" for name, aggregate in {**self.fold, DELETED: "false"}.items()]
+        others = [f"`{name}`" for name in self.stored_columns if name not in self.keys]
+        order = f"struct({SEQ}, {_LAYER})" if SEQ in self.hidden else _LAYER
+        return [f"max_by(struct({', '.join(others)}), {order}).{name} AS {name}" for name in others]
+
+
+def summed(*names: str) -> dict[str, str]:
+    """The `fold` of running totals."""
+    return {name: f"sum({name})" for name in names}
+
+
+class _Layer(NamedTuple):
+    """A folder with at most one row per key. `overlaps` says whether earlier layers may have the same keys."""
+
+    folder: str
+    size: int
+    buckets: int
+    overlaps: bool
+
 
 class KeyedTable:
-    """A table of a schema that holds at most one row per key. Until its first write it reads as empty."""
+    """A table of a schema that shows at most one row per key. Until its first write it reads as empty."""
 
     def __init__(self, schema: Schema, layout: TableLayout) -> None:
         self.spark = schema.spark
@@ -75,138 +118,190 @@ class KeyedTable:
 
     def create(self, starting_rows: DataFrame | None = None) -> KeyedTable:
         """Create the table, empty or with `starting_rows`. If it exists, it keeps its rows."""
-        if self.schema.definition(self.layout.name) is None:
-            self._publish([] if starting_rows is None else self._write(self.layout.conform(starting_rows), 1), {})
+        if self.schema.reload(self.layout.name) is None:
+            given = [] if starting_rows is None else [starting_rows]
+            self._publish([self._write(self.layout.conform(rows), False, _file_bytes(rows)) for rows in given], {})
         return self
 
     @property
-    def marks(self) -> Mapping[str, Any]:
-        """What the merges so far have noted about the work that the rows include."""
-        return self._definition.marks
+    def marks(self) -> Marks:
+        """What the changes so far have noted about the work that the rows include."""
+        return (self.schema.definition(self.layout.name) or Definition()).marks
 
-    def read(self) -> DataFrame:
-        """The rows as they are now."""
-        return self._read(self._definition.folders)
+    def read(self, *hidden: str) -> DataFrame:
+        """The rows as they are now, with any `hidden` columns that are asked for."""
+        return self._resolve(self._layers()).where(~F.col(DELETED)).select(*self.layout.columns, *hidden)
 
     def get(self, keys: DataFrame) -> DataFrame:
-        """The stored rows with these keys, read from only the buckets that can hold them."""
-        wanted = keys.select(*self.keys).distinct()
-        return self._read(self._folders_holding(wanted)).join(wanted, list(self.keys), "left_semi")
+        """The rows with these keys, or with these leading key columns, from only the buckets that can hold them."""
+        return self.stored(keys).where(~F.col(DELETED)).select(*self.layout.columns)
+
+    def stored(self, keys: DataFrame) -> DataFrame:
+        """Like `get`, but with the hidden columns and the deleted rows."""
+        return self._stored(self._layers(), keys)
 
-    def merge(self, changes: DataFrame, combine: Combine, marks: Mapping[str, Any] | None = None) -> None:
-        """Replace the stored rows by `combine(stored, changes)`, and note `marks` in the same step.
+    def add(self, rows: DataFrame, marks: Marks | None = None) -> None:
+        """Store rows that fold into those of their keys, without reading any, and note `marks` in the same step."""
+        layer = self._write(self._fold(self.layout.conform(rows).withColumn(_LAYER, F.lit(0))), True)
+        self._change(lambda _: layer, marks)
 
-        `combine` may be shown only part of the table, and must leave keys outside `changes` as they are.
+    def merge(self, changes: DataFrame, combine: Combine, marks: Marks | None = None) -> None:
+        """Store `combine(stored, changes)`, one row per key, where `stored` has the keys of `changes` only.
+
+        `changes` is read more than once, so stage it first if it is costly.
         """
-        with staged(changes) if self._buckets > 1 else nullcontext(changes) as batch:
-            touched = self._folders_holding(batch)
-            stored, passed_on = self._read(touched), None
-            buckets = self._buckets_needed(stored, touched)
-            if buckets != self._buckets:
-                touched, stored = self._definition.folders, self.read()
-            elif buckets > 1:
-                stored, passed_on = self._split_off_unchanged(stored, batch)
-            written = self._write(self.layout.conform(combine(stored, batch)), buckets, passed_on)
-        untouched = sorted(set(self._definition.folders) - set(touched))
-        self._publish(untouched + written, {**self.marks, **(marks or {}), _BUCKET_COUNT: buckets})
+
+        def combined(layers: Sequence[_Layer]) -> _Layer:
+            return self._write(self.layout.conform(combine(self._stored(layers, changes), changes)), True)
+
+        self._change(combined, marks)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert `rows`, or wholly replace the rows that have their keys."""
-        self.merge(self.layout.conform(rows), lambda stored, new: keyed.upsert(stored, new, self.keys))
+        """Insert `rows`, or wholly replace the rows that have their keys. Rows that share a key must be copies."""
+        if SEQ not in self.layout.hidden:
+            self.add(rows)
+        else:
+            # Taking over the stored `seq` puts a row after all changes so far, and before all later ones.
+            keys = list(self.keys)
+            self.merge(rows.distinct(), lambda stored, new: new.join(stored.select(*keys, SEQ), keys, "left"))
 
     def delete(self, keys: DataFrame) -> None:
         """Remove the rows with these keys. An absent key does nothing."""
-        self.merge(keys.select(*self.keys), lambda stored, gone: keyed.without_keys(stored, gone, self.keys))
+        self.merge(keys, lambda stored, _: stored.withColumn(DELETED, F.lit(True)))
 
     def append(self, rows: DataFrame, now: datetime | None = None) -> None:
-        """Add rows whose keys the caller knows to be new.
-
-        They go into a folder of their own. Only when many such have piled up are they merged with the rest.
-        """
-        rows = self.layout.conform(rows, now)
-        if len(self._definition.folders) >= MAX_FOLDERS_PER_BUCKET * self._buckets:
-            self.merge(rows, lambda stored, new: stored.union(new))
-        else:
-            self._publish([*self._definition.folders, *self._write(rows, self._buckets)], self.marks)
+        """Add rows whose keys the caller knows to be new, each once. Reading them needs no folding."""
+        layer = self._write(self.layout.conform(rows, now), False)
+        self._change(lambda _: layer)
 
     def append_unseen(self, rows: DataFrame, now: datetime | None = None) -> None:
-        """Add the rows whose keys are not stored yet, so repeating it adds nothing. `rows` has each key once."""
-        self.append(rows.join(self.read(), list(self.keys), "left_anti"), now)
+        """Add the rows whose keys were never stored, so repeating it adds nothing. `rows` has each key once."""
+        self.append(rows.join(self._resolve(self._layers()), list(self.keys), "left_anti"), now)
 
     def insert(self, rows: DataFrame, now: datetime | None = None) -> DataFrame:
-        """Append a batch, whose rows carry a unique `seq`, only if no row of it breaks a constraint.
+        """Add a batch, whose rows carry a unique `seq`, only if no row of it breaks a constraint.
 
         Parquet enforces none, so they are checked here. Returns the violations; none means it was stored.
         """
         layout = self.layout
-        rows = replace(layout, columns={keyed.SEQ: "bigint", **layout.columns}).conform(rows, now)
-        violations = stage(
-            keyed.constraint_violations(rows, self.read(), self.keys, layout.required, layout.json_columns)
-        )
+        rows = replace(layout, hidden={SEQ: "bigint"}).conform(rows, now)
+        violations = stage(constraint_violations(rows, self.read(), self.keys, layout.required, layout.json_columns))
         if violations.isEmpty():
-            self.append(rows)
+            self.add(rows)
         return violations
 
-    @property
-    def _definition(self) -> Definition:
-        return self.schema.definition(self.layout.name) or Definition()
-
-    @property
-    def _buckets(self) -> int:
-        return self.marks.get(_BUCKET_COUNT, 1)
+    def _layers(self) -> list[_Layer]:
+        current = self.schema.reload(self.layout.name) or Definition()
+        return [_Layer(*layer) for layer in current.marks.get(_LAYERS, [])]
+
+    def _change(self, next_layer: Callable[[Sequence[_Layer]], _Layer], marks: Marks | None = None) -> None:
+        """Publish one more layer. Another writer may come in between, unless it does the work that `marks` is about."""
+        marks = marks or {}
+        expected = [self.marks.get(name) for name in marks]
+        for attempts_left in reversed(range(MAX_ATTEMPTS)):
+            layers = self._layers()
+            if [self.marks.get(name) for name in marks] != expected:
+                raise WriteConflict(f"Another writer has merged the same kind of work into {self.layout.name}")
+            layer = next_layer(layers)
+            try:
+                self._publish([*layers, layer], marks, layers)
+                break
+            except WriteConflict:
+                if not attempts_left:
+                    raise
+        if len(layers) >= MAX_LAYERS:
+            with suppress(WriteConflict):
+                self._compact([*layers, layer])
+
+    def _compact(self, layers: list[_Layer]) -> None:
+        """Fold the two newest layers into one, and with them each older one that isn't much larger than the rest."""
+        first = len(layers) - 2
+        while first and layers[first - 1].size <= 2 * sum(layer.size for layer in layers[first:]):
+            first -= 1
+        newest = layers[first:]
+        overlaps, size = any(layer.overlaps for layer in newest), sum(layer.size for layer in newest)
+        self._publish([*layers[:first], self._write(self._resolve(newest), overlaps, size)], {}, layers)
+
+    def _publish(self, layers: list[_Layer], marks: Marks, based_on: Sequence[_Layer] = ()) -> None:
+        if list(map(tuple, self.marks.get(_LAYERS, []))) != list(based_on):
+            raise WriteConflict(f"{self.layout.name} was changed by another writer")
+        shown = ", ".join(f"`{name}`" for name in self.layout.columns)
+        definition = Definition(
+            columns=self.layout.ddl(stored=True),
+            folders=[layer.folder for layer in layers],
+            read_sql=f"SELECT {shown} FROM ({self._resolving_sql(layers)}) WHERE NOT {DELETED}",
+            marks={**self.marks, **marks, _LAYERS: layers},
+        )
+        self.schema.publish(self.layout.name, definition)
 
-    def _digest(self) -> Column:
-        return F.xxhash64(*[F.col(name).cast(self.layout.columns[name]) for name in self.keys])
+    def _resolving_sql(self, layers: Sequence[_Layer]) -> str:
+        """One row per key. Rows of the first and largest layer that no other touches pass by without being folded."""
+        if not layers:
+            return f"SELECT none.* FROM (SELECT CAST(NULL AS struct<{self.layout.ddl(True)}>) AS none) WHERE false"
+        names = ", ".join(f"`{name}`" for name in self.layout.stored_columns)
+        first, *later = (f"SELECT *, {number} AS {_LAYER} FROM {{folder_{number}}}" for number in range(len(layers)))
+        if not any(layer.overlaps for layer in layers[1:]):
+            return f"SELECT {names} FROM ({' UNION ALL '.join([first, *later])})"
+        later, keys = " UNION ALL ".join(later), ", ".join(f"`{name}`" for name in self.keys)
+        touched = f"({later}) AS later ON " + " AND ".join(f"early.`{name}` <=> later.`{name}`" for name in self.keys)
+        return f"""
+            SELECT {names} FROM ({first}) AS early ANTI JOIN {touched}
+            UNION ALL
+            SELECT {names} FROM (
+                SELECT {keys}, {", ".join(self.layout.folded_columns())}
+                FROM (SELECT * FROM ({first}) AS early SEMI JOIN {touched} UNION ALL {later})
+                GROUP BY {keys}
+            )"""
+
+    def _resolve(self, layers: Sequence[_Layer]) -> DataFrame:
+        if len(layers) == 1:
+            return self._read([layers[0].folder])
+        folders = {f"folder_{number}": self._read([layer.folder]) for number, layer in enumerate(layers)}
+        return self.spark.sql(self._resolving_sql(layers), **folders)
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        folded = rows.groupBy(*self.keys).agg(*map(F.expr, self.layout.folded_columns()))
+        return folded.select(*self.layout.stored_columns)
+
+    def _stored(self, layers: Sequence[_Layer], keys: DataFrame) -> DataFrame:
+        names = [name for name in self.keys if name in keys.columns]
+        buckets = set()
+        if any(layer.buckets > 1 for layer in layers):
+            buckets = {bucket for (bucket,) in keys.select(self._bucket(MAX_BUCKETS)).distinct().collect()}
+
+        def candidates(number: int, layer: _Layer) -> DataFrame:
+            folders = [layer.folder]
+            if layer.buckets > 1:
+                wanted = {f"{_BUCKET}={bucket % layer.buckets}" for bucket in buckets}
+                folders = [entry.path for entry in files.list_folder(self.spark, layer.folder) if entry.name in wanted]
+            return self._read(folders).withColumn(_LAYER, F.lit(number))
+
+        if not layers:
+            return self._read([])
+        wanted = keys.select(*[F.col(name).alias(f"wanted_{name}") for name in names]).distinct()
+        is_wanted = reduce(and_, [F.col(name).eqNullSafe(F.col(f"wanted_{name}")) for name in names])
+        rows = reduce(DataFrame.union, map(candidates, range(len(layers)), layers)).join(wanted, is_wanted, "left_semi")
+        return self._fold(rows) if any(layer.overlaps for layer in layers[1:]) else rows.drop(_LAYER)
 
     def _bucket(self, buckets: int) -> Column:
-        return F.pmod(self._digest(), F.lit(buckets))
-
-    def _split_off_unchanged(self, stored: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-        """The stored rows that a batch may change and, if its keys are few enough to broadcast, the others.
-
-        Those others already lie in their buckets, so they can be copied without any shuffle.
-        """
-        digests = batch.select(self._digest().alias("_digest")).distinct()
-        if not fits_broadcast(digests):
-            return stored, None
-        in_batch = partial(stored.join, F.broadcast(digests), self._digest() == F.col("_digest"))
-        return in_batch("left_semi"), in_batch("left_anti")
-
-    def _folders_holding(self, keys: DataFrame) -> Sequence[str]:
-        folders = self._definition.folders
-        if self._buckets == 1:
-            return folders
-        wanted = {bucket for (bucket,) in keys.select(self._bucket(self._buckets)).distinct().collect()}
-        return [folder for folder in folders if self._bucket_of(folder) in wanted]
-
-    def _bucket_of(self, folder: str) -> int:
-        return int(folder.rpartition("=")[2]) if self._buckets > 1 else 0
-
-    def _buckets_needed(self, stored: DataFrame, folders: Sequence[str]) -> int:
-        """The bucket count for the next write. Overfull buckets are split until each is about half full."""
-        limit = int(self.spark.conf.get(BUCKET_BYTES_OPTION, str(DEFAULT_BUCKET_BYTES)))
-        bucket_bytes = estimated_bytes(stored) // max(1, len(set(map(self._bucket_of, folders))))
-        if bucket_bytes <= limit:
-            return self._buckets
-        return min(MAX_BUCKETS, 2 * self._buckets * bucket_bytes // limit)
+        return F.pmod(F.xxhash64(F.col(self.keys[0]).cast(self.layout.columns[self.keys[0]])), F.lit(buckets))
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            return no_rows(self.spark, self.layout.ddl())
-        return self.spark.read.schema(self.layout.ddl()).parquet(*folders)
+            return no_rows(self.spark, self.layout.ddl(stored=True))
+        return self.spark.read.schema(self.layout.ddl(stored=True)).parquet(*folders, recursiveFileLookup=True)
 
-    def _write(self, rows: DataFrame, buckets: int, passed_on: DataFrame | None = None) -> list[str]:
+    def _write(self, rows: DataFrame, overlaps: bool, size: int = 0) -> _Layer:
+        """Write a layer, in a power of two of buckets if it is known to have about `size` bytes."""
         folder = self.schema.new_folder(self.layout.name)
-        if buckets == 1:
-            rows.write.parquet(folder)
-            return [folder]
-        placed = rows.withColumn(_BUCKET, self._bucket(buckets)).hint("rebalance", _BUCKET)
-        if passed_on is not None:
-            placed = placed.union(passed_on.withColumn(_BUCKET, self._bucket(buckets)))
-        placed.write.parquet(folder, partitionBy=_BUCKET)
-        return [entry.path for entry in files.list_folder(self.spark, folder)]
-
-    def _publish(self, folders: list[str], marks: Mapping[str, Any]) -> None:
-        columns, with_defaults = self.layout.ddl(), self.layout.ddl(with_defaults=True)
-        definition = Definition(columns=columns, columns_with_defaults=with_defaults, folders=folders, marks=marks)
-        self.schema.publish(self.layout.name, definition)
+        limit = int(self.spark.conf.get(BUCKET_BYTES_OPTION, str(DEFAULT_BUCKET_BYTES)))
+        buckets = min(MAX_BUCKETS, 1 << (size // limit).bit_length())
+        if buckets > 1:
+            rows = rows.withColumn(_BUCKET, self._bucket(buckets)).hint("rebalance", _BUCKET)
+        rows.write.parquet(folder, partitionBy=_BUCKET if buckets > 1 else None)
+        return _Layer(folder, files.size(self.spark, folder), buckets, overlaps)
+
+
+def _file_bytes(rows: DataFrame) -> int:
+    """The optimizer's size for rows that come from files; for others it knows none that is of use."""
+    return estimated_bytes(rows) if rows.inputFiles() else 0

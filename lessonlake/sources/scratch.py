@@ -13,13 +13,18 @@ from lessonlake.sources.files import OwnPaths
 CHECKPOINT_OPTION = "spark.checkpoint.dir"
 
 
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session is local, so that its tasks see the same disk as the job itself."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a one-machine session without one gets a temporary folder."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_OPTION, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
+    if not runs_on_one_machine(spark):
         raise RuntimeError(f"Set {CHECKPOINT_OPTION} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="lessonlake-"))
     return context.getCheckpointDir()
@@ -40,28 +45,40 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """`stage` for the length of a block, so that a stream does not leave a table behind for every batch."""
+def staged(rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
+    """`stage` for the length of a block, so that a stream does not leave a table behind for every batch.
+
+    With `partition_by`, a filter on that column reads only its own files.
+    """
     own = OwnPaths(rows.sparkSession)
     folder = own.new(_working_space(rows.sparkSession), "stage")
     try:
-        yield _written(rows, folder)
+        yield _written(rows, folder, partition_by)
     finally:
         own.release({folder})
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Like `stage`, for results that Parquet can't hold, such as those with repeated column names."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+class LatestResult:
+    """Stages one result after another, and removes each when the next one is complete."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._own = OwnPaths(spark)
+        self._folders: set[str] = set()
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """`stage`, in place of the result before."""
+        folder = self._own.new_until_exit(_working_space(rows.sparkSession), "result")
+        self._folders.add(folder)
+        written = _written(rows, folder)
+        self._own.release(self._folders - {folder})
+        self._folders = {folder}
+        return written
 
 
 def _working_space(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/lessonlake"
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+def _written(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -39,6 +39,7 @@ TABLE_COLUMNS = {
         "quiz array<struct<question_id: string, points: int>>"
     ),
     "lesson_models": "model_path string, lesson_id string, model_name string, default_sql string",
+    "lesson_csv_rows": "csv_table string, key_column string, key_value bigint, label string, noted_on string, units int",
 }
 
 
@@ -58,8 +59,8 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def link_tables(schema: Schema, data_dir: str, *names: str) -> Schema:
-    """Let models in `schema` read input tables where they lie, which saves a copy of each."""
+    """Let `schema` read input tables where they lie, which saves a copy of each. No statement can write to them."""
     for name in names:
         path = qualified(schema.spark, table_path(data_dir, name))
-        schema.publish(name, Definition(columns=TABLE_COLUMNS[name], folders=[path]))
+        schema.publish(name, Definition(columns=TABLE_COLUMNS[name], folders=[path], read_sql="TABLE {folder_0}"))
     return schema

@@ -3,16 +3,18 @@
 Overwriting a Parquet table destroys the old rows before the new ones exist. So each version of a
 table goes into a folder of its own, and the catalog is pointed at it only once it is complete. A
 small definition file then records the version, which lets a session whose catalog is only in memory
-find everything again after a restart. A relation has one writer at a time.
+find everything again after a restart. A writer that has missed a version is refused.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 import re
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Any
@@ -20,7 +22,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lessonlake.errors import SPARK_FAILURES, JobError
+from lessonlake.errors import SPARK_FAILURES, JobError, WriteConflict
 from lessonlake.functions.text import tenant_schema_name
 from lessonlake.session import run_together
 from lessonlake.sources import files
@@ -30,39 +32,44 @@ log = logging.getLogger(__name__)
 
 TABLE = "table"
 VIEW = "view"
-PART_COLUMN = "stored_part"
+
+_NAME = r"[A-Za-z0-9][A-Za-z0-9_]*"
 
 
 @dataclass(frozen=True)
 class Definition:
-    """One version of a relation: a view's SQL, or a table's columns and folders.
+    """One version of a relation: a view's SQL, or a table's columns and folders. With nothing set, it was dropped.
 
+    A table has one folder, unless `read_sql` says how its rows follow from the folders `{folder_0}`,
+    `{folder_1}` and so on. SQL can read such a table but not write to it.
+    `create_sql` makes again what a user's own statement has made.
     `marks` says which work the rows include, such as the last batch merged. Rows and marks are
     recorded in one step, so a restarted job can tell what it must not do again.
     """
 
     view_sql: str | None = None
     columns: str | None = None
-    columns_with_defaults: str | None = None
     folders: list[str] = field(default_factory=list)
+    read_sql: str | None = None
+    create_sql: str | None = None
     marks: Mapping[str, Any] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class _Version:
-    """A definition with its file, whose name starts with the version's number."""
+    """A definition with its file, which is named by the version's number."""
 
     path: str
     definition: Definition
 
     @property
     def number(self) -> int:
-        return int(self.path.rpartition("/")[2].partition("-")[0])
+        return int(self.path.rpartition("/")[2].removesuffix(".json"))
 
 
 def checked_name(name: str) -> str:
     """A schema or relation name in the catalog's spelling. Names become paths and SQL, so they are kept plain."""
-    if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_]*", name):
+    if not re.fullmatch(_NAME, name):
         raise ValueError(f"{name!r} is not a name of letters, digits and underscores")
     return name.lower()
 
@@ -81,15 +88,32 @@ class Schema:
         self.folder = folder
         self._own = files.OwnPaths(spark)
         self._versions: dict[str, list[_Version]] = {}
+        self._folder_tables: dict[str, set[str]] = {}
         if files.exists(spark, folder):
             self._reopen()
 
     def create(self) -> Schema:
-        """Create the schema unless it exists."""
-        location = _quoted(f"{self.folder}/managed")
+        """Create the schema unless it exists.
+
+        Tables that users make get a new folder with each catalog, so files left by an earlier one block no name.
+        """
+        location = _quoted(f"{self.folder}/managed/{uuid.uuid4().hex[:12]}")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {location}")
         return self
 
+    def session(self) -> SparkSession:
+        """A session with the same catalog and settings, in which bare names mean this schema's relations.
+
+        It has its own temporary views, so a statement can neither move the caller nor be misled by their views.
+        """
+        session = self.spark.newSession()
+        inherited = session.conf.getAll
+        for name, value in self.spark.conf.getAll.items():
+            if inherited.get(name) != value and session.conf.isModifiable(name):
+                session.conf.set(name, value)
+        session.catalog.setCurrentDatabase(self.database)
+        return session
+
     def qualify(self, name: str) -> str:
         """A relation's full name, for SQL text."""
         return f"`{self.database}`.`{checked_name(name)}`"
@@ -99,8 +123,8 @@ class Schema:
         return sql.replace(f"`{self.name}`.", f"`{self.database}`.")
 
     def read(self, name: str) -> DataFrame:
-        """A table or view by name, without the `PART_COLUMN` by which the catalog tells a table's folders apart."""
-        return self.spark.table(self.qualify(name)).drop(PART_COLUMN)
+        """A table or view by name."""
+        return self.spark.table(self.qualify(name))
 
     def relations(self) -> dict[str, str]:
         """The stored relations in name order, each with its kind. Raises if the schema does not exist."""
@@ -110,12 +134,19 @@ class Schema:
             return {name for _, name, is_temporary in listing if not is_temporary}
 
         views = listed("VIEWS")
-        return {name: VIEW if name in views else TABLE for name in sorted(listed("TABLES") | views)}
+        read_only = {name for name, versions in self._versions.items() if versions and versions[-1].definition.read_sql}
+        return {name: VIEW if name in views - read_only else TABLE for name in sorted(listed("TABLES") | views)}
 
     def definition(self, name: str) -> Definition | None:
-        """The current version of a relation, or None if none was stored."""
+        """The current version of a relation, or None if there is none."""
         versions = self._versions.get(checked_name(name))
-        return versions[-1].definition if versions else None
+        return versions[-1].definition if versions and versions[-1].definition != Definition() else None
+
+    def reload(self, name: str) -> Definition | None:
+        """`definition`, after taking over any version that another writer has published since."""
+        if self._load_newest(checked_name(name)):
+            self._try_register(checked_name(name))
+        return self.definition(name)
 
     def replace_table(
         self,
@@ -141,8 +172,7 @@ class Schema:
 
     def replace_view(self, name: str, sql: str, marks: Mapping[str, Any] | None = None) -> None:
         """Store a query in place of any table or view of that name. A faulty query changes nothing."""
-        portable = sql.replace(f"`{self.database}`.", f"`{self.name}`.")
-        self.publish(name, Definition(view_sql=portable, marks=marks or {}))
+        self.publish(name, Definition(view_sql=self._portable(sql), marks=marks or {}))
 
     def replace_from_sql(self, name: str, sql: str, kind: str, marks: Mapping[str, Any] | None = None) -> None:
         """Store a query as a `TABLE` or a `VIEW`. The text only runs as a subquery, so it can't be a command."""
@@ -158,94 +188,165 @@ class Schema:
     def publish(self, name: str, definition: Definition) -> None:
         """Make `definition` the relation's current version, in the catalog and on disk.
 
-        Raises `JobError` if another writer has published one since this schema was opened, rather than undo its work.
+        Raises `WriteConflict` if another writer has published one that this schema hasn't seen, rather than undo it.
         """
         name = checked_name(name)
         versions = self._versions.setdefault(name, [])
         current = versions[-1] if versions else None
+        conflict = WriteConflict(f"{self.name}.{name} was changed by another writer; open the warehouse again")
         if self._newest_file(name) != (current and current.path):
-            raise JobError(f"{self.name}.{name} was changed by another writer; open the warehouse again")
+            raise conflict
         try:
             self._register(name, definition)
         except SPARK_FAILURES:
             if current:
                 self._try_register(name)
             raise
-        path = self._own.new(self._home(name), f"{current.number + 1 if current else 1:010d}", ".json")
-        files.write_text(self.spark, path, json.dumps(asdict(definition)))
+        path = f"{self._home(name)}/{current.number + 1 if current else 1:010d}.json"
+        try:
+            self._own.write_text(path, json.dumps(asdict(definition)))
+        except FileExistsError as error:
+            self.reload(name)
+            raise conflict from error
         versions.append(_Version(path, definition))
         self._release_oldest(name)
 
+    @contextmanager
+    def recording_changes(self) -> Iterator[None]:
+        """Record the relations that the block's statements create, alter or drop, so that this outlasts a restart."""
+        before = self._described()
+        try:
+            yield
+        finally:
+            after = self._described()
+            changed = sorted(name for name in before | after if before.get(name) != after.get(name))
+            unfit = [name for name in changed if not re.fullmatch(_NAME, name)]
+            for name in set(changed).difference(unfit):
+                # A renamed table keeps its folder, so the folders of earlier versions are no longer ours to free.
+                self._own = files.OwnPaths(self.spark)
+                self._load_newest(name)
+                self.publish(name, Definition(create_sql=after.get(name)))
+        if after.keys() & unfit:
+            raise JobError(f"{unfit[0]} would be lost at a restart; give it a name that starts with a letter or digit")
+
+    def unused_paths(self) -> list[str]:
+        """The files and folders below the schema's own that no current relation needs, as left by earlier runs."""
+        used, found = set(), []
+        for home in files.list_folder(self.spark, f"{self.folder}/relations"):
+            self._load_newest(home.name)
+            used.update(*[self._paths(newest) for newest in self._versions[home.name][-1:]])
+            found += files.list_folder(self.spark, home.path)
+        for catalog in files.list_folder(self.spark, f"{self.folder}/managed"):
+            found += files.list_folder(self.spark, catalog.path)
+        statements = " ".join(each.create_sql or "" for each in map(self.definition, self._versions) if each)
+        return [entry.path for entry in found if entry.path not in used and f"/{entry.name}'" not in statements]
+
     def _home(self, name: str) -> str:
         return f"{self.folder}/relations/{checked_name(name)}"
 
+    def _portable(self, sql: str) -> str:
+        return sql.replace(f"`{self.database}`.", f"`{self.name}`.")
+
     def _newest_file(self, name: str) -> str | None:
         entries = files.list_folder(self.spark, self._home(name))
         return max((entry.path for entry in entries if entry.name.endswith(".json")), default=None)
 
+    def _load_newest(self, name: str) -> bool:
+        """Read a relation's newest definition unless it is known already, and say whether it was new."""
+        versions, path = self._versions.setdefault(name, []), self._newest_file(name)
+        is_new = path is not None and (not versions or path > versions[-1].path)
+        if is_new:
+            versions.append(_Version(path, Definition(**json.loads(files.read_text(self.spark, path)))))
+        return is_new
+
+    def _described(self) -> dict[str, str]:
+        """For each relation in the catalog, a statement that makes it again over the files that it has now."""
+        statements = {}
+        for name in self.relations():
+            relation = f"`{self.database}`.`{name}`"
+            shown = self.spark.sql(f"SHOW CREATE TABLE {relation}").first()[0]
+            kind, clauses = re.match(r"(?s)CREATE (\w+) \S+(.*)", shown).groups()
+            details = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {relation} AS JSON").first()[0])
+            location = f" LOCATION {_quoted(details['location'])}" if details["type"] == "MANAGED" else ""
+            statements[name] = self._portable(f"CREATE {kind} {relation}{clauses}{location}")
+        return statements
+
     def _register(self, name: str, new: Definition) -> None:
         """Point the catalog at a version: in one step where Spark allows it, else by creating the entry anew."""
-        run, relation = self.spark.sql, self.qualify(name)
-        if self.spark.catalog.tableExists(relation):
-            registered_as = self.spark.catalog.getTable(relation).tableType
-            if registered_as == "MANAGED":
-                raise JobError(f"Replacing {self.name}.{name} would delete the files of a managed table; drop it first")
-            if registered_as == "EXTERNAL" and len(new.folders) == 1 and self._has_columns(relation, new.columns):
-                run(f"ALTER TABLE {relation} SET LOCATION {_quoted(new.folders[0])}")
-                return
-            if registered_as != "VIEW":
-                run(f"DROP TABLE {relation}")
-            elif not new.view_sql:
-                run(f"DROP VIEW {relation}")
-
-        create_table = f"CREATE TABLE {relation} ({new.columns_with_defaults or new.columns}) USING parquet"
-        if new.view_sql:
-            run(f"CREATE OR REPLACE VIEW {relation} WITH SCHEMA EVOLUTION AS {self.localise(new.view_sql)}")
-        elif len(new.folders) == 1:
-            run(f"{create_table} LOCATION {_quoted(new.folders[0])}")
-        else:
-            run(f"{create_table} PARTITIONED BY ({PART_COLUMN} int) LOCATION {_quoted(self._home(name))}")
-            parts = [f"PARTITION ({PART_COLUMN} = {n}) LOCATION {_quoted(path)}" for n, path in enumerate(new.folders)]
-            if parts:
-                run(f"ALTER TABLE {relation} ADD {' '.join(parts)}")
-        if self.definition(name) and not new.view_sql:
-            self.spark.catalog.refreshTable(relation)
+        run, relation, catalog = self.spark.sql, self.qualify(name), self.spark.catalog
+        registered_as = catalog.getTable(relation).tableType if catalog.tableExists(relation) else None
+        if new.create_sql:
+            if not registered_as:
+                self.session().sql(self.localise(new.create_sql))
+                if new.create_sql.startswith("CREATE TABLE") and "\nPARTITIONED BY" in new.create_sql:
+                    catalog.recoverPartitions(relation)
+            return
+        if registered_as == "MANAGED":
+            raise JobError(f"Replacing {self.name}.{name} would delete the files of a managed table; drop it first")
+
+        folder_tables = self._tables_over_folders(name, new) if new.read_sql else {}
+        query = new.read_sql.format(**folder_tables) if new.read_sql else new.view_sql and self.localise(new.view_sql)
+        if registered_as == "EXTERNAL" and new.folders and not query and self._has_columns(relation, new.columns):
+            run(f"ALTER TABLE {relation} SET LOCATION {_quoted(new.folders[0])}")
+            return
+        if registered_as == "EXTERNAL":
+            run(f"DROP TABLE {relation}")
+        elif registered_as and not query:
+            run(f"DROP VIEW {relation}")
+        if query:
+            run(f"CREATE OR REPLACE VIEW {relation} WITH SCHEMA EVOLUTION AS {query}")
+        elif new.folders:
+            run(f"CREATE TABLE {relation} ({new.columns}) USING parquet LOCATION {_quoted(new.folders[0])}")
+            if self._versions[name]:
+                catalog.refreshTable(relation)
+        for unused in self._folder_tables.get(name, set()).difference(folder_tables.values()):
+            run(f"DROP TABLE IF EXISTS {unused}")
+        self._folder_tables[name] = set(folder_tables.values())
+
+    def _tables_over_folders(self, name: str, new: Definition) -> dict[str, str]:
+        """A table over each folder, for `read_sql`. They lie in a database of their own, so no listing shows them."""
+        database, known, tables = f"`{self.database}__folders`", self._folder_tables.get(name, set()), {}
+        if new.folders and not known:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(f'{self.folder}/folders')}")
+        for number, folder in enumerate(new.folders):
+            digest = hashlib.sha256(f"{name} {new.columns} {folder}".encode()).hexdigest()[:20]
+            tables[f"folder_{number}"] = table = f"{database}.folder_{digest}"
+            if table not in known:
+                source = f"USING parquet OPTIONS (recursiveFileLookup true) LOCATION {_quoted(folder)}"
+                self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({new.columns}) {source}")
+        return tables
 
     def _has_columns(self, relation: str, columns: str) -> bool:
         return self.spark.table(relation).schema.simpleString() == StructType.fromDDL(columns).simpleString()
 
-    def _release_oldest(self, name: str) -> None:
-        """Free what only this run's third-newest version used. The one before the current stays, for its readers."""
-        versions, home = self._versions[name], self._home(name)
+    @staticmethod
+    def _paths(version: _Version) -> set[str]:
+        return {version.path, *version.definition.folders}
 
-        def paths(version: _Version) -> set[str]:
-            written = [folder.removeprefix(home).split("/")[1] for folder in version.definition.folders]
-            return {version.path, *[f"{home}/{folder}" for folder in written]}
-
-        if len(versions) > 2:
-            self._own.release(paths(versions.pop(0)).difference(*map(paths, versions)))
+    def _release_oldest(self, name: str) -> None:
+        """Free what only this run's older versions used. The one before the current stays, for its readers."""
+        versions = self._versions[name]
+        while len(versions) > 2:
+            self._own.release(self._paths(versions.pop(0)).difference(*map(self._paths, versions)))
 
     def _reopen(self) -> None:
-        """Read each relation's newest definition, and register them all if the catalog lacks the schema."""
-        for home in files.list_folder(self.spark, f"{self.folder}/relations"):
-            if path := self._newest_file(home.name):
-                saved = json.loads(files.read_text(self.spark, path))
-                self._versions[home.name] = [_Version(path, Definition(**saved))]
-        if self.spark.catalog.databaseExists(f"`{self.database}`"):
-            return
+        """Register each relation's newest definition. That also repairs an entry that a stop has left half made."""
         self.create()
-        pending = sorted(self._versions, key=lambda name: self.definition(name).view_sql is not None)
+        homes = files.list_folder(self.spark, f"{self.folder}/relations")
+        pending = [home.name for home in homes if self._load_newest(home.name)]
+        pending.sort(key=lambda name: not self._versions[name][-1].definition.folders)
         while pending:
             waiting = [name for name in pending if not self._try_register(name)]
             if waiting == pending:
-                log.warning("Views of %s whose inputs are gone were not restored: %s", self.name, waiting)
+                log.warning("Relations of %s that could not be restored, as without inputs: %s", self.name, waiting)
                 break
             pending = waiting
 
     def _try_register(self, name: str) -> bool:
+        self._folder_tables.pop(name, None)
         try:
-            self._register(name, self.definition(name))
-        except SPARK_FAILURES:
+            self._register(name, self._versions[name][-1].definition)
+        except (*SPARK_FAILURES, JobError):
             return False
         return True
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lessonlake.functions.text import first_that_applies, is_filled, sha256, tenant_schema
 from lessonlake.operators.joins import lookup
-from lessonlake.operators.keyed import SEQ, earliest
+from lessonlake.operators.keyed import DELETED, SEQ, earliest
 from lessonlake.sources.keyed_table import KeyedTable
 from lessonlake.sources.warehouse import Schema
 from lessonlake.store.layouts import ACCOUNTS, REFUSED_SIGNUPS
@@ -52,14 +52,25 @@ def invalid_forms(signups: DataFrame) -> DataFrame:
     return with_verdict(signups).where(F.col("verdict") != VALID).select(*REFUSED_SIGNUPS.columns)
 
 
+def admit(accounts: KeyedTable, signups: DataFrame) -> None:
+    """Store an account for each validly requested username that is free, or that a later form has been given."""
+
+    def combine(stored: DataFrame, forms: DataFrame) -> DataFrame:
+        is_free = F.coalesce(F.col(DELETED), F.lit(True)) | (F.col(SEQ) < F.col("form_seq"))
+        wanted = applicants(forms).join(stored.select("username", DELETED, *ACCOUNTS.hidden), "username", "left")
+        return wanted.where(is_free).withColumn("form_seq", F.col(SEQ)).drop(DELETED)
+
+    accounts.merge(signups, combine)
+
+
 def register(schema: Schema, signups: DataFrame) -> DataFrame:
-    """Append an account for each validly requested username that has none, and return the stored accounts.
+    """`admit` the forms, and return the stored accounts.
 
     All other forms go to `refused_signups`. A valid one goes there as 'name_taken' unless the stored
     account is the very one it asks for, so running the same forms again refuses no more of them.
     """
     accounts = KeyedTable(schema, ACCOUNTS).create()
-    accounts.append_unseen(applicants(signups))
+    admit(accounts, signups)
     requests = _requests(signups)
     asked_for = [name for name in requests.columns if name != SEQ]
     unmet = lookup(requests.distinct(), accounts.read().select(*asked_for), asked_for, "left_anti", count_on=requests)

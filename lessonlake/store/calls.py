@@ -7,7 +7,8 @@ A 'set' carries a JSON object as its payload.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -122,10 +123,10 @@ def well_formed(calls: DataFrame, kind: RecordKind, *ops: str) -> DataFrame:
     return calls_of(calls, kind, *ops).where(F.col(kind.layout.keys[0]).isNotNull())
 
 
-def with_key_parts(calls: DataFrame) -> DataFrame:
+def with_key_parts(calls: DataFrame, kinds: Sequence[RecordKind] = KINDS) -> DataFrame:
     """Add each key's `kind`, null if unknown, and its `key_parts`, null if unknown or malformed."""
-    kind = first_that_applies({kind.name: kind.owns_key() for kind in KINDS})
-    parts = F.coalesce(*[F.when(kind.owns_key(), kind.key_parts()) for kind in KINDS])
+    kind = first_that_applies({kind.name: kind.owns_key() for kind in kinds})
+    parts = F.coalesce(*[F.when(kind.owns_key(), kind.key_parts()) for kind in kinds])
     return calls.withColumns({"kind": kind, "key_parts": parts})
 
 
@@ -142,34 +143,35 @@ def split_keys(calls: DataFrame) -> DataFrame:
     return with_key_parts(keyed_calls).selectExpr(SEQ, "kind", "key_parts IS NOT NULL AS accepted", *map(part, names))
 
 
-def read_changes(calls: DataFrame, kind: RecordKind) -> DataFrame:
-    """One kind's sets and deletes, each with its table's columns, `deleted`, and a `refusal` or null."""
-    parsed = with_json(calls_of(calls, kind, "set", "delete"), MEMBERS, "payload")
-    reading = kind.read_payload(F.col(MEMBERS))
-    deleted = F.col("op") == "delete"
-    payload_fault = first_that_applies({"not_an_object": F.col(MEMBERS).isNull(), **reading.faults})
-    refusal = F.when(F.col(kind.layout.keys[0]).isNull(), "malformed_key").when(~deleted, payload_fault)
+def read_changes(calls: DataFrame, kind: RecordKind | None = None) -> DataFrame:
+    """The sets and deletes of one kind, or all, in one pass that parses each payload once.
 
-    # Where a payload names its own key, as an account's does, that key counts for a set.
-    values = {
-        name: F.when(deleted, F.col(name)).otherwise(value) if name in kind.layout.keys else value
-        for name, value in reading.values.items()
-    }
-    return parsed.withColumns({**values, DELETED: deleted, REFUSAL: refusal}).drop(MEMBERS)
+    Each has its `kind`, its table's columns, `deleted`, and a `refusal` or null. Only refused ones keep their payload.
+    """
+    kinds, deleted, parts = [kind] if kind else KINDS, F.col("op") == "delete", F.col("key_parts")
+    writes = calls.where(F.col("op").isin("set", "delete") & (kind.owns_key() if kind else F.lit(True)))
+    cases = defaultdict(list, {REFUSAL: [F.when(F.col("kind").isNull(), "unknown_kind")]})
+    for each in kinds:
+        reading = each.read_payload(F.col(MEMBERS))
+        payload_fault = first_that_applies({"not_an_object": F.col(MEMBERS).isNull(), **reading.faults})
+        values = {**reading.values, REFUSAL: F.when(parts.isNull(), "malformed_key").when(~deleted, payload_fault)}
+        for place, name in enumerate(each.layout.keys):
+            # Where a payload names its own key, as an account's does, that key counts for a set.
+            values[name] = F.when(deleted, parts[place]).otherwise(values[name]) if name in values else parts[place]
+        for name, value in values.items():
+            cases[name].append(F.when(F.col("kind") == each.name, value))
+
+    columns = {name: F.coalesce(*values) for name, values in cases.items()}
+    changes = with_json(with_key_parts(writes, kinds), MEMBERS, "payload").withColumns({**columns, DELETED: deleted})
+    return changes.withColumn("payload", F.when(F.isnotnull(REFUSAL), F.col("payload"))).drop(MEMBERS, "key_parts")
 
 
 def effective(changes: DataFrame, kind: RecordKind) -> DataFrame:
-    """The changes that reach the table: those not refused, and no deletes if the kind has none."""
-    accepted = changes.where(F.col(REFUSAL).isNull())
+    """The changes that reach a kind's table: those not refused, and no deletes if the kind has none."""
+    accepted = changes.where((F.col("kind") == kind.name) & F.col(REFUSAL).isNull())
     return accepted if kind.deletable else accepted.where(~F.col(DELETED))
 
 
 def refused(changes: DataFrame) -> DataFrame:
     """The refused calls as they were logged, with the reason."""
     return changes.where(F.col(REFUSAL).isNotNull()).select(SEQ, "ts", "op", "store_key", "payload", REFUSAL)
-
-
-def unroutable(calls: DataFrame) -> DataFrame:
-    """The sets and deletes whose key is null or of no known kind, in the form of `refused`."""
-    unknown = with_key_parts(calls).where("op IN ('set', 'delete') AND kind IS NULL")
-    return refused(unknown.withColumn(REFUSAL, F.lit("unknown_kind")))

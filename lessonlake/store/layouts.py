@@ -12,6 +12,10 @@ LEARNER_LESSON = ("username", "lesson_id")
 PROGRESS_LISTS = ("completed_steps", "models_executed")
 PROGRESS_RECORD = (*LEARNER_LESSON, "lesson_progress", *PROGRESS_LISTS, "queries_run", "last_updated")
 
+# The call that last wrote or deleted a row stays with it, so that an earlier one which arrives late changes nothing.
+_LAST_CALL = {"seq": "bigint"}
+
+# `origin_seq` is the call that inserted or deleted an account. `form_seq` is the sign-up form that asked for it.
 ACCOUNTS = TableLayout(
     "user_accounts",
     keys=("username",),
@@ -24,8 +28,12 @@ ACCOUNTS = TableLayout(
     },
     required=("password_hash", "email", "schema_name"),
     defaults={"created_at": NOW},
+    hidden={"origin_seq": "bigint", "form_seq": "bigint"},
 )
 
+# A late delete turns the next set of an account into its insert, whichever that is. So all of them are kept.
+ACCOUNT_CALLS = TableLayout("account_calls", keys=("username", "seq"), columns={**ACCOUNTS.columns, **_LAST_CALL})
+
 SESSIONS = TableLayout(
     "user_sessions",
     keys=("session_token",),
@@ -33,6 +41,7 @@ SESSIONS = TableLayout(
     required=("session_data",),
     json_columns=("session_data",),
     defaults={"created_at": NOW},
+    hidden=_LAST_CALL,
 )
 
 # `last_action_at` is the time of the latest action scored into the record; null for a record written whole.
@@ -50,6 +59,7 @@ PROGRESS = TableLayout(
         "last_action_at": "timestamp_ntz",
     },
     defaults={"lesson_progress": "0", "queries_run": "0", "last_updated": NOW},
+    hidden=_LAST_CALL,
 )
 
 # Progress in the form that is exchanged with the web application, which keeps the lists as JSON text.
@@ -73,6 +83,7 @@ EDITS = TableLayout(
     },
     required=("model_sql",),
     defaults={"last_updated": NOW},
+    hidden=_LAST_CALL,
 )
 
 REFUSED_CALLS = TableLayout(
@@ -92,6 +103,12 @@ CALL_OUTCOMES = TableLayout(
     "call_outcomes", keys=("seq",), columns={"seq": "bigint", "table_name": "string", "outcome": "string"}
 )
 
+CALL_ANSWERS = TableLayout(
+    "call_answers",
+    keys=("seq",),
+    columns={"seq": "bigint", "op": "string", "rows_found": "bigint", "value_text": "string"},
+)
+
 REFUSED_SIGNUPS = TableLayout(
     "refused_signups",
     keys=("seq",),

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessonlake.functions.text import is_filled
+from lessonlake.operators.skew import order_cuts
 from lessonlake.sources.keyed_table import KeyedTable
 from lessonlake.sources.tables import read_table, read_tables
-from lessonlake.sources.warehouse import Warehouse, scratch_schema
+from lessonlake.sources.warehouse import scratch_schema
 from lessonlake.store import accounts, reads, sessions
 from lessonlake.store.calls import (
     KINDS,
@@ -26,7 +27,6 @@ from lessonlake.store.calls import (
     read_changes,
     refused,
     split_keys,
-    unroutable,
 )
 from lessonlake.store.layouts import (
     LEARNER_LESSON,
@@ -37,7 +37,7 @@ from lessonlake.store.layouts import (
     normalise_progress_json,
     progress_from_json,
 )
-from lessonlake.store.writes import Store, starting_rows
+from lessonlake.store.writes import scratch_store
 
 # The input tables hold the store as of the first time, and the logs from there to the second.
 SNAPSHOT_TIME = datetime(2025, 6, 1)
@@ -46,7 +46,7 @@ END_OF_LOGS = datetime(2025, 7, 1)
 
 def register_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account table after all sign-up forms, with `is_new` on the accounts that they made."""
-    store = _scratch_store(spark, data_dir, USER)
+    store = scratch_store(spark, data_dir, USER)
     earlier = store.table(USER).read().selectExpr("username", "false AS is_new")
     registered = accounts.register(store.schema, read_table(spark, data_dir, "signups"))
     return registered.drop("password_hash").join(earlier, "username", "left").fillna({"is_new": True})
@@ -54,7 +54,7 @@ def register_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refused_signups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forms that made no account, each with the rule it failed or with 'name_taken'."""
-    store = _scratch_store(spark, data_dir, USER)
+    store = scratch_store(spark, data_dir, USER)
     accounts.register(store.schema, read_table(spark, data_dir, "signups"))
     return KeyedTable(store.schema, REFUSED_SIGNUPS).read()
 
@@ -81,20 +81,27 @@ def merge_model_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the log to all four tables, and return what each change did."""
-    return _scratch_store(spark, data_dir, *KINDS).replay(read_table(spark, data_dir, "storage_calls"))
+    return scratch_store(spark, data_dir, *KINDS).replay(read_table(spark, data_dir, "storage_calls"))
+
+
+def store_read_back(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+    """Serve the log in consecutive batches: each get and listing sees what the calls before it have written."""
+    store, calls = scratch_store(spark, data_dir, *KINDS), read_table(spark, data_dir, "storage_calls")
+    for through in order_cuts(calls, "seq", batches)[:-1]:
+        store.serve(calls.where(F.col("seq") <= through))
+        calls = calls.where(F.col("seq") > through)
+    return store.serve(calls)
 
 
 def refused_storage_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged sets and deletes that can reach no table, with the reason: writes that the application lost."""
-    calls = read_table(spark, data_dir, "storage_calls")
-    refusals = reduce(DataFrame.union, [refused(read_changes(calls, kind)) for kind in KINDS], unroutable(calls))
-    return refusals.drop("payload").distinct()
+    return refused(read_changes(read_table(spark, data_dir, "storage_calls"))).drop("payload").distinct()
 
 
 def delete_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of the accounts, sessions and progress records that are left after the log's deletes."""
     kinds = (USER, SESSION, LESSON_PROGRESS)
-    store = _scratch_store(spark, data_dir, *kinds)
+    store = scratch_store(spark, data_dir, *kinds)
     store.delete(read_table(spark, data_dir, "storage_calls"))
 
     def keys_left(kind: RecordKind) -> DataFrame:
@@ -108,7 +115,7 @@ def delete_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def enforce_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The constraints that the logged sets of sessions and model texts break when taken as plain inserts."""
     kinds = (SESSION, MODEL_TEXT)
-    return _scratch_store(spark, data_dir, *kinds).insert(read_table(spark, data_dir, "storage_calls"), kinds)
+    return scratch_store(spark, data_dir, *kinds).insert(read_table(spark, data_dir, "storage_calls"), kinds)
 
 
 def append_with_defaults(spark: SparkSession, data_dir: str, now: datetime = END_OF_LOGS) -> DataFrame:
@@ -192,9 +199,5 @@ def session_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.fingerprints(read_table(spark, data_dir, "user_sessions"))
 
 
-def _scratch_store(spark: SparkSession, data_dir: str, *kinds: RecordKind) -> Store:
-    return Store(Warehouse.scratch(spark).schema("store")).load(starting_rows(spark, data_dir, *kinds))
-
-
 def _merged(spark: SparkSession, data_dir: str, kind: RecordKind) -> DataFrame:
-    return _scratch_store(spark, data_dir, kind).merge(read_table(spark, data_dir, "storage_calls"), kind)
+    return scratch_store(spark, data_dir, kind).merge(read_table(spark, data_dir, "storage_calls"), kind)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from lessonlake.functions.json_values import or_empty
 from lessonlake.functions.times import time_text
 from lessonlake.operators.joins import lookup, match_all
-from lessonlake.operators.keyed import SEQ
-from lessonlake.store.calls import KINDS, LESSON_PROGRESS, RecordKind, well_formed, with_key_parts
+from lessonlake.operators.keyed import DELETED, SEQ
+from lessonlake.operators.sequences import with_previous
+from lessonlake.sources.keyed_table import KeyedTable
+from lessonlake.store.calls import KINDS, LESSON_PROGRESS, RecordKind, effective, well_formed, with_key_parts
 from lessonlake.store.layouts import LEARNER_LESSON, PROGRESS_LISTS, PROGRESS_RECORD
 from lessonlake.store.sessions import with_username
 
@@ -24,6 +26,9 @@ _REPORTED = {
     "model_edits": ("model_sql", "last_updated"),
 }
 
+# The value that a served get returns from each table.
+_SERVED = {**{table: value for table, (value, _) in _REPORTED.items()}, "learner_progress": "lesson_progress"}
+
 
 def requested_keys(calls: DataFrame, kind: RecordKind) -> DataFrame:
     """The distinct keys of one kind that the log's gets ask for."""
@@ -35,11 +40,12 @@ def answer_gets(calls: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def entries(kind: RecordKind) -> DataFrame:
         value, time = _REPORTED[kind.layout.name]
-        return tables[kind.layout.name].select(
+        table = tables[kind.layout.name]
+        return table.select(
             F.lit(kind.name).alias("kind"),
             F.array(*kind.layout.keys).alias("key_parts"),
             F.lit(True).alias("found"),
-            F.col(value).alias("value_text"),
+            (F.col(value) if dict(table.dtypes)[value] == "string" else F.to_json(value)).alias("value_text"),
             time_text(F.col(time)).alias("time_text"),
         )
 
@@ -49,13 +55,57 @@ def answer_gets(calls: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     return answered.selectExpr(SEQ, "found IS NOT NULL AS found", "value_text", "time_text")
 
 
+def _listings(calls: DataFrame) -> DataFrame:
+    username = f"trim(TRAILING ':' FROM substring(store_key, {len(LESSON_PROGRESS.name) + 2})) AS username"
+    return calls.where((F.col("op") == "list") & LESSON_PROGRESS.owns_key()).selectExpr(SEQ, username)
+
+
 def list_progress_keys(calls: DataFrame, progress: DataFrame) -> DataFrame:
     """For each listing of `progress:USERNAME:`, the keys of exactly that user's progress records."""
-    prefix = f"{LESSON_PROGRESS.name}:"
-    username = f"trim(TRAILING ':' FROM substring(store_key, {len(prefix) + 1})) AS username"
-    listings = calls.where((F.col("op") == "list") & LESSON_PROGRESS.owns_key()).selectExpr(SEQ, username)
+    listings = _listings(calls)
     listed = match_all(listings.distinct(), progress.select(*LEARNER_LESSON), ["username"], count_on=listings)
-    return listed.select(SEQ, F.concat(F.lit(prefix), F.concat_ws(":", *LEARNER_LESSON)).alias("listed_key"))
+    return listed.select(SEQ, F.concat_ws(":", F.lit(LESSON_PROGRESS.name), *LEARNER_LESSON).alias("listed_key"))
+
+
+def key_histories(
+    calls: DataFrame, changes: DataFrame | None, table_of: Callable[[RecordKind], KeyedTable]
+) -> DataFrame:
+    """What happens to each key that `calls` reads: its stored row, its `changes`, and the reads, without a `state`.
+
+    A listing is one read of each progress key that its user has in the table or in the changes.
+    """
+    listings, events = _listings(calls), []
+    for kind in KINDS:
+        key = [f"'{kind.name}' AS kind", f"array({', '.join(kind.layout.keys)}) AS key_parts"]
+        value = f"string({_SERVED[kind.layout.name]}) AS value"
+        reads = well_formed(calls, kind, "get").select(SEQ, *kind.layout.keys)
+        wanted = reads.select("username").union(listings.select("username")) if kind is LESSON_PROGRESS else reads
+        states = table_of(kind).get(wanted).withColumns({SEQ: F.lit(None).cast("bigint"), DELETED: F.lit(False)})
+        if changes is not None:
+            states = states.unionByName(effective(changes, kind).select(*states.columns))
+        if kind is LESSON_PROGRESS:
+            ever_there = states.select(*LEARNER_LESSON).distinct()
+            reads = reads.unionByName(match_all(listings.distinct(), ever_there, ["username"], count_on=listings))
+        events.append(states.selectExpr(*key, SEQ, f"struct(NOT {DELETED} AS present, {value}) AS state"))
+        events.append(reads.selectExpr(*key, SEQ, "NULL"))
+    return reduce(DataFrame.union, events)
+
+
+def answers_in_order(calls: DataFrame, histories: DataFrame) -> DataFrame:
+    """Each get and listing once, with the `rows_found` at its `seq` and their `value_text`; 0 and null on a miss.
+
+    A get's value is the email, session data, progress or model text. A listing's is its lesson ids, with commas.
+    """
+    seen = with_previous(histories, ["kind", "key_parts"], SEQ, "state", "seen").where("state IS NULL AND seen.present")
+    found = seen.groupBy(SEQ).agg(
+        F.count("*").alias("rows_found"),
+        F.max("seen.value").alias("value"),
+        F.array_join(F.sort_array(F.collect_list(F.get("key_parts", 1))), ",").alias("lessons"),
+    )
+    asked = calls.where(F.col("op").isin("get", "list")).select(SEQ, "op").distinct()
+    return asked.join(found, SEQ, "left").selectExpr(
+        SEQ, "op", "coalesce(rows_found, 0) AS rows_found", "if(op = 'get', value, lessons) AS value_text"
+    )
 
 
 def progress_or_defaults(wanted: DataFrame, progress: DataFrame) -> DataFrame:

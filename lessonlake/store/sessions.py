@@ -46,6 +46,20 @@ def resolve_sessions(sessions: DataFrame, accounts: DataFrame, as_of: datetime)
     )
 
 
+def restore_workspaces(sessions: DataFrame, accounts: DataFrame, edits: DataFrame, as_of: datetime) -> DataFrame:
+    """Every session with its account, schema and number of `saved_models`, if it has an account.
+
+    Its `verdict` at `as_of` is 'expired', else 'restored' or 'no_account'.
+    """
+    saved = edits.groupBy("username").agg(F.count("*").alias("saved_models"))
+    workspaces = accounts.select("username", "email", "schema_name").join(saved, "username", "left").fillna(0)
+    with_account = F.when(F.isnotnull("saved_models"), "restored").otherwise("no_account")
+    verdict = F.when(is_live(F.col("created_at"), time_literal(as_of)), with_account).otherwise("expired")
+    return lookup(with_username(sessions).drop("session_data"), workspaces, ["username"]).select(
+        "session_token", "username", verdict.alias("verdict"), "email", "schema_name", "saved_models"
+    )
+
+
 def check_sessions_at_call_time(calls: DataFrame, sessions: DataFrame) -> DataFrame:
     """For each logged get of a session, whether it was 'absent', 'live' or 'expired' at that point of the log."""
     starts = sessions.selectExpr("session_token", f"struct(false AS {DELETED}, created_at) AS state")
@@ -81,7 +95,7 @@ def patch_session_json(sessions: DataFrame) -> DataFrame:
             _member("username").alias("username"),
             created_at.alias("created_at_text"),
             _member("created_at").alias("replaced_text"),
-            F.to_json(with_member(F.col(MEMBERS), "created_at", created_at)).alias("patched_json"),
+            with_member(F.col("session_data"), "created_at", created_at).alias("patched_json"),
         )
     )
 

@@ -1,7 +1,7 @@
 """Applying logged calls to the stored tables.
 
-Each job leaves a table as if the calls had been made one by one in `seq` order, and can be run
-again on the same log, after a stop or not, without changing the result. Logs are applied oldest first.
+Each job leaves a table as if all calls so far had been made one by one in `seq` order, in whatever order
+their logs were delivered. It can be run again on the same log, after a stop or not, without changing the result.
 """
 
 from __future__ import annotations
@@ -14,24 +14,23 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lessonlake.operators.keyed import DELETED, SEQ, apply_changes
+from lessonlake.operators.keyed import DELETED, SEQ, net_changes
 from lessonlake.operators.sequences import with_previous
 from lessonlake.session import run_together
 from lessonlake.sources.keyed_table import KeyedTable
-from lessonlake.sources.scratch import stage
+from lessonlake.sources.scratch import staged
 from lessonlake.sources.tables import read_table
-from lessonlake.sources.warehouse import Schema
-from lessonlake.store.calls import (
-    KINDS,
-    REFUSAL,
-    RecordKind,
-    effective,
-    read_changes,
-    refused,
-    unroutable,
-    well_formed,
+from lessonlake.sources.warehouse import Schema, Warehouse
+from lessonlake.store import reads
+from lessonlake.store.calls import KINDS, REFUSAL, RecordKind, effective, read_changes, refused, well_formed
+from lessonlake.store.layouts import (
+    ACCOUNT_CALLS,
+    CALL_ANSWERS,
+    CALL_OUTCOMES,
+    PROGRESS,
+    REFUSED_CALLS,
+    progress_from_json,
 )
-from lessonlake.store.layouts import CALL_OUTCOMES, PROGRESS, REFUSED_CALLS, progress_from_json
 
 STORE_SCHEMA = "store"
 
@@ -65,11 +64,14 @@ class Store:
         layout = replace(REFUSED_CALLS, name=f"refused_{kind.name}_calls") if kind else REFUSED_CALLS
         return KeyedTable(self.schema, layout)
 
+    def apply(self, calls: DataFrame, kind: RecordKind | None = None) -> None:
+        """Apply the sets and deletes of one kind, or of all, and set the refused ones aside. The log is read once."""
+        with staged(read_changes(calls, kind), None if kind else "kind") as changes:
+            self._apply(changes, kind)
+
     def merge(self, calls: DataFrame, kind: RecordKind) -> DataFrame:
-        """Apply one kind's sets and deletes, set the refused ones aside, and return the stored table."""
-        changes = read_changes(calls, kind)
-        set_aside = partial(self.refused_calls(kind).upsert, refused(changes))
-        run_together(self.spark, [partial(self._apply, changes, kind), set_aside])
+        """`apply` one kind's calls, and return its stored table."""
+        self.apply(calls, kind)
         return self.table(kind).read()
 
     def replay(self, calls: DataFrame) -> DataFrame:
@@ -78,16 +80,29 @@ class Store:
         An outcome depends on the tables as they were before the log. So outcomes are stored before
         any table changes, and a restart keeps the ones it finds.
         """
-        staged = run_together(self.spark, [lambda kind=kind: stage(read_changes(calls, kind)) for kind in KINDS])
-        changes = list(zip(staged, KINDS, strict=True))
         outcomes = KeyedTable(self.schema, CALL_OUTCOMES)
-        outcomes.append_unseen(change_outcomes([(rows, kind, self.table(kind).read()) for rows, kind in changes]))
-
-        refusals = reduce(DataFrame.union, map(refused, staged), unroutable(calls))
-        set_aside = partial(self.refused_calls().upsert, refusals)
-        run_together(self.spark, [*[partial(self._apply, rows, kind) for rows, kind in changes], set_aside])
+        with staged(read_changes(calls), "kind") as changes:
+            own = [(changes.where(F.col("kind") == kind.name), kind) for kind in KINDS]
+            outcomes.append_unseen(change_outcomes([(rows, kind, self.table(kind).get(rows)) for rows, kind in own]))
+            self._apply(changes)
         return outcomes.read()
 
+    def serve(self, calls: DataFrame) -> DataFrame:
+        """Apply a log, answer each of its gets and listings as of its own `seq`, and return all answers so far.
+
+        Like outcomes, answers are stored before any table changes. Logs are served oldest first.
+        """
+        answers = KeyedTable(self.schema, CALL_ANSWERS)
+        with staged(read_changes(calls), "kind") as changes:
+            with staged(reads.key_histories(calls, changes, self.table)) as histories:
+                answers.append_unseen(reads.answers_in_order(calls, histories))
+            self._apply(changes)
+        return answers.read()
+
+    def answer(self, calls: DataFrame) -> DataFrame:
+        """Answer gets and listings from the tables as they are, changing nothing."""
+        return reads.answers_in_order(calls, reads.key_histories(calls, None, self.table))
+
     def delete(self, calls: DataFrame) -> None:
         """Apply only the log's deletes. Nothing cascades: an account's sessions and progress outlive it."""
         kinds = [kind for kind in KINDS if kind.deletable]
@@ -107,8 +122,29 @@ class Store:
 
         return reduce(DataFrame.union, run_together(self.spark, [partial(insert_batch, kind) for kind in kinds]))
 
-    def _apply(self, changes: DataFrame, kind: RecordKind) -> None:
-        self.table(kind).merge(effective(changes, kind), partial(apply_changes, keys=kind.layout.keys, kept=kind.kept))
+    def _apply(self, changes: DataFrame, only: RecordKind | None = None) -> None:
+        jobs = [partial(self._store, effective(changes, kind), kind) for kind in ([only] if only else KINDS)]
+        run_together(self.spark, [*jobs, partial(self.refused_calls(only).add, refused(changes))])
+
+    def _store(self, changes: DataFrame, kind: RecordKind) -> None:
+        """Where the last call decides, changes are just added. An account is worked out again from all its calls."""
+        if not kind.kept:
+            self.table(kind).add(changes)
+            return
+        logged, keys = KeyedTable(self.schema, ACCOUNT_CALLS), kind.layout.keys
+        logged.add(changes)
+
+        def combine(stored: DataFrame, touched: DataFrame) -> DataFrame:
+            origins = ACCOUNT_CALLS.conform(stored.withColumnRenamed("origin_seq", SEQ))
+            history = origins.union(logged.stored(touched))
+            return net_changes(history, keys, kind.kept).withColumnRenamed(SEQ, "origin_seq")
+
+        self.table(kind).merge(changes.select(*keys), combine)
+
+
+def scratch_store(spark: SparkSession, data_dir: str, *kinds: RecordKind) -> Store:
+    """A store in a scratch warehouse, loaded with the input tables of these kinds."""
+    return Store(Warehouse.scratch(spark).schema(STORE_SCHEMA)).load(starting_rows(spark, data_dir, *kinds))
 
 
 def change_outcomes(tables: Sequence[tuple[DataFrame, RecordKind, DataFrame]]) -> DataFrame:

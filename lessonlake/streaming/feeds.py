@@ -6,16 +6,18 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lessonlake.errors import JobError
-from lessonlake.session import session_options
-from lessonlake.sources.keyed_table import Combine, KeyedTable
-from lessonlake.sources.scratch import scratch_folder
+from lessonlake.session import estimated_bytes, session_options
+from lessonlake.sources.keyed_table import KeyedTable
+from lessonlake.sources.scratch import runs_on_one_machine, scratch_folder
 from lessonlake.sources.tables import TABLE_COLUMNS, read_table, table_path
+from lessonlake.sources.warehouse import Schema
 
-FIRST_ARRIVAL = "first_arrival"
+STATE_PARTITIONS_OPTION = "spark.lessonlake.statePartitions"
+MIN_CLUSTER_STATE_PARTITIONS = 200
+BACKFILL_BATCH_BYTES = 64 * 1024**3
 
 _STREAM = "stream"
 _LAST_BATCH = "last_batch"
@@ -41,11 +43,13 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
 
 
 def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:
-    """A whole input table as a stream of about that many batches, in arrival order, for a backfill.
+    """A whole input table as a stream in arrival order, for a backfill.
 
+    It comes in about `batches` batches, or in more if they would exceed `BACKFILL_BATCH_BYTES`.
     A stream reads whole files, so a table with fewer files than batches is first cut into more.
     """
     rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
+    batches = max(batches, math.ceil(estimated_bytes(rows) / BACKFILL_BATCH_BYTES))
     if len(rows.inputFiles()) < max(batches, 2):
         folder = f"{scratch_folder(spark, 'feed')}/{table}"
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
@@ -53,40 +57,39 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int =
     return read_feed(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
 
 
-def with_first_arrival(stream: DataFrame) -> DataFrame:
-    """Each batch's distinct rows, with `first_arrival` true on those that no earlier batch had.
+def state_partitions(spark: SparkSession) -> int:
+    """Into how many parts a new stream cuts its state, which its checkpoint then keeps for life.
 
-    `dropDuplicates` would send all copies of a row to one task. An aggregation folds them before the
-    shuffle, and since a stream's clock is the start of its batch, it can tell one batch from several.
+    Unless `STATE_PARTITIONS_OPTION` says, a cluster's number doesn't depend on the executors that are up just now.
     """
-    arrivals = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*stream.columns)
-    return arrivals.agg((F.min("batch_time") == F.max("batch_time")).alias(FIRST_ARRIVAL))
+    chosen = spark.conf.get(STATE_PARTITIONS_OPTION, None)
+    if chosen or runs_on_one_machine(spark):
+        return int(chosen or spark.conf.get(_SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
+    return max(MIN_CLUSTER_STATE_PARTITIONS, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
 
 
 def start_feed(
-    stream: DataFrame, table: KeyedTable, apply_batch: Callable[[DataFrame, int], None], every: str | None = None
+    stream: DataFrame, schema: Schema, name: str, apply_batch: Callable[[DataFrame, int], object], every: str | None
 ) -> StreamingQuery:
     """Start handing the stream's batches to `apply_batch`, which must bear being given a batch again.
 
     With `every`, such as '1 minute', it runs until stopped; without, it ends once it has caught up.
-    The checkpoint lies beside `table`, so starting the same feed again resumes it.
+    The checkpoint lies in the schema under `name`, so starting the same feed again resumes it.
     """
-    spark, name = stream.sparkSession, table.layout.name
-    wanted = {**_STATE_OPTIONS, _SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
-    unset = {option: value for option, value in wanted.items() if spark.conf.get(option, None) is None}
-    with session_options(spark, unset):
+    spark = stream.sparkSession
+    unset = {option: value for option, value in _STATE_OPTIONS.items() if spark.conf.get(option, None) is None}
+    with session_options(spark, {**unset, _SHUFFLE_PARTITIONS: str(state_partitions(spark))}):
         return (
             stream.writeStream.foreachBatch(apply_batch)
-            .outputMode("update")
-            .queryName(f"{table.schema.database}.{name}")
-            .option("checkpointLocation", f"{table.schema.folder}/checkpoints/{name}")
+            .queryName(f"{schema.database}.{name}")
+            .option("checkpointLocation", f"{schema.folder}/checkpoints/{name}")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()
         )
 
 
-def merge_once(table: KeyedTable, batch_id: int, changes: DataFrame, combine: Combine) -> None:
-    """Merge a batch that must not count twice. Its id is stored with the rows, so a replay is recognised.
+def add_once(table: KeyedTable, batch_id: int, changes: DataFrame) -> None:
+    """Add a batch that must not count twice. Its id is stored with the rows, so a replay is recognised.
 
     A replayed batch is still read to its end, because that is what makes Spark save the stream's own state.
     """
@@ -94,6 +97,6 @@ def merge_once(table: KeyedTable, batch_id: int, changes: DataFrame, combine: Co
     if table.marks.get(_STREAM, stream_id) != stream_id:
         raise JobError(f"{table.layout.name} was filled from another checkpoint, so its batches can't be told apart")
     if batch_id > table.marks.get(_LAST_BATCH, -1):
-        table.merge(changes, combine, {_STREAM: stream_id, _LAST_BATCH: batch_id})
+        table.add(changes, {_STREAM: stream_id, _LAST_BATCH: batch_id})
     else:
         changes.write.format("noop").mode("append").save()

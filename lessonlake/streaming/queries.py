@@ -9,11 +9,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lessonlake.progress.reports import dashboard
+from lessonlake.session import run_together
 from lessonlake.sources.keyed_table import KeyedTable
 from lessonlake.sources.tables import read_table
 from lessonlake.sources.warehouse import scratch_schema
-from lessonlake.store.layouts import EDITS, PROGRESS_RECORD
+from lessonlake.store.calls import LESSON_PROGRESS, MODEL_TEXT, SESSION, USER
+from lessonlake.store.layouts import EDITS
 from lessonlake.store.queries import END_OF_LOGS
+from lessonlake.store.sessions import restore_workspaces
+from lessonlake.store.writes import scratch_store
 from lessonlake.streaming import records, totals
 from lessonlake.streaming.feeds import replay_table
 
@@ -22,14 +27,14 @@ def stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every learner's lesson progress, with late and repeated actions counted once."""
     schema = scratch_schema(spark, "live")
     totals.keep_progress(schema, replay_table(spark, data_dir, "learner_activity")).awaitTermination()
-    return KeyedTable(schema, totals.LIVE_PROGRESS).read().select(*PROGRESS_RECORD)
+    return KeyedTable(schema, totals.LIVE_PROGRESS).read()
 
 
 def stream_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact table."""
     schema = scratch_schema(spark, "live")
     totals.keep_fact_sales(schema, replay_table(spark, data_dir, "cafe_orders")).awaitTermination()
-    return KeyedTable(schema, totals.LIVE_SALES).read().drop("priced_orders")
+    return KeyedTable(schema, totals.LIVE_SALES).read()
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,23 +46,39 @@ def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_model_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest saved text per learner, lesson and model."""
-    schema = scratch_schema(spark, "live")
-    records.keep_model_edits(schema, replay_table(spark, data_dir, "storage_calls")).awaitTermination()
-    return KeyedTable(schema, records.LIVE_EDITS).read().select(*EDITS.keys, "seq", "model_sql", "last_updated")
+    store = scratch_store(spark, data_dir)
+    records.follow_calls(store.schema, replay_table(spark, data_dir, "storage_calls"), MODEL_TEXT).awaitTermination()
+    return store.table(MODEL_TEXT).read("seq").select(*EDITS.keys, "seq", "model_sql", "last_updated")
 
 
 def stream_sessions(spark: SparkSession, data_dir: str, as_of: datetime = END_OF_LOGS) -> DataFrame:
     """The sessions that no sign-out has closed, and whether each is still live."""
-    schema = scratch_schema(spark, "live")
-    calls = replay_table(spark, data_dir, "storage_calls")
-    records.keep_sessions(schema, calls, read_table(spark, data_dir, "user_sessions")).awaitTermination()
-    return records.open_sessions(schema, as_of)
+    store = scratch_store(spark, data_dir, SESSION)
+    records.follow_calls(store.schema, replay_table(spark, data_dir, "storage_calls"), SESSION).awaitTermination()
+    return records.open_sessions(store.schema, as_of)
 
 
 def stream_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new accounts, each from the earliest valid form for its name."""
-    schema = scratch_schema(spark, "live")
-    forms = replay_table(spark, data_dir, "signups")
-    records.keep_registrations(schema, forms, read_table(spark, data_dir, "user_accounts")).awaitTermination()
-    stored = KeyedTable(schema, records.NEW_ACCOUNTS).read()
-    return stored.select("username", "seq", "email", "schema_name", "created_at")
+    store = scratch_store(spark, data_dir, USER)
+    records.follow_signups(store.schema, replay_table(spark, data_dir, "signups")).awaitTermination()
+    return records.new_accounts(store.schema)
+
+
+def live_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's figures in every lesson, from stored tables that sign-ups and actions stream into."""
+    store = scratch_store(spark, data_dir, USER, LESSON_PROGRESS)
+    signups = records.follow_signups(store.schema, replay_table(spark, data_dir, "signups"))
+    actions = totals.keep_stored_progress(store.schema, replay_table(spark, data_dir, "learner_activity"))
+    run_together(spark, [signups.awaitTermination, actions.awaitTermination])
+    lessons = read_table(spark, data_dir, "lessons")
+    page = dashboard(store.table(USER).read(), lessons, store.table(LESSON_PROGRESS).read())
+    return page.select("username", "lesson_id", "lesson_progress", "steps_completed", "models_run", "queries_run")
+
+
+def live_workspace_restore(spark: SparkSession, data_dir: str, as_of: datetime = END_OF_LOGS) -> DataFrame:
+    """Every session with its account, schema and saved models, from stored tables that storage calls stream into."""
+    kinds = (SESSION, USER, MODEL_TEXT)
+    store = scratch_store(spark, data_dir, *kinds)
+    records.follow_calls(store.schema, replay_table(spark, data_dir, "storage_calls")).awaitTermination()
+    return restore_workspaces(*[store.table(kind).read() for kind in kinds], as_of)

@@ -1,12 +1,11 @@
-"""Records that follow a log: model texts, sessions and new accounts.
+"""The store's own tables, kept current from the logs of storage calls and sign-ups.
 
-Each stored row keeps the `seq` it came from, and a merge lets the higher or the lower one win. That
-makes late rows, repeated rows and replayed batches harmless without any other state.
+Each stored row keeps the `seq` it came from, and the higher or the lower one wins. That makes late
+rows, repeated rows and replayed batches harmless without any other state.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
@@ -16,70 +15,45 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lessonlake.functions.times import time_literal
-from lessonlake.operators.keyed import DELETED, SEQ, earliest, latest
 from lessonlake.session import run_together
-from lessonlake.sources.keyed_table import KeyedTable, TableLayout
+from lessonlake.sources.keyed_table import KeyedTable
 from lessonlake.sources.warehouse import Schema
-from lessonlake.store.accounts import applicants, invalid_forms
-from lessonlake.store.calls import MODEL_TEXT, SESSION, RecordKind, effective, read_changes, refused
-from lessonlake.store.layouts import ACCOUNTS, EDITS, REFUSED_SIGNUPS, SESSIONS
+from lessonlake.store.accounts import admit, invalid_forms
+from lessonlake.store.calls import SESSION, USER, RecordKind
+from lessonlake.store.layouts import REFUSED_SIGNUPS
 from lessonlake.store.sessions import is_live, with_username
 from lessonlake.store.writes import Store
 from lessonlake.streaming.feeds import start_feed
 
-LIVE_EDITS = TableLayout("live_model_edits", EDITS.keys, {**EDITS.columns, SEQ: "bigint"})
-
-# A sign-out stays as a row with `deleted` set, so that a sign-in which arrives after it can't revive the session.
-LIVE_SESSIONS = TableLayout(
-    "live_sessions", SESSIONS.keys, {**SESSIONS.columns, SEQ: "bigint", DELETED: "boolean"}, defaults={DELETED: "false"}
-)
-
-NEW_ACCOUNTS = TableLayout("new_accounts", ACCOUNTS.keys, {**ACCOUNTS.columns, SEQ: "bigint"})
 INVALID_FORMS = replace(REFUSED_SIGNUPS, name="invalid_forms")
 
 
-def keep_model_edits(schema: Schema, calls: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the latest saved text of every model in `LIVE_EDITS`, and set refused saves aside."""
-    return _follow_calls(KeyedTable(schema, LIVE_EDITS), calls, MODEL_TEXT, every)
-
-
-def keep_sessions(
-    schema: Schema, calls: DataFrame, starting_rows: DataFrame | None = None, every: str | None = None
+def follow_calls(
+    schema: Schema, calls: DataFrame, kind: RecordKind | None = None, every: str | None = None
 ) -> StreamingQuery:
-    """Apply sign-ins and sign-outs to `LIVE_SESSIONS`, which the first start fills with `starting_rows`."""
-    return _follow_calls(KeyedTable(schema, LIVE_SESSIONS).create(starting_rows), calls, SESSION, every)
+    """Apply the sets and deletes of one kind, or of all, to the store's tables, and set refused ones aside."""
+    store, name = Store(schema), f"{kind.name if kind else 'storage'}_calls"
+    return start_feed(calls, schema, name, lambda batch, _: store.apply(batch, kind), every)
 
 
-def open_sessions(schema: Schema, as_of: datetime) -> DataFrame:
-    """The sessions of `LIVE_SESSIONS` that were not closed, and whether each `is_live` at `as_of`."""
-    sessions = with_username(KeyedTable(schema, LIVE_SESSIONS).read().where(~F.col(DELETED)))
-    live = is_live(F.col("created_at"), time_literal(as_of))
-    return sessions.select("session_token", "username", "created_at", live.alias("is_live"))
-
-
-def keep_registrations(
-    schema: Schema, signups: DataFrame, accounts: DataFrame, every: str | None = None
-) -> StreamingQuery:
-    """Keep in `NEW_ACCOUNTS` the earliest valid form for each username that `accounts` lacks."""
-    table, invalid = KeyedTable(schema, NEW_ACCOUNTS), KeyedTable(schema, INVALID_FORMS)
+def follow_signups(schema: Schema, signups: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Give each free username to its earliest valid form, and set invalid forms aside."""
+    accounts, invalid = Store(schema).table(USER), KeyedTable(schema, INVALID_FORMS)
 
     def apply_batch(forms: DataFrame, _batch_id: int) -> None:
-        unseen = applicants(forms).join(accounts, "username", "left_anti")
-        set_aside = partial(invalid.upsert, invalid_forms(forms))
-        run_together(schema.spark, [partial(_merge, table, unseen, earliest), set_aside])
-
-    return start_feed(signups, table, apply_batch, every)
-
+        run_together(schema.spark, [partial(admit, accounts, forms), partial(invalid.add, invalid_forms(forms))])
 
-def _follow_calls(table: KeyedTable, calls: DataFrame, kind: RecordKind, every: str | None) -> StreamingQuery:
-    refused_calls = Store(table.schema).refused_calls(kind)
+    return start_feed(signups, schema, "signups", apply_batch, every)
 
-    def apply_batch(changes: DataFrame, _batch_id: int) -> None:
-        merge = partial(_merge, table, effective(changes, kind), latest)
-        run_together(table.spark, [merge, partial(refused_calls.upsert, refused(changes))])
 
-    return start_feed(read_changes(calls, kind), table, apply_batch, every)
+def open_sessions(schema: Schema, as_of: datetime) -> DataFrame:
+    """The stored sessions, and whether each `is_live` at `as_of`."""
+    live = is_live(F.col("created_at"), time_literal(as_of))
+    sessions = with_username(Store(schema).table(SESSION).read())
+    return sessions.select("session_token", "username", "created_at", live.alias("is_live"))
 
 
-def _merge(table: KeyedTable, rows: DataFrame, winner: Callable[[DataFrame, Sequence[str]], DataFrame]) -> None:
-    table.merge(table.layout.conform(rows), lambda stored, new: winner(stored.unionByName(new), table.keys))
+def new_accounts(schema: Schema) -> DataFrame:
+    """The stored accounts that are still as a sign-up form made them, with that form's `seq`."""
+    made = Store(schema).table(USER).read("form_seq").where("form_seq IS NOT NULL")
+    return made.selectExpr("username", "form_seq AS seq", "email", "schema_name", "created_at")

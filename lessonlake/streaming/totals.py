@@ -1,32 +1,30 @@
 """Running totals: progress, sales and hourly usage.
 
 None of these uses a watermark, since rows come up to weeks late and must still count. Each batch is
-reduced to its own totals, which are then merged into the stored ones exactly once.
+reduced to its own totals, which are added to the table exactly once and without reading it.
+The state that tells a repeated row from a new one holds keys only.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lessonlake.operators.keyed import add_up
 from lessonlake.plans import cafe
 from lessonlake.progress import scoring
-from lessonlake.sources.keyed_table import KeyedTable, TableLayout
+from lessonlake.sources.keyed_table import KeyedTable, TableLayout, summed
 from lessonlake.sources.warehouse import Schema
 from lessonlake.store.layouts import LEARNER_LESSON, PROGRESS, PROGRESS_RECORD
-from lessonlake.streaming.feeds import FIRST_ARRIVAL, merge_once, start_feed, with_first_arrival
+from lessonlake.streaming.feeds import add_once, start_feed
 
 LIVE_PROGRESS = TableLayout(
     "live_progress",
     keys=LEARNER_LESSON,
-    columns={
-        **{name: PROGRESS.columns[name] for name in PROGRESS_RECORD},
-        **dict.fromkeys(scoring.FIRST_SEEN.values(), scoring.FIRST_SEEN_TYPE),
-    },
+    columns={name: PROGRESS.columns[name] for name in PROGRESS_RECORD},
+    hidden=dict.fromkeys(scoring.FIRST_SEEN.values(), scoring.FIRST_SEEN_TYPE),
+    fold=scoring.combined_folds(),
 )
 
 LIVE_SALES = TableLayout(
@@ -38,7 +36,11 @@ LIVE_SALES = TableLayout(
         "total_orders": "bigint",
         "total_revenue": "double",
         "avg_order_value": "double",
-        "priced_orders": "bigint",
+    },
+    hidden={"priced_orders": "bigint"},
+    fold={
+        **summed("total_orders", "total_revenue", "priced_orders"),
+        "avg_order_value": "try_divide(sum(total_revenue), sum(priced_orders))",
     },
 )
 
@@ -52,35 +54,30 @@ HOURLY_ACTIVITY = TableLayout(
         "learners": "bigint",
         "validations": "bigint",
     },
+    fold=summed("actions", "learners", "validations"),
 )
 
 
 def keep_progress(schema: Schema, activity: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep `LIVE_PROGRESS` equal to the roll-up of all actions so far. A late action can reorder the lists."""
-    table = KeyedTable(schema, LIVE_PROGRESS)
+    actions = scoring.scored_actions(activity).dropDuplicates(["seq"])
+    return _add_batches(actions, KeyedTable(schema, LIVE_PROGRESS), every, scoring.fold_actions)
 
-    def apply_batch(actions: DataFrame, batch_id: int) -> None:
-        merge_once(table, batch_id, scoring.fold_actions(actions.where(FIRST_ARRIVAL)), scoring.combine_folds)
 
-    return start_feed(with_first_arrival(scoring.scored_actions(activity)), table, apply_batch, every)
+def keep_stored_progress(schema: Schema, activity: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Score each batch on top of the store's own progress records, which the pages read.
+
+    It shares its memory of scored actions with `catch_up`, so the two never count an action twice between them.
+    """
+    return start_feed(activity, schema, PROGRESS.name, lambda batch, _: scoring.catch_up(schema, batch), every)
 
 
 def keep_fact_sales(schema: Schema, till_orders: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep `LIVE_SALES` equal to the sales fact of all orders so far. `priced_orders` lets the mean be updated."""
-    table = KeyedTable(schema, LIVE_SALES)
-
-    def combine(stored: DataFrame, totals: DataFrame) -> DataFrame:
-        added = add_up(stored, totals, table.keys)
-        return added.withColumn("avg_order_value", F.try_divide("total_revenue", "priced_orders"))
-
-    def apply_batch(sales: DataFrame, batch_id: int) -> None:
-        totals = sales.selectExpr(
-            *table.keys, "1L AS total_orders", "amount AS total_revenue", "bigint(amount IS NOT NULL) AS priced_orders"
-        )
-        merge_once(table, batch_id, totals, combine)
-
-    sales = cafe.completed(cafe.stg_cafe_orders(till_orders)).select(*table.keys, "amount")
-    return start_feed(sales, table, apply_batch, every)
+    sales = cafe.completed(cafe.stg_cafe_orders(till_orders)).selectExpr(
+        *LIVE_SALES.keys, "1L AS total_orders", "amount AS total_revenue", "bigint(amount IS NOT NULL) AS priced_orders"
+    )
+    return _add_batches(sales, KeyedTable(schema, LIVE_SALES), every)
 
 
 def keep_hourly_activity(schema: Schema, activity: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -89,18 +86,24 @@ def keep_hourly_activity(schema: Schema, activity: DataFrame, every: str | None
     Every row stands for two facts, that the action happened and that the learner was there in that
     hour. One pass of de-duplication lets each fact through once, and then all figures just add up.
     """
-    table = KeyedTable(schema, HOURLY_ACTIVITY)
-    facts = scoring.attributed(activity).selectExpr(
-        "lesson_id",
-        "make_timestamp_ntz(year(ts), month(ts), day(ts), hour(ts), 0, 0) AS hour_start",
+    hour = "make_timestamp_ntz(year(ts), month(ts), day(ts), hour(ts), 0, 0) AS hour_start"
+    facts = scoring.attributed(activity).selectExpr("*", hour).selectExpr(
+        *HOURLY_ACTIVITY.keys,
         """stack(2,
-            seq,  NULL,     1L, 0L, bigint(action <=> 'validate'),
-            NULL, username, 0L, 1L, 0L
-        ) AS (seq, username, actions, learners, validations)""",
+            seq,  NULL,                                    1L, 0L, bigint(action <=> 'validate'),
+            NULL, struct(lesson_id, hour_start, username), 0L, 1L, 0L
+        ) AS (seq, visit, actions, learners, validations)""",
     )
+    return _add_batches(facts.dropDuplicates(["seq", "visit"]), KeyedTable(schema, HOURLY_ACTIVITY), every)
+
 
-    def apply_batch(arrived: DataFrame, batch_id: int) -> None:
-        increments = arrived.where(FIRST_ARRIVAL).select(*HOURLY_ACTIVITY.columns)
-        merge_once(table, batch_id, increments, partial(add_up, keys=table.keys))
+def _add_batches(
+    stream: DataFrame,
+    table: KeyedTable,
+    every: str | None,
+    to_totals: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> StreamingQuery:
+    def apply_batch(rows: DataFrame, batch_id: int) -> None:
+        add_once(table, batch_id, to_totals(rows))
 
-    return start_feed(with_first_arrival(facts), table, apply_batch, every)
+    return start_feed(stream, table.schema, table.layout.name, apply_batch, every)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import shutil
 import uuid
+from datetime import datetime
 
 import pytest
 
@@ -12,6 +14,7 @@ from lessonlake.progress import queries as progress
 from lessonlake.sales import queries as sales
 from lessonlake.sources.tables import table_path
 from lessonlake.store import queries as store
+from tests.awkward import write_tables
 from tests.compare import assert_rows, expected_rows
 from tests.exports import SUMMARY, add_line
 
@@ -53,6 +56,26 @@ def test_keeping_the_store(spark, run, awkward_dir, tmp_path):
     ) == run("register", forms) == run("catch-up", activity) == 0
 
 
+def test_the_pages_read_what_a_stream_has_stored(spark, run, tmp_path):
+    # The account is made up for the test.
+    account = {"username": "ann", "password_hash": "made-up", "email": "a@mail.example", "schema": "s", "created_at": None}
+    sets = {"user:ann": account, "session:t": {"username": "ann"}, "progress:ann:intro": {"lesson_progress": 40}}
+    calls = [(seq, datetime(2025, 6, 1), "set", key, json.dumps(sets[key])) for seq, key in enumerate(sets)]
+    write_tables(tmp_path, {"storage_calls": calls, "lessons": [("intro", "Intro", 1, [], None)]})
+    (tmp_path / "inbox").mkdir()
+    shutil.copy(table_path(tmp_path, "storage_calls"), tmp_path / "inbox")
+    assert run("stream", "storage-calls", tmp_path / "inbox") == 0
+
+    def answer(command, *arguments):
+        assert run(command, *arguments, "--output", tmp_path / command) == 0
+        return spark.read.parquet(str(tmp_path / command))
+
+    assert_rows(answer("get", "user:ann", "user:raj"), [("user:ann", 1, "a@mail.example"), ("user:raj", 0, None)])
+    assert_rows(answer("list", "progress:ann:"), [("progress:ann:", 1, "intro")])
+    assert_rows(answer("sessions", "--as-of", "2025-06-01"), [("t", "ann", "restored", "a@mail.example", "s", 0)])
+    assert_rows(answer("dashboard", tmp_path).select("username", "lesson_id", "lesson_progress"), [("ann", "intro", 40)])
+
+
 def test_a_delivery_counts_once(spark, run, csv_root, tmp_path):
     delivery = ["merge-delivery", "monday", csv_root / "orders" / "raw_orders.csv"]
     assert run(*delivery) == run(*delivery, "--output", tmp_path / "summary") == 0
@@ -68,6 +91,7 @@ def test_a_sample_learners_saved_texts_really_run(spark, sample_dir, tmp_path):
 
     (tmp_path / "parcel_drops.csv").write_text("parcel_no,label,noted_on,units\n1, a ,2025-01-01,3\n")
     assert main(["rebuild-learner", learner.username, "first_steps", str(tmp_path), *place]) == 0
+    assert main(["rebuild-learner", learner.username, "first_steps", sample_dir, *place]) == 0
     assert main(["rebuild-learner", "nobody", "first_steps", str(tmp_path), *place]) == 1
 
 

@@ -76,15 +76,12 @@ def test_a_batch_of_changes_equals_its_changes_one_by_one(spark, any_size, kept)
         else:
             table[key] = (value, table[key][1] if kept and key in table else origin)
 
-    batch = literal_rows(
-        spark, changes * 2, "seq bigint, key string, value int, origin string, deleted boolean"
-    ).repartition(5)
-    once = keyed.apply_changes(
-        literal_rows(spark, stored, "key string, value int, origin string"), batch, ["key"], kept
-    )
-    expected = [(key, *values) for key, values in table.items()]
-    assert_rows(once, expected)
-    assert_rows(keyed.apply_changes(once, batch, ["key"], kept), expected)
+    columns = "seq bigint, key string, value int, origin string, deleted boolean"
+    batch = literal_rows(spark, changes * 2, columns).repartition(5)
+    rows = literal_rows(spark, [(None, *row, False) for row in stored], columns)
+    for _ in range(2):
+        rows = keyed.net_changes(rows.union(batch), ["key"], kept)
+        assert_rows(rows.where("NOT deleted").drop("seq", "deleted"), [(key, *row) for key, row in table.items()])
 
 
 def test_one_insert_can_break_several_constraints(spark):

@@ -56,5 +56,12 @@ def test_the_top_customers_and_their_stores_totals_share_one_scan(spark, sample_
     assert len(re.findall(r"FileScan parquet \[[^\]]*amount", final_plan)) == 1
 
 
-def test_json_is_parsed_once_per_row(plan_of):
-    assert len(re.findall(r"parseJson|from_json", plan_of("session_payload_patch"))) == 1
+@pytest.mark.parametrize("name", ["session_payload_patch", "refused_storage_calls"])
+def test_json_is_read_and_parsed_once_per_row(plan_of, name):
+    plan = plan_of(name)
+    assert len(re.findall(r"parseJson|from_json", plan)) == len(re.findall("ReadSchema", plan)) == 1
+
+
+def test_stored_rows_that_no_call_touches_are_neither_sorted_nor_shuffled(plan_of):
+    untouched = plan_of("merge_model_edits").partition("Union")[2].partition("Scan parquet")[0]
+    assert "LeftAnti" in untouched and not re.search("Sort|Exchange", untouched)

@@ -72,6 +72,27 @@ def test_no_action_scores_twice_across_stops(spark, schema, restart, awkward_dir
     )
 
 
+def test_a_late_action_is_scored_once(spark, schema):
+    activity = activity_of(spark, ("init", None), ("run", ["a"]), ("query", None), ("validate", None))
+    scoring.catch_up(schema, activity.where("seq IN (0, 2)"))
+    scoring.catch_up(schema, activity.where("seq IN (1, 3)"))
+    steps = ["sandbox_initialized", "query_executed", "models_executed", "lesson_completed"]
+    assert_rows(scoring.catch_up(schema, activity), [("ann", "intro", 95, steps, ["a"], 1, NOON)])
+
+
+def test_each_of_many_lessons_has_an_effect(spark, empty_dir):
+    activity = spark.range(40 * 30 * 4).selectExpr(
+        "id AS seq",
+        "timestamp_ntz '2025-06-01' AS ts",
+        "string(id div 4) AS username",
+        "string(id div 4 % 40) AS lesson_id",
+        "if(id % 4 = 3 AND id div 4 % 2 = 1, 'validate', 'query') AS action",
+    )
+    scores = completion.predict_completion(activity, read_table(spark, empty_dir, "learner_progress")).scores
+    verdicts = scores.selectExpr("int(lesson_id)", "score > 0.5").distinct()
+    assert_rows(verdicts, [(lesson, lesson % 2 == 1) for lesson in range(40)])
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
 def test_every_open_attempt_gets_a_probability(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

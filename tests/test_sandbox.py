@@ -6,13 +6,18 @@ from datetime import datetime
 
 import pytest
 
-from lessonlake.errors import QueryError
+from lessonlake.errors import BuildError, QueryError
+from lessonlake.plans.build import seeds_in
 from lessonlake.plans.lessons import ORDERS
+from lessonlake.plans.model import SqlModel
 from lessonlake.sandbox import queries
 from lessonlake.sandbox.adhoc import chart_points, run_sql, run_tenant_sql
 from lessonlake.sandbox.rebuilds import compile_all, run_compiled
 from lessonlake.sandbox.workspace import Sandbox
-from lessonlake.sources.tables import read_table, read_tables
+from lessonlake.session import literal_rows
+from lessonlake.sources.tables import link_tables, read_table, read_tables
+from lessonlake.store.layouts import ACCOUNTS
+from lessonlake.store.writes import STORE_SCHEMA, Store
 from tests.awkward import write_tables
 from tests.compare import assert_rows, expected_rows
 from tests.exports import SUMMARY
@@ -75,6 +80,70 @@ def test_statements_may_create_change_and_drop_relations(spark, schema):
     assert schema.replace_table("numbers", spark.range(1)).count() == 1
 
 
+def test_what_statements_create_and_drop_outlasts_a_restart(spark, schema, restart):
+    schema.replace_table("numbers", spark.range(3))
+    run_sql(schema, "CREATE TABLE parts PARTITIONED BY (odd) AS SELECT id, id % 2 AS odd FROM numbers")
+    run_sql(schema, "CREATE VIEW odds AS SELECT id FROM parts WHERE odd = 1")
+    run_sql(schema, "DROP TABLE numbers")
+
+    second = restart().schema("main")
+    assert second.relations() == {"odds": "view", "parts": "table"}
+    run_sql(second, "INSERT INTO parts VALUES (5, 1)")
+    assert_rows(restart().schema("main").read("odds"), [(1,), (5,)])
+    assert not any("managed" in path for path in second.unused_paths())
+
+    run_sql(second, "DROP TABLE parts")
+    run_sql(second, "CREATE TABLE parts AS SELECT 7L AS id, 1 AS odd")
+    assert_rows(restart().schema("main").read("odds"), [(7,)])
+    for statement in ("CREATE SCHEMA other", "CREATE VIEW _hidden AS SELECT 1 AS one"):
+        with pytest.raises(QueryError, match="Only tables and views|would be lost"):
+            run_sql(second, statement)
+
+
+def test_linked_inputs_are_read_in_place_and_cannot_be_changed(spark, schema, tmp_path):
+    data_dir = write_tables(tmp_path, {"raw_orders": [(1, "Ann", 1, "2025-01-01", 5, "completed")]})
+    link_tables(schema, data_dir, "raw_orders")
+    assert schema.read("raw_orders").inputFiles() == read_table(spark, data_dir, "raw_orders").inputFiles()
+    with pytest.raises(QueryError):
+        run_sql(schema, "INSERT OVERWRITE raw_orders VALUES (2, '', 2, '', 2, '')")
+    run_sql(schema, "DROP VIEW raw_orders")
+    assert_rows(read_table(spark, data_dir, "raw_orders").select("order_id"), [(1,)])
+
+
+def test_two_learners_work_at_once_in_their_accounts_schemas(spark, restart):
+    # The account is made up for the test.
+    account = literal_rows(spark, [("ann", "made-up", "made-up", "team_a", None)], ACCOUNTS.ddl())
+    Store(restart().schema(STORE_SCHEMA)).load({ACCOUNTS.name: account})
+    ann, raj = Sandbox(restart(), "ann", ORDERS), Sandbox(restart(), "raj", ORDERS)
+    for sandbox in (ann, raj):
+        sandbox.open()
+    assert_rows(ann.query("SELECT NULL AS same, 1 AS same"), [(None, 1)])
+    assert ann.schema.name == "team_a" and raj.schema.name.startswith("learner_")
+    progress = restart().schema(STORE_SCHEMA).read("learner_progress")
+    assert_rows(progress.select("username", "lesson_progress"), [("ann", 30), ("raj", 20)])
+
+
+def test_a_model_may_space_its_inputs_and_end_in_a_comment(spark, schema):
+    schema.replace_table("src", spark.range(1))
+    SqlModel("spaced", "select id, ';-- kept' as note from {{ ref( 'src' ) }}; -- that's all").store(schema)
+    assert_rows(schema.read("spaced"), [(0, ";-- kept")])
+
+
+def test_learners_who_share_a_schema_are_flagged_and_not_built(spark, warehouse, tmp_path):
+    # The accounts are made up for the test.
+    schemas = {"ann": "shared", "raj": "shared", "kim": "alone"}
+    tables = {
+        "user_accounts": [(name, "made-up", "made-up", schema, None) for name, schema in schemas.items()],
+        "model_edits": [(name, "intro", "base", "select 2 as two", None) for name in ("ann", "kim")],
+        "lesson_models": [("base", "intro", "base", "select 1 as one")],
+        "lessons": [("intro", "Intro", 1, [], None)],
+    }
+    compiled = compile_all(warehouse, *read_tables(spark, write_tables(tmp_path, tables), *tables))
+    assert_rows(compiled.select("username", "shares_schema"), [("ann", True), ("kim", False)])
+    with pytest.raises(BuildError, match="shares the schema"):
+        run_compiled(warehouse, "ann", "intro", [])
+
+
 def test_an_axis_role_follows_the_type(spark):
     result = spark.sql("SELECT '7' AS label, DATE '2025-01-01' AS `a.day`, 3 AS x")
     points = chart_points(result, x="a.day", y="label")
@@ -115,7 +184,8 @@ def test_each_learner_is_rebuilt_from_their_own_texts(spark, warehouse, tmp_path
     assert compiled.count() == 9
 
     def statuses(name):
-        return {outcome.name: outcome.status for outcome in run_compiled(warehouse, name, "intro", data_dir).outcomes}
+        built = run_compiled(warehouse, name, "intro", seeds_in(spark, data_dir))
+        return {outcome.name: outcome.status for outcome in built.outcomes}
 
     assert set(statuses("ann").values()) == {"success"}
     assert_rows(warehouse.schema("learner_ann").read("total"), [(5,)])
@@ -126,7 +196,7 @@ def test_each_learner_is_rebuilt_from_their_own_texts(spark, warehouse, tmp_path
 def test_every_accounts_projects_are_compiled(spark, awkward_dir):
     owners = {name for (name,) in read_table(spark, awkward_dir, "user_accounts").select("username").collect()}
     levels = {row[:3]: row[3:] for row in expected_rows(awkward_dir, queries.model_build_levels) if row[0] in owners}
-    compiled = {row[:3]: row for row in queries.learner_model_builds(spark, awkward_dir).collect()}
+    compiled = {row[:3]: row for row in queries.compile_learner_models(spark, awkward_dir).collect()}
     assert compiled.keys() == levels.keys()
     for key, row in compiled.items():
         assert (row.status, row.build_level) == levels[key] or (row.status, levels[key][0]) == ("empty_text", "ready")

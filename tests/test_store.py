@@ -11,7 +11,7 @@ import pytest
 from lessonlake.session import literal_rows
 from lessonlake.sources.keyed_table import KeyedTable
 from lessonlake.sources.tables import TABLE_COLUMNS, read_table
-from lessonlake.store import accounts, queries, sessions
+from lessonlake.store import accounts, queries, reads, sessions
 from lessonlake.store.calls import KINDS, LESSON_PROGRESS, MODEL_TEXT, SESSION, USER
 from lessonlake.store.layouts import REFUSED_SIGNUPS
 from lessonlake.store.writes import Store, starting_rows
@@ -91,6 +91,52 @@ def test_merging_a_log_again_changes_nothing(spark, schema, awkward_dir, kind):
     assert store.refused_calls(kind).read().count() == refused > 0
 
 
+def test_calls_may_be_delivered_in_any_order(spark, schema, awkward_dir):
+    store = Store(schema).load(starting_rows(spark, awkward_dir, *KINDS))
+    calls = read_table(spark, awkward_dir, "storage_calls")
+    for delivery in range(3):
+        store.apply(calls.where(f"pmod(hash(seq), 3) = {delivery}"))
+    for kind in KINDS:
+        assert_rows(schema.read(kind.layout.name).drop("last_action_at"), expected_rows(awkward_dir, MERGES[kind.name]))
+
+
+def test_a_late_delete_makes_the_next_set_the_insert(spark, schema):
+    calls = [("set", "user:ann", account(1)), ("delete", "user:ann", None)]
+    calls, store = log_of(spark, *calls, *[("set", "user:ann", account(version)) for version in (3, 4)]), Store(schema)
+    store.apply(calls.where("seq != 2"), USER)
+    late = store.merge(calls.where("seq = 2"), USER)
+    assert_rows(late, [("ann", "password_hash4", "email4", "schema3", datetime(2025, 1, 3))])
+
+
+def test_reads_see_what_earlier_calls_wrote(spark, schema):
+    calls = log_of(
+        spark,
+        ("get", "progress:ann:b", None),
+        ("set", "progress:ann:b", '{"lesson_progress": 40, "completed_steps": ["one"]}'),
+        ("set", "progress:ann:a", '{"lesson_progress": null}'),
+        ("get", "progress:ann:a", None),
+        ("list", "progress:ann::", None),
+        ("delete", "progress:ann:a", None),
+        ("list", "progress:ann", None),
+        ("get", "progress:ann:b", None),
+        ("list", "user:ann", None),
+    )
+    store = Store(schema)
+    store.serve(calls.where("seq <= 4"))
+    found = {1: (0, None), 4: (1, None), 5: (2, "a,b"), 7: (1, "b"), 8: (1, "40"), 9: (0, None)}
+    assert_rows(store.serve(calls.where("seq > 4")).drop("op"), [(seq, *answer) for seq, answer in found.items()])
+    tables = {kind.layout.name: store.table(kind).read() for kind in KINDS}
+    assert_rows(reads.answer_gets(calls.where("seq = 1"), tables), [(1, True, '["one"]', "2025-06-01 12:00:00")])
+
+
+def test_patching_keeps_numbers_of_any_size(spark):
+    others = f'"big":{"9" * 42},"huge":1e400,"inner":{{"created_at":[1,"}}, \\""]}}'
+    rows = [("t", f'{{ "created\\u005fat" : 1, {others} }}', NOON), ("u", "{}", None)]
+    patched = sessions.patch_session_json(literal_rows(spark, rows, TABLE_COLUMNS["user_sessions"]))
+    texts = [(f'{{{others},"created_at":"2025-06-01 12:00:00"}}',), ('{"created_at":null}',)]
+    assert_rows(patched.select("patched_json"), texts)
+
+
 def test_only_the_sound_batch_of_inserts_is_stored(spark, schema):
     calls = log_of(
         spark, ("set", "session:t", "7"), ("set", "model:a:b:c", '{"model_sql": ""}'), ("set", "model:a:b:d", "{}")

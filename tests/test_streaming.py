@@ -4,16 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 
 from lessonlake.expected import expected_sql
+from lessonlake.progress.queries import progress_catch_up
 from lessonlake.sources.keyed_table import KeyedTable, TableLayout
 from lessonlake.sources.tables import read_table, table_path
-from lessonlake.store.queries import END_OF_LOGS
+from lessonlake.store.calls import LESSON_PROGRESS, MODEL_TEXT, SESSION, USER, RecordKind
+from lessonlake.store.layouts import ACCOUNTS, EDITS, PROGRESS, SESSIONS
+from lessonlake.store.queries import END_OF_LOGS, merge_accounts
+from lessonlake.store.writes import Store, starting_rows
 from lessonlake.streaming import queries, records, totals
-from lessonlake.streaming.feeds import read_feed, replay_table
+from lessonlake.streaming.feeds import read_feed, replay_table, state_partitions
 from tests.compare import assert_rows, run_duckdb
 from tests.faults import stopped_at
 
@@ -24,20 +30,36 @@ class Feed:
     start: Callable
     layout: TableLayout
     query: Callable
-    also_reads: tuple[str, ...] = ()
+    starts_with: tuple[RecordKind, ...] = ()
+    read: Callable | None = None
 
 
 FEEDS = [
     Feed("learner_activity", totals.keep_progress, totals.LIVE_PROGRESS, queries.stream_progress),
     Feed("learner_activity", totals.keep_hourly_activity, totals.HOURLY_ACTIVITY, queries.stream_hourly_activity),
+    Feed("learner_activity", totals.keep_stored_progress, PROGRESS, progress_catch_up, (LESSON_PROGRESS,)),
     Feed("cafe_orders", totals.keep_fact_sales, totals.LIVE_SALES, queries.stream_fact_sales),
-    Feed("storage_calls", records.keep_model_edits, records.LIVE_EDITS, queries.stream_model_edits),
-    Feed("storage_calls", records.keep_sessions, records.LIVE_SESSIONS, queries.stream_sessions, ("user_sessions",)),
-    Feed("signups", records.keep_registrations, records.NEW_ACCOUNTS, queries.stream_registrations, ("user_accounts",)),
+    Feed("storage_calls", records.follow_calls, ACCOUNTS, merge_accounts, (USER,)),
+    Feed(
+        "storage_calls",
+        partial(records.follow_calls, kind=MODEL_TEXT),
+        EDITS,
+        queries.stream_model_edits,
+        read=lambda schema: KeyedTable(schema, EDITS).read("seq"),
+    ),
+    Feed(
+        "storage_calls",
+        partial(records.follow_calls, kind=SESSION),
+        SESSIONS,
+        queries.stream_sessions,
+        (SESSION,),
+        partial(records.open_sessions, as_of=END_OF_LOGS),
+    ),
+    Feed("signups", records.follow_signups, ACCOUNTS, queries.stream_registrations, (USER,), records.new_accounts),
 ]
 
 
-@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.layout.name)
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.query.__name__)
 def test_a_stream_resumes_without_losing_or_doubling_a_row(spark, restart, awkward_dir, tmp_path, feed):
     log, inbox = pq.read_table(table_path(awkward_dir, feed.log)), tmp_path / "inbox"
     inbox.mkdir()
@@ -48,8 +70,8 @@ def test_a_stream_resumes_without_losing_or_doubling_a_row(spark, restart, awkwa
 
     def run():
         schema = restart().schema("live").create()
-        tables = [read_table(spark, awkward_dir, name) for name in feed.also_reads]
-        feed.start(schema, read_feed(spark, str(inbox), feed.log, files_per_batch=1), *tables).awaitTermination()
+        Store(schema).load(starting_rows(spark, awkward_dir, *feed.starts_with))
+        feed.start(schema, read_feed(spark, str(inbox), feed.log, files_per_batch=1)).awaitTermination()
         return schema
 
     deliver(0)
@@ -62,8 +84,7 @@ def test_a_stream_resumes_without_losing_or_doubling_a_row(spark, restart, awkwa
     deliver(2)
     schema = run()
 
-    is_sessions = feed.layout is records.LIVE_SESSIONS
-    stored = records.open_sessions(schema, END_OF_LOGS) if is_sessions else KeyedTable(schema, feed.layout).read()
+    stored = feed.read(schema) if feed.read else KeyedTable(schema, feed.layout).read()
     columns, expected = run_duckdb(awkward_dir, expected_sql(feed.query))
     assert_rows(stored.select(*columns), expected)
 
@@ -99,3 +120,17 @@ def test_a_replayed_table_arrives_whole_in_several_batches(spark, awkward_dir, t
     )
     writer.option("checkpointLocation", str(tmp_path)).trigger(availableNow=True).start().awaitTermination()
     assert len(sizes) == 3 and sum(sizes) == read_table(spark, awkward_dir, "signups").count()
+
+
+def test_the_progress_stream_remembers_positions_only(spark, schema, awkward_dir):
+    totals.keep_progress(schema, replay_table(spark, awkward_dir, "learner_activity", batches=1)).awaitTermination()
+    state = spark.read.format("statestore").load(f"{schema.folder}/checkpoints/{totals.LIVE_PROGRESS.name}")
+    assert [kind for _, kind in state.select("key.*", "value.*").dtypes if kind != "void"] == ["bigint"]
+
+
+def test_state_on_a_cluster_does_not_follow_the_executors_that_are_up():
+    context = SimpleNamespace(master="yarn", defaultParallelism=2)
+    options = {"spark.sql.shuffle.partitions": "8"}
+    assert state_partitions(SimpleNamespace(conf=options, sparkContext=context)) == 200
+    options["spark.lessonlake.statePartitions"] = "5000"
+    assert state_partitions(SimpleNamespace(conf=options, sparkContext=context)) == 5000

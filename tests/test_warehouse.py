@@ -9,9 +9,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import AnalysisException
 
-from lessonlake.errors import JobError
+from lessonlake.errors import JobError, WriteConflict
 from lessonlake.session import literal_rows, session_options
-from lessonlake.sources.keyed_table import BUCKET_BYTES_OPTION, MAX_FOLDERS_PER_BUCKET, NOW, KeyedTable, TableLayout
+from lessonlake.sources import files
+from lessonlake.sources.keyed_table import BUCKET_BYTES_OPTION, MAX_LAYERS, NOW, KeyedTable, TableLayout
 from lessonlake.sources.scratch import shared_folder, stage
 from lessonlake.sources.warehouse import TABLE, VIEW, Warehouse
 from tests.compare import assert_rows
@@ -127,7 +128,7 @@ def test_omitted_columns_take_defaults_and_nulls_stay(spark, schema):
 
 
 def test_many_appends_are_merged_into_few_folders(spark, schema):
-    table, batches = KeyedTable(schema, SCORES), MAX_FOLDERS_PER_BUCKET + 2
+    table, batches = KeyedTable(schema, SCORES), MAX_LAYERS + 2
     for number in range(batches):
         table.append(spark.range(number, number + 1))
     assert len(schema.definition("scores").folders) == 2
@@ -143,20 +144,75 @@ def test_a_batch_with_a_violation_is_not_stored(spark, schema):
     assert_rows(table.read(), [(1, 5, NOON)])
 
 
-def test_a_large_table_rewrites_only_the_buckets_that_change(spark, schema, restart):
-    table = KeyedTable(schema, SCORES).create(spark.range(20_000).selectExpr("id", "1 AS score"))
-    with session_options(spark, {BUCKET_BYTES_OPTION: "20000"}):
-        table.upsert(literal_rows(spark, [(0, 2)], "id int, score int"))
-        before = set(schema.definition("scores").folders)
-        assert len(before) > 4
+def test_a_small_batch_writes_little_and_a_lookup_reads_little_of_a_large_table(spark, schema, restart):
+    with session_options(spark, {BUCKET_BYTES_OPTION: "100000"}):
+        table = KeyedTable(schema, SCORES).create(stage(spark.range(200_000).selectExpr("id", "1 AS score")))
+        whole = files.size(spark, schema.folder)
+        assert 4 * len(table.get(spark.range(7, 8)).inputFiles()) < len(table.read().inputFiles())
 
-        table.upsert(literal_rows(spark, [(7, None)], "id int, score int"))
-        assert len(before - set(schema.definition("scores").folders)) == 1
-        table.delete(spark.range(1000, 50_000))
+        table.upsert(literal_rows(spark, [(0, 2), (7, None)], "id int, score int"))
+        assert files.size(spark, schema.folder) < 1.02 * whole
+        table.delete(spark.range(1000, 500_000))
         table.append(spark.range(-1, 0))
 
     reopened = restart().schema("main")
     expected = {**dict.fromkeys(range(1000), 1), 0: 2, 7: None, -1: 0}
     assert_rows(KeyedTable(reopened, SCORES).read().drop("seen"), list(expected.items()))
-    assert_rows(reopened.read("scores").select("id", "score"), list(expected.items()))
+    assert_rows(reopened.read("scores").drop("seen"), list(expected.items()))
     assert_rows(table.get(spark.range(7, 9)).drop("seen"), [(7, None), (8, 1)])
+    assert reopened.relations() == {"scores": TABLE}
+
+
+def test_folding_layers_keeps_updates_and_deletes_and_spares_a_large_first_layer(spark, schema):
+    table = KeyedTable(schema, SCORES).create(spark.range(50_000))
+    (first,) = schema.definition("scores").folders
+    table.delete(spark.range(2))
+    for score in range(MAX_LAYERS):
+        table.upsert(literal_rows(spark, [(1, score), (2, -score)], "id int, score int"))
+    assert schema.definition("scores").folders[0] == first and len(schema.definition("scores").folders) == 3
+    assert_rows(table.read().where("id < 4").drop("seen"), [(1, MAX_LAYERS - 1), (2, 1 - MAX_LAYERS), (3, 0)])
+
+
+def test_a_table_shows_its_own_columns_whatever_they_are_called(spark, schema):
+    assert schema.replace_table("odd", spark.range(1).toDF("stored_part")).columns == ["stored_part"]
+
+
+def test_a_writer_that_is_overtaken_starts_its_change_again(spark, schema, restart):
+    mine, theirs = KeyedTable(schema, SCORES).create(spark.range(1)), KeyedTable(restart().schema("main"), SCORES)
+    interruptions = [lambda: theirs.merge(spark.range(1), lambda stored, _: stored.selectExpr("id", "score + 1 score"))]
+
+    def add_ten(stored, _):
+        while interruptions:
+            interruptions.pop()()
+        return stored.selectExpr("id", "score + 10 AS score")
+
+    mine.merge(spark.range(1), add_ten)
+    assert_rows(theirs.read().select("score"), [(11,)])
+    theirs.add(spark.range(1, 2), {"delivery": "monday"})
+    with pytest.raises(WriteConflict):
+        mine.add(spark.range(1, 2), {"delivery": "monday"})
+
+
+def test_reopening_repairs_a_catalog_entry_that_a_stop_left_dropped(spark, warehouse, schema, monkeypatch):
+    schema.replace_table("numbers", spark.range(2))
+    run = spark.sql
+
+    def stop_at_creation(statement):
+        if statement.startswith("CREATE TABLE"):
+            raise RuntimeError(STOPPED)
+        return run(statement)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match=STOPPED):
+        patch.setattr(spark, "sql", stop_at_creation)
+        schema.replace_table("numbers", spark.range(5).toDF("other"))
+    assert schema.relations() == {}
+    assert_rows(Warehouse(spark, warehouse.folder, warehouse.prefix).schema("main").read("numbers"), [(0,), (1,)])
+
+
+def test_what_earlier_runs_left_is_listed_but_not_removed(spark, schema, restart):
+    schema.replace_table("numbers", spark.range(1))
+    (earlier,) = schema.definition("numbers").folders
+    later = restart().schema("main")
+    later.replace_table("numbers", spark.range(2))
+    assert [path for path in later.unused_paths() if not path.endswith(".json")] == [earlier]
+    assert files.exists(spark, earlier)
