@@ -52,7 +52,7 @@ class ToxicityModel:
 
 
 def fit(
-    sentences: DataFrame, *, max_sentences: int = MAX_SENTENCES, landmarks: int = LANDMARKS, cost: float = 1.0
+    sentences: DataFrame, *, max_sentences: int = MAX_SENTENCES, landmarks: int = LANDMARKS, cost: float = 4.0
 ) -> ToxicityModel:
     """Train on `(text, toxic)` sentences: at most `max_sentences` different ones of each label, chosen by hash.
 
