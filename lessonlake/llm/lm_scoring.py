@@ -34,6 +34,7 @@ SHARD_TOKENS = 1 << 20
 _END = 0
 _BROADCAST_WORD_BYTES = 32
 _WARM_UP_TOKENS = 1 << 20
+_MAX_WARM_UP_EPOCHS = 6
 _SCORED = "n_tokens long, n_known long, log_counts double, gain double, rare array<struct<word: binary, gain: float>>"
 
 
@@ -138,8 +139,9 @@ def fit(
 ) -> LanguageModel:
     """Count the words of all texts, and train the network on all their tokens. A null text is empty.
 
-    The network is first warmed up on about a million tokens. Then each shard of about `shard_tokens` tokens
-    trains a copy of it, and the copies are averaged. Shards follow from keys and texts, not from partitions.
+    The network is first warmed up on about a million tokens, or for more epochs on a smaller corpus. Then each
+    shard of about `shard_tokens` tokens trains a copy of it, and the copies are averaged. Shards follow from keys
+    and texts, not from partitions.
     """
     texts = docs.select(F.xxhash64(F.lit(seed), key, text).alias("draw"), F.col(text).alias("text"))
     classes = WordClasses(pa.array([], pa.large_binary()), endings)
@@ -162,7 +164,8 @@ def fit(
 
         network = LogBilinear.untrained(prior / prior.sum(), context, dimensions, seed)
         warm_up = texts.where(F.pmod(F.hash("draw"), tokens // _WARM_UP_TOKENS + 1) == 0)
-        network = _average_of_shards(network, classes, warm_up, 1, epochs=2, rate=0.03)
+        epochs = min(max(2, 2 * _WARM_UP_TOKENS // (tokens + 1)), _MAX_WARM_UP_EPOCHS)
+        network = _average_of_shards(network, classes, warm_up, 1, epochs, rate=0.03)
         network = _average_of_shards(network, classes, texts, tokens // shard_tokens + 1, epochs=1, rate=0.01)
     return LanguageModel(counts.select("word", "count"), ends, tokens, distinct_tokens, classes, network)
 
