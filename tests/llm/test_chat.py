@@ -22,14 +22,15 @@ def hostile_text(chance):
 
 
 def read_back(conversations, *columns):
-    formatted = F.col("formatted")
-    return conversations.select(*columns, chat.parse_turns(formatted), chat.masked_texts(formatted, F.col("loss_spans")))
+    formatted, spans = F.col("formatted"), F.col("loss_spans")
+    return conversations.select(*columns, chat.parse_turns(formatted), chat.masked_texts(formatted, spans))
 
 
 def test_escaping_hides_every_control_string_and_can_be_undone(spark):
     chance = random.Random(0)
     texts = table(spark, [(number, hostile_text(chance)) for number in range(2_000)])
-    for text, escaped, back in texts.select("text", chat.escape(texts.text), chat.unescape(chat.escape(texts.text))).collect():
+    safe = chat.escape(texts.text)
+    for text, escaped, back in texts.select("text", safe, chat.unescape(safe)).collect():
         assert back == text and not any(control in escaped for control in chat.CONTROL_STRINGS)
 
 

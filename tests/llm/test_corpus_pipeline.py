@@ -1,4 +1,4 @@
-"""The whole pipeline, each stage judged on its own input. The planted documents are made up for the test."""
+"""The whole pipeline, each stage checked on its own input. The planted documents are made up for the test."""
 
 from __future__ import annotations
 
@@ -38,7 +38,7 @@ def test_each_stage_works_on_all_that_the_one_before_has_kept(spark, sample_dir,
     assert set(mixed) < set(cut) and max(Counter(mixed).values()) == 3
 
     encoded = corpus_pipeline.STAGES[-1][1](spark, with_clashing_columns(docs), sample_dir)
-    assert_rows(encoded.select("doc_id", PieceCodec(spark).decode("ids")), mixed)
+    assert_rows(encoded.select("doc_id", PieceCodec(spark).decode("ids")), [(key, text or "") for key, text in mixed])
 
 
 def test_empty_tables_pass_through_all_stages(spark, tokenizer_dir, tmp_path):

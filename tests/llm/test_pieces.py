@@ -26,7 +26,8 @@ def all_segmentations(vocabulary, text):
     def cut(rest):
         if not rest:
             return [()]
-        heads = {size: (spelt[rest[:size].encode()],) for size in range(1, len(rest) + 1) if rest[:size].encode() in spelt}
+        prefixes = {size: rest[:size].encode() for size in range(1, len(rest) + 1)}
+        heads = {size: (spelt[prefix],) for size, prefix in prefixes.items() if prefix in spelt}
         heads.setdefault(1, tuple(vocabulary.byte_pieces[list(rest[0].encode())]))
         return [head + tail for size, head in heads.items() for tail in cut(rest[size:])]
 

@@ -62,7 +62,8 @@ def test_a_corpus_is_read_counted_and_searched_from_its_files(spark, tokenizer_d
     assert written.manifest.count() > 2
     assert_rows(written.documents(), documents)
     assert_rows(written.tokens(9_000, 30_000), list(enumerate(ids))[9_000:30_000])
-    assert_rows(written.counts([70_000, ids[50], 60_000]), [(each, ids.count(each)) for each in (70_000, ids[50], 60_000)])
+    counted = [70_000, ids[50], 60_000]
+    assert_rows(written.counts(counted), [(token, ids.count(token)) for token in counted])
     starts = [place for place in range(len(ids)) if ids[place : place + 2] == ids[50:52]]
     assert_rows(written.occurrences(ids[50:52]), [(*stream[place][:2], place) for place in starts])
 
