@@ -67,41 +67,38 @@ def remove_repeats(
     same_document = (identity[0] == found.doc) & (identity[1] == found.variant)
     joined = docs.join(spans.select(F.struct("*").alias(name)), same_document, "left")
     removed = F.coalesce(found.spans, F.array())
-    return joined.withColumns({"removed_spans": removed, "kept_bytes": _outside(content, removed)}).drop(name)
+    return joined.withColumns({"removed_spans": removed, "kept_bytes": _outside(text, lambda _: removed)}).drop(name)
 
 
 def kept_text(text: str = "text") -> Column:
     """What `remove_repeats` left of a text, as valid UTF-8: a character that lost any byte goes whole."""
-    content = F.col(text).cast("binary")
 
-    def to_border(offset: Column, step: int) -> Column:
-        def continues(at: Column) -> Column:
-            return F.substring(content, at + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf"))
+    def whole_characters(content: Column) -> Column:
+        def to_border(offset: Column, step: int) -> Column:
+            def begins_character(at: Column) -> Column:
+                return ~F.substring(content, at + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf"))
 
-        return F.get(F.filter(F.sequence(offset, offset + 3 * step), lambda at: ~continues(at)), 0)
+            return F.coalesce(F.get(F.filter(F.sequence(offset, offset + 3 * step), begins_character), 0), offset)
 
-    widened = F.transform(
-        "removed_spans",
-        lambda span: F.struct(to_border(span.start, -1).alias("start"), to_border(span.stop, 1).alias("stop")),
-    )
-    return _outside(content, widened).cast("string")
+        return F.transform(
+            "removed_spans",
+            lambda span: F.struct(to_border(span.start, -1).alias("start"), to_border(span.stop, 1).alias("stop")),
+        )
 
+    return _outside(text, whole_characters).cast("string")
 
-def _outside(content: Column, spans: Column) -> Column:
-    """The bytes that lie in none of the ascending `spans`."""
 
-    def progress(kept: Column, at: Column) -> Column:
-        return F.struct(kept.alias("kept"), at.alias("at"))
+def _outside(text: str, spans_in: Callable[[Column], Column]) -> Column:
+    """The bytes of a text that lie in none of the ascending spans that `spans_in` gives for these bytes."""
 
-    def extended(state: Column, stop: Column) -> Column:
-        return F.concat(state.kept, F.substring(content, state.at + 1, stop - state.at))
+    def cut(content: Column) -> Column:
+        spans = spans_in(content)
+        starts, stops = F.array_prepend(spans.stop, 0), F.array_append(spans.start, F.length(content))
+        gaps = F.zip_with(starts, stops, lambda start, stop: F.substring(content, start + 1, stop - start))
+        return F.array_join(gaps.cast("array<string>"), "").cast("binary")
 
-    return F.aggregate(
-        spans,
-        progress(F.substring(content, 1, 0), F.lit(0)),
-        lambda state, span: progress(extended(state, span.start), span.stop),
-        lambda state: extended(state, F.length(content)),
-    )
+    # As the variable of a lambda, the text is turned into bytes once rather than once for each span.
+    return F.transform(F.array(text_or_empty(text).cast("binary")), cut)[0]
 
 
 def _repeated_spans(
