@@ -291,7 +291,9 @@ def _parser() -> ArgumentParser:
         command(job, STORE_SCHEMA)("log", help="a Parquet file or folder")
     for job in (_get, _list):
         command(job, STORE_SCHEMA)("keys", nargs="+")
-    command(_sessions, STORE_SCHEMA)("--as-of", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
+
+    argument = command(_sessions, STORE_SCHEMA)
+    argument("--as-of", type=datetime.fromisoformat, default=datetime.now(), help="when to test expiry (default: now)")
 
     argument = command(_dashboard, STORE_SCHEMA)
     argument("data_dir", help="the folder that holds the lesson catalogue")

@@ -17,7 +17,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
 
     Spark's `median` holds all of a group's values in one task's memory. This counts them into narrow
     bins on a log scale instead, finds the one or two bins with the middle places, and ranks only the
-    distinct values inside those. It reads `rows` twice.
+    distinct values inside those, which lie within a thousandth of each other. It reads `rows` twice.
     """
     number = F.col(value).cast("double")
     log_scale = F.signum(number) * F.log1p(F.abs(number))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_OPTION = "spark.lessonlake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 10_000
-MAX_HOT_KEYS = 1_000
+MAX_HOT_KEYS = 20_000
 MAX_PIECES = 4_096
 
 _PROBES_PER_PIECE = 200
@@ -50,7 +50,8 @@ class HotKeys:
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """Count rows per key and describe the largest keys, or return None if none is hot.
 
-    At most `MAX_HOT_KEYS` digests are fetched. A key beyond them holds under a thousandth of the rows.
+    At most `MAX_HOT_KEYS` digests are fetched. A key beyond them holds less than one in that many of the
+    rows, which is less than a piece of a key that holds a third of them.
     """
     spark = rows.sparkSession
     limit = int(spark.conf.get(HOT_KEY_ROWS_OPTION, str(DEFAULT_HOT_KEY_ROWS)))

@@ -81,8 +81,8 @@ class TableLayout:
             blanked = values.keys() & self.columns.keys() - set(self.keys)
             values |= {name: f"if({DELETED}, NULL, {values[name]})" for name in blanked}
         values.setdefault(DELETED, "false")
-        typed = (f"CAST({values.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in self.stored_columns.items())
-        return rows.selectExpr(*typed)
+        stored = self.stored_columns.items()
+        return rows.selectExpr(*[f"CAST({values.get(name, 'NULL')} AS {kind}) AS `{name}`" for name, kind in stored])
 
     def folded_columns(self) -> list[str]:
         """SQL for each stored column but the keys, over the rows of one key."""
@@ -120,7 +120,8 @@ class KeyedTable:
         """Create the table, empty or with `starting_rows`. If it exists, it keeps its rows."""
         if self.schema.reload(self.layout.name) is None:
             given = [] if starting_rows is None else [starting_rows]
-            self._publish([self._write(self.layout.conform(rows), False, _file_bytes(rows)) for rows in given], {})
+            with suppress(WriteConflict):
+                self._publish([self._write(self.layout.conform(rows), False, _file_bytes(rows)) for rows in given], {})
         return self
 
     @property
@@ -176,7 +177,12 @@ class KeyedTable:
 
     def append_unseen(self, rows: DataFrame, now: datetime | None = None) -> None:
         """Add the rows whose keys were never stored, so repeating it adds nothing. `rows` has each key once."""
-        self.append(rows.join(self._resolve(self._layers()), list(self.keys), "left_anti"), now)
+
+        def unseen(layers: Sequence[_Layer]) -> _Layer:
+            new = rows.join(self._resolve(layers), list(self.keys), "left_anti") if layers else rows
+            return self._write(self.layout.conform(new, now), False)
+
+        self._change(unseen)
 
     def insert(self, rows: DataFrame, now: datetime | None = None) -> DataFrame:
         """Add a batch, whose rows carry a unique `seq`, only if no row of it breaks a constraint.

@@ -39,7 +39,9 @@ TABLE_COLUMNS = {
         "quiz array<struct<question_id: string, points: int>>"
     ),
     "lesson_models": "model_path string, lesson_id string, model_name string, default_sql string",
-    "lesson_csv_rows": "csv_table string, key_column string, key_value bigint, label string, noted_on string, units int",
+    "lesson_csv_rows": (
+        "csv_table string, key_column string, key_value bigint, label string, noted_on string, units int"
+    ),
 }
 
 

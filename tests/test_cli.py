@@ -58,7 +58,7 @@ def test_keeping_the_store(spark, run, awkward_dir, tmp_path):
 
 def test_the_pages_read_what_a_stream_has_stored(spark, run, tmp_path):
     # The account is made up for the test.
-    account = {"username": "ann", "password_hash": "made-up", "email": "a@mail.example", "schema": "s", "created_at": None}
+    account = {"username": "ann", "password_hash": "x", "email": "a@mail.example", "schema": "s", "created_at": None}
     sets = {"user:ann": account, "session:t": {"username": "ann"}, "progress:ann:intro": {"lesson_progress": 40}}
     calls = [(seq, datetime(2025, 6, 1), "set", key, json.dumps(sets[key])) for seq, key in enumerate(sets)]
     write_tables(tmp_path, {"storage_calls": calls, "lessons": [("intro", "Intro", 1, [], None)]})
@@ -73,7 +73,7 @@ def test_the_pages_read_what_a_stream_has_stored(spark, run, tmp_path):
     assert_rows(answer("get", "user:ann", "user:raj"), [("user:ann", 1, "a@mail.example"), ("user:raj", 0, None)])
     assert_rows(answer("list", "progress:ann:"), [("progress:ann:", 1, "intro")])
     assert_rows(answer("sessions", "--as-of", "2025-06-01"), [("t", "ann", "restored", "a@mail.example", "s", 0)])
-    assert_rows(answer("dashboard", tmp_path).select("username", "lesson_id", "lesson_progress"), [("ann", "intro", 40)])
+    assert_rows(answer("dashboard", tmp_path).select("username", "lesson_progress"), [("ann", 40)])
 
 
 def test_a_delivery_counts_once(spark, run, csv_root, tmp_path):

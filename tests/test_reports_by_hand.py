@@ -17,7 +17,7 @@ NEXT_DAY = NOON + timedelta(days=1)
 ANSWERS = '{"q1": {"correct": true}, "q2": {"correct": "true"}, "other": {"correct": true}}'
 
 TABLES = {
-    "user_accounts": [("ann", "made-up", "ann@mail.example", "a", NOON), ("raj", "made-up", "raj@mail.example", "r", None)],
+    "user_accounts": [("ann", "made-up", "made-up", "a", NOON), ("raj", "made-up", "made-up", "r", None)],
     "lessons": [("sql", "★ Plain  SQL", 1, [], [("q1", 3), ("q2", 4), ("q3", None)]), ("art", "Art", 1, [], None)],
     "lesson_models": [("a.sql", "sql", "a", "select 1"), ("b.sql", "sql", "b", "select 2")],
     "learner_progress": [
@@ -47,7 +47,11 @@ TABLES = {
         (10, NOON, "delete", "session:u", None),
         (11, NOON, "get", "session:u", None),
     ],
-    "cafe_customers": [(1, "Ann", "n", "2024-01-31", 0), (2, "Raj", "n", "2024-03-01", 0), (2, "Raj", "n", "2024-01-05", 0)],
+    "cafe_customers": [
+        (1, "Ann", "north", "2024-01-31", 0),
+        (2, "Raj", "north", "2024-03-01", 0),
+        (2, "Raj", "north", "2024-01-05", 0),
+    ],
     "cafe_orders": [
         (1, 1, "2024-01-31", "Pier", 10.0, "completed"),
         (2, 2, "2024-02-06", "PIER", 20.0, "completed"),
@@ -76,7 +80,10 @@ EXPECTED = {
         ("raj", "sql", 0, 0, 0, 0, None, "N/A", False),
         ("raj", "art", 0, 0, 0, 0, None, "N/A", False),
     ],
-    "lessons_by_progress": [("ann", "sql", 40, 1, "Plain  SQL", "★", "Plain"), ("ann", "art", 0, 2, "Art", "Art", None)],
+    "lessons_by_progress": [
+        ("ann", "sql", 40, 1, "Plain  SQL", "★", "Plain"),
+        ("ann", "art", 0, 2, "Art", "Art", None),
+    ],
     "progress_map": [
         ("ann", 2, True, [("retired", None, [], ["m"], 2, None), ("sql", 40, ["x", "x"], [], None, LATER)]),
         ("anna", 1, False, [("sql", 0, [], [], 0, NOON)]),
