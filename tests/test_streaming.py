@@ -9,13 +9,14 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lessonlake.expected import expected_sql
 from lessonlake.progress.queries import progress_catch_up
 from lessonlake.sources.keyed_table import KeyedTable, TableLayout
 from lessonlake.sources.tables import read_table, table_path
 from lessonlake.store.calls import LESSON_PROGRESS, MODEL_TEXT, SESSION, USER, RecordKind
-from lessonlake.store.layouts import ACCOUNTS, EDITS, PROGRESS, SESSIONS
+from lessonlake.store.layouts import ACCOUNTS, EDITS, PROGRESS, PROGRESS_LISTS, SESSIONS
 from lessonlake.store.queries import END_OF_LOGS, merge_accounts
 from lessonlake.store.writes import Store, starting_rows
 from lessonlake.streaming import queries, records, totals
@@ -32,12 +33,20 @@ class Feed:
     query: Callable
     starts_with: tuple[RecordKind, ...] = ()
     read: Callable | None = None
+    in_arrival_order: tuple[str, ...] = ()
 
 
 FEEDS = [
     Feed("learner_activity", totals.keep_progress, totals.LIVE_PROGRESS, queries.stream_progress),
     Feed("learner_activity", totals.keep_hourly_activity, totals.HOURLY_ACTIVITY, queries.stream_hourly_activity),
-    Feed("learner_activity", totals.keep_stored_progress, PROGRESS, progress_catch_up, (LESSON_PROGRESS,)),
+    Feed(
+        "learner_activity",
+        totals.keep_stored_progress,
+        PROGRESS,
+        progress_catch_up,
+        (LESSON_PROGRESS,),
+        in_arrival_order=PROGRESS_LISTS,
+    ),
     Feed("cafe_orders", totals.keep_fact_sales, totals.LIVE_SALES, queries.stream_fact_sales),
     Feed("storage_calls", records.follow_calls, ACCOUNTS, merge_accounts, (USER,)),
     Feed(
@@ -59,6 +68,10 @@ FEEDS = [
 ]
 
 
+def nulls_first(item):
+    return item is not None, item or ""
+
+
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.query.__name__)
 def test_a_stream_resumes_without_losing_or_doubling_a_row(spark, restart, awkward_dir, tmp_path, feed):
     log, inbox = pq.read_table(table_path(awkward_dir, feed.log)), tmp_path / "inbox"
@@ -86,6 +99,9 @@ def test_a_stream_resumes_without_losing_or_doubling_a_row(spark, restart, awkwa
 
     stored = feed.read(schema) if feed.read else KeyedTable(schema, feed.layout).read()
     columns, expected = run_duckdb(awkward_dir, expected_sql(feed.query))
+    for name in feed.in_arrival_order:
+        stored, place = stored.withColumn(name, F.sort_array(name)), columns.index(name)
+        expected = [(*row[:place], sorted(row[place], key=nulls_first), *row[place + 1 :]) for row in expected]
     assert_rows(stored.select(*columns), expected)
 
 
