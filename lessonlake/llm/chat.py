@@ -35,7 +35,8 @@ def format_reply_trees(messages: DataFrame, branches: int | None = 1) -> DataFra
 
     A null role or text is empty. A message whose parent is null or missing is a root. Messages without a tree
     id or message id, and those in or below a cycle, are on no path. Of the rows that share a message id, the
-    first by parent, role, text and score counts.
+    first by parent, role, text and score counts. The best paths are chosen in every task before the shuffle, so a
+    tree may be of any size; only with None are all leaves of a tree ranked in one task.
     """
     rows = messages.select(*_MESSAGE, "parent_id", *_role_and_text(), "score").dropna(subset=_MESSAGE)
     first = Window.partitionBy(*_MESSAGE).orderBy("parent_id", "role", "text", "score")

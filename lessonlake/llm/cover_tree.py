@@ -30,9 +30,9 @@ class CoverTree:
     """Nested nets over a set of points. Node 0 is the root.
 
     A node is centred on a point and covers its points within `radius`. Its children cover them within
-    `radius / BASE`, lie further apart than that, and the first has the same centre. A node with few points,
-    or with only equal ones, is a leaf. Node `n` has the `count[n]` points that `order` lists from `first[n]`,
-    and the `children[n]` nodes from `first_child[n]`.
+    `radius / BASE`, lie further apart than that, and the first has the same centre. A node is a leaf if its
+    points are few, all equal, or so scattered that most would be children of their own. Node `n` has the `count[n]`
+    points that `order` lists from `first[n]`, and the `children[n]` nodes from `first_child[n]`.
     """
 
     def __init__(self, points: np.ndarray, leaf_points: int = LEAF_POINTS) -> None:
