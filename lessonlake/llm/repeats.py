@@ -8,7 +8,8 @@ routed such that equal ones always meet:
 2. The other windows go to the lane of the place where their anchor first occurs. So a passage and all its
    echoes share a lane, and travel as long excerpts. Identical excerpts are folded before the shuffle.
 3. Lanes are packed into blocks, and in the suffix array of a block equal windows are neighbours.
-4. A lane too large for a block, as under a very common line, starts again with whole windows as anchors.
+4. A lane that is too large, as under a very common line, is salted into pieces. The windows that are the first
+   of their kind in a piece then go through the same steps once more, this time as their own anchors.
 
 Hashes only route. Whether a byte goes is always decided on the bytes themselves.
 """
@@ -16,14 +17,15 @@ Hashes only route. Whether a byte goes is always decided on the bytes themselves
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lessonlake.llm.arrays import GOLDEN, offsets_of, owners, runs, stretches
+from lessonlake.llm.arrays import GOLDEN, offsets_of, owners, ranges, runs, stretches
 from lessonlake.llm.frames import id_or_last, interim_tables, text_or_empty, unused_name
 from lessonlake.llm.suffix_array import suffix_array
 from lessonlake.llm.texts import Texts, eight_bytes_at, slices
@@ -31,18 +33,23 @@ from lessonlake.operators.joins import lookup
 from lessonlake.sources.scratch import stage
 
 MIN_BYTES = 100
-LANE_BYTES = 64 << 10
+LANE_BYTES = 128 << 10
 
 _BLOCK_BYTES = 512 << 10
 _HASH_BYTES = 64 << 10
 _EXCERPT_WINDOWS = 2_048
 _DOCUMENT = ["doc", "variant"]
 _SOURCE = [*_DOCUMENT, "origin"]
-_SPAN_COLUMNS = "doc long, variant int, start int, stop int"
+_SPAN = [*_DOCUMENT, "start", "stop"]
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, *, lane_bytes: int = LANE_BYTES, key: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    *,
+    lane_bytes: int = LANE_BYTES,
+    key: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """Add `removed_spans` and `kept_bytes` to every row, in place of any columns of those names.
 
@@ -105,20 +112,23 @@ def _repeated_spans(
     sources: DataFrame, window: int, lane_bytes: int, keep: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Byte ranges, possibly overlapping, that cover exactly the windows with an earlier occurrence."""
-    # Short anchors are few, and a lane is the echoes of 1,024 bytes. With whole windows as anchors and 32 of
-    # them to a lane, the different excerpts of a lane are bounded however often they occur.
     distinct, copies = _route(sources, window, max(8, 2 * window // 5), 1_024, keep)
-    sizes = distinct.groupBy("lane").agg(F.sum("length").alias("size"))
-    crowded = keep(sizes.where(F.col("size") > lane_bytes).select("lane"))
-    found = [copies]
-    if not crowded.isEmpty():
-        again = lookup(distinct, crowded, ["lane"], "left_semi")
-        finer, copies = _route(again.select(*_DOCUMENT, again.start.alias("origin"), "bytes"), window, window, 32, keep)
-        distinct = lookup(distinct, crowded, ["lane"], "left_anti").unionByName(finer)
-        found.append(copies)
-    lanes = distinct.repartition("lane").sortWithinPartitions("lane")
-    found.append(lanes.mapInArrow(partial(_search_lanes, window), _SPAN_COLUMNS))
-    return reduce(DataFrame.unionByName, found)
+    pieces = distinct.groupBy("lane").agg(F.ceil(F.sum("length") / lane_bytes).alias("pieces"))
+    searched = keep(_search(lookup(distinct, keep(pieces.where("pieces > 1")), ["lane"]), window))
+    found = copies.union(searched.where("bytes IS NULL").select(_SPAN))
+    undecided = searched.where("bytes IS NOT NULL").select(*_DOCUMENT, F.col("start").alias("origin"), "bytes")
+    if undecided.isEmpty():
+        return found
+    # With whole windows as anchors, 32 to a lane, a lane has few different excerpts however often they occur.
+    distinct, copies = _route(undecided, window, window, 32, keep)
+    return found.union(copies).union(_search(distinct.withColumn("pieces", F.lit(1)), window).select(_SPAN))
+
+
+def _search(excerpts: DataFrame, window: int) -> DataFrame:
+    """The spans of repeated windows and, with their `bytes`, those of the other windows of lanes in several pieces."""
+    excerpts = excerpts.fillna({"pieces": 1}).withColumn("piece", F.pmod(F.hash(*_DOCUMENT, "start"), F.col("pieces")))
+    lanes = excerpts.repartition("lane", "piece").sortWithinPartitions("lane", "piece")
+    return lanes.mapInArrow(partial(_search_lanes, window), "doc long, variant int, start int, stop int, bytes binary")
 
 
 def _route(
@@ -230,7 +240,7 @@ def _search_lanes(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     held = []
     for batch in batches:
         excerpts = pa.Table.from_batches([*held, batch])
-        firsts = np.append(runs(excerpts["lane"].to_numpy())[0], len(excerpts))
+        firsts = np.append(runs(excerpts["lane"].to_numpy(), excerpts["piece"].to_numpy())[0], len(excerpts))
         blocks = stretches(offsets_of(excerpts["length"].to_numpy())[firsts], _BLOCK_BYTES)
         for first, stop in blocks:
             block = excerpts[firsts[first] : firsts[stop]]
@@ -243,24 +253,31 @@ def _search_lanes(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 
 def _search_block(excerpts: pa.Table, window: int) -> pa.RecordBatch:
-    """The spans of the windows that occur earlier within the same block."""
+    """The spans of one block, as `_search` returns them."""
     # No window is in two excerpts, so in this order an earlier place in the block is earlier in the corpus.
     excerpts = excerpts.sort_by([(name, "ascending") for name in (*_DOCUMENT, "start")])
     texts = Texts.of(excerpts["bytes"])
     row = owners(texts.sizes)
-    suffixes = suffix_array(texts.data)
-    suffixes = suffixes[suffixes + window <= texts.offsets[row[suffixes] + 1]]
-
-    eights, equal = eight_bytes_at(texts.data), np.arange(1, len(suffixes))
-    for offset in (*range(0, window - 8, 8), window - 8):
-        equal = equal[eights[offset:][suffixes[equal]] == eights[offset:][suffixes[equal - 1]]]
-    repeated = np.zeros(len(row), bool)
-    repeated[suffixes] = True
-    repeated[np.minimum.reduceat(suffixes, np.delete(np.arange(len(suffixes)), equal))] = False
+    is_window = np.arange(len(row)) + window <= texts.offsets[row + 1]
+    is_first = np.zeros(len(row), bool)
+    is_first[_first_occurrences(texts.data, is_window, window)] = True
 
-    starts, windows = runs(repeated)
-    starts, windows = starts[repeated[starts]], windows[repeated[starts]]
+    starts, windows = runs(is_window, is_first)
+    told = is_window[starts] & (~is_first[starts] | (excerpts["pieces"].to_numpy()[row[starts]] > 1))
+    starts, lengths = starts[told], windows[told] + window - 1
     doc, variant, origin = (excerpts[name].to_numpy()[row[starts]] for name in (*_DOCUMENT, "start"))
-    start = origin + starts - texts.offsets[row[starts]]
-    stop = start + windows + window - 1
-    return pa.record_batch({"doc": doc, "variant": variant, "start": np.int32(start), "stop": np.int32(stop)})
+    start, sizes = origin + starts - texts.offsets[row[starts]], lengths * is_first[starts]
+    content = Texts(texts.data[ranges(starts, sizes)], offsets_of(sizes)).to_arrow().cast(pa.binary())
+    span = {"doc": doc, "variant": variant, "start": np.int32(start), "stop": np.int32(start + lengths)}
+    return pa.record_batch({**span, "bytes": pc.if_else(is_first[starts], content, None)})
+
+
+def _first_occurrences(data: np.ndarray, is_window: np.ndarray, window: int) -> np.ndarray:
+    """The leftmost start of each different window: the smallest of each run of equal ones in the suffix array."""
+    suffixes = suffix_array(data)
+    suffixes = suffixes[is_window[suffixes]]
+    eights, equal = eight_bytes_at(data).copy(), np.ones(len(suffixes) - 1, bool)
+    for offset in (*range(0, window - 8, 8), window - 8):
+        part = eights[offset:].take(suffixes)
+        equal &= part[1:] == part[:-1]
+    return np.minimum.reduceat(suffixes, np.flatnonzero(np.append(True, ~equal)))
