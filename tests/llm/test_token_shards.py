@@ -19,7 +19,8 @@ from lessonlake.session import session_options
 from tests.compare import assert_rows
 from tests.llm.corpora import corpus, table, with_clashing_columns
 
-FRAGMENTS = [*"  \n\t\r\x0b\x1c\x85\xa0 　.,'aé7語", "'s", "the", "...", "<|endoftext|>"]
+BLANKS = "  \n\t\r\x0b\x1c\x85\xa0\N{EM SPACE}\N{LINE SEPARATOR}\N{IDEOGRAPHIC SPACE}"
+FRAGMENTS = [*BLANKS, *".,'aé7語", "'s", "the", "...", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize(("size", "values"), [(0, 1), (5, 1), (64, 2), (129, 7), (2_000, 300), (300, 70_000)])
