@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessonlake.errors import SPARK_FAILURES, BuildError, JobError, describe
-from lessonlake.plans.dates import report_unreadable_dates
-from lessonlake.plans.model import Model
+from lessonlake.plans.dates import report_unreadable_dates, write_and_report
+from lessonlake.plans.model import FrameModel, Model
 from lessonlake.session import MAX_CONCURRENT_JOBS, literal_rows, no_rows, run_together
 from lessonlake.sources.seeds import find_seeds, load_seed
 from lessonlake.sources.warehouse import Schema
@@ -178,20 +178,26 @@ def _store(schema: Schema, step: Step, options: BuildOptions) -> Outcome:
     is_done = options.run_id and not options.full_refresh and stored and stored.marks.get("run_id") == options.run_id
     success = Outcome(step.name, step.kind, SUCCESS, message="kept from an earlier attempt" if is_done else None)
 
-    def store() -> None:
+    def store(chosen: Step = step) -> None:
         if not is_done:
-            step.store(schema, {"run_id": options.run_id})
+            chosen.store(schema, {"run_id": options.run_id})
+
+    def store_from(first_input: DataFrame) -> None:
+        store(replace(step, transform=lambda _, *others: step.transform(first_input, *others)))
 
     if step.date_column is None:
         store()
         return success
 
-    check_dates = partial(report_unreadable_dates, step.name, schema.read(step.inputs[0]), step.date_column)
+    dates = step.name, schema.read(step.inputs[0]), step.date_column
+    check_dates = partial(report_unreadable_dates, *dates)
     if options.strict:
         unreadable = check_dates(audit=None)
         if unreadable.rows:
             return Outcome(step.name, step.kind, ERROR, unreadable.rows, str(unreadable))
         store()
+    elif isinstance(step, FrameModel) and not is_done:
+        unreadable = write_and_report(*dates, options.audit, store_from)
     else:
         unreadable, _ = run_together(schema.spark, [partial(check_dates, audit=options.audit), store])
     return replace(success, bad_rows=unreadable.rows)

@@ -67,7 +67,7 @@ def dim_customers(staged_customers: DataFrame, sales: DataFrame) -> DataFrame:
     """
     profiles = staged_customers.groupBy(*CUSTOMER_PROFILE).agg(F.count("*").alias("listings"))
     revenue = sales.groupBy("customer_id").agg(F.sum("total_revenue").alias("revenue"))
-    return lookup(profiles, revenue, ["customer_id"]).select(
+    return lookup(profiles, revenue, ["customer_id"], count_on=staged_customers).select(
         *CUSTOMER_PROFILE, (F.col("revenue") * F.col("listings")).alias("total_spent")
     )
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -48,3 +49,22 @@ def report_unreadable_dates(model: str, source: DataFrame, column: str, audit: S
     if found.rows:
         log.warning("%s: %s", model, found)
     return found
+
+
+def write_and_report(
+    model: str, source: DataFrame, column: str, audit: Schema | None, write: Callable[[DataFrame], object]
+) -> UnreadableDates:
+    """The same report, counted in passing while `write` reads all of `source`.
+
+    `source` is read again only if there are unreadable dates and an `audit` schema to store their rows in.
+    """
+    observed = Observation()
+    write(source.observe(observed, F.count_if(is_unreadable_date(column)).alias("rows")))
+    rows = observed.get["rows"]
+    if audit and rows:
+        return report_unreadable_dates(model, source, column, audit)
+    if audit:
+        audit.replace_table(f"{model}_unreadable_dates", source.where(F.lit(False)))
+    elif rows:
+        log.warning("%s: %d rows have an unreadable %s", model, rows, column)
+    return UnreadableDates(column, rows, None)

@@ -34,6 +34,7 @@ _WRITING = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+_MARK = "\N{BYTE ORDER MARK}"
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _NEXT_FIELD = rf"\G,({_FIELD})"
@@ -82,7 +83,7 @@ def _text_columns(lines: DataFrame) -> StructType:
     header = lines.where(F.col("_metadata.file_block_start") == 0).first()
     if header is None:
         raise SeedError("there is no header")
-    names = next(csv.reader([header.value.removeprefix("\N{BYTE ORDER MARK}").partition("\r")[0]]))
+    names = next(csv.reader([header.value.removeprefix(_MARK).partition("\r")[0]]))
     if not names or not all(names):
         raise SeedError("the header leaves a column without a name")
     return StructType([StructField(name, StringType()) for name in names])
@@ -119,7 +120,7 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     )
     stands_alone = F.expr("toggles_quote = 0 AND (toggles & 1) = 0")
     closed = F.expr("""concat(repeat('"', int(toggles - toggles_quote & 1)), value, repeat('"', int(toggles & 1)))""")
-    is_sound = closed.rlike(rf"\A﻿?{_RECORD}\r?\z")
+    is_sound = closed.rlike(rf"\A{_MARK}?{_RECORD}\r?\z")
     checked = F.when(is_sound, F.col("value")).otherwise(_refusal("Malformed CSV line"))
     text = F.array_join(F.sort_array(F.collect_list(F.struct("block", "line", checked.alias("value"))))["value"], "\n")
     joined = lines.where(~stands_alone).groupBy("file", F.expr("(toggles - 1) div 2"))
@@ -134,7 +135,7 @@ def _refusal(reason: str) -> Column:
 def _parse_records(records: DataFrame, schema: StructType) -> DataFrame:
     """Typed rows. Only a record with a quote or CR is matched against patterns; the others are just split."""
     record, width = F.col("value"), len(schema)
-    bare = r"if(is_header AND startswith(value, '﻿'), substring(value, 2), value)"
+    bare = f"if(is_header AND startswith(value, '{_MARK}'), substring(value, 2), value)"
     bare = rf"if(endswith(value, '\r'), left({bare}, length({bare}) - 1), {bare})"
     with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_NEXT_FIELD), 1)
     fields = (

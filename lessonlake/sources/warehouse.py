@@ -13,7 +13,7 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial
@@ -148,21 +148,10 @@ class Schema:
             self._try_register(checked_name(name))
         return self.definition(name)
 
-    def replace_table(
-        self,
-        name: str,
-        rows: DataFrame,
-        marks: Mapping[str, Any] | None = None,
-        before_publishing: Callable[[], None] | None = None,
-    ) -> DataFrame:
-        """Store `rows` in place of any table or view of that name, and return the stored table.
-
-        `before_publishing` runs once the rows are written. By raising, it keeps the earlier version.
-        """
+    def replace_table(self, name: str, rows: DataFrame, marks: Mapping[str, Any] | None = None) -> DataFrame:
+        """Store `rows` in place of any table or view of that name, and return the stored table."""
         folder = self.new_folder(name)
         rows.write.parquet(folder)
-        if before_publishing:
-            before_publishing()
         self.publish(name, Definition(columns=rows.schema.toNullable().toDDL(), folders=[folder], marks=marks or {}))
         return self.read(name)
 
