@@ -37,7 +37,7 @@ _WRITING = {
 _MARK = "\N{BYTE ORDER MARK}"
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
-_NEXT_FIELD = rf"\G,({_FIELD})"
+_NEXT_FIELD_CONTENT = r'\G,"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?'
 _NEXT_RECORD = r'\G(?!\z)((?:[^"\n]++|"[^"]*+"?)*+)\n?'
 _BYTES_PER_STORED_ROW = 10
 
@@ -137,14 +137,13 @@ def _parse_records(records: DataFrame, schema: StructType) -> DataFrame:
     record, width = F.col("value"), len(schema)
     bare = f"if(is_header AND startswith(value, '{_MARK}'), substring(value, 2), value)"
     bare = rf"if(endswith(value, '\r'), left({bare}, length({bare}) - 1), {bare})"
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_NEXT_FIELD), 1)
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_NEXT_FIELD_CONTENT), 1)
     fields = (
         F.when(~record.contains('"') & ~record.contains("\r"), F.split(record, ","))
         .when(record.rlike(rf"\A{_RECORD}\z"), with_quotes)
         .otherwise(_refusal("Malformed CSV record"))
     )
-    unquoted = "if(startswith(?, '\"'), replace(substring(?, 2, length(?) - 2), '\"\"', '\"'), ?)"
-    texts = [f"if(? IN ('', '\"\"'), NULL, {unquoted})".replace("?", f"fields[{place}]") for place in range(width)]
+    texts = [f"""nullif(replace(fields[{place}], '""', '"'), '')""" for place in range(width)]
     names = F.expr(f"array({', '.join(f'lower({text})' for text in texts)})")
     is_row = (
         F.when(F.expr(f"value = '' AND NOT is_header AND {width} > 1"), False)
@@ -154,15 +153,16 @@ def _parse_records(records: DataFrame, schema: StructType) -> DataFrame:
         .otherwise(_refusal(f"The CSV header should be {schema.names}"))
     )
 
-    def typed(text: str, column: StructField) -> Column:
+    def typed(place: int, column: StructField) -> Column:
         if column.dataType == StringType():
-            return F.expr(text).alias(column.name)
-        misfit = F.when(F.expr(f"{text} IS NOT NULL"), _refusal(f"Wrong type of {column.name}"))
-        return F.coalesce(F.expr(text).try_cast(column.dataType), misfit).alias(column.name)
+            return F.expr(texts[place]).alias(column.name)
+        value = F.expr(f"try_cast(fields[{place}] AS {column.dataType.simpleString()})")
+        checked = F.coalesce(value, _refusal(f"Wrong type of {column.name}"))
+        return F.when(F.expr(f"fields[{place}] != ''"), checked).alias(column.name)
 
     # The one-element `explode` keeps the optimizer from splitting a record again for each use of its fields.
     split = records.withColumn("value", F.expr(bare)).withColumn("fields", F.explode(F.array(fields)))
-    return split.where(is_row).select(*map(typed, texts, schema))
+    return split.where(is_row).select(*map(typed, range(width), schema))
 
 
 def infer_types(fields: DataFrame) -> DataFrame:
