@@ -132,14 +132,14 @@ class Store:
             self.table(kind).add(changes)
             return
         logged, keys = KeyedTable(self.schema, ACCOUNT_CALLS), kind.layout.keys
-        logged.add(changes)
+        earlier = logged.stored(changes.select(*keys))
 
-        def combine(stored: DataFrame, touched: DataFrame) -> DataFrame:
+        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
             origins = ACCOUNT_CALLS.conform(stored.withColumnRenamed("origin_seq", SEQ))
-            history = origins.union(logged.stored(touched))
+            history = origins.union(earlier).union(ACCOUNT_CALLS.conform(new))
             return net_changes(history, keys, kind.kept).withColumnRenamed(SEQ, "origin_seq")
 
-        self.table(kind).merge(changes.select(*keys), combine)
+        run_together(self.spark, [partial(self.table(kind).merge, changes, combine), partial(logged.add, changes)])
 
 
 def scratch_store(spark: SparkSession, data_dir: str, *kinds: RecordKind) -> Store:
