@@ -11,7 +11,7 @@ costs least. The search therefore runs over those words alone, however long the
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import count, islice
 
@@ -30,6 +30,8 @@ _SPACE_MARK = "▁"
 _SEPARATOR = 0xFF
 _UNREACHED = np.int64(1 << 60)
 
+EdgesInto = Callable[[int], list[list[int]]]
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -132,17 +134,15 @@ class Lattice:
         self.ids, self.id_offsets = piece[self.back[path]], np.searchsorted(path, bounds)
         self.second_best_loss = reduce_lists(np.minimum, cheapest_detour[path], self.id_offsets, _UNREACHED)
 
-    def edges_into(self, words: np.ndarray) -> dict[int, list[list[int]]]:
-        """For each node of some words, its `(loss, start, piece)` edges, that of the best path first."""
+    def edges_into(self, words: np.ndarray) -> EdgesInto:
+        """Looks up the `(loss, start, piece)` edges into a node of some words, that of the best path first."""
         wanted = np.zeros(len(self.back), bool)
         wanted[ranges(self.first[words] + 1, (self.last - self.first)[words])] = True
         edges = np.flatnonzero(wanted[self.end])
-        edges = edges[np.argsort(self.loss[edges], kind="stable")]
-        into: dict[int, list[list[int]]] = {}
-        columns = [column[edges].tolist() for column in (self.end, self.loss, self.start, self.piece)]
-        for end, *edge in zip(*columns, strict=True):
-            into.setdefault(end, []).append(edge)
-        return into
+        edges = edges[np.lexsort((self.loss[edges], self.end[edges]))]
+        bounds = offsets_of(np.bincount(self.end[edges]))
+        listed = np.column_stack([self.loss[edges], self.start[edges], self.piece[edges]])
+        return lambda node: listed[bounds[node] : bounds[node + 1]].tolist()
 
 
 def _edges(vocabulary: Vocabulary, data: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -166,7 +166,7 @@ def _edges(vocabulary: Vocabulary, data: np.ndarray) -> tuple[np.ndarray, ...]:
     return tuple(np.concatenate(column) for column in zip(*found, strict=True))
 
 
-def _paths(into: dict[int, list], firsts: list[int], lasts: list[int]) -> Iterator[tuple[int, list[list[int]]]]:
+def _paths(into: EdgesInto, firsts: list[int], lasts: list[int]) -> Iterator[tuple[int, list[list[int]]]]:
     """Backward A* through a sequence of words: each path's loss and its pieces word by word, the best first.
 
     A hypothesis is a path from some node to the end. Its priority, the best forward score of that node plus its
@@ -181,7 +181,7 @@ def _paths(into: dict[int, list], firsts: list[int], lasts: list[int]) -> Iterat
             word -= 1
             node = lasts[word]
         if node != firsts[word]:
-            for more, start, piece in reversed(into[node]):
+            for more, start, piece in reversed(into(node)):
                 heapq.heappush(queue, (loss + more, next(age), word, start, (word, piece, tail)))
             continue
         pieces = [[] for _ in lasts]
