@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from itertools import chain
 
 import numpy as np
@@ -15,6 +16,7 @@ from lessonlake.llm.texts import Texts, is_blank
 
 MEMO_BYTES = 64 << 20
 
+_PART_BYTES = 4 << 20
 _WORDS_PER_CALL = 256
 _WORDS_PER_BATCH = 32_768
 
@@ -45,10 +47,15 @@ class WordCachingEncoder:
         if not self._splits_at_blanks:
             ids = [self._ids_of([text], False) for text in texts.to_arrow().cast(pa.large_string()).to_pylist()]
             return np.concatenate([np.zeros(0, self._id_type), *ids]), offsets_of([len(each) for each in ids])
+        return from_lists(pa.chunked_array(map(self._encode_part, texts.parts(_PART_BYTES)), self._ids.type))
+
+    def _encode_part(self, texts: Texts) -> pa.ListArray:
         cuts = _safe_cuts(texts)
         words, codes = Texts(texts.data, cuts).distinct()
         ids, offsets = from_lists(self._look_up(words).take(codes))
-        return ids, offsets[np.searchsorted(cuts, texts.offsets)]
+        # The memo was copied to grow it, and Arrow would keep the old copy's memory for later.
+        pa.default_memory_pool().release_unused()
+        return to_lists(ids, offsets[np.searchsorted(cuts, texts.offsets)])
 
     def _look_up(self, words: Texts) -> pa.ListArray:
         """The ids of different words. When the memo is full, its older half stays, which has the common words."""
@@ -71,6 +78,8 @@ class WordCachingEncoder:
         return to_lists(ids, np.searchsorted(offsets_of(self._widths[ids]), Texts.of(words).offsets))
 
     def _ids_of(self, inputs: list, is_pretokenized: bool) -> np.ndarray:
+        # A task has one core, and each thread of the library's own pool would keep memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         found = self._tokenizer.encode_batch_fast(inputs, is_pretokenized=is_pretokenized, add_special_tokens=False)
         return np.fromiter(chain.from_iterable(each.ids for each in found), self._id_type)
 
