@@ -40,6 +40,7 @@ _MAX_HOT = _SAMPLED_SIGNATURES // _HOT_IN_SAMPLE
 _SHINGLES_PER_TEXT = 512
 _COMMON_TEXTS = 16
 _MATRIX_CELLS = 4 << 20
+_FILTER_SLOTS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -157,6 +158,10 @@ class JaccardJoin:
         hubs = members.groupBy("hub").agg(F.count("*").alias("texts"), self._blocks().alias("blocks"))
         members = keep(members.join(keep(hubs.where("texts > 1")), "hub"))
         texts = docs.select(id_or_last(self.key).alias("doc"), self._node.alias("node"), F.col(self.text).alias("text"))
+        # A filter of bounded size keeps other texts out of the shuffle. Millions of members fill it up, harmlessly.
+        slot = F.pmod(F.hash("doc"), _FILTER_SLOTS)
+        used = F.broadcast(members.select(slot.alias("slot")).distinct())
+        texts = texts.join(used, slot == F.col("slot"), "left_semi")
         return members, keep(texts.join(members, ["doc", "node"], "left_semi").drop("doc").distinct())
 
     def _shared_signatures(self, docs: DataFrame, total_shingles: int) -> DataFrame:
