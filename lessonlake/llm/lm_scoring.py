@@ -35,7 +35,7 @@ _END = 0
 _BROADCAST_WORD_BYTES = 32
 _WARM_UP_TOKENS = 1 << 20
 _MAX_WARM_UP_EPOCHS = 6
-_SCORED = "n_tokens long, n_known long, log_counts double, gain double, rare array<struct<word: binary, gain: float>>"
+_SCORED = "n_tokens long, n_known long, log_counts double, gain double, rare array<struct<word binary, gain double>>"
 
 
 @dataclass(frozen=True)
@@ -210,7 +210,8 @@ def _score(
 ) -> Iterator[pa.RecordBatch]:
     """Score texts as if only the common words were known, and list the others for the join.
 
-    A token's `gain` is the log10 of how much likelier its class is in its context than in general.
+    A token's `gain` is the log10 of how much likelier its class is in its context than in general. In a
+    predictable text the gains cancel nearly all of the base score, so they need double precision.
     """
     common_words = common.value["word"].cast(pa.large_binary())
     common_counts = np.append(common.value["count"].to_numpy(), 0)
@@ -218,7 +219,7 @@ def _score(
     for batch in slices(batches, "text", 2 * SLICE_BYTES):
         tokens = _Tokens.of(batch["text"])
         symbols, sizes = tokens.symbols(classes)
-        gains = np.float32((network.log_probabilities(symbols, sizes) - log_prior[symbols]) / np.log(10))
+        gains = (network.log_probabilities(symbols, sizes) - log_prior[symbols]) / np.log(10)
         end_gains, gains = gains[symbols == _END], gains[symbols != _END]
 
         counts = common_counts[pc.index_in(tokens.words.to_arrow(), common_words).fill_null(-1).to_numpy()]
