@@ -32,6 +32,9 @@ _WITNESSES = 2_000
 _CLEAN_WORDS_PER_PASS = 1_000
 _PASSES = 4
 
+# Digits that are typed in place of the letters they resemble.
+_LOOK_ALIKES = np.frombuffer(bytes.maketrans(b"013457", b"oieast"), np.uint8)
+
 
 @dataclass(frozen=True)
 class Bags:
@@ -51,7 +54,7 @@ class Bags:
         begins[offsets] = True
         spellings, spelling = Texts(words.data, words.offsets[begins]).lower().distinct()
 
-        plain = pc.utf8_lower(spellings.to_arrow().view(pa.large_string()))
+        plain = pc.utf8_lower(_with_letters_restored(spellings).to_arrow().view(pa.large_string()))
         plain, codes = Texts.of(pc.replace_substring_regex(plain, r"[^\pL\pM\pN]+", "")).distinct()
         return cls(plain, codes[spelling], np.cumsum(begins)[offsets] - 1)._with_long_words_cut()
 
@@ -164,6 +167,14 @@ def train(sentences: Bags, toxic: np.ndarray, landmarks: int, cost: float) -> Ke
     return machine
 
 
+def _with_letters_restored(words: Texts) -> Texts:
+    """Lower-case words in which a digit between two letters is read as the letter that it resembles."""
+    is_letter = (words.data >= ord("a")) & (words.data <= ord("z"))
+    between = np.append(np.roll(is_letter, 1) & np.roll(is_letter, -1), False)
+    between[words.offsets] = between[words.offsets - 1] = False
+    return Texts(np.where(between[:-1], _LOOK_ALIKES[words.data], words.data), words.offsets)
+
+
 def _first_guess(words: Texts, in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
     """Before there is a machine: how much more a word and its subsequences belong to the toxic sentences."""
     toxic_mass, clean_mass = np.zeros((2, 1 << _FEATURE_BITS), np.float32)

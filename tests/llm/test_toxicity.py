@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 
 from lessonlake.llm import queries, toxicity
-from lessonlake.llm.subsequence_kernel import DECAY, MAX_SPAN, kernel
+from lessonlake.llm.subsequence_kernel import DECAY, MAX_SPAN, Bags, kernel
 from lessonlake.llm.tables import read_corpus_table
 from lessonlake.llm.texts import Texts
 from tests.compare import assert_rows
@@ -66,6 +66,12 @@ def test_disguised_insults_are_caught_anywhere_and_clean_texts_stay(spark, model
     assert_rows(table(spark, [(1, None), (2, ""), (3, "?!")]).select(model.score("text")), [(0.0,)] * 3)
 
 
+def test_digits_stand_for_letters_only_inside_a_word(spark, model):
+    bags = Bags.of(Texts.of(pa.array(["D1mw1t, mp3 on 4th in 2017", None, "be 5e b2b"])))
+    assert b" ".join(bags.take(bags.codes).to_arrow().to_pylist()) == b"dimwit mp3 on 4th in 2017 be 5e b2b"
+    assert model.drop_toxic(table(spark, [(1, "you d1mw1t"), (2, "bl0ckh3ad")])).isEmpty()
+
+
 def test_without_labels_nothing_is_toxic(spark):
     untrained = toxicity.fit(toxicity.label_sentences(table(spark, []), table(spark, [], "doc_id long, toxic int")))
     assert untrained.drop_toxic(table(spark, [(1, "dimwit")])).count() == 1
