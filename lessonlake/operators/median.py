@@ -8,40 +8,46 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lessonlake.operators.joins import lookup
+from lessonlake.sources.scratch import stage
 
-_BINS_PER_LOG_UNIT = 1024
+# There are about four million coarse bins, a million fine ones in each, and at most six million doubles in those.
+_BINS_PER_DOUBLING = (2**10, 2**30)
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Per non-null key, the median of the non-null values; for an even count, the mean of the middle two.
 
-    Spark's `median` holds all of a group's values in one task's memory. This counts them into narrow
-    bins on a log scale instead, finds the one or two bins with the middle places, and ranks only the
-    distinct values inside those, which lie within a thousandth of each other. It reads `rows` twice.
+    Spark's `median` holds all of a group's values in one task's memory. This counts them into bins on a log
+    scale instead, keeps the one or two bins with the middle places, and does the same with finer bins before it
+    ranks any values. So what a task ranks is bounded by the precision of a double, whatever the data.
     """
     number = F.col(value).cast("double")
-    log_scale = F.signum(number) * F.log1p(F.abs(number))
-    binned = rows.where(number.isNotNull()).select(
-        *keys, number.alias("_value"), F.floor(log_scale * _BINS_PER_LOG_UNIT).alias("_bin")
-    )
-
-    def counted_before(group: Sequence[str], order: str) -> Column:
-        return F.sum("count").over(Window.partitionBy(*group).orderBy(order)) - F.col("count")
-
-    holds_middle = "_before < _total div 2 + 1 AND _before + count >= (_total + 1) div 2"
-    middle_bins = (
-        binned.groupBy(*keys, "_bin")
-        .count()
-        .withColumns(
-            {"_before": counted_before(keys, "_bin"), "_total": F.sum("count").over(Window.partitionBy(*keys))}
-        )
-        .where(holds_middle)
-        .drop("count")
-    )
+    counted = rows.where(number.isNotNull()).groupBy(*keys, number.alias("_value")).agg(F.count("*").alias("_count"))
+    candidates = stage(counted).withColumns({"_below": F.lit(0), "_above": F.lit(0)})
+    for bins in _BINS_PER_DOUBLING:
+        binned = candidates.withColumn("_bin", _bin(bins))
+        middle = stage(_middle(binned, keys, "_bin"))
+        candidates = lookup(binned.drop("_below", "_above"), middle, [*keys, "_bin"], "inner")
+    return _middle(candidates, keys, "_value").groupBy(*keys).agg(F.avg("_value").alias(name))
+
+
+def _bin(per_doubling: int) -> Column:
+    """A bin of `_value`. Bins sort as their values do."""
+    sign = F.signum("_value")
+    place = F.floor(sign * F.log2(F.abs("_value")) * per_doubling)
+    return F.struct(sign.alias("sign"), F.zeroifnull(place).alias("place"))
+
+
+def _middle(candidates: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Per key, the one or two values of `order` that hold the middle places, and the rows below and above each."""
+    stretch = [*keys, "_below", "_above"]
+    ascending = Window.partitionBy(*stretch).orderBy(order)
+    so_far = F.sum("_count").over(ascending)
+    whole = F.sum("_count").over(ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return (
-        lookup(binned.groupBy(*keys, "_bin", "_value").count(), middle_bins, [*keys, "_bin"], "inner")
-        .withColumn("_before", F.col("_before") + counted_before([*keys, "_bin"], "_value"))
-        .where(holds_middle)
-        .groupBy(*keys)
-        .agg(F.avg("_value").alias(name))
+        candidates.groupBy(*stretch, order)
+        .agg(F.sum("_count").alias("_count"))
+        .withColumns({"_below": F.col("_below") + so_far - F.col("_count"), "_above": F.col("_above") + whole - so_far})
+        .where("abs(_below - _above) <= _count")
+        .drop("_count")
     )

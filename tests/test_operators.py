@@ -132,6 +132,9 @@ def test_the_median_is_exact(spark):
         "far apart": [-1e9, 1e-6],
         "equal": [3.0] * 6,
         "one bin": [1000 + step * 1e-6 for step in range(50)],
+        "one fine bin": [1000 + step * 1e-12 for step in range(50)],
+        "around zero": [-5e-324, -0.0, 0.0, 5e-324, 1e-300, 1e-299, 2.0],
+        "ties beside the middle": [-2.0] * 5 + [-1.0] * 2 + [7.0] * 7,
         "signed": [chance.gauss(0, 100) for _ in range(501)],
     }
     values = [(key, value) for key, members in groups.items() for value in [*members, None]]
