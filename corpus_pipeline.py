@@ -3,6 +3,9 @@
 Toxic documents go, one of each group of near copies stays, repeated passages are cut out, the sources are
 mixed to their weights, and the result is encoded. Each stage is written to the shared folder and read back, so
 a lost executor costs at most part of one stage.
+
+Texts go to Python in small batches. A stage that is called on its own leaves that limit on the session, since its
+result is computed later; `run` puts back what the session had.
 """
 
 from __future__ import annotations
@@ -11,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lessonlake.llm.jaccard_join import JaccardJoin
+from lessonlake.llm.memory import BATCH_OPTION, batch_limit, limit_batches
 from lessonlake.llm.mixing import cycled_weights, mix_sources, repeat_rows
 from lessonlake.llm.pieces import PieceCodec
 from lessonlake.llm.queries import train_toxicity_model
 from lessonlake.llm.repeats import kept_text, remove_repeats
 from lessonlake.llm.tables import read_corpus_table
+from lessonlake.session import session_options
 from lessonlake.sources.scratch import stage
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -23,11 +28,13 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what the classifier, trained on the labels in `sf_dir`, finds clean. Null and empty texts are clean."""
+    limit_batches(spark)
     return train_toxicity_model(spark, sf_dir).drop_toxic(docs.select(DOCUMENT_COLUMNS))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of copies and near copies, once. Texts without words are in no group."""
+    limit_batches(spark)
     return JaccardJoin().drop_near_duplicates(docs.select(DOCUMENT_COLUMNS))
 
 
@@ -36,6 +43,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Documents without a repeat, null and empty ones included, pass unchanged.
     """
+    limit_batches(spark)
     untouched = F.size("removed_spans") == 0
     return (
         remove_repeats(docs.select(DOCUMENT_COLUMNS))
@@ -53,6 +61,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its SentencePiece segmentations, checked by decoding. A null text has no ids."""
+    limit_batches(spark)
     return PieceCodec(spark).encode(docs.select(DOCUMENT_COLUMNS))
 
 
@@ -68,6 +77,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in `sf_dir`."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    with session_options(spark, {BATCH_OPTION: batch_limit(spark)}):
+        for _, apply in STAGES:
+            docs = stage(apply(spark, docs, sf_dir))
     return docs

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from lessonlake.llm.arrays import from_lists, mix, offsets_of, owners, runs, to_lists
 from lessonlake.llm.components import connected_components
 from lessonlake.llm.frames import id_or_last, interim_tables, shuffle_partitions, text_or_empty, unused_name
+from lessonlake.llm.memory import releasing, releasing_per_group
 from lessonlake.llm.partenum import PartEnum
 from lessonlake.llm.texts import SHINGLE_WORDS, Texts, shingle_sets, slices
 from lessonlake.sources.scratch import stage
@@ -140,7 +141,7 @@ class JaccardJoin:
         names = [F.col(self.key).cast("long").alias("doc"), self._node.alias("node"), self._label.alias("label")]
         columns = "doc long, node binary, label long, n_shingles long, spare array<long>"
         measure = partial(_measure, PartEnum(self._threshold), self.shingle_words)
-        return docs.select(*names, F.col(self.text).alias("text")).mapInArrow(measure, columns)
+        return docs.select(*names, F.col(self.text).alias("text")).mapInArrow(releasing(measure), columns)
 
     def _hubs(self, docs: DataFrame, rows: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
         """The members of all hubs that have several, and the members' texts."""
@@ -174,7 +175,7 @@ class JaccardJoin:
         texts = docs.select(self._label.alias("label"), F.col(self.text).alias("text"))
         sample = texts.where(F.pmod(F.hash("label"), total_shingles // _SAMPLED_SIGNATURES + 1) == 0).distinct()
         hot = (
-            sample.mapInArrow(sign, "signature long, signer long")
+            sample.mapInArrow(releasing(sign), "signature long, signer long")
             .groupBy(F.shiftright("signature", 32).cast("int").alias("short"))
             .agg(F.count("*").alias("holders"), F.min("signer").alias("first"))
             .where(F.col("holders") >= _HOT_IN_SAMPLE)
@@ -184,9 +185,9 @@ class JaccardJoin:
         hot = spark.sparkContext.broadcast(hot.toArrow())
         shards = max(total_shingles // _SHARD_SIGNATURES, shuffle_partitions(spark))
         columns = "shard int, shorts array<int>, signers array<long>"
-        dealt = texts.mapInArrow(lambda batches: map(partial(_deal, hot, shards), sign(batches)), columns)
+        dealt = texts.mapInArrow(releasing(lambda batches: map(partial(_deal, hot, shards), sign(batches))), columns)
         return dealt.groupBy("shard").applyInArrow(
-            lambda shard: _count_holders(hot, shard), "signer long, holders long, hub long, signatures long"
+            releasing_per_group(partial(_count_holders, hot)), "signer long, holders long, hub long, signatures long"
         )
 
     def _blocks(self) -> Column:
@@ -231,7 +232,7 @@ class JaccardJoin:
             return pa.table({"node": nodes.take(later), "parent": nodes.take(earlier), "similarity": similarity})
 
         grouped = tiles.join(texts, "node").groupBy("hub", "block", "partner")
-        return grouped.applyInArrow(verify_tile, "node binary, parent binary, similarity double")
+        return grouped.applyInArrow(releasing_per_group(verify_tile), "node binary, parent binary, similarity double")
 
 
 def _with_settled(members: DataFrame, stars: DataFrame, keep: Keep) -> DataFrame:

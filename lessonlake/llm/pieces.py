@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from lessonlake.llm.arrays import from_lists, stretches, to_lists
 from lessonlake.llm.frames import text_or_empty, unused_name
+from lessonlake.llm.memory import releasing
 from lessonlake.llm.piece_lattice import Vocabulary, segment
 from lessonlake.llm.tables import read_tokenizer_file
 from lessonlake.llm.texts import SLICE_BYTES, Texts, slices
@@ -21,6 +22,9 @@ from lessonlake.llm.texts import SLICE_BYTES, Texts, slices
 DEFAULT_MODEL = "piece_bpe_32k.model"
 N_BEST = 4
 
+# A lattice takes about a hundred times the bytes of its texts.
+_LATTICE_TEXT_BYTES = 1 << 20
+
 _ENCODED = """
     ids array<int>, score double, round_trip boolean,
     alternatives array<struct<score: double, edits: array<struct<start: int, length: int, ids: array<int>>>>>
@@ -53,7 +57,7 @@ class PieceCodec:
         edits_type = to_arrow_schema(added).field("alternatives").type
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, source):
+            for batch in slices(batches, source, _LATTICE_TEXT_BYTES):
                 texts, rest = Texts.of(batch[source]), batch.drop_columns(source)
                 best = segment(vocabulary, texts, n_best)
                 same = pc.equal(vocabulary.decode(best.ids, best.offsets).to_arrow(), texts.to_arrow())
@@ -61,7 +65,7 @@ class PieceCodec:
                 yield pa.record_batch([*rest.columns, *found], names=rest.column_names + added.names)
 
         rows = docs.withColumn(source, F.make_valid_utf8(text_or_empty(text))).drop(text, *added.names)
-        return rows.mapInArrow(encode, StructType(rows.drop(source).schema.fields + added.fields))
+        return rows.mapInArrow(releasing(encode), StructType(rows.drop(source).schema.fields + added.fields))
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of piece ids. Control ids, nulls and ids beyond the vocabulary stand for nothing."""

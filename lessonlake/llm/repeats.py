@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from lessonlake.llm.arrays import GOLDEN, offsets_of, owners, ranges, runs, stretches
 from lessonlake.llm.frames import id_or_last, interim_tables, text_or_empty, unused_name
+from lessonlake.llm.memory import releasing
 from lessonlake.llm.suffix_array import suffix_array
 from lessonlake.llm.texts import Texts, eight_bytes_at, slices
 from lessonlake.operators.joins import lookup
@@ -128,7 +129,8 @@ def _search(excerpts: DataFrame, window: int) -> DataFrame:
     """The spans of repeated windows and, with their `bytes`, those of the other windows of lanes in several pieces."""
     excerpts = excerpts.fillna({"pieces": 1}).withColumn("piece", F.pmod(F.hash(*_DOCUMENT, "start"), F.col("pieces")))
     lanes = excerpts.repartition("lane", "piece").sortWithinPartitions("lane", "piece")
-    return lanes.mapInArrow(partial(_search_lanes, window), "doc long, variant int, start int, stop int, bytes binary")
+    search = releasing(partial(_search_lanes, window))
+    return lanes.mapInArrow(search, "doc long, variant int, start int, stop int, bytes binary")
 
 
 def _route(
@@ -137,7 +139,7 @@ def _route(
     """The earliest of each lane's identical excerpts, with their bytes, and the spans of the later ones."""
     with interim_tables(sources.sparkSession) as keep_briefly:
         columns = "anchor long, doc long, variant int, origin int, start int, windows int"
-        segments = keep_briefly(sources.mapInArrow(partial(_segments, window, anchor_bytes), columns))
+        segments = keep_briefly(sources.mapInArrow(releasing(partial(_segments, window, anchor_bytes)), columns))
         uses = segments.groupBy("anchor").agg(F.count("*").alias("uses"), F.min(_place(lane_width)).alias("lane"))
         shared = keep_briefly(uses.where("uses > 1"))
         places = keep(_excerpts(_with_lanes(segments, shared), window))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lessonlake.llm.frames import interim_tables, text_or_empty, unused_name
+from lessonlake.llm.memory import release_memory
 from lessonlake.llm.subsequence_kernel import Bags, KernelSvm, train
 from lessonlake.llm.texts import SLICE_BYTES, Texts
 from lessonlake.sources.scratch import stage
@@ -41,6 +42,7 @@ class ToxicityModel:
         def toxicity(texts: pa.Array) -> pa.Array:
             bags = map(Bags.of, Texts.of(texts).parts(4 * SLICE_BYTES))
             margins = np.concatenate([[], *(each.highest(self.machine.margins(each.words)) for each in bags)])
+            release_memory()
             return pa.array((1 + np.tanh(_STEEPNESS * margins / 2)) / 2)
 
         return toxicity(F.make_valid_utf8(text))
