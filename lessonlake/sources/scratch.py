Compute shared steps once when serving a storage log

Symptom: store_read_back scanned the whole log 15 times per batch, and looked up stored progress and accounts three times each.
Evidence: On the large input it read 18,358,841 rows in 108 scans and 159 stages and shuffled 237 MB; the run was then stopped at 1,502 MB of driver memory, over the limit of 1,500.
Fix: Stage a batch's gets and listings (split by operation and kind), its progress states and its account history once, and let every later step read those.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1457 -> 1056 s, shuffle 2.15 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 4.99 -> 2.84 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 243 -> 226 MB; at 6 GB of input CPU 3782 -> 3061 s, shuffle 15.07 -> 11.34 GB, spill 0.00 -> 0.00 GB, read 29.47 -> 16.95 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1231 -> 928 s, shuffle 2.08 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 5.22 -> 2.66 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 226 -> 226 MB.

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,10 +45,10 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, partition_by: str | list[str] | None = None) -> Iterator[DataFrame]:
     """`stage` for the length of a block, so that a stream does not leave a table behind for every batch.
 
-    With `partition_by`, a filter on that column reads only its own files.
+    With `partition_by`, a filter on those columns reads only its own files.
     """
     own = OwnPaths(rows.sparkSession)
     folder = own.new(_working_space(rows.sparkSession), "stage")
@@ -58,6 +58,13 @@ def staged(rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFra
         own.release({folder})
 
 
+@contextmanager
+def staging() -> Iterator[Callable[..., DataFrame]]:
+    """Gives `staged` as a plain function, whose tables all last until the end of the block."""
+    with ExitStack() as tables:
+        yield lambda rows, partition_by=None: tables.enter_context(staged(rows, partition_by))
+
+
 class LatestResult:
     """Stages one result after another, and removes each when the next one is complete."""
 
@@ -79,6 +86,6 @@ def _working_space(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/lessonlake"
 
 
-def _written(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+def _written(rows: DataFrame, folder: str, partition_by: str | list[str] | None = None) -> DataFrame:
     rows.write.parquet(f"{folder}/rows", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -67,28 +67,43 @@ def list_progress_keys(calls: DataFrame, progress: DataFrame) -> DataFrame:
     return listed.select(SEQ, F.concat_ws(":", F.lit(LESSON_PROGRESS.name), *LEARNER_LESSON).alias("listed_key"))
 
 
+def read_requests(calls: DataFrame) -> DataFrame:
+    """A log's gets and listings, each with its key's `kind`, null if unknown."""
+    return with_key_parts(calls.where(F.col("op").isin("get", "list"))).select(SEQ, "store_key", "op", "kind")
+
+
 def key_histories(
-    calls: DataFrame, changes: DataFrame | None, table_of: Callable[[RecordKind], KeyedTable]
+    requests: DataFrame,
+    changes: DataFrame | None,
+    table_of: Callable[[RecordKind], KeyedTable],
+    keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """What happens to each key that `calls` reads: its stored row, its `changes`, and the reads, without a `state`.
+    """What happens to each key that `requests` read: its stored row, its `changes`, and the reads, without a `state`.
 
     A listing is one read of each progress key that its user has in the table or in the changes.
+    Those rows are needed several times, so `keep` may stage them.
     """
-    listings, events = _listings(calls), []
+    gets = with_key_parts(requests.where(F.col("op") == "get")).where(F.col("key_parts").isNotNull())
+    events = []
     for kind in KINDS:
-        key = [f"'{kind.name}' AS kind", f"array({', '.join(kind.layout.keys)}) AS key_parts"]
-        value = f"string({_SERVED[kind.layout.name]}) AS value"
-        reads = well_formed(calls, kind, "get").select(SEQ, *kind.layout.keys)
-        wanted = reads.select("username").union(listings.select("username")) if kind is LESSON_PROGRESS else reads
-        states = table_of(kind).get(wanted).withColumns({SEQ: F.lit(None).cast("bigint"), DELETED: F.lit(False)})
+        keys, own = kind.layout.keys, requests.where(F.col("kind") == kind.name)
+        key, value = [f"'{kind.name}' AS kind", f"array({', '.join(keys)}) AS key_parts"], _SERVED[kind.layout.name]
+        wanted = well_formed(own, kind, "get").select(*keys)
+        if kind is LESSON_PROGRESS:
+            listings = _listings(own)
+            wanted = wanted.select("username").union(listings.select("username"))
+        stored = table_of(kind).get(wanted).select(*keys, value)
+        states = stored.withColumns({SEQ: F.lit(None).cast("bigint"), DELETED: F.lit(False)})
         if changes is not None:
             states = states.unionByName(effective(changes, kind).select(*states.columns))
         if kind is LESSON_PROGRESS:
+            states = keep(states)
             ever_there = states.select(*LEARNER_LESSON).distinct()
-            reads = reads.unionByName(match_all(listings.distinct(), ever_there, ["username"], count_on=listings))
-        events.append(states.selectExpr(*key, SEQ, f"struct(NOT {DELETED} AS present, {value}) AS state"))
-        events.append(reads.selectExpr(*key, SEQ, "NULL"))
-    return reduce(DataFrame.union, events)
+            listed = match_all(listings.distinct(), ever_there, ["username"], count_on=listings)
+            events.append(listed.selectExpr(*key, SEQ, "NULL"))
+        state = f"struct(NOT {DELETED} AS present, string({value}) AS value) AS state"
+        events.append(states.selectExpr(*key, SEQ, state))
+    return reduce(DataFrame.union, [*events, gets.selectExpr("kind", "key_parts", SEQ, "NULL")])
 
 
 def answers_in_order(calls: DataFrame, histories: DataFrame) -> DataFrame:

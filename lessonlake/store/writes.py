@@ -18,7 +18,7 @@ from lessonlake.operators.keyed import DELETED, SEQ, net_changes
 from lessonlake.operators.sequences import with_previous
 from lessonlake.session import run_together
 from lessonlake.sources.keyed_table import KeyedTable
-from lessonlake.sources.scratch import staged
+from lessonlake.sources.scratch import staged, staging
 from lessonlake.sources.tables import read_table
 from lessonlake.sources.warehouse import Schema, Warehouse
 from lessonlake.store import reads
@@ -91,17 +91,21 @@ class Store:
         """Apply a log, answer each of its gets and listings as of its own `seq`, and return all answers so far.
 
         Like outcomes, answers are stored before any table changes. Logs are served oldest first.
+        The log is read once for its changes and once for its requests; each table then reads only its own share.
         """
         answers = KeyedTable(self.schema, CALL_ANSWERS)
         with staged(read_changes(calls), "kind") as changes:
-            with staged(reads.key_histories(calls, changes, self.table)) as histories:
-                answers.append_unseen(reads.answers_in_order(calls, histories))
+            with staging() as keep:
+                requests = keep(reads.read_requests(calls), ["op", "kind"])
+                histories = keep(reads.key_histories(requests, changes, self.table, keep))
+                answers.append_unseen(reads.answers_in_order(requests, histories))
             self._apply(changes)
         return answers.read()
 
     def answer(self, calls: DataFrame) -> DataFrame:
         """Answer gets and listings from the tables as they are, changing nothing."""
-        return reads.answers_in_order(calls, reads.key_histories(calls, None, self.table))
+        requests = reads.read_requests(calls)
+        return reads.answers_in_order(requests, reads.key_histories(requests, None, self.table))
 
     def delete(self, calls: DataFrame) -> None:
         """Apply only the log's deletes. Nothing cascades: an account's sessions and progress outlive it."""
@@ -136,10 +140,12 @@ class Store:
 
         def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
             origins = ACCOUNT_CALLS.conform(stored.withColumnRenamed("origin_seq", SEQ))
-            history = origins.union(earlier).union(ACCOUNT_CALLS.conform(new))
+            # `net_changes` reads the history up to three times, and each would look up the stored rows again.
+            history = keep(origins.union(earlier).union(ACCOUNT_CALLS.conform(new)))
             return net_changes(history, keys, kind.kept).withColumnRenamed(SEQ, "origin_seq")
 
-        run_together(self.spark, [partial(self.table(kind).merge, changes, combine), partial(logged.add, changes)])
+        with staging() as keep:
+            run_together(self.spark, [partial(self.table(kind).merge, changes, combine), partial(logged.add, changes)])
 
 
 def scratch_store(spark: SparkSession, data_dir: str, *kinds: RecordKind) -> Store:

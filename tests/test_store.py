@@ -31,6 +31,18 @@ def log_of(spark, *calls, table="storage_calls", first_seq=1):
     return literal_rows(spark, [(seq, NOON, *call) for seq, call in enumerate(calls, first_seq)], TABLE_COLUMNS[table])
 
 
+def counted(rows):
+    """The same rows, and a counter of how many of them jobs have read."""
+    counter = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), counter
+
+
 def account(version):
     members = {name: f"{name}{version}" for name in ("password_hash", "email", "schema")}
     return json.dumps({"username": "ann", **members, "created_at": f"2025-01-0{version}T00:00:00"})
@@ -129,6 +141,36 @@ def test_reads_see_what_earlier_calls_wrote(spark, schema):
     assert_rows(reads.answer_gets(calls.where("seq = 1"), tables), [(1, True, '["one"]', "2025-06-01 12:00:00")])
 
 
+def test_serving_reads_the_log_twice_and_looks_up_stored_rows_once(spark, schema, as_if_large, monkeypatch):
+    store = Store(schema)
+    store.apply(log_of(spark, ("set", "user:ann", account(1)), ("set", "progress:ann:a", "{}")))
+    stored, lookups = KeyedTable._stored, []
+
+    def counted_lookup(table, layers, keys):
+        rows, counter = counted(stored(table, layers, keys))
+        lookups.append((table.layout.name, counter))
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "_stored", counted_lookup)
+    later = [("set", "user:ann", account(2)), ("list", "progress:ann", None), ("get", "progress:ann:a", None)]
+    calls, log_rows = counted(log_of(spark, *later, first_seq=3))
+    assert_rows(store.serve(calls), [(4, "list", 1, "a"), (5, "get", 1, "0")])
+    assert log_rows.value == 2 * len(later)
+    found = {name: counter.value for name, counter in lookups if counter.value}
+    assert found == {"learner_progress": 1, "user_accounts": 1, "account_calls": 1}
+
+
+def test_odd_and_repeated_requests_are_each_answered_once(spark, schema, any_size):
+    keys = [None, "", "user", "other:ann", "user:", "progress:ann", "progress:ann:a:b", "model:ann:a"]
+    misses = [*[("get", key, None) for key in keys], ("list", None, None), ("list", "session:a:b", None)]
+    calls = log_of(spark, ("set", "session:a:b", "{}"), ("get", "session:a:b", None), *misses, (None, "user:", None))
+    answers = [(2, "get", 1, "{}"), *[(seq, op, 0, None) for seq, (op, _, _) in enumerate(misses, 3)]]
+    store = Store(schema)
+    assert store.serve(log_of(spark)).isEmpty()
+    assert_rows(store.serve(calls.union(calls)), answers)
+    assert_rows(store.answer(calls.union(calls)), answers)
+
+
 def test_patching_keeps_numbers_of_any_size(spark):
     others = f'"big":{"9" * 42},"huge":1e400,"inner":{{"created_at":[1,"}}, \\""]}}'
     rows = [("t", f'{{ "created\\u005fat" : 1, {others} }}', NOON), ("u", "{}", None)]
