@@ -5,19 +5,18 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import dataclass, replace
-from functools import partial, reduce
+from dataclasses import astuple, dataclass, replace
+from functools import partial
 from graphlib import CycleError, TopologicalSorter
 from typing import Any, ClassVar, Protocol
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lessonlake.errors import SPARK_FAILURES, BuildError, JobError, describe
 from lessonlake.plans.dates import report_unreadable_dates, write_and_report
 from lessonlake.plans.model import FrameModel, Model
-from lessonlake.session import MAX_CONCURRENT_JOBS, literal_rows, no_rows, run_together
+from lessonlake.session import MAX_CONCURRENT_JOBS, literal_rows, run_together
 from lessonlake.sources.seeds import find_seeds, load_seed
 from lessonlake.sources.warehouse import Schema
 
@@ -27,7 +26,7 @@ SUCCESS = "success"
 ERROR = "error"
 SKIPPED = "skipped"
 
-_OUTCOME_COLUMNS = "relation_name string, kind string, status string, bad_rows bigint, message string"
+_REPORT_COLUMNS = "relation_name string, kind string, status string, bad_rows bigint, message string, row_count bigint"
 
 
 class Step(Protocol):
@@ -110,13 +109,9 @@ class BuildResult:
 
     def report(self) -> DataFrame:
         """One row per outcome, with the `row_count` of the stored relation if it succeeded."""
-        rows = [(each.name, each.kind, each.status, each.bad_rows, each.message) for each in self.outcomes]
-        outcomes = literal_rows(self.schema.spark, rows, _OUTCOME_COLUMNS)
-        nothing = no_rows(self.schema.spark, "relation_name string")
-        labelled = [self.schema.read(name).select(F.lit(name).alias("relation_name")) for name in self.built]
-        counts = reduce(DataFrame.union, labelled, nothing).groupBy("relation_name").count()
-        row_count = F.when(F.col("status") == SUCCESS, F.coalesce(F.col("count"), F.lit(0)))
-        return outcomes.join(counts, "relation_name", "left").select(*outcomes.columns, row_count.alias("row_count"))
+        counts = self.schema.row_counts(self.built)
+        rows = [(*astuple(outcome), counts.get(outcome.name)) for outcome in self.outcomes]
+        return literal_rows(self.schema.spark, rows, _REPORT_COLUMNS)
 
 
 def in_dependency_order(steps: Iterable[Step]) -> list[Step]:

@@ -13,13 +13,14 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from functools import partial
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lessonlake.errors import SPARK_FAILURES, JobError, WriteConflict
@@ -35,6 +36,9 @@ VIEW = "view"
 
 _NAME = r"[A-Za-z0-9][A-Za-z0-9_]*"
 
+# Only Spark's newer Parquet reader answers a count from the files' footers, and only for a folder read by its path.
+_COUNT_FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
+
 
 @dataclass(frozen=True)
 class Definition:
@@ -126,6 +130,23 @@ class Schema:
         """A table or view by name."""
         return self.spark.table(self.qualify(name))
 
+    def row_counts(self, names: Iterable[str]) -> dict[str, int]:
+        """How many rows each relation holds. A plain table's files say so in their footers; others are read."""
+        session = self.session()
+        for option, value in _COUNT_FROM_FOOTERS.items():
+            session.conf.set(option, value)
+
+        def counted(name: str) -> DataFrame:
+            rows, stored = session.table(self.qualify(name)), self.definition(name)
+            if stored and stored.folders and not stored.read_sql:
+                rows = session.read.schema(rows.schema).parquet(*stored.folders)
+            return rows.agg(F.count("*").alias("rows")).select(F.lit(name), "rows")
+
+        counts = [counted(name) for name in names]
+        found = reduce(DataFrame.union, counts).collect() if counts else []
+        # The footers of an empty table add up to null.
+        return {name: rows or 0 for name, rows in found}
+
     def relations(self) -> dict[str, str]:
         """The stored relations in name order, each with its kind. Raises if the schema does not exist."""
 

@@ -6,7 +6,7 @@ import pytest
 
 from lessonlake.errors import BuildError
 from lessonlake.plans import queries
-from lessonlake.plans.build import BuildOptions
+from lessonlake.plans.build import ERROR, SUCCESS, BuildOptions, BuildResult, Outcome
 from lessonlake.plans.incremental import merge_delivery
 from lessonlake.plans.lessons import CAFE, ORDERS, Lesson, build_for_tenant, build_lesson, build_project, refresh
 from lessonlake.sources.csv_files import read_csv
@@ -35,6 +35,27 @@ def test_both_lessons_keep_their_quirks(schema, csv_root):
     assert_rows(schema.read("dim_customers").select("customer_id", "total_spent"), [(1, 6.5), (2, None), (3, None)])
 
 
+def test_a_report_counts_stored_tables_from_their_footers(spark, schema, monkeypatch):
+    odd = spark.sql("VALUES (1, 'a'), (1, 'a'), (NULL, NULL) AS odd(id, label)").repartition(2)
+    schema.replace_tables({"odd": odd, "empty": odd.where("id < 0")})
+    schema.replace_view("filled", f"SELECT * FROM {schema.qualify('odd')} WHERE id IS NOT NULL")
+    outcomes = [Outcome("odd", TABLE, SUCCESS), Outcome("empty", TABLE, SUCCESS), Outcome("filled", VIEW, SUCCESS)]
+    failed, plans, collect = Outcome("broken", TABLE, ERROR, 2, "no input"), [], type(odd).collect
+
+    def collect_and_note(rows):
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        return collect(rows)
+
+    monkeypatch.setattr(type(odd), "collect", collect_and_note)
+    report = BuildResult(schema, [*outcomes, failed]).report().select("relation_name", "row_count")
+    assert_rows(report, [("odd", 3), ("empty", 0), ("filled", 2), ("broken", None)])
+    scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line or "BatchScan" in line]
+    assert len(scans) == 3 and sum("count(*)" in scan for scan in scans) == 2
+    assert spark.conf.get("spark.sql.parquet.aggregatePushdown") == "false"
+    assert_rows(BuildResult(schema, [failed]).report(), [("broken", TABLE, ERROR, 2, "no input", None)])
+    assert BuildResult(schema, []).report().isEmpty()
+
+
 def test_a_refresh_touches_only_what_was_chosen(schema, csv_root):
     build_lesson(schema, CAFE, str(csv_root / "cafe"))
     before = versions(schema)
