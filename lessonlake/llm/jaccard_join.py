@@ -145,11 +145,12 @@ class JaccardJoin:
 
     def _hubs(self, docs: DataFrame, rows: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
         """The members of all hubs that have several, and the members' texts."""
-        nodes = keep(rows.groupBy("node", "label", "n_shingles", "spare").agg(F.min(id_or_last("doc")).alias("doc")))
+        first, copies = F.min(id_or_last("doc")).alias("doc"), F.count("*").alias("copies")
+        nodes = keep(rows.groupBy("node", "label", "n_shingles", "spare").agg(first, copies))
         spare = nodes.select("*", F.posexplode("spare").alias("odd", "may_drop"))
         widest_first = Window.partitionBy("signer").orderBy(F.desc("holders"), "hub")
         members = keep(
-            self._shared_signatures(docs, nodes.agg(F.sum("n_shingles")).first()[0] or 0)
+            self._shared_signatures(docs, nodes)
             .withColumn("so_far", F.sum("signatures").over(widest_first))
             .join(spare.withColumn("signer", spare.label + spare.odd), "signer")
             .where("so_far > may_drop")
@@ -165,17 +166,23 @@ class JaccardJoin:
         texts = texts.join(used, slot == F.col("slot"), "left_semi")
         return members, keep(texts.join(members, ["doc", "node"], "left_semi").drop("doc").distinct())
 
-    def _shared_signatures(self, docs: DataFrame, total_shingles: int) -> DataFrame:
+    def _shared_signatures(self, docs: DataFrame, nodes: DataFrame) -> DataFrame:
         """How many signatures each signer has with a given number of holders and a given hub.
 
-        Signatures travel in arrays, one per slice of texts and shard. Those that a sample shows to be very common
-        are salted over all shards and take their figures from the sample, since any common order is a valid one.
+        Signatures travel in arrays, one per slice of texts and shard. Only those of one size band can be equal, so
+        each band has its own stretch of the shards, and a signer is named in those only. Signatures that a sample
+        shows to be very common are salted over that stretch and take their figures from the sample, since any
+        common order is a valid one.
         """
-        spark, sign = docs.sparkSession, partial(_sign, PartEnum(self._threshold), self.shingle_words)
+        spark, scheme = docs.sparkSession, PartEnum(self._threshold)
+        sign = partial(_sign, scheme, self.shingle_words)
+        by_size = nodes.groupBy("n_shingles").agg(F.count("*"), F.sum("copies")).toArrow()
+        sizes, different, copies = (column.to_numpy() for column in by_size.columns)
+        total_shingles = int(sizes @ different)
         texts = docs.select(self._label.alias("label"), F.col(self.text).alias("text"))
         sample = texts.where(F.pmod(F.hash("label"), total_shingles // _SAMPLED_SIGNATURES + 1) == 0).distinct()
         hot = (
-            sample.mapInArrow(releasing(sign), "signature long, signer long")
+            sample.mapInArrow(releasing(sign), "signature long, signer long, band short")
             .groupBy(F.shiftright("signature", 32).cast("int").alias("short"))
             .agg(F.count("*").alias("holders"), F.min("signer").alias("first"))
             .where(F.col("holders") >= _HOT_IN_SAMPLE)
@@ -183,12 +190,18 @@ class JaccardJoin:
             .limit(_MAX_HOT)
         )
         hot = spark.sparkContext.broadcast(hot.toArrow())
-        shards = max(total_shingles // _SHARD_SIGNATURES, shuffle_partitions(spark))
+        # Copies in different slices all send their signatures, so a band needs room for them too.
+        loads, tasks = scheme.signatures_per_band(sizes, copies), shuffle_partitions(spark)
+        shards = max(int(sizes @ copies) // _SHARD_SIGNATURES, tasks)
+        bounds = shards * offsets_of(loads) / max(loads.sum(), 1)
         columns = "shard int, shorts array<int>, signers array<long>"
-        dealt = texts.mapInArrow(releasing(lambda batches: map(partial(_deal, hot, shards), sign(batches))), columns)
-        return dealt.groupBy("shard").applyInArrow(
+        dealt = texts.mapInArrow(releasing(lambda batches: map(partial(_deal, hot, bounds), sign(batches))), columns)
+        # Both shuffles compress well, so merging their partitions by size would put too many rows into a task.
+        by_shard = dealt.repartition(tasks, "shard").groupBy("shard")
+        shared = by_shard.applyInArrow(
             releasing_per_group(partial(_count_holders, hot)), "signer long, holders long, hub long, signatures long"
         )
+        return shared.repartition(tasks, "signer")
 
     def _blocks(self) -> Column:
         """Into how many blocks a group of members is cut, so that each has few texts and few shingles."""
@@ -260,16 +273,21 @@ def _sign(scheme: PartEnum, shingle_words: int, batches: Iterator[pa.RecordBatch
         signers = scheme.signers(sizes)
         signatures, counts = scheme.signatures(elements, sizes, signers)
         signer = np.repeat(labels[signers.owner] + signers.band % 2, counts)
-        yield pa.record_batch({"signature": signatures.view(np.int64), "signer": signer})
+        band = np.repeat(signers.band.astype(np.int16), counts)
+        yield pa.record_batch({"signature": signatures.view(np.int64), "signer": signer, "band": band})
 
 
-def _deal(hot: Broadcast, shards: int, signed: pa.RecordBatch) -> pa.RecordBatch:
-    """One row per shard. The whole signature chooses the shard, so half of it is enough to tell it apart there."""
-    signatures, signers = signed["signature"].to_numpy(), signed["signer"].to_numpy()
+def _deal(hot: Broadcast, bounds: np.ndarray, signed: pa.RecordBatch) -> pa.RecordBatch:
+    """One row per shard. Band `i` has the shards from `bounds[i]` to `bounds[i + 1]`, so small bands share one.
+
+    The whole signature chooses among those, so half of it is enough to tell it apart there.
+    """
+    signatures, signers, bands = (signed[name].to_numpy() for name in ("signature", "signer", "band"))
     shorts = (signatures >> 32).astype(np.int32)
     is_hot = pc.is_in(shorts, hot.value["short"]).to_numpy(zero_copy_only=False)
-    shard = (mix(signatures + signers * is_hot) >> 32) * shards >> 32
-    order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
+    draw = (mix(signatures + signers * is_hot) >> 32) / 2**32
+    shard = (bounds[bands] + draw * np.diff(bounds)[bands]).astype(np.min_scalar_type(int(bounds[-1])))
+    order = np.argsort(shard, kind="stable")
     starts, sizes = runs(shard[order])
     lists = {"shorts": shorts[order], "signers": signers[order]}
     lists = {name: to_lists(values, offsets_of(sizes)) for name, values in lists.items()}

@@ -78,6 +78,11 @@ class PartEnum:
             signatures[:, number] = mix(sum((contents[each::PARTS] for each in subset), group_names + number))
         return signatures.ravel(), len(_SUBSETS) * groups
 
+    def signatures_per_band(self, sizes: np.ndarray, sets: np.ndarray) -> np.ndarray:
+        """How many signatures each band gets, given the number of `sets` of each of the `sizes`."""
+        signers = self.signers(sizes)
+        return len(_SUBSETS) * self._groups * np.bincount(signers.band, sets[signers.owner], len(self._groups))
+
     def _max_difference(self, both_sizes: np.ndarray) -> np.ndarray:
         """In how many elements two similar sets can differ, given the sum of their sizes."""
         return both_sizes * (self._whole - self._shared) // (self._whole + self._shared)

@@ -11,7 +11,7 @@ import pytest
 from lessonlake.llm import queries
 from lessonlake.llm.arrays import mix
 from lessonlake.llm.components import connected_components
-from lessonlake.llm.frames import interim_tables
+from lessonlake.llm.frames import interim_tables, shuffle_partitions
 from lessonlake.llm.jaccard_join import JaccardJoin
 from lessonlake.llm.partenum import PartEnum
 from tests.compare import assert_rows
@@ -46,6 +46,28 @@ def test_components_are_those_of_all_pairs_even_in_tiny_tiles(spark):
     assert_rows(JaccardJoin(tile_texts=4).components(with_clashing_columns(table(spark, rows))), components(rows))
 
 
+def test_a_texts_signatures_go_only_to_the_shards_of_its_size_band(spark, monkeypatch):
+    lengths = [length for length in (100, 150, 225, 340, 510, 765) for _ in range(1_600 // length)]
+    texts = [" ".join(f"{number}-{word}" for word in range(length)) for number, length in enumerate(lengths)]
+    rows = [*enumerate([*texts, *[f"{text} more" for text in texts]], 10)]
+    rows += [rows[0], (None, texts[1]), (1, None), (2, ""), (3, "short"), (3, "other words")]
+    shared_signatures, shards_met = JaccardJoin._shared_signatures, []
+
+    def noting_shards(*arguments):
+        shared = shared_signatures(*arguments)
+        shards_met.extend(row["count"] for row in shared.groupBy("signer", "holders", "hub").count().collect())
+        return shared
+
+    monkeypatch.setattr(JaccardJoin, "_shared_signatures", noting_shards)
+    assert_rows(JaccardJoin().components(table(spark, rows)), components(rows))
+    assert max(shards_met) <= shuffle_partitions(spark) // 2
+
+
+def test_texts_without_any_signature_stay_apart(spark):
+    rows = [(1, None), (2, ""), (2, ""), (None, " ")]
+    assert_rows(JaccardJoin().components(table(spark, rows)), [(1, 0, 1), (2, 0, 2), (2, 0, 2), (None, 0, None)])
+
+
 def test_every_link_between_different_texts_is_listed(spark):
     rows = [row for row in corpus(1) if row[0] is not None]
     names = {text: key for key, text in sorted(((key, text or "") for key, text in rows), reverse=True)}
